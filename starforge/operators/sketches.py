@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.profiling import figures_by_name
+from starforge.sources.scratch import materialize
 
 # 2**15 registers give HyperLogLog a standard error of about 0.6%.
 REGISTER_BITS = 15
 # The frequent-items sketch miscounts by at most 3.5 / size of all rows.
 COUNT_ERROR_FACTOR = 3.5
+# Numbers of up to this many digits survive a trip through a double.
+DOUBLE_DIGITS = 15
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
@@ -48,15 +51,31 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
 def quantile_estimates(
     rows: DataFrame, group: str, value: str, percents: Sequence[int], rank_error: float
 ) -> DataFrame:
-    """Per group and `pct`: the exact `row_count` and an `estimate` within `rank_error` of the true rank.
+    """Per group and `pct`: the exact `row_count` and an `estimate`, a value within `rank_error` of that rank.
 
     The groups, which must not be null, are followed by all rows together under a null group.
     """
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx(value, fractions, ceil(1 / rank_error))
     by_percent = F.map_from_arrays(F.lit(list(percents)), F.col("estimates"))
-    return (
+    quantiles = (
         rows.rollup(group)
         .agg(F.count(value).alias("row_count"), estimates.alias("estimates"))
         .select(group, "row_count", F.explode(by_percent).alias("pct", "estimate"))
     )
+    return _restore_lost_digits(materialize(quantiles, "quantiles"), rows, group, value)
+
+
+def _restore_lost_digits(quantiles: DataFrame, rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The sketch keeps doubles. Only if an estimate has more digits than those, look its value up again."""
+    scale = getattr(rows.schema[value].dataType, "scale", 0)
+    blurred = quantiles.where(F.abs("estimate") >= 10.0 ** (DOUBLE_DIGITS - scale))
+    if blurred.isEmpty():
+        return quantiles
+    blurred = blurred.select(F.col(group).alias("_group"), "row_count", "pct", "estimate")
+    in_group = F.isnull("_group") | (F.col("_group") == F.col(group))
+    candidates = rows.select(group, value).join(
+        blurred, (F.col(value).cast("double") == F.col("estimate").cast("double")) & in_group
+    )
+    restored = candidates.groupBy("_group", "row_count", "pct").agg(F.min(value))
+    return quantiles.subtract(blurred).union(restored)

@@ -157,10 +157,11 @@ def merge_snapshot(
         draft.create(staging)
         return draft.read(staging)
 
-    found = verdict({"changes": changes, "nulls": rows_with_nulls(changes, dimension.attributes)}).failures
-    if "nulls" in found:
-        raise ConstraintError(f"{found['nulls']} added or changed rows for {table.name} hold nulls")
-    if "changes" in found:
+    incomplete = rows_with_nulls(changes, dimension.attributes)
+    unchanged, _ = in_parallel(
+        draft.spark, changes.isEmpty, lambda: verdict({f"{staging.name}.not_null": incomplete}).require()
+    )
+    if not unchanged:
         if effective == last_applied(draft, table):
             raise ConstraintError(f"{table.name} already holds a different snapshot of {effective}")
         draft.replace(table, apply_changes(versions, changes, dimension, effective))

@@ -111,6 +111,12 @@ def incremental_load(source: Source, warehouse: Warehouse, snapshot_date: date)
             _finish(run, outcome, outcome.last_loaded_day or mark)
 
 
+def update_customers(source: Source, warehouse: Warehouse, effective: date) -> None:
+    """Merge the source's present customers into their dimension, so that later loads know the new ones."""
+    with warehouse.load() as draft:
+        dimensions.merge_customers(source, draft, effective)
+
+
 def full_refresh(source: Source, warehouse: Warehouse) -> None:
     """Replace the star by one without history: the latest snapshot and the sales of every date."""
     with warehouse.load() as draft:

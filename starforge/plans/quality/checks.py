@@ -87,3 +87,8 @@ CHECKS = {
 def source_verdict(source: Source, checks: Sequence[str] = tuple(CHECKS)) -> constraints.Verdict:
     """Pass or fail for the named `CHECKS`. A load that must not see dirty data calls `.require()` on it."""
     return constraints.verdict({name: CHECKS[name](source.spark, source.folder) for name in checks})
+
+
+def require_clean_source(source: Source) -> None:
+    """Fail unless the source passes every check."""
+    source_verdict(source).require()

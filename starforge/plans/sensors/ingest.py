@@ -25,17 +25,17 @@ QUARANTINE_SENSOR = Table("quarantine_sensor", {**_LINE, "line_text": "string",
 
 
 def ingest_logs(
-    logs: DataFrame | str,
+    files: DataFrame | str,
     warehouse: Warehouse,
     precision: Mapping[str, int] = TABLE_PRECISION,
     encoding: str = "cp1252",
 ) -> DataFrame:
     """Replace the raw table and the typed table `sensor_readings`, and return the latter.
 
-    `logs` is a folder of headerless files, or their lines in `file_id`, `line_no` and `line_text`.
+    `files` is a folder of headerless files, or their lines in `file_id`, `line_no` and `line_text`.
     `precision` gives the digits of each measure; a value that needs more becomes null.
     """
-    lines = logs if isinstance(logs, DataFrame) else read_lines(warehouse.spark, logs, encoding)
+    lines = files if isinstance(files, DataFrame) else read_lines(warehouse.spark, files, encoding)
     identity = {"device_number": "int", "reading_date": "date", "reading_time": "string"}
     readings = Table("sensor_readings", {**identity, **measure_columns(precision)})
     with warehouse.load() as draft:

@@ -24,13 +24,15 @@ PRODUCT_CHANGE_FEED = Table(
 QUARANTINE_SNAPSHOTS = Table("quarantine_snapshots", {**SNAPSHOTS.columns, "reason": "string"})
 
 
-def merge_arriving_snapshots(folder: str, source: Source, warehouse: Warehouse) -> None:
-    """Merge the new snapshots in `folder` into the product dimension in date order, and feed their changes.
+def merge_arriving_snapshots(inbox: Inbox, source: Source, warehouse: Warehouse) -> None:
+    """Merge arriving snapshots into the product dimension in date order, and feed their changes.
 
     A product missing from a snapshot counts as deleted, so all files of a snapshot must arrive together,
     such as by moving in their folder, and all that have arrived form one batch. Rows dated no later than
     the last snapshot applied are quarantined. The category tables come from `source`.
     """
+    if inbox.files_per_batch:
+        raise ValueError("A limit on the files per batch could split a snapshot")
 
     def merge(draft: Draft, rows: DataFrame) -> None:
         applied = last_applied(draft, DIM_PRODUCT)
@@ -42,4 +44,4 @@ def merge_arriving_snapshots(folder: str, source: Source, warehouse: Warehouse)
                 changes = merge_snapshot(draft, PRODUCT, extracts.products(source, snapshot), day)
                 draft.append(PRODUCT_CHANGE_FEED, changes.withColumn("snapshot_date", F.lit(day)))
 
-    apply_batches(Inbox(folder).stream(warehouse.spark, SNAPSHOTS), warehouse, "product_changes", merge)
+    apply_batches(inbox.stream(warehouse.spark, SNAPSHOTS), warehouse, "product_changes", merge)
