@@ -14,9 +14,11 @@ from starforge.plans.imports import people, promotions
 from starforge.plans.loads import maintenance, staging, star
 from starforge.plans.model import Star
 from starforge.plans.quality.checks import require_clean_source
+from starforge.plans.quality.reconciliation import quarantine_summary
 from starforge.plans.reports import sales as reports
 from starforge.plans.sensors.ingest import ingest_logs
 from starforge.session import start_session
+from starforge.sources import statements
 from starforge.sources.scratch import release_scratch
 from starforge.sources.shop import Source
 from starforge.sources.warehouse import Warehouse
@@ -35,6 +37,7 @@ WAREHOUSE_COMMANDS = {
     "stage-catalogue": staging.stage_catalogue,
     "upsert-products": maintenance.upsert_products,
     "consolidate-customers": consolidate_customers,
+    "compact": statements.compact,
     "import-people": people.import_people,
     "import-employees": people.import_employees,
     "import-children": people.import_children,
@@ -46,6 +49,7 @@ WAREHOUSE_COMMANDS = {
     "stream-snapshots": products.merge_arriving_snapshots,
     "stream-sensor-hours": sensors.update_hourly_figures,
     "stream-sensor-latest": sensors.update_latest_readings,
+    "report-quarantine": quarantine_summary,
     "report-cities": reports.by_city_category_month,
     "report-weekdays": reports.by_weekday,
     "report-hierarchy": reports.hierarchy_rollup,
@@ -69,6 +73,7 @@ OPTIONS = {
     "encoding": {},
     "root": {"help": "JSON key that holds the array"},
     "name": {"help": "a customer's full name"},
+    "table_name": {},
     "count": {"type": int},
     "strict": {"action": "store_true"},
     "skip_header": {"action": "store_true"},

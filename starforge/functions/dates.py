@@ -5,6 +5,14 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEKDAY_NAMES = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday"
+MONTH_NAMES = "January February March April May June July August September October November December"
+
+
+def day_literal(day: date | None) -> Column:
+    """A date that may come from the data. `F.lit` fails before the year 1000 and gives None no type."""
+    return F.lit(day and day.isoformat()).cast("date")
+
 
 def midnight(day: date) -> Column:
     """The first moment of a day, as a literal that Parquet scans can filter on."""
@@ -23,7 +31,7 @@ def month_label(day: Column) -> Column:
 def date_attributes(day: Column) -> dict[str, Column]:
     """The calendar's columns for a day: full English names, and weekdays from 1 for Sunday."""
     return {
-        "weekday_name": F.date_format(day, "EEEE"),
-        "month_name": F.date_format(day, "MMMM"),
+        "weekday_name": F.element_at(F.split(F.lit(WEEKDAY_NAMES), " "), F.dayofweek(day)),
+        "month_name": F.element_at(F.split(F.lit(MONTH_NAMES), " "), F.month(day)),
         "weekday_number": F.dayofweek(day).cast("smallint"),
     }

@@ -1,9 +1,11 @@
 """Namespace-aware reading of XML columns.
 
 Spark's `xpath` functions ignore namespaces, parse again for every field and fail the job on a malformed
-document, so each document is parsed once here, in Arrow batches.
+document. Here, documents in the plainest form are read by patterns in the JVM, and only the others go to a
+full parser, in Arrow batches.
 """
 
+import re
 from collections.abc import Sequence
 from xml.etree import ElementTree
 
@@ -14,21 +16,37 @@ from pyspark.sql import functions as F
 MALFORMED = "malformed_xml"
 FOREIGN = "other_root_or_namespace"
 
+# Text that XML reads as it stands: no markup, entities, carriage returns or forbidden characters.
+_LITERAL_TEXT = r"[^<>&\x00-\x08\x0b-\x1f\ufffe\uffff]*+"
+_SPACE = r"[ \t\r\n]*+"
 
-def xml_children(document: Column, namespace: str, root: str, elements: Sequence[str]) -> Column:
+
+def is_plain_xml(document: Column, namespace: str, root: str) -> Column:
+    """Whether a document is just the root, with that default namespace, around children of literal text."""
+    root, namespace = re.escape(root), re.escape(namespace)
+    child = rf"<([A-Za-z]\w*+)>{_LITERAL_TEXT}</\1>"
+    return document.rlike(rf'^<{root} xmlns="{namespace}">{_SPACE}(?:{child}{_SPACE})*+</{root}>\z')
+
+
+def plain_xml_children(document: Column, elements: Sequence[str]) -> Column:
+    """The `texts` of `parse_xml_children` for a document of which `is_plain_xml` holds."""
+    return F.array(*(F.regexp_extract_all(document, F.lit(f"<{re.escape(name)}>([^<]*+)")) for name in elements))
+
+
+def parse_xml_children(document: Column, namespace: str, root: str, elements: Sequence[str]) -> Column:
     """A struct of `reason` and `texts`: for each of `elements`, the texts of the root's children so named.
 
     `reason` is null for a well-formed document with that root in that namespace, under any prefix.
-    Otherwise it says what is wrong, and `texts` is null.
+    Otherwise it says what is wrong, and `texts` is null. A null document gives null.
     """
     prefix = f"{{{namespace}}}" if namespace else ""
     root_tag, tags = prefix + root, [prefix + element for element in elements]
     result_type = pa.struct([("reason", pa.string()), ("texts", pa.list_(pa.list_(pa.string())))])
 
     # Nested functions travel to the executors by value, so the package need not be installed there.
-    def read(text: str | None) -> tuple[str | None, list[list[str]] | None]:
+    def read(text: str) -> tuple[str | None, list[list[str]] | None]:
         try:
-            tree = ElementTree.fromstring(text or "")
+            tree = ElementTree.fromstring(text)
         except ElementTree.ParseError:
             return MALFORMED, None
         if tree.tag != root_tag:
@@ -41,6 +59,6 @@ def xml_children(document: Column, namespace: str, root: str, elements: Sequence
 
     @F.arrow_udf("reason string, texts array<array<string>>")
     def read_batch(documents: pa.Array) -> pa.Array:
-        return pa.array([read(text) for text in documents.to_pylist()], result_type)
+        return pa.array([None if text is None else read(text) for text in documents.to_pylist()], result_type)
 
     return read_batch(document)

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import day_literal
 from starforge.operators.ordering import top_per_group
 from starforge.operators.rows import any_of, first_reason
 from starforge.sources.table import Table
@@ -51,7 +52,7 @@ def with_neighbours(series: DataFrame, key: str, columns: Sequence[str], dates:
 def added_rows(series: DataFrame, key: str, dates: Sequence[date]) -> DataFrame:
     """The first row of every key that the earliest snapshot lacks. A key that returns is not added again."""
     first_rows = top_per_group(series, [key], ["snapshot_date"], 1)
-    return first_rows.where(F.col("snapshot_date") > F.lit(min(dates, default=None)))
+    return first_rows.where(F.col("snapshot_date") > day_literal(min(dates, default=None)))
 
 
 def deleted_rows(series: DataFrame, key: str, columns: Sequence[str], dates: Sequence[date]) -> DataFrame:

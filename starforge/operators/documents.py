@@ -16,7 +16,7 @@ from starforge.functions.json_text import (
     parse_strict_json,
     render_json,
 )
-from starforge.functions.xml_text import xml_children
+from starforge.functions.xml_text import is_plain_xml, parse_xml_children, plain_xml_children
 from starforge.operators.rows import any_of, first_reason, with_computed
 from starforge.session import apply_job_settings
 
@@ -129,8 +129,7 @@ def shred_xml(rows: DataFrame, text: str, layout: XmlLayout, contains: Mapping[s
     """
     contains = contains or {}
     elements = list(dict.fromkeys([*_names(layout.fields), *contains]))
-    read = xml_children(F.col(text), layout.namespace, layout.root, elements)
-    parsed = with_computed(rows.dropna(subset=text), {"_xml": read})
+    parsed = _with_children(rows.where(F.isnotnull(text)), F.col(text), layout, elements)
     texts = {name: F.col("_xml.texts")[index] for index, name in enumerate(elements)}
     for name, part in contains.items():
         parsed = parsed.where(_any_contains(texts[name], part))
@@ -138,6 +137,15 @@ def shred_xml(rows: DataFrame, text: str, layout: XmlLayout, contains: Mapping[s
     return parsed.withColumns({**values, "reason": F.col("_xml.reason")}).drop("_xml")
 
 
+def _with_children(rows: DataFrame, document: Column, layout: XmlLayout, elements: Sequence[str]) -> DataFrame:
+    """Add `_xml`, the result of `parse_xml_children`. For a plain document the parser gets only a null."""
+    rows = with_computed(rows, {"_plain": is_plain_xml(document, layout.namespace, layout.root)})
+    plain = F.col("_plain")
+    matched = F.struct(F.lit(None).alias("reason"), plain_xml_children(document, elements).alias("texts"))
+    parsed = parse_xml_children(F.when(~plain, document), layout.namespace, layout.root, elements)
+    return with_computed(rows, {"_xml": F.when(plain, matched).otherwise(parsed)}).drop("_plain")
+
+
 def _any_contains(texts: Column, part: str) -> Column:
     return F.exists(texts, lambda text: text.contains(part))
 

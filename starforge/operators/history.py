@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import day_literal
 from starforge.operators.changes import Collation, differs, exactly, with_neighbours
 from starforge.operators.lookups import enrich_lookup
 from starforge.operators.ordering import last_per_group, next_key, number_rows
@@ -41,7 +42,7 @@ def new_versions(members: DataFrame, dimension: Dimension, valid_from: date, fir
     """An open version for each member, keyed from `first_key` by ascending business key."""
     members = members.select(dimension.business_key, *dimension.attributes)
     keyed = number_rows(members, [dimension.business_key], dimension.key, first=first_key)
-    return keyed.withColumns({"valid_from": F.lit(valid_from), "valid_to": F.lit(OPEN_END)})
+    return keyed.withColumns({"valid_from": day_literal(valid_from), "valid_to": F.lit(OPEN_END)})
 
 
 def detect_changes(
@@ -83,15 +84,17 @@ def detect_changes(
 def close_versions(versions: DataFrame, changes: DataFrame, dimension: Dimension, last_day: date) -> DataFrame:
     """End the versions that `changes` delete or replace. They stay, with their keys and attributes."""
     closing = changes.select("closed_key").dropna()
-    valid_to = F.when(F.col("closed_key").isNull(), F.col("valid_to")).otherwise(F.lit(last_day))
+    valid_to = F.when(F.col("closed_key").isNull(), F.col("valid_to")).otherwise(day_literal(last_day))
     marked = versions.join(closing, F.col(dimension.key) == F.col("closed_key"), "left")
     return marked.withColumn("valid_to", valid_to).drop("closed_key")
 
 
-def apply_changes(versions: DataFrame, changes: DataFrame, dimension: Dimension, effective: date) -> DataFrame:
-    """The dimension after the result of `detect_changes` has taken effect on a day."""
+def apply_changes(
+    versions: DataFrame, changes: DataFrame, dimension: Dimension, effective: date, first_key: int
+) -> DataFrame:
+    """The dimension after the result of `detect_changes` has taken effect; new keys start at `first_key`."""
     arriving = changes.where(F.col("change_kind") != "deleted")
-    opened = new_versions(arriving, dimension, effective, next_key(versions, dimension.key))
+    opened = new_versions(arriving, dimension, effective, first_key)
     return close_versions(versions, changes, dimension, effective - timedelta(days=1)).unionByName(opened)
 
 
@@ -126,7 +129,7 @@ def overwrite_members(members: DataFrame, snapshot: DataFrame, dimension: Dimens
     The table records in `first_seen` and `last_seen` the days of the snapshots that held a member.
     """
     member, key = dimension.business_key, dimension.key
-    arriving = snapshot.select(member, *dimension.attributes, F.lit(day).alias("last_seen"))
-    unknown = arriving.join(members, member, "left_anti").withColumn("first_seen", F.lit(day))
+    arriving = snapshot.select(member, *dimension.attributes, day_literal(day).alias("last_seen"))
+    unknown = arriving.join(members, member, "left_anti").withColumn("first_seen", day_literal(day))
     inserted = number_rows(unknown, [member], key, first=next_key(members, key))
     return enrich_lookup(members, arriving, member).unionByName(inserted)

@@ -55,30 +55,31 @@ def standardised(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     ]
 
 
-def _nearest(features: Sequence[str], centres: Centres) -> Column:
-    """The label of the nearest centre; ties go to the lowest."""
-    candidates = []
-    for label, centre in centres.items():
-        distance = " + ".join(f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(features, centre))
-        candidates.append(f"struct({distance} AS distance, {label} AS label)")
-    return F.expr(f"array_min(array({', '.join(candidates)})).label")
+def _with_nearest(points: DataFrame, features: Sequence[str], centres: Centres, column: str) -> DataFrame:
+    """Set `column` to the label of the nearest centre; ties go to the lowest."""
+    scores = {}
+    for label, centre in sorted(centres.items()):
+        # The squared distance without the point's own squared length, which is the same for every centre.
+        terms = [f"{-2 * value!r}D * `{name}`" for name, value in zip(features, centre)]
+        scores[f"_score_{label}"] = F.expr(" + ".join([*terms, f"{sum(value**2 for value in centre)!r}D"]))
+    choices = " ".join(f"WHEN _score_{label} THEN {label}" for label in sorted(centres))
+    nearest = F.expr(f"CASE least({', '.join(scores)}, double('inf')) {choices} END")
+    return points.withColumns(scores).withColumn(column, nearest).drop(*scores)
 
 
-def refine_clusters(points: DataFrame, features: Sequence[str], start: Column, tolerance: float) -> Column:
-    """Lloyd's k-means from the integer labels `start`; returns an expression for the final labels.
+def refine_clusters(points: DataFrame, features: Sequence[str], column: str, tolerance: float) -> DataFrame:
+    """Lloyd's k-means, starting from the positive integer labels in `column` and replacing them.
 
     It stops once at most the share `tolerance` of the points is nearer to another cluster's mean than to
     their own. No pass makes the clustering worse, and each is one aggregation into a row per cluster.
     """
     means = F.array(*(F.round(F.avg(name), 9) for name in features))
-    centres: Centres = dict(points.groupBy(start).agg(means).collect())
-    labels = start
+    figures = (means, F.count("*"), F.count_if(F.col(column) != F.col("_next")))
+    labelled, centres = points, dict(points.groupBy(column).agg(means).collect())
     while centres:
-        nearest = _nearest(features, centres)
-        relabelled = points.select(*features, labels.alias("old"), nearest.alias("new"))
-        clusters = relabelled.groupBy("new").agg(means, F.count("*"), F.count_if(F.col("old") != F.col("new")))
-        new_labels, new_means, sizes, moved = zip(*clusters.collect())
+        clusters = _with_nearest(labelled, features, centres, "_next").groupBy("_next").agg(*figures)
+        labels, next_centres, sizes, moved = zip(*clusters.collect())
         if sum(moved) <= tolerance * sum(sizes):
             break
-        labels, centres = nearest, dict(zip(new_labels, new_means))
-    return labels
+        labelled, centres = _with_nearest(points, features, centres, column), dict(zip(labels, next_centres))
+    return labelled

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import day_literal
 from starforge.sources.table import Table
 
 _PERIODS = Table("periods", {"period_start": "date", "next_start": "date"})
@@ -93,7 +94,7 @@ def lookup_period(rows: DataFrame, day: str, starts: Sequence[date]) -> DataFram
     if not starts:
         return rows.withColumns({name: F.lit(None).cast("date") for name in _PERIODS.columns})
     bounds = [dict(zip(_PERIODS.columns, pair)) for pair in zip([None, *starts], [*starts, None])]
-    eve, last = F.date_sub(F.lit(starts[0]), 1), F.lit(starts[-1])
+    eve, last = F.date_sub(day_literal(starts[0]), 1), day_literal(starts[-1])
     days = F.sequence(F.coalesce("period_start", eve), F.coalesce(F.date_sub("next_start", 1), last))
     periods = _PERIODS.literal(rows.sparkSession, bounds).withColumn("_day", F.explode(days))
     clamped = F.when(F.col(day).isNotNull(), F.least(F.greatest(F.col(day), eve), last))

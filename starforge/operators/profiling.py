@@ -20,16 +20,21 @@ def figures_by_name(rows: DataFrame, label: str, figures: Mapping[str, Mapping[s
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def null_profile(rows: DataFrame) -> DataFrame:
+def null_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Per column: `row_count`, `null_count`, and `blank_count` for strings of nothing but spaces."""
-    total, no_blanks = F.count("*"), F.lit(0).cast("bigint")
+
+    def count_where(condition: str) -> Column:
+        return F.expr(f"coalesce(sum(if({condition}, {weight or 1}, 0)), 0)")
+
+    total, none = count_where("true"), count_where("false")
     figures = {
         name: {
             "row_count": total,
-            "null_count": total - F.count(name),
-            "blank_count": F.count_if(F.ltrim(name) == "") if sql_type == "string" else no_blanks,
+            "null_count": count_where(f"`{name}` IS NULL"),
+            "blank_count": count_where(f"ltrim(`{name}`) = ''") if sql_type == "string" else none,
         }
         for name, sql_type in rows.dtypes
+        if name != weight
     }
     return figures_by_name(rows, "column_name", figures)
 
@@ -53,6 +58,23 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def count_members(rows: DataFrame, member: str, labels: str, column: str) -> DataFrame:
+    """Per `label`, the exact number of distinct members among the rows whose `labels` array holds it.
+
+    Labels are small whole numbers. A member's labels are united as the bits of 64-bit words before the
+    shuffle, so it sends one row per word instead of one per label.
+    """
+    bit = F.expr("shiftleft(1L, int(label % 64))")
+    sets = rows.select(member, F.explode(labels).alias("label")).groupBy(member, F.expr("label div 64 AS word"))
+    return (
+        sets.agg(F.bit_or(bit).alias("bits"))
+        .select("word", "bits", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("place"))
+        .where(F.getbit("bits", "place") == 1)
+        .groupBy((F.col("word") * 64 + F.col("place")).alias("label"))
+        .agg(F.count("*").alias(column))
+    )
+
+
 def duplicate_groups(
     rows: DataFrame, columns: Sequence[str], *figures: Column, weight: str | None = None
 ) -> DataFrame:

@@ -31,6 +31,14 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(computed)))
 
 
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as many times as its positive `copies` column says, in blocks so that no array grows large."""
+    block, before = 4096, F.col("_copies_before")
+    blocks = rows.withColumn("_copies_before", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(block))))
+    in_block = F.sequence(F.lit(1), F.least(F.col(copies) - before, F.lit(block)))
+    return blocks.withColumn("_copy", F.explode(in_block)).drop("_copies_before", "_copy")
+
+
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """SQL's UPDATE: the condition and all new values see the old row, and a null condition is not met."""
     return rows.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()})

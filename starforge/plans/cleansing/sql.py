@@ -20,7 +20,7 @@ WINDOW same AS (PARTITION BY address_id, lower(trim(first_name, ' ')), lower(tri
 QUALIFY group_size > 1"""
 
 PERSON_HOUSEHOLDS = """
-WITH RECURSIVE links AS (SELECT DISTINCT person_id, address_id FROM person_addresses SEMI JOIN persons USING (person_id)),
+WITH RECURSIVE links AS (FROM person_addresses SEMI JOIN persons USING (person_id)),
 neighbours AS (
     SELECT DISTINCT near.person_id AS via, far.person_id AS reached
     FROM links AS near JOIN links AS far USING (address_id)

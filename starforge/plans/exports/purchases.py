@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.json_text import json_struct, render_json
 from starforge.operators.documents import Nesting, nest_adjacent
+from starforge.operators.lookups import lookup_join
 from starforge.operators.ordering import number_rows, top_per_group
 from starforge.plans.loads.star import reporting_star
 from starforge.plans.model import CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, Star
@@ -18,6 +19,7 @@ CUSTOMER_PURCHASES = Nesting(
 )
 CHEAPEST_FIRST = ("purchase", "customer_id")
 CHEAPEST_COUNT = 10
+PAGE_SIZE = 1000
 
 
 def _purchases(star: Star) -> DataFrame:
@@ -71,7 +73,8 @@ def customer_documents(star: Star) -> DataFrame:
     """One nested document per row of the customer dimension that has purchases, holding all of them.
 
     Equal amounts are counted before a customer's rows come together, so even an account with a third of
-    all facts gathers one entry per distinct amount. Only its finished text is as long as its purchases.
+    all facts gathers one entry per distinct amount. Its finished text is still one value, which Spark
+    limits to 2 GB, about 90 million purchases; `customer_pages` has no such limit.
     """
     nesting = CUSTOMER_PURCHASES
     amounts = _purchases(star).groupBy("customer_key", "purchase").count()
@@ -82,6 +85,24 @@ def customer_documents(star: Star) -> DataFrame:
     return _with_customer(star, per_customer).select("customer_id", document.alias("json_text"))
 
 
+def customer_pages(star: Star, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Like `customer_documents`, but a long list of purchases continues in further documents.
+
+    `page_no` counts a customer's documents from 1. No task ever gathers more than one page.
+    """
+    nesting = CUSTOMER_PURCHASES
+    order = ["customer_key", "purchase"]
+    numbered = number_rows(_purchases(star).select(*order, "sales_order_id"), [*order, "sales_order_id"], "place")
+    starts = numbered.groupBy("customer_key").agg(F.min("place").alias("start"))
+    pages = (
+        lookup_join(numbered, starts, "customer_key")
+        .groupBy("customer_key", F.expr(f"(place - start) div {page_size} + 1").alias("page_no"))
+        .agg(F.sort_array(F.collect_list(json_struct(nesting.child))).alias("children"))
+    )
+    document = render_json(json_struct(nesting.parent).withField(nesting.array_key, F.col("children")))
+    return _with_customer(star, pages).select("customer_id", "page_no", document.alias("json_text"))
+
+
 def export_sorted_purchases(star: Star, folder: str | None = None) -> DataFrame:
     """Write all purchases, cheapest first, to Parquet files that keep that order when read by name.
 
@@ -92,6 +113,11 @@ def export_sorted_purchases(star: Star, folder: str | None = None) -> DataFrame:
     return number_rows(rows, [*CHEAPEST_FIRST, "sales_order_id", "product_id"], "sort_no", folder=folder)
 
 
+def cheapest_purchases_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten cheapest purchases, with their customers, as plain rows."""
+    return cheapest_purchases(reporting_star(Source(spark, source_dir)))
+
+
 def cheapest_purchases_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten cheapest purchases, with their customers, as one nested JSON array."""
     return cheapest_purchases_document(reporting_star(Source(spark, source_dir)))
@@ -107,6 +133,11 @@ def customer_purchases_json_export(spark: SparkSession, source_dir: str, folder:
     return export_json_lines(customer_documents(reporting_star(Source(spark, source_dir))), folder)
 
 
+def customer_purchases_paged_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Every buyer's purchases as nested JSON documents of bounded size, also written to `folder`."""
+    return export_json_lines(customer_pages(reporting_star(Source(spark, source_dir))), folder)
+
+
 def purchases_sorted_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Every purchase with its customer and its place in one total order, also written to `folder`."""
     return export_sorted_purchases(reporting_star(Source(spark, source_dir)), folder)

@@ -36,6 +36,10 @@ def _cheapest_objects(competition: str) -> str:
         GROUP BY customer_id, customer_name, city, run)"""
 
 
+CHEAPEST_PURCHASES_LIST = query(
+    _PURCHASES, "SELECT customer_id, customer_name, city, purchase FROM purchases ORDER BY 4, 1 LIMIT 10"
+)
+
 CHEAPEST_PURCHASES_JSON = query(_PURCHASES, _cheapest_objects(""), f"SELECT {_OBJECT_ARRAY} FROM objects")
 
 CHEAPEST_PURCHASES_JSON_BY_NAME = query(
@@ -49,6 +53,15 @@ CUSTOMER_PURCHASES_JSON_EXPORT = query(
     f"SELECT customer_id, {_CUSTOMER_OBJECT} AS json_text FROM purchases GROUP BY customer_id, customer_name, city",
 )
 
+CUSTOMER_PURCHASES_PAGED_EXPORT = query(
+    _PURCHASES,
+    f"""
+    SELECT customer_id, page_no, {_CUSTOMER_OBJECT} AS json_text
+    FROM (SELECT *, (row_number() OVER (PARTITION BY customer_id ORDER BY purchase) + 999) // 1000 AS page_no
+          FROM purchases)
+    GROUP BY customer_id, page_no, customer_name, city""",
+)
+
 PURCHASES_SORTED_EXPORT = query(
     _PURCHASES,
     """SELECT row_number() OVER (ORDER BY purchase, customer_id, sales_order_id, product_id) AS sort_no, *

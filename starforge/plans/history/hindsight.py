@@ -1,4 +1,4 @@
-"""Sales against the catalogue's timeline: what loading on current keys and after a mark gets wrong."""
+"""Sales against the dimensions' history: what loading on current keys and after a mark gets wrong."""
 
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.operators.history import open_versions
 from starforge.operators.lookups import lookup_as_of, lookup_period
 from starforge.plans import extracts
-from starforge.plans.history.versions import product_versions
+from starforge.plans.history.versions import customer_versions, product_versions
 from starforge.plans.model import INITIAL_CUTOFF, MONEY_TOTAL
 from starforge.sources.scratch import materialize
 from starforge.sources.shop import ORDER_LINES, SNAPSHOTS, Source
@@ -62,6 +62,26 @@ def sales_category_as_was_as_is(spark: SparkSession, source_dir: str) -> DataFra
     )
 
 
+def sales_by_city_as_was(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online sales per year by the city in which the buyer lived on the order day; null if none is known.
+
+    Unlike the star, whose customers have a single home, this includes the people who have moved.
+    """
+    source = Source(spark, source_dir)
+    totals = extracts.measured(source.read(ORDER_LINES)).groupBy("sales_order_id")
+    totals = totals.agg(F.sum("line_total").alias("amount"), F.sum("order_qty").alias("units"))
+    orders = extracts.online_orders(source).where(F.isnotnull("order_date")).join(totals, "sales_order_id")
+    return (
+        lookup_as_of(orders, customer_versions(source), "customer_id", "order_day")
+        .groupBy(F.year("order_day").alias("order_year"), "city")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("amount").cast(MONEY_TOTAL).alias("revenue"),
+            F.sum("units").alias("units"),
+        )
+    )
+
+
 def late_orders_missed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Online orders that arrived only after a periodic load had moved the mark past their order day."""
     source = Source(spark, source_dir)

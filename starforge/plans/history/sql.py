@@ -71,6 +71,12 @@ SALES_CATEGORY_AS_WAS_AS_IS = query(
     LEFT JOIN latest_products AS this USING (product_id) GROUP BY ALL""",
 )
 
+SALES_BY_CITY_AS_WAS = query(f"""
+SELECT year(order_day)::INT AS order_year, city, count(DISTINCT sales_order_id) AS order_count, {TOTALS}
+FROM order_lines AS sale LEFT JOIN customer_versions AS buyer
+     ON buyer.customer_id = sale.customer_id AND order_day BETWEEN valid_from AND valid_to
+WHERE online_order_flag AND order_day IS NOT NULL AND amount IS NOT NULL GROUP BY ALL""")
+
 LATE_ORDERS_MISSED = query("""
 SELECT sales_order_id, customer_id, order_date::DATE AS order_day, cutoff_date,
        (received_at::DATE - order_day)::INT AS days_late

@@ -27,21 +27,21 @@ def customer_versions(source: Source) -> DataFrame:
     return extracts.private_accounts(source, stays.join(names, "person_id")).drop("person_id")
 
 
-def _write_history(draft: Draft, dimension: Dimension, versions: DataFrame) -> None:
+def _keyed(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Key versions by start, then business key, as successive merges do: later history moves no key."""
-    keyed = number_rows(versions, ["valid_from", dimension.business_key], dimension.key)
-    write_dimension(draft, dimension, keyed, validity=validity_violations(keyed, dimension.business_key))
+    return number_rows(versions, ["valid_from", dimension.business_key], dimension.key)
 
 
 def load_product_history(source: Source, draft: Draft) -> None:
     """Replace the product dimension with the history of all snapshots."""
-    _write_history(draft, PRODUCT, product_versions(source))
+    versions = _keyed(product_versions(source), PRODUCT)
+    write_dimension(draft, PRODUCT, versions, validity=validity_violations(versions, "product_id"))
     note_applied(draft, DIM_PRODUCT, source.latest_snapshot_date)
 
 
 def load_customer_history(source: Source, draft: Draft) -> None:
     """Replace the customer dimension with the history that the dated home links give."""
-    _write_history(draft, CUSTOMER, customer_versions(source))
+    write_dimension(draft, CUSTOMER, _keyed(customer_versions(source), CUSTOMER))
     (last_move,) = draft.read(DIM_CUSTOMER).agg(F.max("valid_from")).collect()[0]
     note_applied(draft, DIM_CUSTOMER, last_move)
 

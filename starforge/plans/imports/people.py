@@ -114,19 +114,19 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 def people_json_import(spark: SparkSession, source_dir: str) -> DataFrame:
     """The people in the landed files that hold a JSON array, in typed and fixed-width columns."""
-    return import_people(Source(spark, source_dir).read(PEOPLE_FILES), Warehouse.scratch(spark))
+    return import_people(Source(spark, source_dir).read_for_parsing(PEOPLE_FILES), Warehouse.scratch(spark))
 
 
 def wrapped_json_import(spark: SparkSession, source_dir: str) -> DataFrame:
     """The employees in the landed files that keep their array under the key `persons`."""
-    return import_employees(Source(spark, source_dir).read(PEOPLE_FILES), Warehouse.scratch(spark))
+    return import_employees(Source(spark, source_dir).read_for_parsing(PEOPLE_FILES), Warehouse.scratch(spark))
 
 
 def people_children_import(spark: SparkSession, source_dir: str) -> DataFrame:
     """The children nested in the landed files, each with its parent's place and name."""
-    return import_children(Source(spark, source_dir).read(PEOPLE_FILES), Warehouse.scratch(spark))
+    return import_children(Source(spark, source_dir).read_for_parsing(PEOPLE_FILES), Warehouse.scratch(spark))
 
 
 def json_file_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each landed file holds, reported from a session table before anything is shredded."""
-    return describe_files(stage_files(spark, Source(spark, source_dir).read(PEOPLE_FILES)))
+    return describe_files(stage_files(spark, Source(spark, source_dir).read_for_parsing(PEOPLE_FILES)))

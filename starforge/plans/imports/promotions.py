@@ -44,7 +44,7 @@ _CSV_LINE = "^" + ",".join([_CSV_FIELD] * 4) + r"\z"
 
 
 def landed_files(source: Source, layout: str) -> DataFrame:
-    return source.read(PROMOTION_FILES).where(F.col("layout") == layout)
+    return source.read_for_parsing(PROMOTION_FILES).where(F.col("layout") == layout)
 
 
 def _lines(spark: SparkSession, files: DataFrame | str, encoding: str, skip_header: bool) -> DataFrame:
@@ -78,12 +78,9 @@ def parse_promotions(lines: DataFrame) -> DataFrame:
 
     A rejected line or entry has a `reason` and its `raw_text`.
     """
-    fields = {
-        "promotion_name": _csv_field(1),
-        "product_list": _csv_field(2),
-        "start_at": try_day_first_timestamp(_csv_field(3)),
-        "end_at": try_day_first_timestamp(_csv_field(4)),
-    }
+    names = ("promotion_name", "product_list", "start_text", "end_text")
+    fields = with_computed(lines, {name: _csv_field(number) for number, name in enumerate(names, start=1)})
+    moments = {f"{end}_at": try_day_first_timestamp(F.col(f"{end}_text")) for end in ("start", "end")}
     line_fault = first_reason(
         {
             "not_four_csv_fields": ~F.col("line_text").rlike(_CSV_LINE),
@@ -95,8 +92,7 @@ def parse_promotions(lines: DataFrame) -> DataFrame:
     texts = F.when(F.isnull("reason"), F.split("product_list", ",")).otherwise(F.array("line_text"))
     entry_fault = F.when(F.isnull("product_id"), "not_a_product_id")
     return (
-        with_computed(lines, fields)
-        .withColumn("reason", line_fault)
+        with_computed(with_computed(fields, moments), {"reason": line_fault})
         .select(*_LINE, *_PROMOTION, "reason", F.explode(texts).alias("raw_text"))
         .withColumn("product_id", try_digits(F.trim("raw_text"), "bigint"))
         .withColumn("reason", F.coalesce("reason", entry_fault))

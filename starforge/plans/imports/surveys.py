@@ -44,7 +44,7 @@ def respondents(persons: DataFrame, education: str = "Graduate Degree", gender:
 
 def survey_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per person with a usable questionnaire."""
-    return import_surveys(Source(spark, source_dir).read(PERSONS), Warehouse.scratch(spark))
+    return import_surveys(Source(spark, source_dir).read_for_parsing(PERSONS), Warehouse.scratch(spark))
 
 
 def survey_term_counts(spark: SparkSession, source_dir: str, terms: Sequence[str] = EDUCATION_TERMS) -> DataFrame:
@@ -55,7 +55,7 @@ def survey_term_counts(spark: SparkSession, source_dir: str, terms: Sequence[str
 
 def survey_graduate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """All men with a graduate degree and no negative purchases."""
-    graduates = respondents(Source(spark, source_dir).read(PERSONS))
+    graduates = respondents(Source(spark, source_dir).read_for_parsing(PERSONS))
     return graduates.select("person_id", "last_name", "total_purchase_ytd", "gender", "income_range")
 
 
@@ -66,7 +66,7 @@ def survey_graduate_preview(spark: SparkSession, source_dir: str, rows: int = 25
 
 def survey_graduate_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number, purchases and cars of the men with a graduate degree and no negative purchases."""
-    return respondents(Source(spark, source_dir).read(PERSONS)).agg(
+    return respondents(Source(spark, source_dir).read_for_parsing(PERSONS)).agg(
         F.count("*").alias("customer_count"),
         F.sum("total_purchase_ytd").cast("decimal(38,0)").alias("purchase_total"),
         F.sum("cars_owned").alias("cars_total"),

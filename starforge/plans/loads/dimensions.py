@@ -15,6 +15,7 @@ from starforge.operators.constraints import (
     verdict,
 )
 from starforge.operators.history import Dimension, apply_changes, detect_changes, new_versions
+from starforge.operators.ordering import next_key
 from starforge.operators.profiling import grain_profile, null_profile
 from starforge.operators.rows import union_all
 from starforge.plans import extracts
@@ -50,7 +51,7 @@ def record_profile(
 ) -> None:
     """Record the nulls per column at each stage of the same rows, and how many rows repeat their key."""
     findings = [
-        null_profile(rows).select(F.lit(stage), F.lit("nulls"), "column_name", "null_count")
+        null_profile(rows, weight).select(F.lit(stage), F.lit("nulls"), "column_name", "null_count")
         for stage, rows in stages.items()
     ]
     stage, rows = next(iter(stages.items()))
@@ -103,13 +104,15 @@ def load_customers(source: Source, draft: Draft) -> None:
     note_applied(draft, DIM_CUSTOMER, HISTORY_START)
 
 
-def load_products(source: Source, draft: Draft, snapshot_date: date | None = HISTORY_START) -> None:
+def load_products(
+    source: Source, draft: Draft, snapshot_date: date | None = HISTORY_START, valid_from: date = HISTORY_START
+) -> None:
     """Stage one snapshot with its category names, and replace the dimension with one version of each."""
     staged = draft.replace(STAGE_PRODUCT, extracts.with_categories(source, source.snapshot(snapshot_date)))
     defaulted = extracts.default_categories(staged)
     in_parallel(
         draft.spark,
-        lambda: _load_members(draft, PRODUCT, defaulted, min(snapshot_date or HISTORY_START, HISTORY_START)),
+        lambda: _load_members(draft, PRODUCT, defaulted, valid_from),
         lambda: record_profile(draft, {"products": staged, "products with defaults": defaulted}, ["product_id"]),
     )
     note_applied(draft, DIM_PRODUCT, snapshot_date)
@@ -146,25 +149,26 @@ def merge_snapshot(
     refuse_older(draft, table, effective)
     versions = draft.read(table)
     repeated = primary_key_violations(snapshot, [dimension.business_key])
-    changes, keys_verdict, snapshot_is_empty = in_parallel(
+    changes, _, snapshot_is_empty, first_key = in_parallel(
         draft.spark,
         lambda: draft.replace(staging, detect_changes(versions, snapshot, dimension, tracked, collation)),
-        lambda: verdict({f"{table.name}.business_key": repeated}),
+        lambda: verdict({f"{table.name}.business_key": repeated}).require(),
         snapshot.isEmpty,
+        lambda: next_key(versions, dimension.key),
     )
-    keys_verdict.require()
     if snapshot_is_empty:
         draft.create(staging)
         return draft.read(staging)
 
-    incomplete = rows_with_nulls(changes, dimension.attributes)
-    unchanged, _ = in_parallel(
-        draft.spark, changes.isEmpty, lambda: verdict({f"{staging.name}.not_null": incomplete}).require()
-    )
-    if not unchanged:
+    if not changes.isEmpty():
         if effective == last_applied(draft, table):
             raise ConstraintError(f"{table.name} already holds a different snapshot of {effective}")
-        draft.replace(table, apply_changes(versions, changes, dimension, effective))
+        incomplete = rows_with_nulls(changes, dimension.attributes)
+        in_parallel(
+            draft.spark,
+            lambda: verdict({f"{staging.name}.not_null": incomplete}).require(),
+            lambda: draft.replace(table, apply_changes(versions, changes, dimension, effective, first_key)),
+        )
     note_applied(draft, table, effective)
     return changes
 

@@ -1,4 +1,4 @@
-"""The steps that every fact load shares: look up keys, stage, quarantine, sum to the grain and check."""
+"""The steps that every fact load shares: look up keys, stage, check, append and quarantine."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -6,36 +6,40 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.constraints import (
-    foreign_key_violations,
-    primary_key_violations,
-    rows_with_nulls,
-    verdict,
-)
+from starforge.functions.dates import day_literal
+from starforge.operators.constraints import foreign_key_violations, primary_key_violations, rows_with_nulls, verdict
 from starforge.operators.history import open_versions
 from starforge.operators.lookups import lookup_join, lookup_key
-from starforge.operators.rows import first_reason
+from starforge.operators.rows import first_reason, repeat_rows
 from starforge.plans import extracts
 from starforge.plans.loads.control import Run
-from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MONEY
+from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MONEY, MONEY_LIMIT, MONEY_TOTAL
 from starforge.session import in_parallel
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Draft, Version
 
+# Noted in a warehouse whose facts no longer end at the mark, because a stream has added some.
+STREAMED = "fact_sales.streamed"
+
 FACT_KEYS = ("sales_order_id", *FACT_SALES.foreign_keys)
 
-_LINE_COLUMNS = {
-    "sales_order_id": "bigint",
-    "product_id": "bigint",
-    "customer_id": "bigint",
-    "order_day": "date",
-    "order_qty": "smallint",
-    "unit_price": MONEY,
-    "reason": "string",
-}
-STAGE_SALES = Table("stage_sales", {**_LINE_COLUMNS, **dict.fromkeys(FACT_SALES.foreign_keys, "bigint")})
-STAGE_LATE_FACTS = Table("stage_late_facts", FACT_SALES.columns)
-QUARANTINE_SALES = Table("quarantine_sales", {**_LINE_COLUMNS, "run_id": "bigint"})
+_SALE = {"sales_order_id": "bigint", "product_id": "bigint", "customer_id": "bigint", "order_day": "date"}
+STAGE_SALES = Table(
+    "stage_sales",
+    {
+        **_SALE,
+        **dict.fromkeys(FACT_SALES.foreign_keys, "bigint"),
+        "order_qty": "bigint",
+        "line_total": MONEY_TOTAL,
+        "line_count": "bigint",
+        "reason": "string",
+        "rejected_line": f"struct<order_qty: smallint, unit_price: {MONEY}>",
+    },
+)
+QUARANTINE_SALES = Table(
+    "quarantine_sales",
+    {**_SALE, "order_qty": "smallint", "unit_price": MONEY, "reason": "string", "run_id": "bigint"},
+)
 
 
 @dataclass(frozen=True)
@@ -71,35 +75,48 @@ def line_rejection() -> Column:
     )
 
 
-def stage_sales(draft: Draft, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Empty the staging table and fill it with the lines of `orders`, their keys and any `reason`."""
-    keyed = with_product_key(lines.join(with_order_keys(orders, draft), "sales_order_id"), draft)
-    return draft.replace(STAGE_SALES, keyed.withColumn("reason", line_rejection()))
-
+def sum_lines(lines: DataFrame, reason: Column) -> DataFrame:
+    """Reduce lines with looked-up keys to the rows of the staging table, each standing for `line_count`.
 
-def sum_to_grain(sales: DataFrame) -> DataFrame:
-    """One fact per order and product. A total too large for the table becomes null, for the check to find."""
-    return sales.groupBy(*FACT_KEYS).agg(
-        F.sum("order_qty").alias("order_qty"),
-        F.sum("line_total").try_cast(MONEY).alias("line_total"),
-        F.max("run_id").alias("run_id"),
+    Lines without a `reason` are summed per order and product; the others merge only with their exact
+    copies. The join with the orders has already brought an order's lines together, so this needs no shuffle.
+    """
+    as_written = F.when(F.isnotnull("reason"), F.struct("order_qty", "unit_price")).alias("rejected_line")
+    return (
+        lines.withColumn("reason", reason)
+        .groupBy(*_SALE, *FACT_SALES.foreign_keys, "reason", as_written)
+        .agg(
+            F.sum("order_qty").alias("order_qty"),
+            F.sum(extracts.line_total()).alias("line_total"),
+            F.count("*").alias("line_count"),
+        )
     )
 
 
+def stage_sales(draft: Draft, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Empty the staging table and fill it with the lines of `orders`, their keys and any `reason`."""
+    keyed = with_product_key(lines, draft).join(with_order_keys(orders, draft), "sales_order_id")
+    return draft.replace(STAGE_SALES, sum_lines(keyed, line_rejection()))
+
+
 def loadable(staged: DataFrame, run: Run) -> DataFrame:
-    lines = staged.where(F.isnull("reason"))
-    return lines.select(*FACT_KEYS, "order_qty", extracts.line_total(), F.lit(run.run_id).alias("run_id"))
+    """The facts that the staged sales give."""
+    sales = staged.where(F.isnull("reason"))
+    return sales.select(*FACT_KEYS, "order_qty", "line_total", F.lit(run.run_id).alias("run_id"))
 
 
 def rejected(staged: DataFrame, run: Run) -> DataFrame:
-    return staged.where(F.isnotnull("reason")).withColumn("run_id", F.lit(run.run_id))
+    """The staged lines that can't load, each as the source has it."""
+    # They are few, but every task has some; without a shuffle each would write a tiny file.
+    lines = repeat_rows(staged.where(F.isnotnull("reason")).hint("rebalance"), "line_count")
+    return lines.select(*_SALE, "rejected_line.*", "reason", F.lit(run.run_id).alias("run_id"))
 
 
 def check_facts(version: Version, facts: DataFrame) -> None:
     """Stop the load unless the facts are complete, unique, in range and point at existing members."""
     checks = {
-        "not_null": rows_with_nulls(facts, [*FACT_KEYS, "order_qty"]),
-        "amount_range": facts.where(F.isnull("line_total")),
+        "not_null": rows_with_nulls(facts, list(FACT_SALES.columns)),
+        "amount_range": facts.where((F.col("line_total") >= MONEY_LIMIT) | (F.col("line_total") <= -MONEY_LIMIT)),
         "primary_key": primary_key_violations(facts, FACT_SALES.primary_key),
     }
     for key, dimension in FACT_SALES.foreign_keys.items():
@@ -108,9 +125,10 @@ def check_facts(version: Version, facts: DataFrame) -> None:
 
 
 def outcome_of(staged: DataFrame) -> Outcome:
-    loads = F.isnull("reason")
-    figures = staged.agg(F.count("*"), F.count_if(loads), F.max(F.when(loads, F.col("order_day"))))
-    return Outcome(*figures.collect()[0])
+    loads, lines = F.isnull("reason"), F.col("line_count")
+    figures = staged.agg(F.sum(lines), F.sum(F.when(loads, lines)), F.max(F.when(loads, F.col("order_day"))))
+    rows_staged, rows_loaded, last_loaded_day = figures.collect()[0]
+    return Outcome(rows_staged or 0, rows_loaded or 0, last_loaded_day)
 
 
 def _quarantine_once(run: Run, staged: DataFrame, mark: date | None) -> None:
@@ -120,7 +138,7 @@ def _quarantine_once(run: Run, staged: DataFrame, mark: date | None) -> None:
         identity = ["sales_order_id", "product_id", "reason"]
         earlier = run.draft.read(QUARANTINE_SALES)
         if mark is not None:
-            earlier = earlier.where(F.col("order_day") > F.lit(mark))
+            earlier = earlier.where(F.col("order_day") > day_literal(mark))
         lines = lookup_join(lines, earlier.select(*identity).distinct(), identity, "left_anti")
     run.draft.append(QUARANTINE_SALES, lines)
 
@@ -128,14 +146,15 @@ def _quarantine_once(run: Run, staged: DataFrame, mark: date | None) -> None:
 def append_sales(run: Run, staged: DataFrame, mark: date | None = None) -> Outcome:
     """Append the facts of staged lines, which all lie after the `mark`, and quarantine the other lines.
 
-    The facts are checked as written into the draft, before anyone can read them. An order has one day,
-    so they can't repeat a key of the facts up to the mark, which are neither read nor written again.
+    The checks run beside the write into the draft, which nobody can read unless they pass. An order has one
+    day, so the new facts can't repeat a key of those up to the mark, which are neither read nor rewritten.
     """
-    draft = run.draft
+    draft, facts = run.draft, loadable(staged, run)
     outcome, *_ = in_parallel(
         draft.spark,
         lambda: outcome_of(staged),
-        lambda: check_facts(draft, draft.append(FACT_SALES, sum_to_grain(loadable(staged, run)))),
+        lambda: check_facts(draft, facts),
+        lambda: draft.append(FACT_SALES, facts),
         lambda: _quarantine_once(run, staged, mark),
     )
     return outcome

@@ -4,8 +4,8 @@ from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starforge.operators.rows import repeat_rows
 from starforge.plans import extracts
 from starforge.plans.loads.control import Clock, Run, runs_in_time_order, utc_now
 from starforge.plans.model import FACT_SALES, MONEY
@@ -39,7 +39,7 @@ def stage_raw_sales(
     sales = extracts.staged_sales(source, after, through)
     with warehouse.load() as draft:
         draft.create(STAGE_RAW_SALES)
-        draft.append(STAGE_RAW_SALES, sales.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+        draft.append(STAGE_RAW_SALES, repeat_rows(sales, "copies"))
 
 
 def stage_catalogue(source: Source, warehouse: Warehouse, snapshot_date: date, clock: Clock = utc_now) -> None:

@@ -42,13 +42,14 @@ _KEYS = ("customer_key", "product_key", "date_key")
 _MEASURES = ("order_qty", "line_total")
 
 
-def _start_over(source: Source, draft: Draft, snapshot_date: date | None) -> None:
-    """Empty the facts and load all three dimensions anew, with keys from 1."""
+def _start_over(source: Source, draft: Draft, snapshot_date: date | None, valid_from: date | None = None) -> None:
+    """Empty the facts and load all dimensions anew, with keys from 1. By default products start on their snapshot."""
+    draft.progress.pop(facts.STREAMED, None)
     draft.create(FACT_SALES, facts.QUARANTINE_SALES, dimensions.STAGING_PROFILE)
     in_parallel(
         draft.spark,
         lambda: dimensions.load_customers(source, draft),
-        lambda: dimensions.load_products(source, draft, snapshot_date),
+        lambda: dimensions.load_products(source, draft, snapshot_date, valid_from or snapshot_date),
         lambda: dimensions.load_calendar(draft),
     )
 
@@ -62,6 +63,12 @@ def _finish(run: Run, outcome: facts.Outcome, mark: date | None) -> None:
     note_applied(run.draft, FACT_SALES, run.snapshot_date)
 
 
+def _mark_to_continue_from(draft: Draft) -> date | None:
+    if draft.progress.get(facts.STREAMED):
+        raise ValueError("A stream has added facts past the mark, which a load after the mark would repeat")
+    return read_mark(draft)
+
+
 def _lines_near(source: Source, orders: DataFrame) -> DataFrame:
     """Order ids rise with time, so an increment can skip most files of the line table."""
     return within_key_range(source.read(ORDER_LINES), orders, "sales_order_id")
@@ -82,10 +89,11 @@ def initial_load(
         run = Run.start(draft, "Initial load", snapshot_date)
         _start_over(source, draft, snapshot_date)
         staged = facts.stage_sales(draft, extracts.online_orders(source, through=cutoff), source.read(ORDER_LINES))
+        profiled = {"sales": staged.drop("reason", "rejected_line")}
         outcome, _ = in_parallel(
             draft.spark,
             lambda: facts.append_sales(run, staged),
-            lambda: dimensions.record_profile(draft, {"sales": staged.drop("reason")}, _ORDER_AND_PRODUCT),
+            lambda: dimensions.record_profile(draft, profiled, _ORDER_AND_PRODUCT, "line_count"),
         )
         _finish(run, outcome, cutoff)
         draft.progress[_CUTOFF] = cutoff.isoformat()
@@ -104,7 +112,7 @@ def incremental_load(source: Source, warehouse: Warehouse, snapshot_date: date)
         dimensions.merge_products(source, draft, snapshot_date)
 
     with warehouse.load() as draft:
-        run, mark = Run.start(draft, "Incremental load", snapshot_date), read_mark(draft)
+        run, mark = Run.start(draft, "Incremental load", snapshot_date), _mark_to_continue_from(draft)
         orders = extracts.online_orders(source, after=mark, through=CALENDAR_END)
         outcome = facts.append_sales(run, facts.stage_sales(draft, orders, _lines_near(source, orders)), mark)
         if outcome.rows_loaded or last_applied(draft, FACT_SALES) != snapshot_date:
@@ -121,7 +129,7 @@ def full_refresh(source: Source, warehouse: Warehouse) -> None:
     """Replace the star by one without history: the latest snapshot and the sales of every date."""
     with warehouse.load() as draft:
         run = Run.start(draft, "Full refresh", source.latest_snapshot_date)
-        _start_over(source, draft, source.latest_snapshot_date)
+        _start_over(source, draft, source.latest_snapshot_date, min([HISTORY_START, *source.snapshot_dates]))
         staged = facts.stage_sales(draft, extracts.online_orders(source), source.read(ORDER_LINES))
         outcome = facts.append_sales(run, staged)
         _finish(run, outcome, outcome.last_loaded_day)
@@ -141,7 +149,7 @@ def recurring_loads(source: Source, warehouse: Warehouse) -> None:
 
 def _periodic_load(source: Source, draft: Draft, snapshot_date: date, next_date: date | None) -> None:
     """One snapshot, and the orders after the mark that were placed and received before the next one."""
-    mark = read_mark(draft)
+    mark = _mark_to_continue_from(draft)
     last_day = next_date - timedelta(days=1) if next_date else CALENDAR_END
     orders = extracts.online_orders(source, after=mark, through=last_day)
     if next_date:
@@ -161,23 +169,23 @@ def _periodic_load(source: Source, draft: Draft, snapshot_date: date, next_date:
 def backfill_late_sales(source: Source, warehouse: Warehouse) -> int:
     """Insert the sales that the fact table lacks, on the product versions of their order days.
 
-    Dimensions, mark and existing facts stay as they are. Returns the number of facts inserted.
+    Dimensions, mark and existing facts stay as they are, and sales after the mark are left to the next load.
+    Returns the number of lines that were added.
     """
     with warehouse.load() as draft:
         run = Run.start(draft, BACKFILL)
         loaded = Star(draft).describe(draft.read(FACT_SALES), DIM_PRODUCT, "product_id")
         lines = extracts.measured(source.read(ORDER_LINES)).join(loaded, _ORDER_AND_PRODUCT, "left_anti")
-        lines = lines.join(facts.with_order_keys(extracts.online_orders(source), draft), "sales_order_id")
+        orders = facts.with_order_keys(extracts.online_orders(source, through=read_mark(draft)), draft)
+        lines = lines.join(orders, "sales_order_id")
         versions = draft.read(DIM_PRODUCT).select("product_id", "product_key", "valid_from", "valid_to")
-        lines = lookup_as_of(lines, versions, "product_id", "order_day")
-        sales = facts.loadable(lines.withColumn("reason", facts.line_rejection()), run)
-
-        found = draft.replace(facts.STAGE_LATE_FACTS, facts.sum_to_grain(sales))
-        count, _ = in_parallel(draft.spark, found.count, lambda: facts.check_facts(draft, found))
-        if count:
-            in_parallel(draft.spark, lambda: draft.append(FACT_SALES, found), lambda: run.log(count, count))
-        draft.drop(facts.STAGE_LATE_FACTS)
-    return count
+        lines = lookup_as_of(lines, versions, "product_id", "order_day").where(facts.line_rejection().isNull())
+
+        staged = draft.replace(facts.STAGE_SALES, facts.sum_lines(lines, facts.line_rejection()))
+        outcome = facts.append_sales(run, staged)
+        if outcome.rows_loaded:
+            run.log(outcome.rows_staged, outcome.rows_loaded)
+    return outcome.rows_loaded
 
 
 def reporting_star(source: Source) -> Star:

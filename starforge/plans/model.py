@@ -23,6 +23,7 @@ CALENDAR_END = CALENDAR_START + timedelta(days=CALENDAR_DAYS - 1)
 NO_CATEGORY = "NONE"
 
 MONEY = "decimal(19,4)"
+MONEY_LIMIT = 10**15
 MONEY_TOTAL = "decimal(38,4)"
 
 CUSTOMER_COLUMNS = {"customer_id": "bigint", "customer_name": "string", "city": "string"}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import day_literal
 from starforge.operators.learning import refine_clusters, standardised
 from starforge.operators.ordering import number_rows
 from starforge.plans import extracts
@@ -30,14 +31,13 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, tolerance: float = 0.01
     """
     ranked = number_rows(buyers, ["revenue", "customer_id"], "rank", first=0)
     count, last_day = ranked.agg(F.count("*"), F.max("last_order_day")).collect()[0]
-    ranked = ranked.withColumn("recency_days", F.datediff(F.lit(last_day), "last_order_day"))
+    ranked = ranked.withColumn("recency_days", F.datediff(day_literal(last_day), "last_order_day"))
 
     logarithms = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in BEHAVIOUR]
     features = {f"{name}_score": score for name, score in zip(BEHAVIOUR, standardised(ranked, logarithms))}
-    points = materialize(ranked.withColumns(features), "buyers")
     by_revenue = F.expr(f"int(rank * {segments} div {max(count, 1)} + 1)")
-    segment = refine_clusters(points, list(features), by_revenue, tolerance)
-    return points.select("customer_id", *BEHAVIOUR, segment.alias("segment"))
+    points = materialize(ranked.withColumns({**features, "segment": by_revenue}), "buyers")
+    return refine_clusters(points, list(features), "segment", tolerance).select("customer_id", *BEHAVIOUR, "segment")
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,9 +39,10 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null and repeated keys among the staged customers and the staged sales."""
     source = Source(spark, source_dir)
+    customers, sales = extracts.staged_customers(source), extracts.staged_sales(source)
     violations = {
-        "customer": constraints.primary_key_violations(extracts.staged_customers(source), ["customer_id"], "home_count"),
-        "fact": constraints.primary_key_violations(extracts.staged_sales(source), STAGED_FACT_KEY, "copies"),
+        "customer": constraints.primary_key_violations(customers, ["customer_id"], "home_count"),
+        "fact": constraints.primary_key_violations(sales, STAGED_FACT_KEY, "copies"),
     }
     found = union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in violations.items())
     return found.select("table_name", *STAGED_FACT_KEY, "violation", "row_count")

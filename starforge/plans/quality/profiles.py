@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import profiling
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import lookup_join, not_in
 from starforge.operators.ordering import lower_median
 from starforge.operators.rows import first_reason, union_all
 from starforge.plans import extracts
@@ -70,6 +70,12 @@ def customers_without_middle_name(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def unused_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Addresses that no person is linked to, which no extract will ever reach."""
+    source = Source(spark, source_dir)
+    return not_in(source.read(shop.ADDRESSES), source.read(shop.ADDRESS_LINKS), "address_id")
+
+
 def sales_grain_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each candidate grain is from being a key of the staged sales."""
     return profiling.grain_profile(extracts.staged_sales(Source(spark, source_dir)), CANDIDATE_GRAINS, "copies")

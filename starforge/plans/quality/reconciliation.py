@@ -7,8 +7,11 @@ from starforge.functions.dates import month_label
 from starforge.operators.lookups import lookup_join
 from starforge.operators.rows import first_reason
 from starforge.plans import extracts
+from starforge.plans.loads.facts import QUARANTINE_SALES
+from starforge.plans.loads.star import full_refresh
 from starforge.plans.model import MONEY_TOTAL
 from starforge.sources.shop import ORDER_LINES, Source
+from starforge.sources.warehouse import Warehouse
 
 
 def line_outcomes(source: Source) -> DataFrame:
@@ -43,3 +46,23 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     return totals.withColumn("order_month", F.coalesce(month_label(F.col("order_month")), F.lit("unknown")))
+
+
+def quarantine_summary(warehouse: Warehouse) -> DataFrame:
+    """Per run and reason: the order lines that the loads quarantined, their orders and their amount."""
+    return (
+        warehouse.read(QUARANTINE_SALES)
+        .groupBy("run_id", "reason")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("sales_order_id").alias("order_count"),
+            F.sum(extracts.line_total()).cast(MONEY_TOTAL).alias("amount"),
+        )
+    )
+
+
+def refresh_quarantine_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a full refresh puts in quarantine, by reason: the list of what to repair in the source first."""
+    warehouse = Warehouse.scratch(spark)
+    full_refresh(Source(spark, source_dir), warehouse)
+    return quarantine_summary(warehouse).drop("run_id")

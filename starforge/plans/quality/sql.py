@@ -27,6 +27,8 @@ FROM customer_accounts JOIN persons USING (person_id)
 JOIN person_addresses USING (person_id) JOIN addresses USING (address_id)
 WHERE address_type = 2 AND middle_name IS NULL"""
 
+UNUSED_ADDRESSES = "FROM addresses WHERE address_id NOT IN (SELECT address_id FROM person_addresses)"
+
 SALES_GRAIN_PROFILE = query(
     " UNION ALL ".join(
         f"""SELECT '{grain}' AS grain, (SELECT count(*) FROM staged_sales) AS total_rows,
@@ -115,3 +117,11 @@ SELECT coalesce(strftime(order_date, '%Y-%m'), 'unknown') AS order_month,
 FROM order_details LEFT JOIN order_headers USING (sales_order_id)
 LEFT JOIN customers USING (customer_id) LEFT JOIN latest_products USING (product_id)
 GROUP BY ALL""")
+
+REFRESH_QUARANTINE_SUMMARY = query(f"""
+SELECT CASE WHEN customer_key IS NULL THEN 'no_customer' WHEN product_key IS NULL THEN 'no_product'
+            WHEN (order_day {CALENDAR_SPAN}) IS NOT TRUE THEN 'no_date'
+            WHEN amount IS NULL THEN 'null_measure' END AS reason,
+       count(*) AS line_count, count(DISTINCT sales_order_id) AS order_count, sum(amount)::DECIMAL(38,4) AS amount
+FROM order_lines LEFT JOIN customers USING (customer_id) LEFT JOIN latest_products USING (product_id)
+WHERE online_order_flag AND reason IS NOT NULL GROUP BY ALL""")

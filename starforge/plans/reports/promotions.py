@@ -1,18 +1,21 @@
 """What each promotion sold.
 
 Pairing every line with every promotion of its product would explode for a best seller that is in many.
-Instead each product gets a timeline of running totals, one row per day on which something happens, and a
-promotion's sales of a product are the totals at its end minus those at its start.
+Instead the starts and ends of its promotions cut each product's time into stretches. A line falls into at
+most one stretch, and a promotion's sales are the running totals at its end minus those at its start.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import day_literal
 from starforge.operators.lookups import lookup_join
-from starforge.operators.rows import union_all
 from starforge.plans import extracts
 from starforge.plans.imports.promotions import PROMOTION_IDENTITY, landed_files, parse_promotions
 from starforge.plans.model import MONEY_TOTAL
+from starforge.session import in_parallel
 from starforge.sources.files import split_lines
 from starforge.sources.scratch import materialize
 from starforge.sources.shop import ORDER_LINES, Source
@@ -27,38 +30,59 @@ def _boundaries(bridge: DataFrame) -> DataFrame:
     return bridge.select(*PROMOTION_IDENTITY, "product_id", F.explode(steps).alias("step", "day"))
 
 
-def _totals_before(boundaries: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each product and boundary day, the totals of all earlier days.
+def _stretches(boundaries: DataFrame) -> DataFrame:
+    """Per product and boundary `day`: the `next_day` that is one, and how many promotions are `running`."""
+    days = boundaries.groupBy("product_id", "day").agg(F.sum("step").alias("step"))
+    timeline = Window.partitionBy("product_id").orderBy("day")
+    return days.withColumns({"next_day": F.lead("day").over(timeline), "running": F.sum("step").over(timeline)})
 
-    The sum of the steps so far is the number of promotions that share a day's revenue. The shares are
-    decimals with 16 places, so that subtracting two running totals loses nothing.
-    """
-    events = [boundaries.select("product_id", "day", "step"), sales.withColumnRenamed("order_day", "day")]
-    days = union_all(events).groupBy("product_id", "day")
-    days = days.agg(
-        F.sum("step").alias("step"),
-        F.count("line_total").alias("line_count"),
-        F.sum("line_total").cast("decimal(26,4)").alias("revenue"),
-        F.sum("order_qty").alias("units"),
+
+def _sales_per_stretch(stretches: DataFrame, sales: DataFrame, sales_days: tuple[date, date]) -> DataFrame:
+    """Lines meet stretches by product and month, so each is compared with at most 31 of them."""
+    first = F.greatest("day", day_literal(sales_days[0]))
+    last = F.least(F.date_sub("next_day", 1), day_literal(sales_days[1]))
+    months = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
+    promoted = stretches.where(F.col("running") > 0).withColumn("month", F.explode(F.when(first <= last, months)))
+    return (
+        sales.withColumn("month", F.trunc("order_day", "month"))
+        .join(promoted, ["product_id", "month"])
+        .where((F.col("day") <= F.col("order_day")) & (F.col("order_day") < F.col("next_day")))
+        .groupBy("product_id", "day")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("line_total").cast("decimal(26,4)").alias("revenue"),
+            F.sum("order_qty").alias("units"),
+        )
     )
-    timeline = Window.partitionBy("product_id").orderBy("day")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _totals_before(stretches: DataFrame, sold: DataFrame) -> DataFrame:
+    """For each product and boundary day, the totals of all earlier stretches.
+
+    A promotion's share of the revenue is a decimal with 16 places, so subtracting totals loses nothing.
+    """
+    earlier = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        days.withColumn("weighted_revenue", F.try_divide("revenue", F.sum("step").over(timeline)))
-        .withColumns({name: F.sum(name).over(earlier) for name in _FIGURES})
-        .where(F.isnotnull("step"))
-        .drop("step")
+        stretches.join(sold, ["product_id", "day"], "left")
+        .withColumn("weighted_revenue", F.try_divide("revenue", "running"))
+        .select("product_id", "day", *(F.sum(name).over(earlier).alias(name) for name in _FIGURES))
     )
 
 
-def measure_promotions(bridge: DataFrame, sales: DataFrame) -> DataFrame:
+def measure_promotions(bridge: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines, revenue and units of each promotion's products during its days.
 
     `weighted_revenue` divides a line equally among the promotions it matches, so it adds up across them.
-    `bridge` has one row per promotion and product; `sales` are lines with `order_day` and `line_total`.
+    `bridge` has one row per promotion and product, `orders` have an `order_day` and `lines` a `line_total`.
     """
     boundaries = _boundaries(bridge)
-    totals = _totals_before(boundaries, sales.select("product_id", "order_day", "order_qty", "line_total"))
+    stretches, (first_day, last_day) = in_parallel(
+        bridge.sparkSession,
+        lambda: materialize(_stretches(boundaries), "stretches"),
+        lambda: orders.agg(F.min("order_day"), F.max("order_day")).collect()[0],
+    )
+    sales_days = (first_day or date.max, last_day or date.min)
+    totals = _totals_before(stretches, _sales_per_stretch(stretches, lines.join(orders, "sales_order_id"), sales_days))
     at_end = F.col("step") < 0
     differences = (
         F.coalesce(F.sum(F.when(at_end, F.col(name)).otherwise(-F.col(name))), F.lit(0)).alias(name)
@@ -76,5 +100,5 @@ def promotion_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = split_lines(landed_files(source, "products")).where(F.col("line_no") > 1)
     bridge = parse_promotions(lines).where(F.isnull("reason")).select(*PROMOTION_IDENTITY, "product_id")
     orders = extracts.orders(source).where(F.isnotnull("order_date"))
-    sales = extracts.measured(source.read(ORDER_LINES)).join(orders, "sales_order_id")
-    return measure_promotions(materialize(bridge.distinct(), "bridge"), sales)
+    sold = extracts.measured(source.read(ORDER_LINES))
+    return measure_promotions(materialize(bridge.distinct(), "bridge"), orders, sold)

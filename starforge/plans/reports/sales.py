@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from starforge.operators.documents import Field, shred_xml
 from starforge.operators.lookups import lookup_join
-from starforge.operators.ordering import last_per_group, top_per_group
-from starforge.operators.rows import first_reason
+from starforge.operators.ordering import last_per_group, number_rows, top_per_group
+from starforge.operators.profiling import count_members
+from starforge.operators.rows import first_reason, union_all
 from starforge.plans import extracts
 from starforge.plans.imports.surveys import SURVEY_LAYOUT
 from starforge.plans.loads.star import reporting_star
 from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, MONEY_TOTAL, Star
+from starforge.sources.scratch import materialize
 from starforge.sources.shop import PERSONS, Source
 
 # Stands for an answer that a customer didn't give.
@@ -45,20 +47,42 @@ def by_weekday(star: Star) -> DataFrame:
     return weekdays.withColumn("year_share", F.try_divide(F.col("revenue").cast("double"), year_revenue.cast("double")))
 
 
+def _label_hierarchy(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the groups above the products, and give each product the `labels` of its three, top down."""
+    names = list(_HIERARCHY[:-1])
+    groups = products.select(*names).distinct().rollup(*names).count().drop("count")
+    groups = number_rows(groups, names, "label", first=0)
+    for depth in range(len(names) + 1):
+        path = F.struct(*(F.when(F.lit(name in names[:depth]), F.col(name)).alias(name) for name in names))
+        labels = groups.select(F.struct(*names).alias("path"), F.col("label").alias(f"label_{depth}"))
+        products = products.withColumn("path", path).join(labels, "path")
+    products = products.selectExpr("product_key", "product_id", "array(label_0, label_1, label_2) AS labels")
+    return groups, materialize(products, "labelled-products")
+
+
 def hierarchy_rollup(star: Star) -> DataFrame:
     """Revenue, units, distinct orders and distinct buyers per product, subcategory, category and in total.
 
-    An order has one customer, so each level is reduced to its orders, those to their buyers, and those to
-    one row. Two distinct counts under a rollup would instead triple the rows of every level.
+    Distinct counts under a rollup would shuffle every fact twelve times. Here only the buyers of single
+    products cost a row per fact; the few groups above them are counted as bits per order and per buyer.
     """
-    sales = star.describe(star.describe(star.facts, DIM_PRODUCT, *_HIERARCHY), DIM_CUSTOMER, "customer_id")
-    order = ["customer_id", "sales_order_id"]
-    levels = [[*_HIERARCHY[:depth], *order] for depth in range(len(_HIERARCHY) + 1)]
-    orders = sales.groupingSets(levels, *_HIERARCHY, *order).agg(*_totals())
-    buyers = orders.groupBy(*_HIERARCHY, "customer_id").agg(*_totals("revenue", "units"), F.count("*").alias("orders"))
-    groups = buyers.groupBy(*_HIERARCHY).agg(
-        *_totals("revenue", "units"), F.sum("orders").alias("order_count"), F.count("*").alias("buyer_count")
+    labelled_groups, products = _label_hierarchy(star.version.read(DIM_PRODUCT))
+    sales = star.facts.join(products, "product_key")
+    buyers = star.describe(sales, DIM_CUSTOMER, "customer_id")
+    # A fact is one order's purchase of one product, so at this level counting facts counts orders.
+    per_product = buyers.groupBy(F.element_at("labels", -1).alias("label"), "product_id").agg(
+        *_totals(), F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("buyer_count")
+    )
+    above_products = (
+        star.facts.groupBy("product_key")
+        .agg(*_totals())
+        .join(products.withColumn("label", F.explode("labels")), "product_key")
+        .groupBy("label")
+        .agg(*_totals("revenue", "units"))
+        .join(count_members(sales, "sales_order_id", "labels", "order_count"), "label")
+        .join(count_members(buyers, "customer_id", "labels", "buyer_count"), "label")
     )
+    groups = labelled_groups.join(union_all([per_product, above_products]), "label").drop("label")
     # The dimension holds no nulls, so a null marks a column outside the level.
     level = first_reason(
         {
@@ -109,7 +133,7 @@ def sales_by_survey_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Source(spark, source_dir)
     segment = ["education", "income_range"]
     layout = replace(SURVEY_LAYOUT, fields=(Field("education", "Education"), Field("income_range", "YearlyIncome")))
-    answers = shred_xml(source.read(PERSONS), "demographics", layout).select("person_id", *segment)
+    answers = shred_xml(source.read_for_parsing(PERSONS), "demographics", layout).select("person_id", *segment)
     spending = extracts.loadable_lines(source).groupBy("customer_id").agg(F.sum("line_total").alias("spent"))
     return (
         lookup_join(extracts.customers(source), answers, "person_id", "left")

@@ -15,7 +15,7 @@ EPISODE_STEP_SECONDS = 300
 
 def sensor_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per logger and day: temperature range, mean humidity and CO2 peak, counting re-sent lines once."""
-    readings = settled_readings(Source(spark, source_dir).read(SENSOR_LINES))
+    readings = settled_readings(Source(spark, source_dir).read_for_parsing(SENSOR_LINES))
     return readings.groupBy("device_number", F.col("read_at").cast("date").alias("reading_date")).agg(
         F.count("*").alias("reading_count"),
         F.min("temperature").alias("min_temperature"),
@@ -28,7 +28,7 @@ def sensor_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sensor_logging_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """The outages in each logger's series, and the number of readings that each cost."""
-    readings = all_readings(Source(spark, source_dir).read(SENSOR_LINES))
+    readings = all_readings(Source(spark, source_dir).read_for_parsing(SENSOR_LINES))
     gaps = find_gaps(readings, "device_number", "read_at", OUTAGE_SECONDS)
     intervals = F.floor(F.col("gap_seconds") / READING_INTERVAL_SECONDS + 0.5)
     return gaps.withColumn("missed_readings", intervals - 1)
@@ -36,7 +36,7 @@ def sensor_logging_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sensor_co2_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The unbroken stretches in which a room's CO2 stayed at or above the level of stale air."""
-    readings = settled_readings(Source(spark, source_dir).read(SENSOR_LINES)).where(F.isnotnull("co2"))
+    readings = settled_readings(Source(spark, source_dir).read_for_parsing(SENSOR_LINES)).where(F.isnotnull("co2"))
     stale = F.col("co2") >= STALE_AIR_PPM
     episodes = find_runs(readings, "device_number", "read_at", "co2", stale, EPISODE_STEP_SECONDS)
     return episodes.withColumnsRenamed({"point_count": "reading_count", "peak": "peak_co2"})

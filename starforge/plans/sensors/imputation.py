@@ -47,7 +47,7 @@ def fit_dew_point(readings: DataFrame) -> DewPointModel | None:
 
 def sensor_dew_point_imputation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The readings that lack only the dew point, with the value that a fit over all loggers predicts."""
-    readings = settled_readings(Source(spark, source_dir).read(SENSOR_LINES))
+    readings = settled_readings(Source(spark, source_dir).read_for_parsing(SENSOR_LINES))
     readings = readings.select("device_number", "read_at", "temperature", "humidity", "dew_point")
     readings = materialize(readings.dropna(subset=["temperature", "humidity"]), "readings")
     model = fit_dew_point(readings)

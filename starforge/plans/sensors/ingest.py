@@ -73,9 +73,9 @@ def audit_conversion(lines: DataFrame, precision: Mapping[str, int] = TABLE_PREC
 
 def sensor_log_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed table of all landed log lines that have seven fields, a device number and a real date."""
-    return ingest_logs(Source(spark, source_dir).read(SENSOR_LINES), Warehouse.scratch(spark))
+    return ingest_logs(Source(spark, source_dir).read_for_parsing(SENSOR_LINES), Warehouse.scratch(spark))
 
 
 def sensor_conversion_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed lines that the typed load rejects, and the measures that it loses."""
-    return audit_conversion(Source(spark, source_dir).read(SENSOR_LINES))
+    return audit_conversion(Source(spark, source_dir).read_for_parsing(SENSOR_LINES))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starforge.functions.convert import from_decimal_comma, try_date, try_decimal, try_digits, try_time_of_day
 from starforge.operators.ordering import last_per_group
 from starforge.operators.rows import first_reason, with_computed
+from starforge.sources.files import split_delimited
 
 MEASURES = ("temperature", "humidity", "co2", "dew_point")
 FIELDS = ("device_number", "reading_date", "reading_time", *MEASURES)
@@ -29,10 +30,7 @@ def measure_columns(precision: Mapping[str, int]) -> dict[str, str]:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add the seven `RAW_FIELDS` of `line_text` as they stand; all null unless there are exactly seven."""
-    fields = F.col("fields")
-    complete = F.when(F.array_size(fields) == len(FIELDS), fields)
-    split = with_computed(lines, {"fields": F.split("line_text", ";")})
-    return split.withColumns({name: complete[index] for index, name in enumerate(RAW_FIELDS)}).drop("fields")
+    return split_delimited(lines, RAW_FIELDS, ";")
 
 
 def number_text(measure: str) -> Column:

@@ -38,7 +38,7 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle.
 
-    Results come in argument order. If an action fails, the others finish before its error is raised.
+    Results come in argument order. If any fail, all finish before the first one's error is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

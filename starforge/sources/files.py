@@ -3,11 +3,15 @@
 A file's `file_id` is a 64-bit hash of its path, so it stays the same from run to run.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import decode_text
-from starforge.sources.scratch import scratch_path
+from starforge.operators.rows import with_computed
+from starforge.sources.scratch import materialize, scratch_path
 from starforge.sources.table import Table
 
 _LISTING = Table("listing", {"path": "string"})
@@ -70,7 +74,16 @@ def split_lines(files: DataFrame, encoding: str = "cp1252") -> DataFrame:
     )
 
 
+def split_delimited(lines: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
+    """Add the unquoted fields of `line_text` as string columns; all null if the line has another number."""
+    fields = F.col("_fields")
+    complete = F.when(F.array_size(fields) == len(columns), fields)
+    split = with_computed(lines, {"_fields": F.split("line_text", re.escape(separator))})
+    return split.withColumns({name: complete[index] for index, name in enumerate(columns)}).drop("_fields")
+
+
 def export_json_lines(documents: DataFrame, folder: str | None = None) -> DataFrame:
     """Write `json_text` as UTF-8 lines to a new folder, by default in scratch space; return the documents."""
+    documents = materialize(documents, "documents")
     documents.select("json_text").write.text(folder or scratch_path(documents.sparkSession, "export"))
     return documents

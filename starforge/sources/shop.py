@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import day_literal
 from starforge.session import apply_job_settings
 from starforge.sources.table import Table
 
@@ -87,6 +88,15 @@ class Source:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
 
+    def read_for_parsing(self, table: Table) -> DataFrame:
+        """Like `read`, for text that costs far more to parse than to move.
+
+        Such text compresses so well that a small table may fill only a few tasks; it is then dealt out to
+        all cores. A large table is not shuffled.
+        """
+        rows, cores = self.read(table), self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
     @cached_property
     def snapshot_dates(self) -> list[date]:
         """The days on which the catalogue was extracted, ascending.
@@ -102,7 +112,7 @@ class Source:
 
     def snapshot(self, day: date | None) -> DataFrame:
         """The catalogue as extracted on `day`; empty if it was not extracted then."""
-        return self.read(SNAPSHOTS).where(F.col("snapshot_date") == F.lit(day))
+        return self.read(SNAPSHOTS).where(F.col("snapshot_date") == day_literal(day))
 
     def latest_snapshot(self) -> DataFrame:
         return self.snapshot(self.latest_snapshot_date)

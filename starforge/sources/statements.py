@@ -12,7 +12,7 @@ from starforge.operators.lookups import within_key_range
 from starforge.operators.ordering import next_key, number_rows
 from starforge.operators.rows import delete_where, union_all, update_where
 from starforge.sources.table import Table
-from starforge.sources.warehouse import Draft, Transform
+from starforge.sources.warehouse import Draft, Transform, Warehouse
 
 
 def insert_values(draft: Draft, table: Table, rows: Sequence[Mapping[str, Any]]) -> int:
@@ -44,24 +44,29 @@ def delete(draft: Draft, table: Table, condition: Column) -> int:
     return affected
 
 
-def merge(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> DataFrame:
-    """Upsert on the primary key, and return the rows that were written.
+def merge(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> None:
+    """Upsert rows, one per primary key. `combine` reduces stored and new rows together to one per key.
 
-    `combine` reduces stored and new rows together to one per key. `rows` are read three times, so they
-    should come straight from a written table.
+    `rows` are read three times, so they should come straight from a written table.
     """
     key = list(table.primary_key)
+    matches, neighbours = draft.take_out(
+        table, lambda stored: within_key_range(stored, rows, key[0]).join(rows, key, "left_semi")
+    )
+    draft.append(table, combine(union_all([neighbours, rows])) if matches else rows)
 
-    def matching(stored: DataFrame) -> DataFrame:
-        return within_key_range(stored, rows, key[0]).join(rows.select(*key).distinct(), key, "left_semi")
 
-    _, neighbours = draft.take_out(table, matching)
-    return draft.append(table, combine(union_all([neighbours, rows])))
-
-
-def merge_computed(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> DataFrame:
+def merge_computed(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> None:
     """Like `merge`, for rows that are expensive to compute: they pass through a staging table."""
     staging = Table(f"stage_{table.name}", table.columns)
-    written = merge(draft, table, draft.replace(staging, rows), combine)
+    merge(draft, table, draft.replace(staging, rows) if draft.has_files(table) else rows, combine)
     draft.drop(staging)
-    return written
+
+
+def compact(warehouse: Warehouse, table_name: str) -> None:
+    """Rewrite a table that many small loads have left in many small files."""
+    with warehouse.load() as draft:
+        tables = {table.name: table for table in draft.tables}
+        if table_name not in tables:
+            raise ValueError(f"{warehouse.location} has no table {table_name}")
+        draft.replace(tables[table_name], draft.read(tables[table_name]).hint("rebalance"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.dates import day_literal
 from starforge.plans import extracts
 from starforge.plans.loads.dimensions import last_applied, merge_snapshot
 from starforge.plans.model import DIM_PRODUCT, PRODUCT
@@ -37,11 +38,11 @@ def merge_arriving_snapshots(inbox: Inbox, source: Source, warehouse: Warehouse)
     def merge(draft: Draft, rows: DataFrame) -> None:
         applied = last_applied(draft, DIM_PRODUCT)
         for (day,) in sorted(rows.select("snapshot_date").distinct().collect()):
-            snapshot = rows.where(F.col("snapshot_date") == F.lit(day))
+            snapshot = rows.where(F.col("snapshot_date") == day_literal(day))
             if applied and day <= applied:
                 draft.append(QUARANTINE_SNAPSHOTS, snapshot.withColumn("reason", F.lit("not_after_last_applied")))
             else:
                 changes = merge_snapshot(draft, PRODUCT, extracts.products(source, snapshot), day)
-                draft.append(PRODUCT_CHANGE_FEED, changes.withColumn("snapshot_date", F.lit(day)))
+                draft.append(PRODUCT_CHANGE_FEED, changes.withColumn("snapshot_date", day_literal(day)))
 
     apply_batches(inbox.stream(warehouse.spark, SNAPSHOTS), warehouse, "product_changes", merge)

@@ -28,6 +28,11 @@ DAILY_SALES = Table(
 )
 
 
+def _add_up_facts(rows: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("order_qty", "line_total"))
+    return rows.groupBy(*facts.FACT_KEYS).agg(*totals, F.max("run_id").alias("run_id"))
+
+
 def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> None:
     """Merge arriving order lines into the fact table, on the open versions of the stored dimensions.
 
@@ -39,27 +44,30 @@ def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> N
     def load(draft: Draft, lines: DataFrame) -> None:
         run = Run.start(draft, "Streamed order lines")
         orders = facts.with_order_keys(within_key_range(extracts.orders(source), lines, "sales_order_id"), draft)
-        found = lines.join(orders.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
-        found = facts.with_product_key(found.where(F.isnull("has_order") | F.col("online_order_flag")), draft)
+        orders = orders.withColumn("has_order", F.lit(True))
+        found = facts.with_product_key(lines, draft).join(orders, "sales_order_id", "left")
+        found = found.where(F.isnull("has_order") | F.col("online_order_flag"))
         reason = F.when(F.isnull("has_order"), "no_order").otherwise(facts.line_rejection())
-        staged = draft.replace(facts.STAGE_SALES, found.withColumn("reason", reason))
+        staged = draft.replace(facts.STAGE_SALES, facts.sum_lines(found, reason))
 
         sales = facts.loadable(staged, run)
         outcome, *_ = in_parallel(
             draft.spark,
             lambda: facts.outcome_of(staged),
-            lambda: facts.check_facts(draft, statements.merge(draft, FACT_SALES, sales, facts.sum_to_grain)),
+            lambda: facts.check_facts(draft, sales),
+            lambda: statements.merge(draft, FACT_SALES, sales, _add_up_facts),
             lambda: draft.append(facts.QUARANTINE_SALES, facts.rejected(staged, run)),
         )
         run.log(outcome.rows_staged, outcome.rows_loaded)
         draft.drop(facts.STAGE_SALES)
+        draft.progress[facts.STREAMED] = True
 
     apply_batches(inbox.stream(warehouse.spark, ORDER_LINES), warehouse, "fact_load", load)
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
     figures = [name for name in DAILY_SALES.columns if name != "order_day"]
-    return rows.groupBy("order_day").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in figures))
+    return rows.groupBy("order_day").agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def update_daily_sales(inbox: Inbox, source: Source, warehouse: Warehouse) -> None:
@@ -73,7 +81,8 @@ def update_daily_sales(inbox: Inbox, source: Source, warehouse: Warehouse) -> No
         lines = extracts.measured(within_key_range(source.read(ORDER_LINES), orders, "sales_order_id"))
         amounts = lines.join(orders, "sales_order_id").groupBy("order_day")
         amounts = amounts.agg(F.sum("line_total").alias("revenue"), F.sum("order_qty").alias("units"))
-        statements.merge_computed(draft, DAILY_SALES, counts.join(amounts, "order_day", "left"), _add_up_days)
+        days = counts.join(amounts, "order_day", "left").fillna(0, ["revenue", "units"])
+        statements.merge_computed(draft, DAILY_SALES, days, _add_up_days)
 
     orders = inbox.stream(warehouse.spark, ORDERS).where(F.col("online_order_flag") & F.isnotnull("order_date"))
     apply_batches(orders.withColumn("order_day", F.col("order_date").cast("date")), warehouse, "daily_sales", add)

@@ -12,12 +12,13 @@ def _answers(body: str) -> str:
 
 def _graduate(purchases: str, more: str = "") -> str:
     return _answers(
-        f"<TotalPurchaseYTD>{purchases}</TotalPurchaseYTD><Gender>M</Gender><Education>Graduate Degree</Education>{more}"
+        f"<TotalPurchaseYTD>{purchases}</TotalPurchaseYTD>"
+        f"<Gender>M</Gender><Education>Graduate Degree</Education>{more}"
     )
 
 
 DOCUMENTS = [
-    _graduate("2.5", "<YearlyIncome>more than twenty characters 😀</YearlyIncome><NumberCarsOwned> 2\n</NumberCarsOwned>"),
+    _graduate("2.5", "<YearlyIncome>😀 over twenty characters</YearlyIncome><NumberCarsOwned> 2\n</NumberCarsOwned>"),
     _graduate("-0.4", "<YearlyIncome/><NumberCarsOwned>2147483648</NumberCarsOwned>"),
     _graduate("-0.5", "<NumberCarsOwned>1.0</NumberCarsOwned>"),
     _graduate("\t+7. ", "<NumberCarsOwned>-1</NumberCarsOwned>"),
@@ -81,6 +82,12 @@ _CATALOGUE = {
     8: [("unsold", 7)] * 4,
 }
 
+
+def _untracked(product: int, step: int) -> tuple:
+    """A cost, a list price that rises with every snapshot, and a product line."""
+    return None, None, "5", str(product + step), None, None, "ER"[product % 2]
+
+
 _ORDERS = [
     (1, 1, "2013-12-31 23:59:59.999999", True, "2013-12-31 23:59:59.999999"),
     (2, 1, "2013-12-31", True, "2014-01-01"),
@@ -95,6 +102,8 @@ _ORDERS = [
     (11, 1, "2012-02-29", False, "2012-03-01"),
     (12, 1, "2012-02-29", None, "2012-03-01"),
     (13, None, "2012-02-29", True, "2015-03-01"),
+    (14, 1, "0001-01-01", True, "2014-01-01"),
+    (15, 1, "9999-12-31 23:59:59", True, "2014-01-01"),
     *((100 + account, account, "2012-02-29", True, "2012-02-29") for account in (7, 8, 9, 10, 11, 12, 21, 22, 23, 99)),
 ]
 _LINES = [
@@ -141,7 +150,7 @@ _LOG = [
 ]
 
 _PEOPLE_FILES = [
-    '﻿[{"Name": "A name of more than fifteen", "Money_In_Bank": 1e2, "MaritalStatus": "Married"}, {}, {}]',
+    '\ufeff[{"Name": "A name of more than fifteen", "Money_In_Bank": 1e2, "MaritalStatus": "Married"}, {}, {}]',
     '[{"Name": "😀", "name": 5, "BirthDate": "2000-02-29", "JobTitle": null, "MaritalStatus": "", "Children": 3}]',
     '[{"Name": 5, "Children": [1, {"Age": 7, "Name": "C", "Hobby": []}, null, {"Age": 7.0}, {"Age": "7"}]}, 4, {}]',
     '[{"Money_In_Bank": "5"}]',
@@ -149,7 +158,7 @@ _PEOPLE_FILES = [
     '[{"Name": "A"}, null]',
     '[{"Name": "A"} {"Name": "B"}]',
     '[{"Name": "A"}] junk',
-    '﻿{"persons": [{"JobTitle": " a\\"b ", "BirthDate": "1969-01-29", "Name": 1}, {}]}',
+    '\ufeff{"persons": [{"JobTitle": " a\\"b ", "BirthDate": "1969-01-29", "Name": 1}, {}]}',
     '{"persons": [{"JobTitle": 1}]}',
     '{"Persons": [{}]}',
     "[]",
@@ -187,6 +196,7 @@ TABLES = {
         (5, "5 Row", "Å" * 31),
         (6, "6 Row", "Oslo"),
         (7, "7 Row", "å" * 31),
+        (8, "8 Row", "OSLO"),
     ],
     "person_addresses": [
         *((person, address, 2, "2011-01-01") for person, address in enumerate((1, 2, 1, 3, 5, 7, 1, 4, 404, 404), 1)),
@@ -204,12 +214,19 @@ TABLES = {
     "order_headers": [*_ORDERS, (50, 1, "2013-01-01", True, "2013-01-01")],
     "order_details": _LINES,
     "product_snapshots": [
-        (product, day, state[0], f"N-{product}", state[1], None, None, "5", str(product + step), None, None, "ER"[product % 2])
+        (product, day, state[0], f"N-{product}", state[1], *_untracked(product, step))
         for product, states in _CATALOGUE.items()
         for step, (day, state) in enumerate(zip(_DAYS, states))
         if state
     ],
-    "product_subcategories": [(1, 2, "Small"), (2, 1, "Small"), (3, 1, None), (4, None, "Loose"), (5, 9, "Loose"), (6, 3, "")],
+    "product_subcategories": [
+        (1, 2, "Small"),
+        (2, 1, "Small"),
+        (3, 1, None),
+        (4, None, "Loose"),
+        (5, 9, "Loose"),
+        (6, 3, ""),
+    ],
     "product_categories": [(1, "Parts"), (2, "Décor"), (3, None)],
     "sensor_log_lines": [(1 + number // 4, 1 + number % 4, "2020-03-12", line) for number, line in enumerate(_LOG)],
     "people_files": [(number, "a.json", "2020-01-01", text) for number, text in enumerate(_PEOPLE_FILES)],

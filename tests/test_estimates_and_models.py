@@ -38,9 +38,10 @@ def test_distinct_profile_is_close_to_the_exact_counts(spark, folder):
 def test_frequent_keys_respect_both_thresholds(spark, folder):
     reported = rows_of(estimates.approx_frequent_keys(spark, folder))
     for table, column in estimates.KEY_COLUMNS:
-        counts = dict(sql_rows(f"SELECT {column}, count(*) FROM {table.name} WHERE {column} NOTNULL GROUP BY 1", folder))
+        exact = f"SELECT {column}, count(*) FROM {table.name} WHERE {column} NOTNULL GROUP BY 1"
+        counts, label = dict(sql_rows(exact, folder)), f"{table.name}.{column}"
         total = sum(counts.values())
-        found = {key: (filled, estimate) for name, key, filled, estimate in reported if name == f"{table.name}.{column}"}
+        found = {key: (filled, estimate) for name, key, filled, estimate in reported if name == label}
         assert {key for key, count in counts.items() if count >= total / 250} <= found.keys()
         for key, (filled, estimate) in found.items():
             assert filled == total and counts[key] >= total / 500 and abs(estimate - counts[key]) <= total / 1000
@@ -48,7 +49,8 @@ def test_frequent_keys_respect_both_thresholds(spark, folder):
 
 def test_quantiles_are_real_amounts_near_their_rank(spark, folder):
     amounts = defaultdict(list)
-    lines = "SELECT strftime(order_day, '%Y-%m'), amount FROM order_lines WHERE amount NOTNULL AND order_day NOTNULL ORDER BY 2"
+    lines = """SELECT strftime(order_day, '%Y-%m'), amount FROM order_lines
+               WHERE amount NOTNULL AND order_day NOTNULL ORDER BY amount"""
     for month, amount in sql_rows(lines, folder):
         amounts[month].append(amount)
         amounts["all"].append(amount)

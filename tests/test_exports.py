@@ -50,6 +50,11 @@ def test_routines_can_be_called_from_sql(spark, star):
     assert [purchases.cheapest_purchases_document(star, name).first()[0] for name in ("Ada", "ada")] == [of_ada, None]
 
 
+def test_long_lists_continue_on_further_pages(star, many_partitions):
+    pages = [(page, *outline(f"[{text}]")[0]) for _, page, text in rows_of(purchases.customer_pages(star, 50))]
+    assert pages == [(1, 7, [1, 1, 3]), (1, 8, [1]), (1, 9, [2, *range(4, 53)]), (2, 9, list(range(53, 60)))]
+
+
 def test_sorted_files_hold_the_rows_in_name_order(star, tmp_path, many_partitions):
     numbered = purchases.export_sorted_purchases(star, str(tmp_path / "sorted"))
     files = sorted((tmp_path / "sorted").glob("*.parquet"))

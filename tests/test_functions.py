@@ -30,7 +30,7 @@ def test_multi_byte_code_pages_are_refused(spark):
 
 
 def test_match_form_keeps_only_plain_letters_and_digits(spark):
-    values = [" D'Émile-2 ", "Émile", "李", " - ", None]
+    values = [" D'Émile-2 ", "E\u0301mile", "李", " - ", None]
     assert evaluate(spark, text.match_form, values) == ["demile2", "emile", "李", None, None]
 
 

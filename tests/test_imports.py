@@ -8,13 +8,16 @@ import re
 from collections import defaultdict
 from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starforge import Source
+from starforge.functions import xml_text
 from starforge.operators.constraints import ConstraintError
 from starforge.operators.documents import Field
 from starforge.plans import sql
@@ -54,7 +57,8 @@ def test_name_folder_with_another_code_page_and_a_skipped_header(tmp_path, wareh
 
 def test_promotion_folder_quarantines_lines_and_list_entries(tmp_path, warehouse):
     day, later = "01/02/2014 00:00", "02/02/2014 00:00"
-    lines = ["header", f'B,"2,x",{day},{day}', f"A,1,{day},{later}", f"C,1,{later},{day}", f"D,1,,{day}", f",1,{day},{day}", '"E']
+    lines = ["header", f'B,"2,x",{day},{day}', f"A,1,{day},{later}"]
+    lines += [f"C,1,{later},{day}", f"D,1,,{day}", f",1,{day},{day}", '"E']
     folder = write_files(tmp_path / "promotions", {"a.csv": "\r\n".join(lines).encode()})
     bridge = promotions.import_promotions(folder, warehouse)
     assert rows_of(bridge, "promotion_key", "promotion_name", "product_id") == [(1, "A", 1), (2, "B", 2)]
@@ -68,7 +72,7 @@ def test_promotion_folder_quarantines_lines_and_list_entries(tmp_path, warehouse
 
 
 def test_people_folder_loads_each_file_once(tmp_path, warehouse):
-    files = {"a.json": '﻿[\r\n {"Name": "Åsa"}\r\n]'.encode(), "b+ c.json": b"[{} {}]", "empty.json": b""}
+    files = {"a.json": '\ufeff[\r\n {"Name": "Åsa"}\r\n]'.encode(), "b+ c.json": b"[{} {}]", "empty.json": b""}
     folder = write_files(tmp_path / "people", files)
     with pytest.raises(ConstraintError, match=r"valid_files \(2\)"):
         people.import_people(folder, warehouse, strict=True)
@@ -95,19 +99,20 @@ def test_root_key_and_fields_are_parameters(tmp_path, warehouse):
 
 def test_staged_files_are_judged_as_a_strict_parser_would(spark):
     texts = [
-        *("[1,]", "[NaN]", "[01]", "[1.]", "['a']", "{a: 1}", '["a\tb"]', '["\\x"]', "[1] // note", "﻿﻿1"),
+        *("[1,]", "[NaN]", "[01]", "[1.]", "['a']", "{a: 1}", '["a\tb"]', '["\\x"]', "[1] // note", "\ufeff\ufeff1"),
         *("1,2", "1],[2", "[1]]", "1, 2]", "[1][2]", "[[1]", " ", "tru"),
         *(' \r\n{"a": 1, "a": [2]} ', "{}", "[[], null]", "-0.0e+5", "[1e999, 1" + "0" * 60 + "]", '"[1]"', "false"),
     ]
 
     def shape(text):
         try:
-            value = json.loads(text.removeprefix("﻿"), parse_constant=int)
+            value = json.loads(text.removeprefix("\ufeff"), parse_constant=int)
         except ValueError:
             return "invalid"
         return {list: "array", dict: "object"}.get(type(value), "scalar")
 
-    files = spark.createDataFrame([(n, "a", text) for n, text in enumerate(texts)], ["file_id", "file_name", "file_text"])
+    rows = [(number, "a.json", text) for number, text in enumerate(texts)]
+    files = spark.createDataFrame(rows, ["file_id", "file_name", "file_text"])
     described = people.describe_files(people.stage_files(spark, files, "delivered"))
     assert rows_of(described, "file_id", "shape") == list(enumerate(map(shape, texts)))
     assert rows_of(spark.sql("SELECT file_id, file_text FROM delivered")) == list(enumerate(texts))
@@ -171,15 +176,32 @@ def test_xml_jobs_agree_with_a_dom_parser(request, spark, dataset):
     assert surveys.survey_graduate_preview(spark, folder, 3).count() == min(3, len(graduates))
 
     segments = defaultdict(list)
-    spending = """SELECT person_id, (SELECT sum(amount) FROM sales WHERE sales.customer_id = customers.customer_id) AS spent
-                  FROM customers JOIN customer_accounts USING (customer_id)"""
+    spending = """
+        SELECT person_id, (SELECT sum(amount) FROM sales WHERE sales.customer_id = customers.customer_id) AS spent
+        FROM customers JOIN customer_accounts USING (customer_id)"""
     for customer in sql_result(sql.query(spending), folder).to_pylist():
         texts = answers.get(customer["person_id"], defaultdict(list))
-        segments[tuple([*texts[name], "UNKNOWN"][0] for name in ("Education", "YearlyIncome"))].append(customer["spent"])
-    expected = [(*pair, len(spent), len(spent) - spent.count(None), sum(filter(None, spent))) for pair, spent in segments.items()]
+        segment = tuple(next(iter(texts[name]), "UNKNOWN") for name in ("Education", "YearlyIncome"))
+        segments[segment].append(customer["spent"])
+    expected = [
+        (*segment, len(spent), len(spent) - spent.count(None), sum(filter(None, spent)))
+        for segment, spent in segments.items()
+    ]
     assert rows_of(sales_by_survey_segment(spark, folder)) == sorted(expected)
 
 
+def test_plain_documents_read_the_same_with_and_without_the_parser(spark):
+    pieces = ["<A>x</A>", "<A></A>", "<AB>é😀</AB>", "<B> \t\n</B>", "\r\n", "<A>\r</A>", "<A>]]></A>", "<A>\x0b</A>"]
+    pieces += ["<A>&amp;</A>", "<A>", "</A>", "<B>\uffff</B>", "<A>y</B>", "text"]
+    bodies = [*map("".join, product(pieces, repeat=3)), "<A>long</A>" * 20_000]
+    documents = spark.createDataFrame([(f'<R xmlns="u:r.n">{body}</R>',) for body in bodies], "text string")
+    text = F.col("text")
+    both = documents.where(xml_text.is_plain_xml(text, "u:r.n", "R")).select(
+        xml_text.plain_xml_children(text, "AB"), xml_text.parse_xml_children(text, "u:r.n", "R", "AB").texts
+    )
+    assert [matched == parsed for matched, parsed in both.collect()] == [True] * (5**3 + 2 * 5 + 2)
+
+
 def test_other_namespace_is_a_parameter_and_the_rest_is_quarantined(spark, awkward_dir, warehouse):
     layout = replace(surveys.SURVEY_LAYOUT, namespace="urn:example:dealer", fields=(Field("sex", "Gender", "char(2)"),))
     assert rows_of(surveys.import_surveys(Source(spark, awkward_dir).read(PERSONS), warehouse, layout)) == [(12, "M ")]

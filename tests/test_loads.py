@@ -1,6 +1,7 @@
 """What the loads do besides their facts: control tables, quarantine, refusals, and recovery from stops."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,12 @@ def test_recurring_loads_resume_and_a_backfill_finds_what_they_missed(source, wa
     assert first_files and first_files < set(warehouse.read(FACT_SALES).inputFiles())
 
 
+def test_recurring_loads_start_history_with_whichever_snapshot_is_first(make_source, warehouse):
+    source = make_source(**{**small_shop.TABLES, "product_snapshots": [(1, "2014-01-01", "bolt", "B")]})
+    star.recurring_loads(source, warehouse)
+    assert sales_in(warehouse) == [(1, NEW_YEAR, 6), (4, NEW_YEAR, 2)]
+
+
 def test_full_refresh_replaces_the_star_or_nothing(source, make_source, warehouse):
     star.initial_load(source, warehouse)
     before = sales_in(warehouse)
@@ -123,9 +130,11 @@ def test_two_open_versions_fail_a_load(source, warehouse):
 
 
 def test_fact_check_reports_every_broken_rule(spark, warehouse):
-    fact = {"sales_order_id": 1, "product_key": 1, "customer_key": 1, "date_key": 1}
-    with pytest.raises(ConstraintError, match="amount_range.*customer_key.*date_key.*product_key.*not_null.*primary_key"):
-        facts.check_facts(warehouse.current(), FACT_SALES.literal(spark, [fact, fact]))
+    fact = {"sales_order_id": 1, "product_key": 1, "customer_key": 1, "date_key": 1, "line_total": Decimal(10**14)}
+    broken = FACT_SALES.literal(spark, [fact, fact]).withColumn("line_total", F.col("line_total") * 10)
+    every_rule = "amount_range.*customer_key.*date_key.*product_key.*not_null.*primary_key"
+    with pytest.raises(ConstraintError, match=every_rule):
+        facts.check_facts(warehouse.current(), broken)
 
 
 def test_customer_who_moved_gets_a_new_version(source, make_source, warehouse):

@@ -24,14 +24,16 @@ def skewed_keys(count: int, keys: int, seed: int = 0) -> list[int]:
 @pytest.mark.parametrize("first, step", [(1, 1), (100, -5)])
 def test_numbers_are_dense_and_ordered_across_files(spark, many_partitions, first, step):
     pairs = list(zip(skewed_keys(500, 20), random.Random(1).sample(range(-(10**12), 10**12), 500)))
-    numbered = ordering.number_rows(spark.createDataFrame(pairs, "a int, b long"), ["a", "b"], "n", first=first, step=step)
+    table = spark.createDataFrame(pairs, "a int, b long")
+    numbered = ordering.number_rows(table, ["a", "b"], "n", first=first, step=step)
     assert len(numbered.inputFiles()) > 1
     assert rows_of(numbered, "a", "b", "n") == [(*pair, first + step * i) for i, pair in enumerate(sorted(pairs))]
 
 
 def test_lower_median_of_groups_that_span_files(spark, many_partitions):
     chance = random.Random(2)
-    pairs = [(key, chance.choice([None, 7, chance.randrange(999), chance.randrange(999)])) for key in skewed_keys(900, 150)]
+    values = [*range(1000), *[None, 7] * 500]
+    pairs = [(key, chance.choice(values)) for key in skewed_keys(900, 150)]
     groups = defaultdict(list)
     for key, value in pairs:
         if value is not None:
@@ -106,7 +108,8 @@ def test_validity_check_names_each_kind_of_fault(spark):
         (3, february, OPEN_END),
         (4, february, january),
     ]
-    found = constraints.validity_violations(spark.createDataFrame(versions, "id int, valid_from date, valid_to date"), "id")
+    table = spark.createDataFrame(versions, "id int, valid_from date, valid_to date")
+    found = constraints.validity_violations(table, "id")
     assert rows_of(found, "id", "violation") == [(2, "overlap"), (3, "two_open_versions"), (4, "ends_before_start")]
 
 
@@ -118,7 +121,10 @@ def test_verdict_stops_only_on_violations(spark):
 
 def test_grain_profile_counts_weighted_rows_and_equal_nulls(spark):
     chance = random.Random(3)
-    table = [(key, chance.choice([None, 1, 2]), chance.choice([None, "x"]), chance.randint(1, 3)) for key in skewed_keys(200, 90)]
+    table = [
+        (key, chance.choice([None, 1, 2]), chance.choice([None, "x"]), chance.randint(1, 3))
+        for key in skewed_keys(200, 90)
+    ]
     grains = {"a": ["a"], "ab": ["a", "b"], "ca": ["c", "a"], "abc": ["a", "b", "c"], "ba": ["b", "a"]}
     total, expected = sum(row[3] for row in table), []
     for name, columns in grains.items():
@@ -128,6 +134,20 @@ def test_grain_profile_counts_weighted_rows_and_equal_nulls(spark):
     assert rows_of(profiling.grain_profile(frame, grains, "copies")) == sorted(expected)
 
 
+def test_members_are_counted_once_per_label_beyond_one_word(spark):
+    chance = random.Random(7)
+    table = [(member, chance.sample([0, 1, 62, 63, 64, 127, 200], 3)) for member in skewed_keys(120, 80)]
+    expected = Counter(label for _, label in {(member, label) for member, labels in table for label in labels})
+    frame = spark.createDataFrame(table, "member long, labels array<long>")
+    assert rows_of(profiling.count_members(frame, "member", "labels", "members")) == sorted(expected.items())
+
+
+def test_rows_are_repeated_across_blocks(spark):
+    table = spark.sql("SELECT explode(array(1L, 4096L, 4097L, 10000L)) AS copies")
+    counts = rows.repeat_rows(table, "copies").groupBy("copies").count()
+    assert rows_of(counts) == rows_of(table, "copies", "copies")
+
+
 def test_distinct_estimates_stay_within_five_percent(spark):
     table = spark.range(300_000).selectExpr("id", "string(id % 5000) AS text", "'' AS blank", "int(NULL) AS none")
     figures = {name: (filled, estimate) for name, filled, estimate in sketches.distinct_estimates(table).collect()}

@@ -11,6 +11,7 @@ from starforge.plans.history.versions import load_product_history, product_scd2_
 from starforge.plans.loads.control import RUN_LOG
 from starforge.plans.loads.dimensions import load_calendar, load_customers
 from starforge.plans.loads.facts import QUARANTINE_SALES
+from starforge.plans.loads.star import recurring_loads
 from starforge.plans.model import DIM_PRODUCT, FACT_SALES
 from starforge.sources import shop
 from starforge.sources.warehouse import Draft
@@ -68,6 +69,8 @@ def test_lines_of_one_fact_add_up_across_batches(source, warehouse, inbox, deliv
     rejected = rows_of(warehouse.read(QUARANTINE_SALES), "run_id", "reason")
     assert rejected == [(1, "no_product"), (2, "no_order"), (2, "null_measure")]
     assert rows_of(warehouse.read(RUN_LOG), "run_id", "rows_staged", "rows_loaded") == [(1, 3, 2), (2, 3, 1)]
+    with pytest.raises(ValueError, match="past the mark"):
+        recurring_loads(source, warehouse)
 
 
 def test_late_order_corrects_its_day(source, warehouse, inbox, deliver, crash):
@@ -75,7 +78,8 @@ def test_late_order_corrects_its_day(source, warehouse, inbox, deliver, crash):
     crash(sales.update_daily_sales, inbox, source, warehouse, published=False)
     deliver(shop.ORDERS, [(3, None, "2013-12-31", True, "2019-01-01"), (4, 1, "2013-12-31", False, "2019-01-01")])
     sales.update_daily_sales(inbox, source, warehouse)
-    assert rows_of(warehouse.read(sales.DAILY_SALES)) == [(date(2013, 12, 31), 2, 1, 10, 5), (date(2031, 1, 1), 1, 0, 0, 0)]
+    days = rows_of(warehouse.read(sales.DAILY_SALES))
+    assert days == [(date(2013, 12, 31), 2, 1, 10, 5), (date(2031, 1, 1), 1, 0, 0, 0)]
 
 
 def test_snapshots_build_the_same_history_however_they_arrive(spark, make_source, warehouse, inbox, deliver, crash):

@@ -93,7 +93,7 @@ def test_merge_combines_matches_and_inserts_the_rest(spark, stocked):
 
     files = set(stocked.read(STOCK).inputFiles())
     with stocked.load() as draft:
-        statements.merge(draft, STOCK, spark.sql("SELECT * FROM VALUES (8, 1), (8, 1), (9, 5) AS t(id, amount)"), add_up)
+        statements.merge(draft, STOCK, spark.sql("SELECT * FROM VALUES (8, 2), (9, 5) AS t(id, amount)"), add_up)
     assert rows_of(stocked.read(STOCK), "id", "amount") == [*((number, 10) for number in range(8)), (8, 12), (9, 5)]
     assert len(files & set(stocked.read(STOCK).inputFiles())) == 2
 
@@ -107,6 +107,12 @@ def test_identity_continues_the_stored_sequence(spark, warehouse, step):
     assert [keys[amount] for amount in (5, 6, 0, 1)] == [100 + step * place for place in range(4)]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(stocked):
+    before = rows_of(stocked.read(STOCK))
+    statements.compact(stocked, "stock")
+    assert (rows_of(stocked.read(STOCK)), len(stocked.read(STOCK).inputFiles())) == (before, 1)
+
+
 def test_tables_can_be_queried_in_sql(spark, stocked):
     stocked.create_views()
     assert spark.sql("SELECT sum(amount) FROM stock").first()[0] == 90
