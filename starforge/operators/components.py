@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join
 from starforge.sources.scratch import materialize
 
 # A remainder of this many edges takes 8 MB, which one task finishes sooner than further passes would.
@@ -22,12 +22,13 @@ def connected_groups(
     The members of a key are tied to the lowest of them, never to each other, so there are no more edges
     than links, however many members a key has.
     """
+    links = materialize(links.select(member, *key), "links")
     hubs = links.groupBy(*key).agg(F.min(member).alias("hub"), F.max(member).alias("highest"))
-    edges = lookup_join(links, hubs.where(F.col("hub") < F.col("highest")), key)
+    edges = balanced_join(links, hubs.where(F.col("hub") < F.col("highest")), key)
     edges = edges.where(F.col(member) != F.col("hub")).select(member, "hub").toDF("left", "right")
     labels = materialize(_component_labels(edges, small_remainder), "labels")
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(labels, groups, "label").select(F.col("node").alias(member), "group_id", "group_size")
+    return balanced_join(labels, groups, "label").select(F.col("node").alias(member), "group_id", "group_size")
 
 
 def _component_labels(edges: DataFrame, small_remainder: int) -> DataFrame:
@@ -43,7 +44,7 @@ def _component_labels(edges: DataFrame, small_remainder: int) -> DataFrame:
         edges = materialize(_contract(edges, merges[-1]), "edges")
     labels = _label_small_graph(edges)
     for merged in reversed(merges):
-        followed = lookup_join(merged, labels.toDF("label", "later_label"), "label", "left")
+        followed = balanced_join(merged, labels.toDF("label", "later_label"), "label", "left")
         labels = followed.select("node", F.coalesce("later_label", "label").alias("label"))
     return labels
 
@@ -58,7 +59,8 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that remain between different merged nodes."""
-    ends = edges.join(merged.toDF("left", "a"), "left").join(merged.toDF("right", "b"), "right")
+    ends = balanced_join(edges, merged.toDF("left", "a"), "left")
+    ends = balanced_join(ends, merged.toDF("right", "b"), "right", scan=edges)
     between = ends.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).distinct()
 

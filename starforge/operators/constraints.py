@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.history import OPEN_END
-from starforge.operators.rows import any_of, first_reason, union_all
+from starforge.operators.rows import any_of, first_reason, row_count, union_all
 
 
 class ConstraintError(Exception):
@@ -40,11 +40,6 @@ def verdict(checks: Mapping[str, DataFrame]) -> Verdict:
     return Verdict(dict(found.groupBy("check").count().collect()))
 
 
-def row_count(weight: str | None) -> Column:
-    """Count rows, where the `weight` column, if one is named, says how many rows each stands for."""
-    return F.sum(weight) if weight else F.count("*")
-
-
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(any_of(F.isnull(name) for name in columns))
 

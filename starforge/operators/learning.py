@@ -9,7 +9,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join, lookup_join
 from starforge.sources.scratch import materialize
 
 # Log-probabilities are summed as whole billionths, which add up the same in any order.
@@ -39,7 +39,7 @@ def classify_words(training: DataFrame, rows: DataFrame, identity: str, column:
         F.sum(F.col("weights")[index] - int(log(words + vocabulary) * _PARTS)) + int(log(count) * _PARTS)
         for index, (count, words) in enumerate(zip(examples, word_totals))
     ]
-    evidence = rows.select(identity, F.explode("words").alias("word")).join(model, "word")
+    evidence = balanced_join(rows.select(identity, F.explode("words").alias("word")), model, "word")
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     predicted = evidence.groupBy(identity).agg(F.array(*scores).alias("scores"))
     predicted = predicted.select(identity, F.element_at(F.lit(list(labels)), best).alias(column))

@@ -6,11 +6,13 @@ measures as small, and otherwise splits the partitions of hot keys.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_literal
+from starforge.operators.skew import join_around_hot_keys
 from starforge.sources.table import Table
 
 _PERIODS = Table("periods", {"period_start": "date", "next_start": "date"})
@@ -27,6 +29,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.withColumn(keys[0], F.least(keys[0], keys[0])), keys, how)
 
 
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", scan: DataFrame | None = None
+) -> DataFrame:
+    """A `lookup_join` that doesn't shuffle the rows of hot keys at all; see `join_around_hot_keys`."""
+    return join_around_hot_keys(rows, lookup, on, partial(lookup_join, on=on, how=how), scan)
+
+
 def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key lies between the least and the greatest in `wanted`, as a prelude to a join.
 
@@ -68,14 +77,14 @@ def lookup_key(rows: DataFrame, members: DataFrame, on: str, key: str, *, strict
     lenient one takes the newest key.
     """
     keys = members.groupBy(on).agg(F.max(key).alias(key), F.count("*").alias("_matches"))
-    found = lookup_join(rows.drop(key), keys, on, "left")
+    found = balanced_join(rows.drop(key), keys, on, "left")
     if strict:
         failure = F.raise_error(F.concat(F.lit(f"More than one {key} for {on} "), F.col(on).cast("string")))
         found = found.withColumn(key, F.when(F.col("_matches") > 1, failure).otherwise(F.col(key)))
     return found.drop("_matches")
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:
+def join_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:
     """Add the columns of the version whose `valid_from` to `valid_to` holds `day`; null if none does.
 
     Versions of a key must not overlap. A row is compared only with the versions of its own key.
@@ -85,6 +94,11 @@ def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> Dat
     return rows.join(versions, valid, "left").drop("_member")
 
 
+def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, scan: DataFrame | None = None) -> DataFrame:
+    """A `join_as_of` that doesn't shuffle the rows of hot keys at all; see `join_around_hot_keys`."""
+    return join_around_hot_keys(rows, versions, on, partial(join_as_of, on=on, day=day), scan)
+
+
 def lookup_period(rows: DataFrame, day: str, starts: Sequence[date]) -> DataFrame:
     """Place each row's `day` among ascending dates.
 

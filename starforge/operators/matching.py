@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join
 from starforge.operators.ordering import top_per_group
 
 # In a shorter word, one letter more or less usually makes another word.
@@ -31,4 +31,5 @@ def with_commonest_spelling(rows: DataFrame, spelling: Column, column: str) -> D
     """
     counts = rows.groupBy(spelling.alias(column)).count().withColumn("_folded", F.lower(column))
     commonest = top_per_group(counts, ["_folded"], [F.desc("count"), column], 1).drop("count")
-    return lookup_join(rows.withColumn("_folded", F.lower(spelling)), commonest, "_folded", "left").drop("_folded")
+    folded = rows.withColumn("_folded", F.coalesce(F.lower(spelling), F.lit("")))
+    return balanced_join(folded, commonest, "_folded", "left").drop("_folded")

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.constraints import row_count
+from starforge.operators.rows import row_count
 
 
 def figures_by_name(rows: DataFrame, label: str, figures: Mapping[str, Mapping[str, Column]]) -> DataFrame:

@@ -29,7 +29,7 @@ def distinct_estimates(rows: DataFrame) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """Every `key_value` that holds at least `share` of the column's `filled_count`, in any row order.
+    """Every `key_value` that holds at least `share` of the `row_count`, in any row order. Null is a value.
 
     `count_estimate` is off by at most `error` of that count, so values down to `share - 2 * error` may
     be reported as well.
@@ -40,11 +40,10 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     tracked = ceil(2 * COUNT_ERROR_FACTOR / error)
     top = F.call_function("approx_top_k", F.col(column), F.lit(reportable), F.lit(tracked))
     return (
-        rows.dropna(subset=column)
-        .agg(F.count("*").alias("filled_count"), top.alias("top"))
-        .select("filled_count", F.inline("top").alias("key_value", "count_estimate"))
-        .where(F.col("count_estimate") >= F.col("filled_count") * (share - error))
-        .select("key_value", "filled_count", "count_estimate")
+        rows.agg(F.count("*").alias("row_count"), top.alias("top"))
+        .select("row_count", F.inline("top").alias("key_value", "count_estimate"))
+        .where(F.col("count_estimate") >= F.col("row_count") * (share - error))
+        .select("key_value", "row_count", "count_estimate")
     )
 
 

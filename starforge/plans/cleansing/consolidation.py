@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.text import match_form
 from starforge.operators.components import connected_groups
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join
 from starforge.operators.matching import typo_keys
 from starforge.operators.ordering import last_per_group, number_rows, top_per_group
 from starforge.operators.rows import with_computed
@@ -54,7 +54,7 @@ def _clues(source: Source) -> DataFrame:
     born = source.read(PERSONS).select("person_id", "employment.birth_date").dropna()
     births = extracts.homes(source).join(born, "person_id").where(F.trim("city") != "")
     births = births.select("person_id", F.xxhash64("birth_date", city).alias("clue"))
-    return lookup_join(links, places, "address_id").select("person_id", "clue").unionByName(births)
+    return balanced_join(links, places, "address_id").select("person_id", "clue").unionByName(births)
 
 
 def _match_keys(source: Source) -> DataFrame:
@@ -66,10 +66,10 @@ def _match_keys(source: Source) -> DataFrame:
         F.transform(typo_keys(last), lambda key: F.xxhash64(F.lit("last"), key, first)),
         F.transform(typo_keys(first, keep_ends=True), lambda key: F.xxhash64(F.lit("first"), key, last)),
     )
-    clues = _clues(source).distinct()
+    clues = materialize(_clues(source).distinct(), "clues")
     shared = clues.groupBy("clue").count().where(F.col("count") > 1)
     return (
-        lookup_join(clues, shared, "clue", "left_semi")
+        balanced_join(clues, shared, "clue", "left_semi")
         .join(names, "person_id")
         .withColumn("spelling", F.explode(spellings))
         .select("person_id", "clue", "spelling", F.ascii("middle").alias("initial"))
@@ -83,7 +83,7 @@ def same_persons(source: Source) -> DataFrame:
     # A missing initial agrees with the block's only one. Among several it would tie strangers together.
     only_initial = F.when(F.min("initial") == F.max("initial"), F.min("initial"))
     blocks = keys.groupBy(*block).agg(only_initial.alias("only_initial"), F.count("*").alias("size"))
-    links = lookup_join(keys, blocks.where(F.col("size") > 1), block)
+    links = balanced_join(keys, blocks.where(F.col("size") > 1), block)
     links = links.withColumn("initial", F.coalesce("initial", "only_initial", F.lit(0)))
     return connected_groups(links, "person_id", [*block, "initial"])
 
@@ -99,7 +99,7 @@ def _best_names(source: Source, members: DataFrame) -> DataFrame:
     candidates = members.join(everybody, "person_id")
     for part in ("first_name", "last_name"):
         uses = everybody.groupBy(part).agg(F.count("*").alias(f"{part}_uses"))
-        candidates = lookup_join(candidates, uses, part, "left")
+        candidates = balanced_join(candidates, uses, part, "left", scan=everybody)
     preference = [F.desc("last_name_uses"), F.desc("first_name_uses"), F.length("middle_name").desc(), "person_id"]
     best = top_per_group(candidates, ["group_id"], preference, 1)
     return best.select("group_id", F.concat_ws(" ", *parts).alias("customer_name"))
@@ -108,7 +108,7 @@ def _best_names(source: Source, members: DataFrame) -> DataFrame:
 def _latest_cities(source: Source, members: DataFrame) -> DataFrame:
     """Per group, the standardised city of the most recently linked home that has one."""
     cities = standard_cities(source.read(ADDRESSES).where(F.trim("city") != ""))
-    homes = lookup_join(extracts.home_links(source), cities, "address_id").join(members, "person_id")
+    homes = balanced_join(extracts.home_links(source), cities, "address_id").join(members, "person_id")
     latest = last_per_group(homes, ["group_id"], ["linked_on", "address_id"])
     return latest.select("group_id", F.col("standard_city").alias("city"))
 
@@ -120,7 +120,7 @@ def consolidate_customers(source: Source, warehouse: Warehouse) -> None:
     """
     members = source.read(PERSONS).select("person_id").join(same_persons(source), "person_id", "left")
     members = materialize(members.select("person_id", F.coalesce("group_id", "person_id").alias("group_id")), "members")
-    accounts = extracts.private_accounts(source, members)
+    accounts = materialize(extracts.private_accounts(source, members), "accounts")
     records = (
         accounts.groupBy("group_id")
         .agg(
@@ -136,7 +136,7 @@ def consolidate_customers(source: Source, warehouse: Warehouse) -> None:
     survivors = records.selectExpr("group_id", "customer_key", "customer_id AS survivor_id")
     with warehouse.load() as draft:
         draft.replace(CONSOLIDATED_CUSTOMERS, records)
-        draft.replace(ACCOUNT_CROSSWALK, accounts.join(survivors, "group_id"))
+        draft.replace(ACCOUNT_CROSSWALK, balanced_join(accounts, survivors, "group_id"))
 
 
 def customer_fuzzy_consolidation(spark: SparkSession, source_dir: str) -> DataFrame:

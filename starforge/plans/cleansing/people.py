@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.components import connected_groups
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join
 from starforge.operators.matching import with_commonest_spelling
 from starforge.operators.ordering import last_per_group
 from starforge.plans import extracts
+from starforge.sources.scratch import materialize
 from starforge.sources.shop import ADDRESS_LINKS, ADDRESSES, PERSONS, Source
 
 UNKNOWN_CITY = "UNKNOWN"
@@ -32,10 +33,11 @@ def customer_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame
     named = source.read(PERSONS).select("person_id", *(F.lower(F.trim(name)).alias(name) for name in names))
     named = named.where((F.col("first_name") != "") & (F.col("last_name") != ""))
     accounts = extracts.private_accounts(source, named.join(current_homes, "person_id"))
+    accounts = materialize(accounts.select("customer_id", *identity), "accounts")
     groups = accounts.groupBy(*identity).agg(
         F.min("customer_id").alias("survivor_id"), F.count("*").alias("group_size")
     )
-    duplicates = lookup_join(accounts, groups.where(F.col("group_size") > 1), identity)
+    duplicates = balanced_join(accounts, groups.where(F.col("group_size") > 1), identity)
     return duplicates.select("customer_id", "address_id", "survivor_id", "group_size")
 
 
@@ -43,7 +45,7 @@ def person_households(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every person's household: all those reachable through shared addresses, over any number of others."""
     source = Source(spark, source_dir)
     persons = source.read(PERSONS).select("person_id")
-    links = source.read(ADDRESS_LINKS).join(persons, "person_id", "left_semi")
+    links = balanced_join(source.read(ADDRESS_LINKS), persons, "person_id", "left_semi")
     return persons.join(connected_groups(links, "person_id", ["address_id"]), "person_id", "left").select(
         "person_id",
         F.coalesce("group_id", "person_id").alias("household_id"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.json_text import json_struct, render_json
 from starforge.operators.documents import Nesting, nest_adjacent
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join
 from starforge.operators.ordering import number_rows, top_per_group
 from starforge.plans.loads.star import reporting_star
 from starforge.plans.model import CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, Star
@@ -95,7 +95,7 @@ def customer_pages(star: Star, page_size: int = PAGE_SIZE) -> DataFrame:
     numbered = number_rows(_purchases(star).select(*order, "sales_order_id"), [*order, "sales_order_id"], "place")
     starts = numbered.groupBy("customer_key").agg(F.min("place").alias("start"))
     pages = (
-        lookup_join(numbered, starts, "customer_key")
+        balanced_join(numbered, starts, "customer_key")
         .groupBy("customer_key", F.expr(f"(place - start) div {page_size} + 1").alias("page_no"))
         .agg(F.sort_array(F.collect_list(json_struct(nesting.child))).alias("children"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import midnight
 from starforge.functions.text import merge_name
-from starforge.operators.lookups import flatten_hierarchy, lookup_join
+from starforge.operators.lookups import balanced_join, flatten_hierarchy
 from starforge.plans.model import CALENDAR_END, CALENDAR_START, NO_CATEGORY, PRODUCT_COLUMNS
 from starforge.sources import shop
 from starforge.sources.shop import Source
@@ -38,13 +38,13 @@ def home_links(source: Source) -> DataFrame:
 
 def homes(source: Source) -> DataFrame:
     """The home links whose address exists, with that address."""
-    return home_links(source).join(source.read(shop.ADDRESSES), "address_id")
+    return balanced_join(home_links(source), source.read(shop.ADDRESSES), "address_id")
 
 
 def private_accounts(source: Source, people: DataFrame) -> DataFrame:
     """The accounts that belong to no store, each with its holder's rows of `people`."""
     accounts = source.read(shop.ACCOUNTS).where(F.isnull("store_id")).drop("store_id")
-    return lookup_join(accounts, people, "person_id")
+    return balanced_join(accounts, people, "person_id")
 
 
 def staged_customers(source: Source) -> DataFrame:
@@ -103,26 +103,37 @@ def measured(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("order_qty") & F.isnotnull("unit_price")).select("*", line_total())
 
 
-def current_lines(source: Source, lines: DataFrame) -> DataFrame:
-    """The lines whose product is in the latest snapshot."""
-    return lines.join(source.latest_snapshot().select("product_id"), "product_id", "left_semi")
+def with_orders(lines: DataFrame, wanted: DataFrame, of_products: DataFrame | None = None) -> DataFrame:
+    """The lines of the `wanted` orders, and optionally only of some products, with the columns of both.
+
+    The orders are joined last, which leaves an order's lines together for any sum per order.
+    """
+    chosen = lines if of_products is None else balanced_join(lines, of_products, "product_id")
+    return balanced_join(chosen, wanted, "sales_order_id", scan=lines)
+
+
+def current_product_ids(source: Source) -> DataFrame:
+    return source.latest_snapshot().select("product_id")
+
+
+def staged_buyers(source: Source) -> DataFrame:
+    """Private accounts whose holder is registered and has home links; `copies` is the number of those."""
+    links = home_links(source).groupBy("person_id").agg(F.count("*").alias("copies"))
+    holders = links.join(source.read(shop.PERSONS), "person_id", "left_semi")
+    return private_accounts(source, holders).drop("person_id")
 
 
 def staged_sales(source: Source, after: date | None = None, through: date | None = None) -> DataFrame:
-    """The raw extract: lines of current products in online orders of private accounts with a home link.
+    """The raw extract: lines of current products in the online orders of `staged_buyers`.
 
     Nothing is merged or cleansed. A line counts once per home link of the buyer; `copies` is that number.
     """
-    links = home_links(source).groupBy("person_id").agg(F.count("*").alias("copies"))
-    buyers = private_accounts(source, links.join(source.read(shop.PERSONS), "person_id", "left_semi"))
-    bought = online_orders(source, after, through).join(buyers, "customer_id")
-    lines = current_lines(source, source.read(shop.ORDER_LINES)).join(bought, "sales_order_id")
-    return lines.select(
-        "customer_id", "product_id", "sales_order_id", "order_day", "order_qty", line_total(), "copies"
-    )
+    bought = balanced_join(online_orders(source, after, through), staged_buyers(source), "customer_id")
+    lines = with_orders(source.read(shop.ORDER_LINES), bought, current_product_ids(source))
+    return lines.select("customer_id", "product_id", "sales_order_id", "order_day", "order_qty", line_total(), "copies")
 
 
 def loadable_lines(source: Source) -> DataFrame:
     """The lines, with their orders, that a full refresh loads if the order's account is a customer."""
     dated = online_orders(source, CALENDAR_START - timedelta(days=1), CALENDAR_END)
-    return current_lines(source, measured(source.read(shop.ORDER_LINES))).join(dated, "sales_order_id")
+    return with_orders(measured(source.read(shop.ORDER_LINES)), dated, current_product_ids(source))

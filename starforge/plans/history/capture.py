@@ -4,14 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.text import ignoring_case
-from starforge.operators.changes import (
-    Collation,
-    added_rows,
-    changed_rows,
-    deleted_rows,
-    exactly,
-    row_differences,
-)
+from starforge.operators.changes import Collation, added_rows, changed_rows, deleted_rows, exactly, row_differences
 from starforge.sources.shop import SNAPSHOTS, Source
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Warehouse

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.history import open_versions
-from starforge.operators.lookups import lookup_as_of, lookup_period
+from starforge.operators.lookups import join_as_of, lookup_as_of, lookup_period
+from starforge.operators.skew import join_around_hot_keys
 from starforge.plans import extracts
 from starforge.plans.history.versions import customer_versions, product_versions
 from starforge.plans.model import INITIAL_CUTOFF, MONEY_TOTAL
@@ -17,15 +18,23 @@ from starforge.sources.shop import ORDER_LINES, SNAPSHOTS, Source
 ABSENT = "ABSENT"
 
 
+def _dated_online_orders(source: Source) -> DataFrame:
+    return extracts.online_orders(source).where(F.isnotnull("order_date"))
+
+
+def _with_both_versions(sales: DataFrame, versions: DataFrame) -> DataFrame:
+    current = open_versions(versions).selectExpr("product_id", "valid_from AS current_valid_from")
+    return join_as_of(sales, versions, "product_id", "order_day").join(current, "product_id", "left")
+
+
 def fact_version_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per online order and product: the version valid on the order day beside the one open now."""
     source = Source(spark, source_dir)
     versions = materialize(product_versions(source).select("product_id", "valid_from", "valid_to"), "versions")
-    current = open_versions(versions).selectExpr("product_id", "valid_from AS current_valid_from")
-    orders = extracts.online_orders(source).where(F.isnotnull("order_date"))
-    sales = source.read(ORDER_LINES).join(orders, "sales_order_id")
+    lines = source.read(ORDER_LINES)
+    sales = extracts.with_orders(lines, _dated_online_orders(source))
     sales = sales.select("sales_order_id", "product_id", "order_day").distinct()
-    found = lookup_as_of(sales, versions, "product_id", "order_day").join(current, "product_id", "left")
+    found = join_around_hot_keys(sales, versions, "product_id", _with_both_versions, scan=lines)
     return found.select(
         *sales.columns,
         F.col("valid_from").alias("then_valid_from"),
@@ -37,11 +46,9 @@ def fact_version_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_category_as_was_as_is(spark: SparkSession, source_dir: str) -> DataFrame:
     """Online sales per year by the category a product had when sold and the one it has now."""
     source = Source(spark, source_dir)
-    orders = extracts.online_orders(source).where(F.isnotnull("order_date"))
-    orders = lookup_period(orders, "order_day", source.snapshot_dates)
+    orders = lookup_period(_dated_online_orders(source), "order_day", source.snapshot_dates)
     per_product = (
-        extracts.measured(source.read(ORDER_LINES))
-        .join(orders, "sales_order_id")
+        extracts.with_orders(extracts.measured(source.read(ORDER_LINES)), orders)
         .groupBy("product_id", F.col("period_start").alias("snapshot_date"), F.year("order_day").alias("order_year"))
         .agg(F.count("*").alias("lines"), F.sum("line_total").alias("amount"), F.sum("order_qty").alias("units"))
     )
@@ -70,9 +77,9 @@ def sales_by_city_as_was(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Source(spark, source_dir)
     totals = extracts.measured(source.read(ORDER_LINES)).groupBy("sales_order_id")
     totals = totals.agg(F.sum("line_total").alias("amount"), F.sum("order_qty").alias("units"))
-    orders = extracts.online_orders(source).where(F.isnotnull("order_date")).join(totals, "sales_order_id")
+    orders = lookup_as_of(_dated_online_orders(source), customer_versions(source), "customer_id", "order_day")
     return (
-        lookup_as_of(orders, customer_versions(source), "customer_id", "order_day")
+        orders.join(totals, "sales_order_id")
         .groupBy(F.year("order_day").alias("order_year"), "city")
         .agg(
             F.count("*").alias("order_count"),
@@ -99,7 +106,7 @@ def late_orders_missed(spark: SparkSession, source_dir: str) -> DataFrame:
 def products_unsold_since_mark(spark: SparkSession, source_dir: str, mark: date = INITIAL_CUTOFF) -> DataFrame:
     """Current products that no order after the mark contains, and whether an earlier one did."""
     source = Source(spark, source_dir)
-    sales = source.read(ORDER_LINES).join(extracts.orders(source), "sales_order_id")
+    sales = extracts.with_orders(source.read(ORDER_LINES), extracts.orders(source))
     last_sales = sales.groupBy("product_id").agg(F.max("order_day").alias("last_sold"))
     return (
         source.latest_snapshot()

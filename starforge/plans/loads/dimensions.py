@@ -8,12 +8,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import date_attributes
 from starforge.operators.changes import Collation, exactly
-from starforge.operators.constraints import (
-    ConstraintError,
-    primary_key_violations,
-    rows_with_nulls,
-    verdict,
-)
+from starforge.operators.constraints import ConstraintError, primary_key_violations, rows_with_nulls, verdict
 from starforge.operators.history import Dimension, apply_changes, detect_changes, new_versions
 from starforge.operators.ordering import next_key
 from starforge.operators.profiling import grain_profile, null_profile

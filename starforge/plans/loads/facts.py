@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import day_literal
 from starforge.operators.constraints import foreign_key_violations, primary_key_violations, rows_with_nulls, verdict
 from starforge.operators.history import open_versions
-from starforge.operators.lookups import lookup_join, lookup_key
+from starforge.operators.lookups import balanced_join, lookup_join, lookup_key
 from starforge.operators.rows import first_reason, repeat_rows
 from starforge.plans import extracts
 from starforge.plans.loads.control import Run
@@ -51,11 +51,15 @@ class Outcome:
     last_loaded_day: date | None
 
 
+def with_date_key(orders: DataFrame, version: Version) -> DataFrame:
+    days = version.read(DIM_DATE).selectExpr("calendar_date AS order_day", "date_key")
+    return orders.join(F.broadcast(days), "order_day", "left")
+
+
 def with_order_keys(orders: DataFrame, version: Version) -> DataFrame:
     """Add `customer_key` and `date_key`. Looking them up per order spares the far more numerous lines."""
     customers = open_versions(version.read(DIM_CUSTOMER))
-    days = version.read(DIM_DATE).selectExpr("calendar_date AS order_day", "date_key")
-    return lookup_key(orders, customers, "customer_id", "customer_key").join(days, "order_day", "left")
+    return with_date_key(lookup_key(orders, customers, "customer_id", "customer_key"), version)
 
 
 def with_product_key(lines: DataFrame, version: Version) -> DataFrame:
@@ -75,6 +79,14 @@ def line_rejection() -> Column:
     )
 
 
+def line_sums() -> list[Column]:
+    return [
+        F.sum("order_qty").alias("order_qty"),
+        F.sum(extracts.line_total()).alias("line_total"),
+        F.count("*").alias("line_count"),
+    ]
+
+
 def sum_lines(lines: DataFrame, reason: Column) -> DataFrame:
     """Reduce lines with looked-up keys to the rows of the staging table, each standing for `line_count`.
 
@@ -82,20 +94,13 @@ def sum_lines(lines: DataFrame, reason: Column) -> DataFrame:
     copies. The join with the orders has already brought an order's lines together, so this needs no shuffle.
     """
     as_written = F.when(F.isnotnull("reason"), F.struct("order_qty", "unit_price")).alias("rejected_line")
-    return (
-        lines.withColumn("reason", reason)
-        .groupBy(*_SALE, *FACT_SALES.foreign_keys, "reason", as_written)
-        .agg(
-            F.sum("order_qty").alias("order_qty"),
-            F.sum(extracts.line_total()).alias("line_total"),
-            F.count("*").alias("line_count"),
-        )
-    )
+    judged = lines.withColumn("reason", reason)
+    return judged.groupBy(*_SALE, *FACT_SALES.foreign_keys, "reason", as_written).agg(*line_sums())
 
 
 def stage_sales(draft: Draft, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Empty the staging table and fill it with the lines of `orders`, their keys and any `reason`."""
-    keyed = with_product_key(lines, draft).join(with_order_keys(orders, draft), "sales_order_id")
+    keyed = balanced_join(with_product_key(lines, draft), with_order_keys(orders, draft), "sales_order_id", scan=lines)
     return draft.replace(STAGE_SALES, sum_lines(keyed, line_rejection()))
 
 

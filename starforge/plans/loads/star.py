@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import midnight
 from starforge.operators.history import new_versions
-from starforge.operators.lookups import lookup_as_of, within_key_range
+from starforge.operators.lookups import balanced_join, join_as_of, lookup_join, within_key_range
 from starforge.plans import extracts
 from starforge.plans.loads import dimensions, facts
 from starforge.plans.loads.control import RUN_LOG, Run, read_mark, write_mark
@@ -175,13 +175,13 @@ def backfill_late_sales(source: Source, warehouse: Warehouse) -> int:
     with warehouse.load() as draft:
         run = Run.start(draft, BACKFILL)
         loaded = Star(draft).describe(draft.read(FACT_SALES), DIM_PRODUCT, "product_id")
-        lines = extracts.measured(source.read(ORDER_LINES)).join(loaded, _ORDER_AND_PRODUCT, "left_anti")
+        totals = extracts.measured(source.read(ORDER_LINES)).groupBy(*_ORDER_AND_PRODUCT).agg(*facts.line_sums())
         orders = facts.with_order_keys(extracts.online_orders(source, through=read_mark(draft)), draft)
-        lines = lines.join(orders, "sales_order_id")
+        missing = lookup_join(totals.join(loaded, _ORDER_AND_PRODUCT, "left_anti"), orders, "sales_order_id")
         versions = draft.read(DIM_PRODUCT).select("product_id", "product_key", "valid_from", "valid_to")
-        lines = lookup_as_of(lines, versions, "product_id", "order_day").where(facts.line_rejection().isNull())
+        missing = join_as_of(missing, versions, "product_id", "order_day")
 
-        staged = draft.replace(facts.STAGE_SALES, facts.sum_lines(lines, facts.line_rejection()))
+        staged = draft.replace(facts.STAGE_SALES, missing.dropna(subset=facts.FACT_KEYS))
         outcome = facts.append_sales(run, staged)
         if outcome.rows_loaded:
             run.log(outcome.rows_staged, outcome.rows_loaded)
@@ -203,10 +203,10 @@ def reporting_star(source: Source) -> Star:
             ),
             lambda: dimensions.load_calendar(draft),
         )
-        days = draft.read(DIM_DATE).selectExpr("calendar_date AS order_day", "date_key")
-        orders = extracts.online_orders(source).join(days, "order_day").join(customers, "customer_id")
-        lines = extracts.measured(source.read(ORDER_LINES)).join(products, "product_id")
-        totals = lines.join(orders, "sales_order_id").groupBy(*facts.FACT_KEYS)
+        orders = facts.with_date_key(extracts.online_orders(source), draft).where(F.isnotnull("date_key"))
+        orders = balanced_join(orders, customers, "customer_id")
+        lines = extracts.with_orders(extracts.measured(source.read(ORDER_LINES)), orders, products)
+        totals = lines.groupBy(*facts.FACT_KEYS)
         draft.replace(FACT_SALES, totals.agg(*(F.sum(name).alias(name) for name in _MEASURES)))
     return Star(warehouse.current())
 

@@ -4,8 +4,10 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starforge.operators.history import Dimension
+from starforge.operators.lookups import balanced_join
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Version
 
@@ -83,9 +85,15 @@ class Star:
         return self.version.read(FACT_SALES)
 
     def describe(self, rows: DataFrame, dimension: Table, *columns: str) -> DataFrame:
-        """Add columns of a dimension to rows that hold its surrogate key. Columns may use SQL's `AS`."""
+        """Add columns of a dimension to rows that hold its surrogate key. Columns may use SQL's `AS`.
+
+        Only the calendar, with its one row per day, is certain to be small enough to broadcast.
+        """
         (key,) = dimension.primary_key
-        return rows.join(self.version.read(dimension).selectExpr(key, *columns), key)
+        members = self.version.read(dimension).selectExpr(key, *columns)
+        if dimension is DIM_DATE:
+            return rows.join(F.broadcast(members), key)
+        return balanced_join(rows, members, key, scan=self.facts)
 
     def sales(self) -> DataFrame:
         """The facts with the business keys, the order day and the start of the product's version."""

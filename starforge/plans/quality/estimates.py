@@ -31,11 +31,11 @@ def approx_frequent_keys(
     """Key values that dominate their column, such as a guest account or a best seller."""
     source = Source(spark, source_dir)
     return union_all(
-        sketches.frequent_values(source.read(table), column, share, error).select(
+        sketches.frequent_values(source.read(table).where(F.isnotnull(column)), column, share, error).select(
             F.lit(f"{table.name}.{column}").alias("source_column"), "*"
         )
         for table, column in KEY_COLUMNS
-    )
+    ).withColumnRenamed("row_count", "filled_count")
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str, rank_error: float = 1 / 4000) -> DataFrame:
@@ -43,7 +43,7 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str, rank_error: fl
     source = Source(spark, source_dir)
     orders = extracts.orders(source).where(F.isnotnull("order_date"))
     months = orders.select("sales_order_id", F.trunc("order_day", "month").alias("month"))
-    lines = extracts.measured(source.read(shop.ORDER_LINES)).join(months, "sales_order_id")
+    lines = extracts.with_orders(extracts.measured(source.read(shop.ORDER_LINES)), months)
     return sketches.quantile_estimates(lines, "month", "line_total", PERCENTS, rank_error).select(
         F.coalesce(month_label(F.col("month")), F.lit("all")).alias("order_month"),
         "pct",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators import profiling
-from starforge.operators.lookups import lookup_join, not_in
+from starforge.operators.lookups import balanced_join, lookup_join, not_in
 from starforge.operators.ordering import lower_median
 from starforge.operators.rows import first_reason, union_all
 from starforge.plans import extracts
@@ -97,8 +97,11 @@ def unresolved_key_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     source = Source(spark, source_dir)
     customers = extracts.customers(source).selectExpr("customer_id", "true AS customer_key")
     products = source.snapshot(HISTORY_START).selectExpr("product_id", "true AS product_key")
-    sales = extracts.staged_sales(source).withColumn("date_key", F.when(extracts.in_calendar("order_day"), True))
-    sales = lookup_join(sales.join(products, "product_id", "left"), customers, "customer_id", "left")
+    buyers = extracts.staged_buyers(source).join(customers, "customer_id", "left")
+    current = extracts.current_product_ids(source).join(products, "product_id", "left")
+    orders = balanced_join(extracts.online_orders(source), buyers, "customer_id")
+    orders = orders.withColumn("date_key", F.when(extracts.in_calendar("order_day"), True))
+    sales = extracts.with_orders(source.read(shop.ORDER_LINES), orders, current)
     lookups = {
         "customer": ("customer_id", "customer_key"),
         "product": ("product_id", "product_key"),
@@ -119,7 +122,7 @@ def order_line_outliers(spark: SparkSession, source_dir: str, factor: int = 10)
     medians = lower_median(lines, "product_id", "unit_price", "median_price").where(median > 0)
     direction = first_reason({"high": price > median * factor, "low": price * factor < median})
     return (
-        lines.join(materialize(medians, "medians"), "product_id")
+        balanced_join(lines, materialize(medians, "medians"), "product_id")
         .select(*lines.columns, median, direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import month_label
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join
 from starforge.operators.rows import first_reason
 from starforge.plans import extracts
 from starforge.plans.loads.facts import QUARANTINE_SALES
@@ -18,8 +18,10 @@ def line_outcomes(source: Source) -> DataFrame:
     """Every order line with the first obstacle that keeps it out of a full refresh, or 'loaded'."""
     customers = extracts.customers(source).selectExpr("customer_id", "true AS has_customer")
     products = source.latest_snapshot().selectExpr("product_id", "true AS has_product")
-    orders = lookup_join(extracts.orders(source), customers, "customer_id", "left").withColumn("has_order", F.lit(True))
-    lines = source.read(ORDER_LINES).join(products, "product_id", "left").join(orders, "sales_order_id", "left")
+    orders = balanced_join(extracts.orders(source), customers, "customer_id", "left")
+    scan = source.read(ORDER_LINES)
+    lines = balanced_join(scan, products, "product_id", "left")
+    lines = balanced_join(lines, orders.withColumn("has_order", F.lit(True)), "sales_order_id", "left", scan)
     outcome = first_reason(
         {
             "no_order": F.isnull("has_order"),

@@ -6,12 +6,14 @@ most one stretch, and a promotion's sales are the running totals at its end minu
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_literal
 from starforge.operators.lookups import lookup_join
+from starforge.operators.skew import join_around_hot_keys
 from starforge.plans import extracts
 from starforge.plans.imports.promotions import PROMOTION_IDENTITY, landed_files, parse_promotions
 from starforge.plans.model import MONEY_TOTAL
@@ -37,15 +39,20 @@ def _stretches(boundaries: DataFrame) -> DataFrame:
     return days.withColumns({"next_day": F.lead("day").over(timeline), "running": F.sum("step").over(timeline)})
 
 
-def _sales_per_stretch(stretches: DataFrame, sales: DataFrame, sales_days: tuple[date, date]) -> DataFrame:
-    """Lines meet stretches by product and month, so each is compared with at most 31 of them."""
-    first = F.greatest("day", day_literal(sales_days[0]))
-    last = F.least(F.date_sub("next_day", 1), day_literal(sales_days[1]))
+def _promoted_months(stretches: DataFrame, first_sale: date, last_sale: date) -> DataFrame:
+    """The stretches in which a promotion runs, once for each `month` with possible sales that they touch."""
+    first = F.greatest("day", day_literal(first_sale))
+    last = F.least(F.date_sub("next_day", 1), day_literal(last_sale))
     months = F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
-    promoted = stretches.where(F.col("running") > 0).withColumn("month", F.explode(F.when(first <= last, months)))
+    return stretches.where(F.col("running") > 0).withColumn("month", F.explode(F.when(first <= last, months)))
+
+
+def _sales_per_stretch(promoted: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines meet stretches by product and month, so each is compared with at most 31 of them."""
+    sales = extracts.with_orders(lines, orders.withColumn("month", F.trunc("order_day", "month")))
+    in_month = partial(lookup_join, on=["product_id", "month"])
     return (
-        sales.withColumn("month", F.trunc("order_day", "month"))
-        .join(promoted, ["product_id", "month"])
+        join_around_hot_keys(sales, promoted, "product_id", in_month, scan=lines)
         .where((F.col("day") <= F.col("order_day")) & (F.col("order_day") < F.col("next_day")))
         .groupBy("product_id", "day")
         .agg(
@@ -81,8 +88,8 @@ def measure_promotions(bridge: DataFrame, orders: DataFrame, lines: DataFrame) -
         lambda: materialize(_stretches(boundaries), "stretches"),
         lambda: orders.agg(F.min("order_day"), F.max("order_day")).collect()[0],
     )
-    sales_days = (first_day or date.max, last_day or date.min)
-    totals = _totals_before(stretches, _sales_per_stretch(stretches, lines.join(orders, "sales_order_id"), sales_days))
+    promoted = _promoted_months(stretches, first_day or date.max, last_day or date.min)
+    totals = _totals_before(stretches, _sales_per_stretch(promoted, orders, lines))
     at_end = F.col("step") < 0
     differences = (
         F.coalesce(F.sum(F.when(at_end, F.col(name)).otherwise(-F.col(name))), F.lit(0)).alias(name)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.documents import Field, shred_xml
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join, lookup_join
 from starforge.operators.ordering import last_per_group, number_rows, top_per_group
 from starforge.operators.profiling import count_members
 from starforge.operators.rows import first_reason, union_all
@@ -15,7 +15,7 @@ from starforge.plans.imports.surveys import SURVEY_LAYOUT
 from starforge.plans.loads.star import reporting_star
 from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, MONEY_TOTAL, Star
 from starforge.sources.scratch import materialize
-from starforge.sources.shop import PERSONS, Source
+from starforge.sources.shop import ACCOUNTS, PERSONS, Source
 
 # Stands for an answer that a customer didn't give.
 NO_ANSWER = "UNKNOWN"
@@ -67,7 +67,7 @@ def hierarchy_rollup(star: Star) -> DataFrame:
     products cost a row per fact; the few groups above them are counted as bits per order and per buyer.
     """
     labelled_groups, products = _label_hierarchy(star.version.read(DIM_PRODUCT))
-    sales = star.facts.join(products, "product_key")
+    sales = balanced_join(star.facts, products, "product_key")
     buyers = star.describe(sales, DIM_CUSTOMER, "customer_id")
     # A fact is one order's purchase of one product, so at this level counting facts counts orders.
     per_product = buyers.groupBy(F.element_at("labels", -1).alias("label"), "product_id").agg(
@@ -136,7 +136,7 @@ def sales_by_survey_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     answers = shred_xml(source.read_for_parsing(PERSONS), "demographics", layout).select("person_id", *segment)
     spending = extracts.loadable_lines(source).groupBy("customer_id").agg(F.sum("line_total").alias("spent"))
     return (
-        lookup_join(extracts.customers(source), answers, "person_id", "left")
+        balanced_join(extracts.customers(source), answers, "person_id", "left", scan=source.read(ACCOUNTS))
         .join(spending, "customer_id", "left")
         .fillna(NO_ANSWER, segment)
         .groupBy(*segment)

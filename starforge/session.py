@@ -18,6 +18,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load has more stages than Spark's cache of compiled code holds, and periodic loads repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

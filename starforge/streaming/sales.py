@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookups import within_key_range
+from starforge.operators.lookups import balanced_join, within_key_range
 from starforge.plans import extracts
 from starforge.plans.loads import facts
 from starforge.plans.loads.control import Run
@@ -45,7 +45,7 @@ def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> N
         run = Run.start(draft, "Streamed order lines")
         orders = facts.with_order_keys(within_key_range(extracts.orders(source), lines, "sales_order_id"), draft)
         orders = orders.withColumn("has_order", F.lit(True))
-        found = facts.with_product_key(lines, draft).join(orders, "sales_order_id", "left")
+        found = balanced_join(facts.with_product_key(lines, draft), orders, "sales_order_id", "left", scan=lines)
         found = found.where(F.isnull("has_order") | F.col("online_order_flag"))
         reason = F.when(F.isnull("has_order"), "no_order").otherwise(facts.line_rejection())
         staged = draft.replace(facts.STAGE_SALES, facts.sum_lines(found, reason))
@@ -79,7 +79,7 @@ def update_daily_sales(inbox: Inbox, source: Source, warehouse: Warehouse) -> No
             F.count("*").alias("order_count"), F.count_if(late).alias("late_order_count")
         )
         lines = extracts.measured(within_key_range(source.read(ORDER_LINES), orders, "sales_order_id"))
-        amounts = lines.join(orders, "sales_order_id").groupBy("order_day")
+        amounts = extracts.with_orders(lines, orders).groupBy("order_day")
         amounts = amounts.agg(F.sum("line_total").alias("revenue"), F.sum("order_qty").alias("units"))
         days = counts.join(amounts, "order_day", "left").fillna(0, ["revenue", "units"])
         statements.merge_computed(draft, DAILY_SALES, days, _add_up_days)

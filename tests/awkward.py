@@ -241,3 +241,17 @@ TABLES = {
         (8, "other", b"ignored"),
     ],
 }
+
+
+def with_hot_keys(count: int = 12_000) -> dict[str, list[tuple]]:
+    """The same tables, in which one line, customer, account holder and address then have nearly all rows."""
+    ids = range(1000, 1000 + count)
+    more = {
+        "order_details": [(3, 1, 1, "1.2500")] * count,
+        "order_headers": [(number, 2, "2014-02-02", True, "2014-02-02") for number in ids],
+        "customer_accounts": [(number, 2) for number in ids],
+        "person_addresses": [(number, 2, 2, "2011-01-01") for number in ids],
+        "addresses": [(number, None, "Oslo") for number in ids],
+    }
+    more["order_details"] += [(number, 1, 1, str(number)) for number in ids]
+    return {name: [*rows, *more.get(name, [])] for name, rows in TABLES.items()}

@@ -36,6 +36,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("awkward"), **awkward.TABLES)
 
 
+@pytest.fixture(scope="session")
+def lopsided_dir(spark, tmp_path_factory) -> str:
+    return write_source(tmp_path_factory.mktemp("lopsided"), **awkward.with_hot_keys())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"))

@@ -17,7 +17,22 @@ SESSION_SETTINGS = {
     "sample_dir": {},
     "awkward_dir": {"spark.sql.session.timeZone": "America/Los_Angeles", "spark.sql.autoBroadcastJoinThreshold": "-1"},
     "empty_dir": {},
+    "lopsided_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
 }
+# Between them, these jobs reach the joins that set hot keys aside.
+LOPSIDED_JOBS = (
+    "check_primary_keys",
+    "city_standardisation",
+    "customer_duplicate_groups",
+    "customer_purchases_paged_export",
+    "fact_version_lookup",
+    "load_reconciliation",
+    "order_line_outliers",
+    "promotion_sales",
+    "sales_by_city_as_was",
+    "sales_hierarchy_rollup",
+    "warehouse_full_refresh",
+)
 
 
 def sql_of(job: Job) -> str | None:
@@ -27,6 +42,14 @@ def sql_of(job: Job) -> str | None:
     return getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
+CASES = [
+    (name, dataset)
+    for name, job in JOBS.items()
+    for dataset in SESSION_SETTINGS
+    if sql_of(job) and (dataset != "lopsided_dir" or name in LOPSIDED_JOBS)
+]
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Starts the selected cases a few at a time; on tables this small a single job leaves the cores idle."""
@@ -44,8 +67,7 @@ def results(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("dataset", SESSION_SETTINGS)
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
+@pytest.mark.parametrize("name, dataset", CASES)
 def test_job_matches_sql(request, results, name, dataset):
     expected = sql_result(sql_of(JOBS[name]), request.getfixturevalue(dataset))
     assert_same_table(results[name, dataset].result(), expected)

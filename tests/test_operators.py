@@ -97,6 +97,16 @@ def test_hot_key_is_split_although_the_lookup_was_grouped_by_it(spark, settings)
         assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_rows_of_a_hot_key_stay_out_of_the_shuffle(spark, settings, many_partitions, how):
+    facts = spark.range(60_000, numPartitions=8).selectExpr("array(0, NULL, id % 999)[int(id % 3)] AS key")
+    members = spark.range(900).selectExpr("id AS key", "-id AS name")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = lookups.balanced_join(facts, members, "key", how)
+        assert rows_of(joined) == rows_of(facts.join(members, "key", how))
+        assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+
+
 def test_validity_check_names_each_kind_of_fault(spark):
     january, february = date(2020, 1, 1), date(2020, 2, 1)
     versions = [
@@ -157,10 +167,10 @@ def test_distinct_estimates_stay_within_five_percent(spark):
 
 
 def test_frequent_values_are_found_behind_a_flood_of_rare_ones(spark):
-    values = [*range(10, 99_000), *[1] * 400, *[2] * 199, *[3] * 411, *[None] * 5000]
+    values = [*range(10, 94_000), *[1] * 400, *[2] * 199, *[3] * 411, *[None] * 5000]
     table = spark.createDataFrame([(value,) for value in values], "key long").coalesce(2)
     found = rows_of(sketches.frequent_values(table, "key", share=1 / 250, error=1 / 1000))
-    assert [(key, filled) for key, filled, _ in found] == [(1, 100_000), (3, 100_000)]
+    assert [(key, filled) for key, filled, _ in found] == [(None, 100_000), (1, 100_000), (3, 100_000)]
     assert all(abs(estimate - values.count(key)) <= 100 for key, _, estimate in found)
 
 
@@ -193,6 +203,13 @@ def test_runs_continue_across_any_number_of_days(spark, points):
     assert rows_of(series.find_runs(table, "device", "moment", "level", F.col("level") >= 10, 7200)) == runs
 
 
+def test_a_hot_key_is_one_group(spark, settings):
+    links = spark.range(45_000).selectExpr("id AS member", "if(id % 3 = 1, -1, id) AS key")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        groups = connected_groups(links, "member", ["key"])
+        assert rows_of(groups.groupBy("group_id", "group_size").count()) == [(1, 15_000, 15_000)]
+
+
 @pytest.mark.parametrize("small_remainder", [0, 1000])
 def test_groups_follow_long_chains_and_crowded_keys(spark, small_remainder):
     ids = random.Random(5).sample(range(-(10**15), 10**15), 400)
