@@ -151,10 +151,9 @@ def _any_contains(texts: Column, part: str) -> Column:
 
 
 def json_array(documents: DataFrame, count: int) -> DataFrame:
-    """One row whose `json_text` is an array of any `count` of the documents; null if there are none."""
+    """One row whose `json_text` is an array of any `count` of the documents."""
     entries = F.array_join(F.collect_list("json_text"), ",")
-    array = F.when(F.count("*") > 0, F.concat(F.lit("["), entries, F.lit("]")))
-    return documents.limit(count).agg(array.alias("json_text"))
+    return documents.limit(count).agg(F.concat(F.lit("["), entries, F.lit("]")).alias("json_text"))
 
 
 @dataclass(frozen=True)

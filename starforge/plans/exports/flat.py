@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.json_text import json_struct, render_json
-from starforge.operators.documents import json_array
 from starforge.operators.history import new_versions
 from starforge.plans import extracts
 from starforge.plans.model import HISTORY_START, NO_CATEGORY, PRODUCT
-from starforge.sources.files import export_json_lines
+from starforge.sources.files import export_json
 from starforge.sources.shop import PERSONS, Source
 
 # JSON keys, in output order, and the columns they come from.
@@ -38,26 +37,13 @@ def product_documents(dimension: DataFrame) -> DataFrame:
     return categorised.select("product_id", render_json(json_struct(PRODUCT_MEMBERS)).alias("json_text"))
 
 
-def _current_product_documents(source: Source) -> DataFrame:
-    products = extracts.products(source, source.latest_snapshot())
-    return product_documents(new_versions(products, PRODUCT, HISTORY_START))
-
-
 def employee_json_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Each employee's job title, birth date and marital status as JSON, also written to `folder`."""
-    return export_json_lines(employee_documents(Source(spark, source_dir).read(PERSONS)), folder)
-
-
-def employee_json_preview(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
-    """One JSON array of any few employees."""
-    return json_array(employee_documents(Source(spark, source_dir).read(PERSONS)), count)
+    return export_json(employee_documents(Source(spark, source_dir).read(PERSONS)), folder, preview=10)
 
 
 def product_json_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Each current product that has a category as JSON, also written to `folder`."""
-    return export_json_lines(_current_product_documents(Source(spark, source_dir)), folder)
-
-
-def product_json_preview(spark: SparkSession, source_dir: str, count: int = 3) -> DataFrame:
-    """One JSON array of any few current products that have a category."""
-    return json_array(_current_product_documents(Source(spark, source_dir)), count)
+    source = Source(spark, source_dir)
+    dimension = new_versions(extracts.products(source, source.latest_snapshot()), PRODUCT, HISTORY_START)
+    return export_json(product_documents(dimension), folder, preview=3)

@@ -9,7 +9,7 @@ from starforge.operators.lookups import balanced_join
 from starforge.operators.ordering import number_rows, top_per_group
 from starforge.plans.loads.star import reporting_star
 from starforge.plans.model import CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, Star
-from starforge.sources.files import export_json_lines
+from starforge.sources.files import export_json
 from starforge.sources.shop import Source
 
 CUSTOMER_PURCHASES = Nesting(
@@ -130,12 +130,12 @@ def cheapest_purchases_json_by_name(spark: SparkSession, source_dir: str) -> Dat
 
 def customer_purchases_json_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Every buyer with all their purchases as a nested JSON document, also written to `folder`."""
-    return export_json_lines(customer_documents(reporting_star(Source(spark, source_dir))), folder)
+    return export_json(customer_documents(reporting_star(Source(spark, source_dir))), folder)
 
 
 def customer_purchases_paged_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Every buyer's purchases as nested JSON documents of bounded size, also written to `folder`."""
-    return export_json_lines(customer_pages(reporting_star(Source(spark, source_dir))), folder)
+    return export_json(customer_pages(reporting_star(Source(spark, source_dir))), folder)
 
 
 def purchases_sorted_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:

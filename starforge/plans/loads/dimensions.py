@@ -155,15 +155,14 @@ def merge_snapshot(
         draft.create(staging)
         return draft.read(staging)
 
-    if not changes.isEmpty():
+    incomplete = rows_with_nulls(changes, dimension.attributes)
+    unchanged, _ = in_parallel(
+        draft.spark, changes.isEmpty, lambda: verdict({f"{staging.name}.not_null": incomplete}).require()
+    )
+    if not unchanged:
         if effective == last_applied(draft, table):
             raise ConstraintError(f"{table.name} already holds a different snapshot of {effective}")
-        incomplete = rows_with_nulls(changes, dimension.attributes)
-        in_parallel(
-            draft.spark,
-            lambda: verdict({f"{staging.name}.not_null": incomplete}).require(),
-            lambda: draft.replace(table, apply_changes(versions, changes, dimension, effective, first_key)),
-        )
+        draft.replace(table, apply_changes(versions, changes, dimension, effective, first_key))
     note_applied(draft, table, effective)
     return changes
 

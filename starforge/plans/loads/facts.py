@@ -151,15 +151,16 @@ def _quarantine_once(run: Run, staged: DataFrame, mark: date | None) -> None:
 def append_sales(run: Run, staged: DataFrame, mark: date | None = None) -> Outcome:
     """Append the facts of staged lines, which all lie after the `mark`, and quarantine the other lines.
 
-    The checks run beside the write into the draft, which nobody can read unless they pass. An order has one
-    day, so the new facts can't repeat a key of those up to the mark, which are neither read nor rewritten.
+    An order has one day, so the new facts can't repeat a key of those up to the mark, which are therefore
+    neither read nor rewritten.
     """
     draft, facts = run.draft, loadable(staged, run)
+
+    def check_and_append() -> None:
+        check_facts(draft, facts)
+        draft.append(FACT_SALES, facts)
+
     outcome, *_ = in_parallel(
-        draft.spark,
-        lambda: outcome_of(staged),
-        lambda: check_facts(draft, facts),
-        lambda: draft.append(FACT_SALES, facts),
-        lambda: _quarantine_once(run, staged, mark),
+        draft.spark, lambda: outcome_of(staged), check_and_append, lambda: _quarantine_once(run, staged, mark)
     )
     return outcome

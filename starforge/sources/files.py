@@ -1,4 +1,4 @@
-"""Folders of raw files, read into the same shapes as the tables of landed files.
+"""Folders of files: raw ones, read into the same shapes as the tables of landed files, and JSON exports.
 
 A file's `file_id` is a 64-bit hash of its path, so it stays the same from run to run.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import decode_text
+from starforge.operators.documents import json_array
 from starforge.operators.rows import with_computed
 from starforge.sources.scratch import materialize, scratch_path
 from starforge.sources.table import Table
@@ -82,8 +83,15 @@ def split_delimited(lines: DataFrame, columns: Sequence[str], separator: str) ->
     return split.withColumns({name: complete[index] for index, name in enumerate(columns)}).drop("_fields")
 
 
-def export_json_lines(documents: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `json_text` as UTF-8 lines to a new folder, by default in scratch space; return the documents."""
+def export_json(documents: DataFrame, folder: str | None = None, preview: int = 0) -> DataFrame:
+    """Write the `json_text` column as UTF-8 and return the documents. Existing files are never replaced.
+
+    All documents go to `<folder>/lines`, one per line. Any `preview` of them also go to `<folder>/preview`
+    as one JSON array, a form that doesn't scale to all. The default folder is in scratch space.
+    """
+    folder = folder or scratch_path(documents.sparkSession, "export")
     documents = materialize(documents, "documents")
-    documents.select("json_text").write.text(folder or scratch_path(documents.sparkSession, "export"))
+    documents.select("json_text").write.text(f"{folder}/lines")
+    if preview:
+        json_array(documents, preview).write.text(f"{folder}/preview")
     return documents

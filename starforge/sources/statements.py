@@ -4,6 +4,7 @@ Each acts on a draft, so it takes effect wholly or not at all, and rewrites only
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -32,16 +33,13 @@ def insert_with_identity(
 
 def update(draft: Draft, table: Table, condition: Column, values: Mapping[str, Column]) -> int:
     """Set columns in the rows that meet the condition. Returns the number of those rows."""
-    affected, rows = draft.take_out(table, lambda stored: stored.where(condition))
-    draft.append(table, update_where(rows, condition, values))
-    return affected
+    edit = partial(update_where, condition=condition, values=values)
+    return draft.rewrite(table, lambda stored: stored.where(condition), edit)
 
 
 def delete(draft: Draft, table: Table, condition: Column) -> int:
     """Delete the rows that meet the condition. Returns their number."""
-    affected, rows = draft.take_out(table, lambda stored: stored.where(condition))
-    draft.append(table, delete_where(rows, condition))
-    return affected
+    return draft.rewrite(table, lambda stored: stored.where(condition), partial(delete_where, condition=condition))
 
 
 def merge(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> None:
@@ -50,10 +48,13 @@ def merge(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> No
     `rows` are read three times, so they should come straight from a written table.
     """
     key = list(table.primary_key)
-    matches, neighbours = draft.take_out(
-        table, lambda stored: within_key_range(stored, rows, key[0]).join(rows, key, "left_semi")
+    matches = draft.rewrite(
+        table,
+        find=lambda stored: within_key_range(stored, rows, key[0]).join(rows, key, "left_semi"),
+        edit=lambda stored: combine(union_all([stored, rows])),
     )
-    draft.append(table, combine(union_all([neighbours, rows])) if matches else rows)
+    if not matches:
+        draft.append(table, rows)
 
 
 def merge_computed(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> None:

@@ -66,7 +66,7 @@ class Draft(Version):
     def create(self, *tables: Table) -> None:
         """Start the tables anew: typed and empty."""
         for table in tables:
-            self._tables[table.name] = {"columns": dict(table.columns), "paths": []}
+            self._tables[table.name] = _entry(table, [])
 
     def drop(self, *tables: Table) -> None:
         for table in tables:
@@ -74,13 +74,18 @@ class Draft(Version):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return it as read back. They may derive from its old rows."""
-        self.create(table)
-        return self.append(table, rows)
+        return self._write(table, rows, kept=[])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` by column name and return just those rows, as read back."""
+        return self._write(table, rows)
+
+    def _write(self, table: Table, rows: DataFrame, kept: list[str] | None = None) -> DataFrame:
+        """Write a new folder. Only then does the table gain it, and lose any paths that aren't `kept`."""
         path = self._folder.new_subfolder(f"tables/{table.name}/")
         table.conform(rows).write.parquet(f"{self._folder.path}/{path}")
+        if kept is not None:
+            self._tables[table.name] = _entry(table, kept)
         self._paths(table).append(path)
         return self._read_paths(table, [path])
 
@@ -107,23 +112,25 @@ class Draft(Version):
         self._paths(quarantine).extend(rejected)
         return self._read_paths(quarantine, rejected)
 
-    def take_out(self, table: Table, find: Transform) -> tuple[int, DataFrame]:
-        """Take the files that hold any row picked by `find` out of a table, to edit and append their rows.
+    def rewrite(self, table: Table, find: Transform, edit: Transform) -> int:
+        """Edit the files that hold any row picked by `find`, and return the number of those rows.
 
-        Returns the number of rows picked and all rows of those files. The other files stay as they are.
+        `edit` gets all rows of these files and returns what takes their place. Other files stay as they are.
         """
         if not self.has_files(table):
-            return 0, table.empty(self.spark)
+            return 0
         stored = self.read(table).withColumn("_file", F.col("_metadata.file_path"))
         found = {_relative(file): count for file, count in find(stored).groupBy("_file").count().collect()}
-        paths = self._paths(table)
-        opened = sorted({dirname(file) for file in found} & set(paths))
-        siblings = map(_relative, self._read_paths(table, opened).inputFiles())
-        paths[:] = sorted({*paths, *siblings} - {*opened, *found})
-        return sum(found.values()), self._read_paths(table, sorted(found))
+        if found:
+            # A folder that loses a file is from now on listed by its remaining files.
+            paths = set(self._paths(table))
+            folders = paths & {dirname(file) for file in found}
+            paths.update(map(_relative, self._read_paths(table, sorted(folders)).inputFiles()))
+            self._write(table, edit(self._read_paths(table, sorted(found))), kept=sorted(paths - folders - set(found)))
+        return sum(found.values())
 
     def _paths(self, table: Table) -> list[str]:
-        return self._tables.setdefault(table.name, {"columns": dict(table.columns), "paths": []})["paths"]
+        return self._tables.setdefault(table.name, _entry(table, []))["paths"]
 
     def _listing(self) -> str:
         return json.dumps({"number": self.number + 1, "progress": self.progress, "tables": self._tables})
@@ -146,6 +153,10 @@ class Draft(Version):
             self._folder.remove(path)
 
 
+def _entry(table: Table, paths: list[str]) -> dict[str, Any]:
+    return {"columns": dict(table.columns), "paths": paths}
+
+
 def _relative(file_uri: str) -> str:
     """The path of a table's file below the warehouse's location."""
     return file_uri[file_uri.rindex("/tables/") + 1 :]

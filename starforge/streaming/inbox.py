@@ -36,7 +36,10 @@ def apply_batches(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         with warehouse.load() as draft:
-            if number > draft.progress.get(last_batch, -1):
+            applied = draft.progress.get(last_batch, -1)
+            if number < applied:
+                raise RuntimeError(f"The checkpoint of {job} is older than the warehouse, or was lost")
+            if number > applied:
                 apply(draft, batch)
                 draft.progress[last_batch] = number
 

@@ -33,6 +33,11 @@ def _add_up_facts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*facts.FACT_KEYS).agg(*totals, F.max("run_id").alias("run_id"))
 
 
+def _merge_facts(draft: Draft, sales: DataFrame) -> None:
+    facts.check_facts(draft, sales)
+    statements.merge(draft, FACT_SALES, sales, _add_up_facts)
+
+
 def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> None:
     """Merge arriving order lines into the fact table, on the open versions of the stored dimensions.
 
@@ -50,12 +55,10 @@ def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> N
         reason = F.when(F.isnull("has_order"), "no_order").otherwise(facts.line_rejection())
         staged = draft.replace(facts.STAGE_SALES, facts.sum_lines(found, reason))
 
-        sales = facts.loadable(staged, run)
         outcome, *_ = in_parallel(
             draft.spark,
             lambda: facts.outcome_of(staged),
-            lambda: facts.check_facts(draft, sales),
-            lambda: statements.merge(draft, FACT_SALES, sales, _add_up_facts),
+            lambda: _merge_facts(draft, facts.loadable(staged, run)),
             lambda: draft.append(facts.QUARANTINE_SALES, facts.rejected(staged, run)),
         )
         run.log(outcome.rows_staged, outcome.rows_loaded)

@@ -68,16 +68,13 @@ def test_sorted_files_hold_the_rows_in_name_order(star, tmp_path, many_partition
 )
 def test_json_lines_hold_exactly_the_returned_documents(spark, awkward_dir, tmp_path, export):
     documents = export(spark, awkward_dir, str(tmp_path / "out"))
-    assert lines_in(tmp_path / "out") == sorted(row.json_text for row in documents.collect()) != []
+    assert lines_in(tmp_path / "out" / "lines") == sorted(row.json_text for row in documents.collect()) != []
 
 
-def test_export_never_replaces_a_folder(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("export, size", [(flat.employee_json_export, 10), (flat.product_json_export, 3)])
+def test_preview_is_one_array_and_an_export_is_never_replaced(spark, sample_dir, tmp_path, export, size):
+    export(spark, sample_dir, str(tmp_path))
+    (preview,), documents = (list(map(json.loads, lines_in(tmp_path / part))) for part in ("preview", "lines"))
+    assert len(preview) == size and all(document in documents for document in preview)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        flat.employee_json_export(spark, awkward_dir, str(tmp_path))
-
-
-def test_previews_are_single_arrays(spark, sample_dir, empty_dir):
-    employees = json.loads(flat.employee_json_preview(spark, sample_dir).first().json_text)
-    products = json.loads(flat.product_json_preview(spark, sample_dir).first().json_text)
-    assert (len(employees), [list(product) for product in products]) == (10, [list(flat.PRODUCT_MEMBERS)] * 3)
-    assert rows_of(flat.employee_json_preview(spark, empty_dir)) == [(None,)]
+        export(spark, sample_dir, str(tmp_path))

@@ -82,6 +82,15 @@ def test_statements_report_their_rows_and_spare_other_files(stocked):
     assert len(files & set(stocked.read(STOCK).inputFiles())) == 1
 
 
+def test_failed_statement_leaves_the_draft_as_it_was(stocked):
+    before = rows_of(stocked.read(STOCK))
+    with stocked.load() as draft:
+        statements.delete(draft, STOCK, F.col("id") == 0)
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            statements.update(draft, STOCK, F.col("id") > 2, {"amount": 1 / (F.col("id") - 8)})
+    assert rows_of(stocked.read(STOCK)) == before[1:]
+
+
 def test_literal_rows_must_use_the_tables_columns(spark):
     with pytest.raises(ValueError, match="no column amuont"):
         STOCK.literal(spark, [{"amuont": 1}])
