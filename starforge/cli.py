@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.plans.catalog import standalone_jobs
 from starforge.plans.cleansing.consolidation import consolidate_customers
 from starforge.plans.exports import purchases
-from starforge.plans.imports import people, promotions
+from starforge.plans.imports import people, promotions, surveys
 from starforge.plans.loads import maintenance, staging, star
 from starforge.plans.model import Star
 from starforge.plans.quality.checks import require_clean_source
@@ -43,6 +43,7 @@ WAREHOUSE_COMMANDS = {
     "import-children": people.import_children,
     "import-promotion-names": promotions.import_promotion_names,
     "import-promotions": promotions.import_promotions,
+    "import-surveys": surveys.import_surveys,
     "import-sensor-logs": ingest_logs,
     "stream-order-lines": sales.load_arriving_lines,
     "stream-daily-sales": sales.update_daily_sales,
@@ -55,6 +56,7 @@ WAREHOUSE_COMMANDS = {
     "report-hierarchy": reports.hierarchy_rollup,
     "report-top-products": reports.top_products,
     "report-cheapest": purchases.cheapest_purchases_document,
+    "export-purchases": purchases.export_sorted_purchases,
 }
 
 # A command offers those of these options that its function has as parameters.

@@ -41,7 +41,7 @@ def _component_labels(edges: DataFrame, small_remainder: int) -> DataFrame:
     edges, merges = materialize(edges, "edges"), []
     while not merges or edges.count() > small_remainder:
         merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
-        edges = materialize(_contract(edges, merges[-1]), "edges")
+        edges = materialize(_remaining_edges(edges, merges[-1]), "edges")
     labels = _label_small_graph(edges)
     for merged in reversed(merges):
         followed = balanced_join(merged, labels.toDF("label", "later_label"), "label", "left")
@@ -57,7 +57,7 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("label"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that remain between different merged nodes."""
     ends = balanced_join(edges, merged.toDF("left", "a"), "left")
     ends = balanced_join(ends, merged.toDF("right", "b"), "right", scan=edges)

@@ -3,7 +3,7 @@
 Every check counts equal values before it shuffles or joins, which makes a hot key a single row.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.history import OPEN_END
 from starforge.operators.rows import any_of, first_reason, row_count, union_all
+from starforge.sources.table import Table
 
 
 class ConstraintError(Exception):
@@ -23,6 +24,12 @@ class Verdict:
 
     failures: Mapping[str, int]
 
+    @classmethod
+    def of(cls, counts: Mapping[str, int], table: Table | None = None) -> "Verdict":
+        """From the counts of all checks, passed or not, optionally naming the table they were for."""
+        prefix = f"{table.name}." if table else ""
+        return cls({prefix + check: count for check, count in counts.items() if count})
+
     @property
     def passed(self) -> bool:
         return not self.failures
@@ -34,14 +41,45 @@ class Verdict:
             raise ConstraintError(f"Violations of {found}")
 
 
-def verdict(checks: Mapping[str, DataFrame]) -> Verdict:
-    """Count the violations of several named checks in one Spark query."""
-    found = union_all(violations.select(F.lit(name).alias("check")) for name, violations in checks.items())
-    return Verdict(dict(found.groupBy("check").count().collect()))
+def _tally(findings: DataFrame, checks: Iterable[str], table: Table | None = None) -> Verdict:
+    """Count findings by the name in their `check` column."""
+    counts = findings.agg(*(F.count_if(F.col("check") == name).alias(name) for name in checks)).collect()[0]
+    return Verdict.of(counts.asDict(), table)
+
 
+def _named(violations: DataFrame, check: str) -> DataFrame:
+    return violations.select(F.lit(check).alias("check"))
 
-def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.where(any_of(F.isnull(name) for name in columns))
+
+def verdict(checks: Mapping[str, DataFrame]) -> Verdict:
+    """Count the violations of several named checks in one Spark query."""
+    return _tally(union_all(_named(violations, name) for name, violations in checks.items()), checks)
+
+
+def table_verdict(
+    rows: DataFrame, table: Table, read: Callable[[Table], DataFrame], faults: Mapping[str, Column] | None = None
+) -> Verdict:
+    """Check rows for a table: no nulls, its primary and foreign keys, and none of the named `faults`.
+
+    `read` gives the tables that the foreign keys point at. All rules on single rows share one scan, as do
+    all foreign keys.
+    """
+    faults = {"not_null": any_of(map(F.isnull, table.columns)), **(faults or {})}
+    names = F.array(*(F.when(fault, name) for name, fault in faults.items()))
+    findings = [
+        rows.where(any_of(faults.values())).select(F.explode(names).alias("check")),
+        _named(primary_key_violations(rows, table.primary_key), "primary_key"),
+    ]
+    if table.foreign_keys:
+        columns = list(table.foreign_keys)
+        used = rows.select(F.posexplode(F.array(*columns)).alias("place", "id")).distinct().dropna()
+        known = union_all(
+            read(target).selectExpr(f"{place} AS place", f"{column} AS id")
+            for place, (column, target) in enumerate(table.foreign_keys.items())
+        )
+        missing = used.join(known, ["place", "id"], "left_anti")
+        findings.append(missing.select(F.get(F.lit(columns), "place").alias("check")))
+    return _tally(union_all(findings), [*faults, "primary_key", *table.foreign_keys], table)
 
 
 def null_violations(
@@ -50,7 +88,7 @@ def null_violations(
     """NOT NULL: per value of the `identity` columns and `column_name`, the number of `null_rows`."""
     null_names = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in columns)))
     return (
-        rows_with_nulls(rows, columns)
+        rows.where(any_of(map(F.isnull, columns)))
         .withColumn("column_name", F.explode(null_names))
         .groupBy(*identity, "column_name")
         .agg(row_count(weight).alias("null_rows"))
@@ -59,7 +97,7 @@ def null_violations(
 
 def primary_key_violations(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> DataFrame:
     """PRIMARY KEY: each offending key value with its `violation`, 'null' or 'duplicate', and `row_count`."""
-    has_null = any_of(F.isnull(name) for name in key)
+    has_null = any_of(map(F.isnull, key))
     violation = first_reason({"null": has_null, "duplicate": F.col("row_count") > 1})
     counts = rows.groupBy(*key).agg(row_count(weight).alias("row_count"))
     return counts.select(*key, violation.alias("violation"), "row_count").dropna(subset="violation")

@@ -56,17 +56,18 @@ def detect_changes(
 
     One row per member whose `change_kind` is 'added', 'returned', 'deleted' or 'changed' in a `tracked`
     attribute (by default any). It holds the new attributes, or the last ones if deleted, and in
-    `closed_key` the surrogate key of the version that ends.
+    `closed_key` the surrogate key of the version that ends. A key that comes twice is 'repeated'.
     """
     member, attributes = dimension.business_key, dimension.attributes
     newest = last_per_group(versions, [member], ["valid_from"])
-    both = snapshot.select(member, *attributes, F.lit(True).alias("present")).join(
-        newest.select(member, F.struct(dimension.key, "valid_to", *attributes).alias("old")), member, "full"
-    )
-    old, present = F.col("old"), F.col("present").isNotNull()
+    newest = newest.select(member, F.struct(dimension.key, "valid_to", *attributes).alias("old"))
+    arriving = snapshot.groupBy(member).agg(F.count("*").alias("copies"), *(F.max(a).alias(a) for a in attributes))
+    both = arriving.join(newest, member, "full")
+    old, present = F.col("old"), F.isnotnull("copies")
     is_open = old["valid_to"] == F.lit(OPEN_END)
     kind = first_reason(
         {
+            "repeated": F.col("copies") > 1,
             "added": old.isNull(),
             "returned": present & ~is_open,
             "deleted": ~present & is_open,

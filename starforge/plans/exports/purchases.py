@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.json_text import json_struct, render_json
 from starforge.operators.documents import Nesting, nest_adjacent
-from starforge.operators.lookups import balanced_join
+from starforge.operators.lookups import balanced_join, lookup_join
 from starforge.operators.ordering import number_rows, top_per_group
 from starforge.plans.loads.star import reporting_star
 from starforge.plans.model import CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, Star
@@ -30,6 +30,10 @@ def _with_customer(star: Star, rows: DataFrame) -> DataFrame:
     return star.describe(rows, DIM_CUSTOMER, *CUSTOMER_COLUMNS)
 
 
+def _customers(star: Star) -> DataFrame:
+    return star.members(DIM_CUSTOMER, *CUSTOMER_COLUMNS)
+
+
 def cheapest_purchases(star: Star, name: str | None = None, count: int = CHEAPEST_COUNT) -> DataFrame:
     """The cheapest purchases as plain rows: of all customers, or of those with exactly this name."""
     purchases = _purchases(star)
@@ -50,7 +54,8 @@ def cheapest_purchases_document(star: Star, name: str | None = None, count: int
 def cheapest_documents_by_name(star: Star, count: int = CHEAPEST_COUNT) -> DataFrame:
     """`cheapest_purchases_document` for every name at once. Namesakes compete together."""
     candidates = top_per_group(_purchases(star), ["customer_key"], ["purchase"], count)
-    cheapest = top_per_group(_with_customer(star, candidates), ["customer_name"], CHEAPEST_FIRST, count)
+    candidates = candidates.join(_customers(star), "customer_key")
+    cheapest = top_per_group(candidates, ["customer_name"], CHEAPEST_FIRST, count)
     return nest_adjacent(cheapest, ["customer_name"], CHEAPEST_FIRST, CUSTOMER_PURCHASES)
 
 
@@ -82,7 +87,7 @@ def customer_documents(star: Star) -> DataFrame:
     per_customer = amounts.groupBy("customer_key").agg(F.sort_array(F.collect_list(counted)).alias("amounts"))
     children = F.flatten(F.transform("amounts", lambda amount: F.array_repeat(amount.child, amount.times)))
     document = render_json(json_struct(nesting.parent).withField(nesting.array_key, children))
-    return _with_customer(star, per_customer).select("customer_id", document.alias("json_text"))
+    return per_customer.join(_customers(star), "customer_key").select("customer_id", document.alias("json_text"))
 
 
 def customer_pages(star: Star, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -100,7 +105,8 @@ def customer_pages(star: Star, page_size: int = PAGE_SIZE) -> DataFrame:
         .agg(F.sort_array(F.collect_list(json_struct(nesting.child))).alias("children"))
     )
     document = render_json(json_struct(nesting.parent).withField(nesting.array_key, F.col("children")))
-    return _with_customer(star, pages).select("customer_id", "page_no", document.alias("json_text"))
+    pages = lookup_join(pages, _customers(star), "customer_key")
+    return pages.select("customer_id", "page_no", document.alias("json_text"))
 
 
 def export_sorted_purchases(star: Star, folder: str | None = None) -> DataFrame:

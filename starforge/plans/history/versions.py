@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.operators.constraints import validity_violations
+from starforge.operators.constraints import validity_violations, verdict
 from starforge.operators.history import Dimension, history_from_events, history_from_snapshots
 from starforge.operators.ordering import last_per_group, number_rows
 from starforge.plans import extracts
@@ -35,7 +35,8 @@ def _keyed(versions: DataFrame, dimension: Dimension) -> DataFrame:
 def load_product_history(source: Source, draft: Draft) -> None:
     """Replace the product dimension with the history of all snapshots."""
     versions = _keyed(product_versions(source), PRODUCT)
-    write_dimension(draft, PRODUCT, versions, validity=validity_violations(versions, "product_id"))
+    verdict({f"{DIM_PRODUCT.name}.validity": validity_violations(versions, "product_id")}).require()
+    write_dimension(draft, PRODUCT, versions)
     note_applied(draft, DIM_PRODUCT, source.latest_snapshot_date)
 
 

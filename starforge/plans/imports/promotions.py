@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.convert import try_day_first_timestamp, try_digits
-from starforge.operators.lookups import lookup_join
+from starforge.operators.lookups import balanced_join
 from starforge.operators.ordering import number_rows
 from starforge.operators.rows import first_reason, with_computed
 from starforge.sources.files import read_lines, split_lines
@@ -107,11 +107,12 @@ def import_promotions(files: DataFrame | str, warehouse: Warehouse, encoding: st
         entries = parse_promotions(_lines(warehouse.spark, files, encoding, skip_header=True))
         draft.append_or_quarantine(STAGE_PROMOTIONS, QUARANTINE_PROMOTIONS, entries)
 
-        pairs = draft.read(STAGE_PROMOTIONS).distinct()
+        staged = draft.read(STAGE_PROMOTIONS)
+        pairs = staged.distinct()
         promotions = pairs.groupBy(*identity).agg(F.count("*").alias("product_count"))
         promotions = draft.replace(DIM_PROMOTION, number_rows(promotions, identity, "promotion_key"))
-        bridge = draft.replace(PROMOTION_BRIDGE, lookup_join(pairs, promotions, identity))
-    return bridge.join(promotions, "promotion_key")
+        bridge = draft.replace(PROMOTION_BRIDGE, balanced_join(pairs, promotions, identity, scan=staged))
+    return balanced_join(bridge, promotions, "promotion_key")
 
 
 def promotion_names_import(spark: SparkSession, source_dir: str) -> DataFrame:

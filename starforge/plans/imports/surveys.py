@@ -27,9 +27,10 @@ EDUCATION_TERMS = ("Bachelors", "Graduate Degree")
 QUARANTINE_SURVEYS = Table("quarantine_surveys", {"person_id": "bigint", "demographics": "string", "reason": "string"})
 
 
-def import_surveys(persons: DataFrame, warehouse: Warehouse, layout: XmlLayout = SURVEY_LAYOUT) -> DataFrame:
+def import_surveys(source: Source, warehouse: Warehouse, layout: XmlLayout = SURVEY_LAYOUT) -> DataFrame:
     """Replace the `surveys` table and return it. Malformed and foreign documents are quarantined."""
     surveys = Table("surveys", {"person_id": "bigint", **field_columns(layout.fields)})
+    persons = source.read_for_parsing(PERSONS)
     with warehouse.load() as draft:
         draft.create(surveys, QUARANTINE_SURVEYS)
         draft.append_or_quarantine(surveys, QUARANTINE_SURVEYS, shred_xml(persons, "demographics", layout))
@@ -44,7 +45,7 @@ def respondents(persons: DataFrame, education: str = "Graduate Degree", gender:
 
 def survey_table_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed row per person with a usable questionnaire."""
-    return import_surveys(Source(spark, source_dir).read_for_parsing(PERSONS), Warehouse.scratch(spark))
+    return import_surveys(Source(spark, source_dir), Warehouse.scratch(spark))
 
 
 def survey_term_counts(spark: SparkSession, source_dir: str, terms: Sequence[str] = EDUCATION_TERMS) -> DataFrame:

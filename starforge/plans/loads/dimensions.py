@@ -1,6 +1,7 @@
 """Loading the customer, product and date dimensions, and merging later snapshots into them."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import date_attributes
 from starforge.operators.changes import Collation, exactly
-from starforge.operators.constraints import ConstraintError, primary_key_violations, rows_with_nulls, verdict
+from starforge.operators.constraints import ConstraintError, Verdict, table_verdict
 from starforge.operators.history import Dimension, apply_changes, detect_changes, new_versions
 from starforge.operators.ordering import next_key
 from starforge.operators.profiling import grain_profile, null_profile
-from starforge.operators.rows import union_all
+from starforge.operators.rows import any_of, union_all
 from starforge.plans import extracts
 from starforge.plans.model import (
     CALENDAR_DAYS,
@@ -71,30 +72,34 @@ def refuse_older(version: Version, table: Table, day: date) -> None:
         raise ConstraintError(f"{table.name} already holds the snapshot of {applied}, which follows {day}")
 
 
-def write_dimension(draft: Draft, dimension: Dimension, versions: DataFrame, **checks: DataFrame) -> None:
-    """Replace a dimension once its rows have passed the not-null, primary key and any further checks."""
-    table = dimension.table
-    checks["not_null"] = rows_with_nulls(versions, list(table.columns))
-    checks["primary_key"] = primary_key_violations(versions, table.primary_key)
-    verdict({f"{table.name}.{name}": violations for name, violations in checks.items()}).require()
-    draft.replace(table, versions)
+def write_dimension(draft: Draft, dimension: Dimension, versions: DataFrame) -> None:
+    """Replace a dimension once its rows have passed the not-null and primary key checks.
+
+    The surrogate keys are row numbers, so the key that could repeat is a member with its start.
+    """
+    natural = replace(dimension.table, primary_key=(dimension.business_key, "valid_from"))
+    table_verdict(versions, natural, draft.read).require()
+    draft.replace(dimension.table, versions)
 
 
 def _load_members(draft: Draft, dimension: Dimension, members: DataFrame, valid_from: date) -> None:
-    versions = new_versions(members, dimension, valid_from)
-    repeated = primary_key_violations(versions, [dimension.business_key])
-    write_dimension(draft, dimension, versions, business_key=repeated)
+    write_dimension(draft, dimension, new_versions(members, dimension, valid_from))
+
+
+def _stage_customers(source: Source, draft: Draft) -> DataFrame:
+    """Stage the customers and return them with the `reason`, if any, for which they can't be loaded."""
+    staged = draft.replace(STAGE_CUSTOMER, extracts.staged_customers(source))
+    return staged.withColumn("reason", extracts.customer_rejection())
 
 
 def load_customers(source: Source, draft: Draft) -> None:
     """Stage, profile and sift the customers, and replace their dimension with one version of each."""
-    staged = draft.replace(STAGE_CUSTOMER, extracts.staged_customers(source))
-    judged = staged.withColumn("reason", extracts.customer_rejection())
+    staged = _stage_customers(source, draft)
     in_parallel(
         draft.spark,
-        lambda: _load_members(draft, CUSTOMER, judged.where(F.isnull("reason")), HISTORY_START),
-        lambda: draft.replace(QUARANTINE_CUSTOMER, judged.where(F.isnotnull("reason"))),
-        lambda: record_profile(draft, {"customers": staged}, ["customer_id"], "home_count"),
+        lambda: _load_members(draft, CUSTOMER, staged.where(F.isnull("reason")), HISTORY_START),
+        lambda: draft.replace(QUARANTINE_CUSTOMER, staged.where(F.isnotnull("reason"))),
+        lambda: record_profile(draft, {"customers": staged.drop("reason")}, ["customer_id"], "home_count"),
     )
     note_applied(draft, DIM_CUSTOMER, HISTORY_START)
 
@@ -126,6 +131,17 @@ def changes_table(dimension: Dimension) -> Table:
     return Table(f"stage_{dimension.table.name}_changes", {**member, "change_kind": "string", "closed_key": "bigint"})
 
 
+def _count_valid_changes(changes: DataFrame, dimension: Dimension) -> int:
+    """The number of staged changes, after making sure that none repeats a key or holds a null."""
+    count, repeated, incomplete = changes.agg(
+        F.count("*"),
+        F.count_if(F.col("change_kind") == "repeated"),
+        F.count_if(any_of(map(F.isnull, (dimension.business_key, *dimension.attributes)))),
+    ).collect()[0]
+    Verdict.of({"business_key": repeated, "not_null": incomplete}, dimension.table).require()
+    return count
+
+
 def merge_snapshot(
     draft: Draft,
     dimension: Dimension,
@@ -143,11 +159,9 @@ def merge_snapshot(
     table, staging = dimension.table, changes_table(dimension)
     refuse_older(draft, table, effective)
     versions = draft.read(table)
-    repeated = primary_key_violations(snapshot, [dimension.business_key])
-    changes, _, snapshot_is_empty, first_key = in_parallel(
+    changes, snapshot_is_empty, first_key = in_parallel(
         draft.spark,
         lambda: draft.replace(staging, detect_changes(versions, snapshot, dimension, tracked, collation)),
-        lambda: verdict({f"{table.name}.business_key": repeated}).require(),
         snapshot.isEmpty,
         lambda: next_key(versions, dimension.key),
     )
@@ -155,11 +169,7 @@ def merge_snapshot(
         draft.create(staging)
         return draft.read(staging)
 
-    incomplete = rows_with_nulls(changes, dimension.attributes)
-    unchanged, _ = in_parallel(
-        draft.spark, changes.isEmpty, lambda: verdict({f"{staging.name}.not_null": incomplete}).require()
-    )
-    if not unchanged:
+    if _count_valid_changes(changes, dimension):
         if effective == last_applied(draft, table):
             raise ConstraintError(f"{table.name} already holds a different snapshot of {effective}")
         draft.replace(table, apply_changes(versions, changes, dimension, effective, first_key))
@@ -174,10 +184,9 @@ def merge_products(source: Source, draft: Draft, day: date, tracked: Sequence[st
 
 def merge_customers(source: Source, draft: Draft, effective: date) -> None:
     """Merge the source's present customers: add new ones, version those who moved, close those who left."""
-    staged = draft.replace(STAGE_CUSTOMER, extracts.staged_customers(source))
-    judged = staged.withColumn("reason", extracts.customer_rejection())
-    draft.replace(QUARANTINE_CUSTOMER, judged.where(F.isnotnull("reason")))
-    merge_snapshot(draft, CUSTOMER, judged.where(F.isnull("reason")), effective)
+    staged = _stage_customers(source, draft)
+    draft.replace(QUARANTINE_CUSTOMER, staged.where(F.isnotnull("reason")))
+    merge_snapshot(draft, CUSTOMER, staged.where(F.isnull("reason")), effective)
 
 
 def customer_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_literal
-from starforge.operators.constraints import foreign_key_violations, primary_key_violations, rows_with_nulls, verdict
+from starforge.operators.constraints import table_verdict
 from starforge.operators.history import open_versions
 from starforge.operators.lookups import balanced_join, lookup_join, lookup_key
-from starforge.operators.rows import first_reason, repeat_rows
+from starforge.operators.rows import first_reason
 from starforge.plans import extracts
 from starforge.plans.loads.control import Run
 from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MONEY, MONEY_LIMIT, MONEY_TOTAL
@@ -38,7 +38,7 @@ STAGE_SALES = Table(
 )
 QUARANTINE_SALES = Table(
     "quarantine_sales",
-    {**_SALE, "order_qty": "smallint", "unit_price": MONEY, "reason": "string", "run_id": "bigint"},
+    {**_SALE, "order_qty": "smallint", "unit_price": MONEY, "copies": "bigint", "reason": "string", "run_id": "bigint"},
 )
 
 
@@ -111,22 +111,16 @@ def loadable(staged: DataFrame, run: Run) -> DataFrame:
 
 
 def rejected(staged: DataFrame, run: Run) -> DataFrame:
-    """The staged lines that can't load, each as the source has it."""
+    """The distinct staged lines that can't load, as the source has them, with their number of `copies`."""
+    lines = staged.where(F.isnotnull("reason")).selectExpr(*_SALE, "rejected_line.*", "line_count AS copies", "reason")
     # They are few, but every task has some; without a shuffle each would write a tiny file.
-    lines = repeat_rows(staged.where(F.isnotnull("reason")).hint("rebalance"), "line_count")
-    return lines.select(*_SALE, "rejected_line.*", "reason", F.lit(run.run_id).alias("run_id"))
+    return lines.withColumn("run_id", F.lit(run.run_id)).hint("rebalance")
 
 
 def check_facts(version: Version, facts: DataFrame) -> None:
     """Stop the load unless the facts are complete, unique, in range and point at existing members."""
-    checks = {
-        "not_null": rows_with_nulls(facts, list(FACT_SALES.columns)),
-        "amount_range": facts.where((F.col("line_total") >= MONEY_LIMIT) | (F.col("line_total") <= -MONEY_LIMIT)),
-        "primary_key": primary_key_violations(facts, FACT_SALES.primary_key),
-    }
-    for key, dimension in FACT_SALES.foreign_keys.items():
-        checks[f"foreign_key.{key}"] = foreign_key_violations(facts, key, version.read(dimension))
-    verdict({f"{FACT_SALES.name}.{name}": violations for name, violations in checks.items()}).require()
+    too_large = (F.col("line_total") >= MONEY_LIMIT) | (F.col("line_total") <= -MONEY_LIMIT)
+    table_verdict(facts, FACT_SALES, version.read, {"amount_range": too_large}).require()
 
 
 def outcome_of(staged: DataFrame) -> Outcome:

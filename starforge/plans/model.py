@@ -84,13 +84,17 @@ class Star:
     def facts(self) -> DataFrame:
         return self.version.read(FACT_SALES)
 
+    def members(self, dimension: Table, *columns: str) -> DataFrame:
+        """A dimension's surrogate key and some of its columns, which may be SQL expressions."""
+        return self.version.read(dimension).selectExpr(*dimension.primary_key, *columns)
+
     def describe(self, rows: DataFrame, dimension: Table, *columns: str) -> DataFrame:
-        """Add columns of a dimension to rows that hold its surrogate key. Columns may use SQL's `AS`.
+        """Add `members` columns to facts, or to rows derived from them, whose keys may be hot.
 
         Only the calendar, with its one row per day, is certain to be small enough to broadcast.
         """
         (key,) = dimension.primary_key
-        members = self.version.read(dimension).selectExpr(key, *columns)
+        members = self.members(dimension, *columns)
         if dimension is DIM_DATE:
             return rows.join(F.broadcast(members), key)
         return balanced_join(rows, members, key, scan=self.facts)

@@ -20,8 +20,6 @@ from starforge.sources.shop import ACCOUNTS, PERSONS, Source
 # Stands for an answer that a customer didn't give.
 NO_ANSWER = "UNKNOWN"
 
-_HIERARCHY = ("product_category", "product_subcategory", "product_id")
-
 
 def _totals(amount: str = "line_total", quantity: str = "order_qty") -> tuple[Column, Column]:
     return F.sum(amount).cast(MONEY_TOTAL).alias("revenue"), F.sum(quantity).alias("units")
@@ -49,15 +47,14 @@ def by_weekday(star: Star) -> DataFrame:
 
 def _label_hierarchy(products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Number the groups above the products, and give each product the `labels` of its three, top down."""
-    names = list(_HIERARCHY[:-1])
+    names = ["product_category", "product_subcategory"]
     groups = products.select(*names).distinct().rollup(*names).count().drop("count")
     groups = number_rows(groups, names, "label", first=0)
-    for depth in range(len(names) + 1):
-        path = F.struct(*(F.when(F.lit(name in names[:depth]), F.col(name)).alias(name) for name in names))
-        labels = groups.select(F.struct(*names).alias("path"), F.col("label").alias(f"label_{depth}"))
-        products = products.withColumn("path", path).join(labels, "path")
-    products = products.selectExpr("product_key", "product_id", "array(label_0, label_1, label_2) AS labels")
-    return groups, materialize(products, "labelled-products")
+    # Nulls sort first, so the total has label 0 and a category comes just before its subcategories.
+    category = F.min("label").over(Window.partitionBy("product_category"))
+    paths = groups.select(*names, F.array(F.lit(0), category, "label").alias("labels"))
+    labelled = lookup_join(products, paths, names).select("product_key", "product_id", "labels")
+    return groups, materialize(labelled, "labelled-products")
 
 
 def hierarchy_rollup(star: Star) -> DataFrame:

@@ -78,15 +78,18 @@ PROMOTION_FILES = Table("promotion_files", {"file_id": "bigint", "layout": "stri
 class Source:
     """A folder that holds each source table as `<name>.parquet`, be that a file or a folder of files.
 
-    The list of snapshot dates is read once, so open a new `Source` for each run.
+    A table's files are listed once, so all steps of a run see the same rows. Open a new `Source` for each run.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_job_settings(spark)
         self.folder = str(folder).rstrip("/")
+        self._scans: dict[str, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        if table.name not in self._scans:
+            self._scans[table.name] = self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+        return self._scans[table.name]
 
     def read_for_parsing(self, table: Table) -> DataFrame:
         """Like `read`, for text that costs far more to parse than to move.

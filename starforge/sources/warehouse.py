@@ -35,6 +35,7 @@ class Version:
         self.number: int = listing.get("number", 0)
         self.progress: dict[str, Any] = listing.get("progress", {})
         self._tables: dict[str, dict[str, Any]] = listing.get("tables", {})
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     @property
     def tables(self) -> list[Table]:
@@ -53,7 +54,12 @@ class Version:
     def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
             return table.empty(self.spark)
-        return self.spark.read.schema(table.ddl).parquet(*(f"{self._folder.path}/{path}" for path in paths))
+        # Written folders never change, so each set of them is listed only once.
+        scan = (table.ddl, *paths)
+        if scan not in self._scans:
+            locations = (f"{self._folder.path}/{path}" for path in paths)
+            self._scans[scan] = self.spark.read.schema(table.ddl).parquet(*locations)
+        return self._scans[scan]
 
 
 class Draft(Version):

@@ -22,6 +22,7 @@ PRODUCT_CHANGE_FEED = Table(
     },
     primary_key=("product_id", "snapshot_date"),
 )
+STAGE_SNAPSHOTS = Table("stage_snapshots", SNAPSHOTS.columns)
 QUARANTINE_SNAPSHOTS = Table("quarantine_snapshots", {**SNAPSHOTS.columns, "reason": "string"})
 
 
@@ -35,8 +36,9 @@ def merge_arriving_snapshots(inbox: Inbox, source: Source, warehouse: Warehouse)
     if inbox.files_per_batch:
         raise ValueError("A limit on the files per batch could split a snapshot")
 
-    def merge(draft: Draft, rows: DataFrame) -> None:
-        applied = last_applied(draft, DIM_PRODUCT)
+    def merge(draft: Draft, batch: DataFrame) -> None:
+        # A batch can only be read whole; from a table, each snapshot is read without the others.
+        rows, applied = draft.replace(STAGE_SNAPSHOTS, batch), last_applied(draft, DIM_PRODUCT)
         for (day,) in sorted(rows.select("snapshot_date").distinct().collect()):
             snapshot = rows.where(F.col("snapshot_date") == day_literal(day))
             if applied and day <= applied:
@@ -44,5 +46,6 @@ def merge_arriving_snapshots(inbox: Inbox, source: Source, warehouse: Warehouse)
             else:
                 changes = merge_snapshot(draft, PRODUCT, extracts.products(source, snapshot), day)
                 draft.append(PRODUCT_CHANGE_FEED, changes.withColumn("snapshot_date", day_literal(day)))
+        draft.drop(STAGE_SNAPSHOTS)
 
     apply_batches(inbox.stream(warehouse.spark, SNAPSHOTS), warehouse, "product_changes", merge)

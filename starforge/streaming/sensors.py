@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookups import within_key_range
 from starforge.operators.ordering import last_per_group
 from starforge.plans.sensors.ingest import QUARANTINE_SENSOR
 from starforge.plans.sensors.readings import ANALYSIS_PRECISION, all_readings, measure_columns, parse_readings
@@ -16,8 +15,8 @@ from starforge.streaming.inbox import Inbox, apply_batches
 _READING = {"device_number": "int", "read_at": "timestamp_ntz", **measure_columns(ANALYSIS_PRECISION)}
 _AVERAGED = ("temperature", "co2")
 
-STAGE_READINGS = Table("stage_readings", _READING)
-DISTINCT_READINGS = Table("distinct_readings", _READING)
+STAGE_READINGS = Table("stage_readings", {**_READING, "reading_date": "date"})
+DISTINCT_READINGS = Table("distinct_readings", STAGE_READINGS.columns)
 QUARANTINE_READINGS = Table("quarantine_readings", QUARANTINE_SENSOR.columns)
 SENSOR_HOURS = Table(
     "sensor_hours",
@@ -53,14 +52,15 @@ def _add_up_hours(rows: DataFrame) -> DataFrame:
 def update_hourly_figures(inbox: Inbox, warehouse: Warehouse) -> None:
     """Add arriving readings to the sums of their hours. A reading that came before, in any file, adds nothing.
 
-    The readings seen so far are a table that only grows, of which a batch reads just its own time span.
+    The readings seen so far are a table that only grows, of which a batch reads just its own days.
     Lines that are no readings are quarantined.
     """
 
     def add(draft: Draft, lines: DataFrame) -> None:
         draft.append_or_quarantine(STAGE_READINGS, QUARANTINE_READINGS, lines)
         arrived = draft.read(STAGE_READINGS)
-        seen = within_key_range(draft.read(DISTINCT_READINGS), arrived, "read_at")
+        days = [day for (day,) in arrived.selectExpr("string(reading_date)").distinct().collect()]
+        seen = draft.read(DISTINCT_READINGS).where(F.col("reading_date").isin(days))
         new = draft.append(DISTINCT_READINGS, arrived.distinct().subtract(seen))
         statements.merge_computed(draft, SENSOR_HOURS, _hours_of(new), _add_up_hours)
         draft.drop(STAGE_READINGS)

@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from starforge import cli
+from starforge.plans.catalog import standalone_jobs
 from tests import small_shop
 
 
@@ -29,3 +32,8 @@ def test_missing_option_is_a_usage_error(capsys):
         cli.main(["incremental-load", "--source", "a", "--warehouse", "b"])
     assert "--snapshot-date" in capsys.readouterr().err
     assert "sales_by_weekday" in cli.build_parser().format_help()
+
+
+def test_every_job_is_documented():
+    listing = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text()
+    assert [name for name in standalone_jobs() if f"| `{name}` |" not in listing] == []

@@ -26,7 +26,6 @@ from starforge.plans.reports.sales import sales_by_survey_segment
 from starforge.plans.sensors import ingest
 from starforge.plans.sensors.readings import ANALYSIS_PRECISION
 from starforge.sources.files import read_lines
-from starforge.sources.shop import PERSONS
 from tests.builders import rows_of, write_files
 from tests.comparison import sql_result
 
@@ -204,6 +203,6 @@ def test_plain_documents_read_the_same_with_and_without_the_parser(spark):
 
 def test_other_namespace_is_a_parameter_and_the_rest_is_quarantined(spark, awkward_dir, warehouse):
     layout = replace(surveys.SURVEY_LAYOUT, namespace="urn:example:dealer", fields=(Field("sex", "Gender", "char(2)"),))
-    assert rows_of(surveys.import_surveys(Source(spark, awkward_dir).read(PERSONS), warehouse, layout)) == [(12, "M ")]
+    assert rows_of(surveys.import_surveys(Source(spark, awkward_dir), warehouse, layout)) == [(12, "M ")]
     reasons = warehouse.read(surveys.QUARANTINE_SURVEYS).dropna().groupBy("reason").count()
     assert rows_of(reasons) == [("malformed_xml", 5), ("other_root_or_namespace", 14)]

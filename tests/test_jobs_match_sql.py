@@ -1,11 +1,16 @@
-"""Every job that has SQL beside it returns exactly what DuckDB computes from that SQL."""
+"""Every job that has SQL beside it returns exactly what DuckDB computes from that SQL.
+
+On the way, the plan of its result and of every table it writes is checked for steps that can't scale.
+"""
 
 import importlib
 import importlib.util
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from starforge.plans.catalog import Job, standalone_jobs
 from tests.comparison import assert_same_table, sql_result
@@ -34,6 +39,14 @@ LOPSIDED_JOBS = (
     "warehouse_full_refresh",
 )
 
+# Joins without a key, Python that takes one row at a time, and windows over a whole table.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n(.*Sort .*\n)?.*SinglePartition")
+
+
+def scalable(rows: DataFrame) -> DataFrame:
+    assert not UNSCALABLE.search(rows._jdf.queryExecution().executedPlan().toString())
+    return rows
+
 
 def sql_of(job: Job) -> str | None:
     module = f"{job.__module__.rpartition('.')[0]}.sql"
@@ -58,13 +71,16 @@ def results(request, spark):
         session = spark.newSession()
         for setting, value in SESSION_SETTINGS[dataset].items():
             session.conf.set(setting, value)
-        return JOBS[name](session, folder).toArrow()
+        return scalable(JOBS[name](session, folder)).toArrow()
 
     tests = [item for item in request.session.items if item.originalname == test_job_matches_sql.__name__]
     cases = [(test.callspec.params["name"], test.callspec.params["dataset"]) for test in tests]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    frame_class, pool = type(spark.range(0)), ThreadPoolExecutor(5)
+    writer_of = frame_class.write.fget
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "write", property(lambda rows: writer_of(scalable(rows))))
+        yield {case: pool.submit(run, *case, request.getfixturevalue(case[1])) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name, dataset", CASES)
@@ -83,3 +99,9 @@ def test_job_matches_sql(request, results, name, dataset):
 def test_comparison_notices_differences(other):
     with pytest.raises(AssertionError):
         assert_same_table(pa.table({"a": [1, 1, 2]}), pa.table(other))
+
+
+@pytest.mark.parametrize("sql", ["SELECT * FROM range(3), range(4)", "SELECT rank() OVER (ORDER BY -id) FROM range(9)"])
+def test_plan_check_notices_unscalable_steps(spark, sql):
+    with pytest.raises(AssertionError):
+        scalable(spark.sql(sql))

@@ -132,7 +132,7 @@ def test_two_open_versions_fail_a_load(source, warehouse):
 def test_fact_check_reports_every_broken_rule(spark, warehouse):
     fact = {"sales_order_id": 1, "product_key": 1, "customer_key": 1, "date_key": 1, "line_total": Decimal(10**14)}
     broken = FACT_SALES.literal(spark, [fact, fact]).withColumn("line_total", F.col("line_total") * 10)
-    every_rule = "amount_range.*customer_key.*date_key.*product_key.*not_null.*primary_key"
+    every_rule = "amount_range.*customer_key.*date_key.*not_null.*primary_key.*product_key"
     with pytest.raises(ConstraintError, match=every_rule):
         facts.check_facts(warehouse.current(), broken)
 
