@@ -84,7 +84,7 @@ _OPTION_FOR = {"source_dir": "source", "star": "warehouse"}
 _OPENERS = {
     "source": Source,
     "warehouse": Warehouse,
-    "star": lambda spark, location: Star(Warehouse(spark, location).current()),
+    "star": lambda spark, location: Star.open(Warehouse(spark, location)),
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starforge.operators.history import Dimension
 from starforge.operators.lookups import balanced_join
 from starforge.sources.table import Table
-from starforge.sources.warehouse import Version
+from starforge.sources.warehouse import Version, Warehouse
 
 # The day of the first catalogue snapshot, on which the first versions of all members start.
 HISTORY_START = date(2011, 5, 31)
@@ -80,6 +80,14 @@ class Star:
 
     version: Version
 
+    @classmethod
+    def open(cls, warehouse: Warehouse) -> "Star":
+        """The current star. A location without one is an error, so that a typo doesn't give empty reports."""
+        version = warehouse.current()
+        if not version.has(FACT_SALES):
+            raise FileNotFoundError(f"No star has been loaded at {warehouse.location}")
+        return cls(version)
+
     @property
     def facts(self) -> DataFrame:
         return self.version.read(FACT_SALES)

@@ -1,4 +1,4 @@
-"""Sales reports. Each takes a `Star`, such as `Star(warehouse.current())`, and reads only stored tables."""
+"""Sales reports. Each takes a `Star`, such as `Star.open(warehouse)`, and reads only stored tables."""
 
 from dataclasses import replace
 

@@ -22,6 +22,11 @@ def test_load_then_report(make_source, warehouse, capsys):
     assert "|Oslo|NONE|December|4.0000|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_report_on_a_mistyped_location_fails(tmp_path):
+    with pytest.raises(FileNotFoundError, match="No star"):
+        cli.main(["report-cities", "--warehouse", str(tmp_path / "nowhere")])
+
+
 def test_standalone_job_writes_its_result(sample_dir, tmp_path):
     cli.main(["survey_term_counts", "--source", sample_dir, "--output", str(tmp_path / "counts")])
     assert pq.read_table(tmp_path / "counts").num_rows == 2
