@@ -1,7 +1,7 @@
 """Joins of many rows to a table that holds one row, or a few versions, per key.
 
-Nothing here forces a broadcast of a table that grows with the data. Spark broadcasts a side that it
-measures as small, and otherwise splits the partitions of hot keys.
+Nothing here forces a broadcast of a table that grows with the data. Use `balanced_join` for the largest
+tables, where it is worth a pass to find the hot keys first, and `lookup_join` for computed rows.
 """
 
 from collections.abc import Sequence
@@ -19,11 +19,11 @@ _PERIODS = Table("periods", {"period_start": "date", "next_start": "date"})
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join that stays balanced when one key holds a large share of `rows`.
+    """An equi-join whose hot partitions adaptive execution can split.
 
-    Adaptive execution splits a hot partition only if both sides of the join come straight from a
-    shuffle. A lookup that was just grouped or joined by the key would skip its shuffle and pin the hot
-    key to one task; restating the key as an expression makes Spark shuffle it again.
+    It does that only if both sides come straight from a shuffle. A lookup that was just grouped or joined
+    by the key would skip its shuffle and pin the hot key to one task; restating the key as an expression
+    makes Spark shuffle it again.
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(lookup.withColumn(keys[0], F.least(keys[0], keys[0])), keys, how)
@@ -94,9 +94,9 @@ def join_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataF
     return rows.join(versions, valid, "left").drop("_member")
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, scan: DataFrame | None = None) -> DataFrame:
+def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:
     """A `join_as_of` that doesn't shuffle the rows of hot keys at all; see `join_around_hot_keys`."""
-    return join_around_hot_keys(rows, versions, on, partial(join_as_of, on=on, day=day), scan)
+    return join_around_hot_keys(rows, versions, on, partial(join_as_of, on=on, day=day))
 
 
 def lookup_period(rows: DataFrame, day: str, starts: Sequence[date]) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import midnight
-from starforge.operators.history import new_versions
+from starforge.operators.history import Dimension, new_versions
 from starforge.operators.lookups import balanced_join, join_as_of, lookup_join, within_key_range
 from starforge.plans import extracts
 from starforge.plans.loads import dimensions, facts
-from starforge.plans.loads.control import RUN_LOG, Run, read_mark, write_mark
+from starforge.plans.loads.control import HIGH_WATER_MARK, RUN_LOG, Run, read_mark, write_mark
 from starforge.plans.loads.dimensions import last_applied, note_applied
 from starforge.plans.model import (
     CALENDAR_END,
@@ -36,6 +36,10 @@ from starforge.sources.warehouse import Draft, Warehouse
 BACKFILL = "Backfill of late sales"
 _CUTOFF = "initial_load.cutoff"
 
+_STAGING_TABLES = (dimensions.STAGE_CUSTOMER, dimensions.STAGE_PRODUCT, facts.STAGE_SALES)
+_STAR_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT_SALES)
+_CONTROL_TABLES = (HIGH_WATER_MARK, dimensions.STAGING_PROFILE, dimensions.QUARANTINE_CUSTOMER, facts.QUARANTINE_SALES)
+
 _ORDER_AND_PRODUCT = ["sales_order_id", "product_id"]
 _SALE = (*_ORDER_AND_PRODUCT, "customer_id", "order_day")
 _KEYS = ("customer_key", "product_key", "date_key")
@@ -43,9 +47,9 @@ _MEASURES = ("order_qty", "line_total")
 
 
 def _start_over(source: Source, draft: Draft, snapshot_date: date | None, valid_from: date | None = None) -> None:
-    """Empty the facts and load all dimensions anew, with keys from 1. By default products start on their snapshot."""
+    """Create all tables empty and load the dimensions, keyed from 1. By default products start on their snapshot."""
     draft.progress.pop(facts.STREAMED, None)
-    draft.create(FACT_SALES, facts.QUARANTINE_SALES, dimensions.STAGING_PROFILE)
+    draft.create(*_STAGING_TABLES, *_STAR_TABLES, *_CONTROL_TABLES)
     in_parallel(
         draft.spark,
         lambda: dimensions.load_customers(source, draft),
@@ -134,8 +138,7 @@ def full_refresh(source: Source, warehouse: Warehouse) -> None:
         outcome = facts.append_sales(run, staged)
         _finish(run, outcome, outcome.last_loaded_day)
         draft.progress.pop(_CUTOFF, None)
-        draft.drop(dimensions.STAGE_CUSTOMER, dimensions.STAGE_PRODUCT, facts.STAGE_SALES)
-        draft.drop(dimensions.changes_table(CUSTOMER), dimensions.changes_table(PRODUCT))
+        draft.drop(*_STAGING_TABLES, dimensions.changes_table(CUSTOMER), dimensions.changes_table(PRODUCT))
 
 
 def recurring_loads(source: Source, warehouse: Warehouse) -> None:
@@ -193,14 +196,17 @@ def reporting_star(source: Source) -> Star:
 
     Nobody would see its staging tables, profiles or quarantine, so only dimensions and facts are written.
     """
+
+    def store(draft: Draft, dimension: Dimension, members: DataFrame) -> DataFrame:
+        stored = draft.replace(dimension.table, new_versions(members, dimension, HISTORY_START))
+        return stored.select(dimension.business_key, dimension.key)
+
     warehouse = Warehouse.scratch(source.spark)
     with warehouse.load() as draft:
         customers, products, _ = in_parallel(
             source.spark,
-            lambda: draft.replace(DIM_CUSTOMER, new_versions(extracts.customers(source), CUSTOMER, HISTORY_START)),
-            lambda: draft.replace(
-                DIM_PRODUCT, new_versions(extracts.products(source, source.latest_snapshot()), PRODUCT, HISTORY_START)
-            ),
+            lambda: store(draft, CUSTOMER, extracts.customers(source)),
+            lambda: store(draft, PRODUCT, extracts.products(source, source.latest_snapshot())),
             lambda: dimensions.load_calendar(draft),
         )
         orders = facts.with_date_key(extracts.online_orders(source), draft).where(F.isnotnull("date_key"))

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators.constraints import ConstraintError
+from starforge.operators.lookups import within_key_range
+from starforge.plans import extracts
 from starforge.plans.loads import dimensions, facts, staging, star
 from starforge.plans.loads.control import RUN_LOG, Run, read_mark, utc_now
 from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, HISTORY_START, Star
 from starforge.plans.quality.checks import source_verdict
+from starforge.sources.shop import ORDER_LINES
 from starforge.sources.warehouse import Draft
 from tests import small_shop
 from tests.builders import rows_of
@@ -78,6 +81,15 @@ def test_initial_and_incremental_load_recover_from_stops(source, warehouse, stop
     assert rows_of(warehouse.read(RUN_LOG), "run_id", "rows_staged", "rows_loaded") == [(1, 5, 3), (2, 2, 1)]
 
 
+def test_bounds_of_an_increment_reach_the_scans(source, settings):
+    orders = extracts.online_orders(source, after=date(2013, 12, 31))
+    lines = within_key_range(source.read(ORDER_LINES), orders, "sales_order_id")
+    with settings({"spark.sql.maxMetadataStringLength": 1000}):
+        plan = extracts.with_orders(lines, orders).select("order_qty")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_date,2014-01-01T00:00)" in plan and "GreaterThanOrEqual(sales_order_id,4)" in plan
+    assert "unit_price" not in plan
+
+
 def test_increment_without_a_mark_loads_everything(source, warehouse):
     star.incremental_load(source, warehouse, NEW_YEAR)
     assert sales_in(warehouse) == [(1, NEW_YEAR, 6), (4, NEW_YEAR, 2)]
