@@ -49,4 +49,8 @@ def decode_text(data: Column, encoding: str) -> Column:
 
 def _substitute(text: Column, characters: dict[str, str]) -> Column:
     changed = {old: new for old, new in characters.items() if old != new}
-    return F.translate(text, "".join(changed), "".join(changed.values()))
+    translated = F.translate(text, "".join(changed), "".join(changed.values()))
+    if any(old.isascii() for old in changed):
+        return translated
+    # Translating costs a lookup per character, which the usual all-ASCII text can be spared.
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(translated)

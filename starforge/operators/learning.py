@@ -6,6 +6,7 @@ MLlib's naive Bayes holds a capped vocabulary on one machine, and its k-means st
 from collections.abc import Sequence
 from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,10 @@ from starforge.sources.scratch import materialize
 # Log-probabilities are summed as whole billionths, which add up the same in any order.
 _PARTS = 10**9
 
+# Per feature, the grid has 32 cells within four standard deviations and one beyond them on either side.
+_GRID_CELLS, _GRID_REACH = 32, 4.0
+_MAX_GRID_FEATURES = 3
+
 Centres = dict[int, list[float]]
 
 
@@ -67,19 +72,54 @@ def _with_nearest(points: DataFrame, features: Sequence[str], centres: Centres,
     return points.withColumns(scores).withColumn(column, nearest).drop(*scores)
 
 
+def _mean_point(features: Sequence[str]) -> Column:
+    """Rounded, so that the order in which the tasks add up doesn't show."""
+    return F.array(*(F.round(F.avg(name), 9) for name in features))
+
+
+def _starting_centres(points: DataFrame, features: Sequence[str], column: str) -> Centres:
+    """The means of the given clusters or, if they are tighter, of those that k-means reaches on a grid.
+
+    The grid summarises any number of points in at most 34**3 cells, which saves dozens of passes over them.
+    """
+    given = sorted(points.groupBy(column).agg(_mean_point(features), F.count("*")).collect())
+    if not given or len(features) > _MAX_GRID_FEATURES:
+        return {label: mean for label, mean, _ in given}
+    cell = [F.width_bucket(name, F.lit(-_GRID_REACH), F.lit(_GRID_REACH), _GRID_CELLS) for name in features]
+    grid = sorted(row[-2:] for row in points.groupBy(*cell).agg(_mean_point(features), F.count("*")).collect())
+    cells, counts = map(np.array, zip(*grid))
+
+    def explained(means: np.ndarray, sizes: np.ndarray) -> float:
+        """The points' total spread is fixed, so the greater this part of it, the tighter the clusters."""
+        return sizes @ (means**2).sum(axis=1)
+
+    labels, means, sizes = map(np.array, zip(*given))
+    while True:
+        nearest = ((cells[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
+        used = np.unique(nearest)
+        weights = (nearest == used[:, None]) * counts
+        next_sizes = weights.sum(axis=1)
+        next_means = weights @ cells / next_sizes[:, None]
+        if explained(next_means, next_sizes) <= explained(means, sizes):
+            return dict(zip(labels.tolist(), means.tolist()))
+        labels, means, sizes = labels[used], next_means, next_sizes
+
+
 def refine_clusters(points: DataFrame, features: Sequence[str], column: str, tolerance: float) -> DataFrame:
-    """Lloyd's k-means, starting from the positive integer labels in `column` and replacing them.
+    """Lloyd's k-means on standardised features, from the positive integer labels in `column`, which it replaces.
 
     It stops once at most the share `tolerance` of the points is nearer to another cluster's mean than to
     their own. No pass makes the clustering worse, and each is one aggregation into a row per cluster.
     """
-    means = F.array(*(F.round(F.avg(name), 9) for name in features))
-    figures = (means, F.count("*"), F.count_if(F.col(column) != F.col("_next")))
-    labelled, centres = points, dict(points.groupBy(column).agg(means).collect())
-    while centres:
+    figures = (_mean_point(features), F.count("*"), F.count_if(F.col(column) != F.col("_next")))
+    start = _starting_centres(points, features, column)
+    if not start:
+        return points
+    labelled = _with_nearest(points, features, start, column)
+    centres = dict(labelled.groupBy(column).agg(_mean_point(features)).collect())
+    while True:
         clusters = _with_nearest(labelled, features, centres, "_next").groupBy("_next").agg(*figures)
         labels, next_centres, sizes, moved = zip(*clusters.collect())
         if sum(moved) <= tolerance * sum(sizes):
-            break
+            return labelled
         labelled, centres = _with_nearest(points, features, centres, column), dict(zip(labels, next_centres))
-    return labelled

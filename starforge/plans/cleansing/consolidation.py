@@ -49,7 +49,8 @@ def _clues(source: Source) -> DataFrame:
     place = F.coalesce(F.concat(street, F.lit("|"), city), F.col("address_id").cast("string"))
     links = source.read(ADDRESS_LINKS)
     private = links.where(F.col("address_type").isin(*PRIVATE_ADDRESS_TYPES)).select("address_id").distinct()
-    places = source.read(ADDRESSES).join(private, "address_id").select("address_id", F.xxhash64(place).alias("clue"))
+    places = source.read_for_parsing(ADDRESSES).join(private, "address_id")
+    places = with_computed(places, {"clue": F.xxhash64(place)}).select("address_id", "clue")
 
     born = source.read(PERSONS).select("person_id", "employment.birth_date").dropna()
     births = extracts.homes(source).join(born, "person_id").where(F.trim("city") != "")
@@ -95,7 +96,7 @@ def _tidy(name: str) -> Column:
 def _best_names(source: Source, members: DataFrame) -> DataFrame:
     """Per group, the spelling that is commonest among all persons, as typos and odd case are rare."""
     parts = ("first_name", "middle_name", "last_name")
-    everybody = source.read(PERSONS).select("person_id", *map(_tidy, parts))
+    everybody = materialize(source.read_for_parsing(PERSONS).select("person_id", *map(_tidy, parts)), "names")
     candidates = members.join(everybody, "person_id")
     for part in ("first_name", "last_name"):
         uses = everybody.groupBy(part).agg(F.count("*").alias(f"{part}_uses"))
