@@ -24,9 +24,9 @@ STARTUP_SETTINGS = {
 }
 
 
-def apply_job_settings(spark: SparkSession) -> SparkSession:
-    """Give the session each of `JOB_SETTINGS` that its owner has not set."""
-    for name, value in JOB_SETTINGS.items():
+def apply_job_settings(spark: SparkSession, settings: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
+    """Give the session each of the settings that its owner has not set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -15,7 +15,7 @@ _roots: dict[str, tuple[Folder, str]] = {}
 _roots_lock = threading.Lock()
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
@@ -29,7 +29,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this run's scratch space."""
     with _roots_lock:
-        shared = _shared_folder(spark)
+        shared = shared_folder(spark)
         if shared not in _roots:
             folder = Folder(spark, shared)
             _roots[shared] = (folder, folder.new_subfolder("starforge-"))

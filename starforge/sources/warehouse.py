@@ -145,7 +145,7 @@ class Draft(Version):
         """Make the draft current, and remove what it wrote only to drop again, such as staging tables."""
         if self._listing() != self._unchanged:
             try:
-                self._folder.create_text(f"versions/{self.number + 1:012d}.json", self._listing())
+                self._folder.create_file(f"versions/{self.number + 1:012d}.json", self._listing().encode())
             except FileExistsError as conflict:
                 self.discard()
                 raise RuntimeError("Another job changed the warehouse meanwhile; run again.") from conflict
