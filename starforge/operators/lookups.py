@@ -6,18 +6,21 @@ tables, where it is worth a pass to find the hot keys first, and `lookup_join` f
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_literal
-from starforge.operators.skew import join_around_hot_keys
+from starforge.operators.skew import SALT, salt_hot_keys
 from starforge.sources.table import Table
 
 _PERIODS = Table("periods", {"period_start": "date", "next_start": "date"})
 
 
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot partitions adaptive execution can split.
 
@@ -25,15 +28,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     by the key would skip its shuffle and pin the hot key to one task; restating the key as an expression
     makes Spark shuffle it again.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     return rows.join(lookup.withColumn(keys[0], F.least(keys[0], keys[0])), keys, how)
 
 
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", scan: DataFrame | None = None
 ) -> DataFrame:
-    """A `lookup_join` that doesn't shuffle the rows of hot keys at all; see `join_around_hot_keys`."""
-    return join_around_hot_keys(rows, lookup, on, partial(lookup_join, on=on, how=how), scan)
+    """A `lookup_join` that spreads the rows of hot keys over several tasks; see `salt_hot_keys`."""
+    return lookup_join(*salt_hot_keys(rows, lookup, _names(on), scan), how).drop(SALT)
 
 
 def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -84,19 +87,21 @@ def lookup_key(rows: DataFrame, members: DataFrame, on: str, key: str, *, strict
     return found.drop("_matches")
 
 
-def join_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:
+def join_as_of(rows: DataFrame, versions: DataFrame, on: str | Sequence[str], day: str) -> DataFrame:
     """Add the columns of the version whose `valid_from` to `valid_to` holds `day`; null if none does.
 
     Versions of a key must not overlap. A row is compared only with the versions of its own key.
     """
-    versions = versions.withColumn("_member", F.least(on, on)).drop(on)
-    valid = (F.col(on) == F.col("_member")) & F.col(day).between(F.col("valid_from"), F.col("valid_to"))
-    return rows.join(versions, valid, "left").drop("_member")
+    theirs = {f"_version_{name}": name for name in _names(on)}
+    versions = versions.withColumns({new: F.least(name, name) for new, name in theirs.items()}).drop(*theirs.values())
+    valid = F.col(day).between(F.col("valid_from"), F.col("valid_to"))
+    same_member = [F.col(name) == F.col(new) for new, name in theirs.items()]
+    return rows.join(versions, [*same_member, valid], "left").drop(*theirs)
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:
-    """A `join_as_of` that doesn't shuffle the rows of hot keys at all; see `join_around_hot_keys`."""
-    return join_around_hot_keys(rows, versions, on, partial(join_as_of, on=on, day=day))
+def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, scan: DataFrame | None = None) -> DataFrame:
+    """A `join_as_of` that spreads the rows of hot keys over several tasks; see `salt_hot_keys`."""
+    return join_as_of(*salt_hot_keys(rows, versions, [on], scan), day).drop(SALT)
 
 
 def lookup_period(rows: DataFrame, day: str, starts: Sequence[date]) -> DataFrame:

@@ -1,52 +1,66 @@
-"""Keeping the rows of dominant keys out of a join's shuffle.
+"""Spreading the rows of dominant keys over the tasks of a join.
 
 Adaptive execution splits partitions by their compressed size, so it underrates a key whose rows are copies
-of each other. The joins of the largest tables therefore set the dominant keys aside themselves.
+of each other. The joins of the largest tables therefore salt the dominant keys themselves.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from math import ceil
+from weakref import WeakKeyDictionary
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.sketches import frequent_values
 
-# A key is hot from this share of the rows, so there are little more than a hundred, and from this count.
+# A key is hot from this share of the rows, so there are little more than a hundred.
 HOT_SHARE = 0.01
-HOT_ROWS = 10_000
+SALT = "_salt"
 
+# A source or warehouse hands out one DataFrame per table and run, so each key is sketched once in a run.
+_known_shares: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
 
-def reads_only_small_tables(rows: DataFrame) -> bool:
-    """Whether all that a DataFrame reads is together within the session's size limit for broadcasts."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(tables.apply(index).stats().sizeInBytes() for index in range(tables.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
+def hot_shares(scan: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each dominant key, null included, with its share of the rows, from one pass without a shuffle."""
+    known = _known_shares.setdefault(scan, {})
+    if tuple(keys) not in known:
+        frequent = frequent_values(scan.select(F.xxhash64(*keys).alias("key")), "key", HOT_SHARE, HOT_SHARE / 4)
+        known[tuple(keys)] = {row.key_value: row.count_estimate / row.row_count for row in frequent.collect()}
+    return known[tuple(keys)]
 
-def hot_keys(rows: DataFrame, key: Column) -> list:
-    """The dominant values of a key, null included, from one pass over it without a shuffle."""
-    frequent = frequent_values(rows.select(key.alias("key")), "key", HOT_SHARE, HOT_SHARE / 10)
-    return [row.key_value for row in frequent.where(F.col("count_estimate") >= HOT_ROWS).collect()]
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A number that a retried task gives the row again: from its place in its file, which tells even copies apart.
 
-def join_around_hot_keys(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    join: Callable[[DataFrame, DataFrame], DataFrame],
-    scan: DataFrame | None = None,
-) -> DataFrame:
-    """Apply an inner or left `join` so that the rows of hot keys stay where they are.
+    Rows that come from no file, such as aggregates, are hashed by their values.
+    """
+    try:
+        return F.xxhash64(rows.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return F.xxhash64(*rows.columns)
+
+
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], scan: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and its keys, with a `SALT` among them if any key is hot. Each side is still read once.
 
-    Their rows of the `lookup`, which must have one or a few per key, are broadcast to them instead.
-    Hot keys are sought now, in `rows` or, if those are costly to compute, in the table `scan` behind them.
-    A small lookup is left to Spark, which can broadcast it whole.
+    A hot key's rows are dealt out over enough salts to fill half a task each, and only its rows of the `lookup` are
+    repeated for them. Hot keys are sought in `rows` or, if those are costly to compute, in the table `scan` behind
+    them.
     """
-    key = F.col(on) if isinstance(on, str) else F.xxhash64(*on)
-    hot = [] if reads_only_small_tables(lookup) else hot_keys(rows if scan is None else scan, key)
-    if not hot:
-        return join(rows, lookup)
-    # Null keys match nothing but would all go to one task, so they stay in place too.
-    is_hot = key.isin([value for value in hot if value is not None])
-    shuffled = join(rows.where(key.isNotNull() & ~is_hot), lookup)
-    return shuffled.union(join(rows.where(key.isNull() | is_hot), F.broadcast(lookup.where(is_hot))))
+    half_tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = hot_shares(rows if scan is None else scan, keys)
+    salts = {key: ceil(share * half_tasks) for key, share in shares.items() if share * half_tasks > 1}
+    if not salts:
+        return rows, lookup, list(keys)
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    by_key = F.expr(f"map({', '.join(f'{hashed}L, {number}' for hashed, number in salts.items())})")
+    number = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
+    return (
+        rows.withColumn(SALT, F.pmod(_row_hash(rows), number).cast("int")),
+        lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), number - 1))),
+        [*keys, SALT],
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.history import open_versions
 from starforge.operators.lookups import join_as_of, lookup_as_of, lookup_period
-from starforge.operators.skew import join_around_hot_keys
+from starforge.operators.skew import salt_hot_keys
 from starforge.plans import extracts
 from starforge.plans.history.versions import customer_versions, product_versions
 from starforge.plans.model import INITIAL_CUTOFF, MONEY_TOTAL
@@ -22,9 +22,9 @@ def _dated_online_orders(source: Source) -> DataFrame:
     return extracts.online_orders(source).where(F.isnotnull("order_date"))
 
 
-def _with_both_versions(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    current = open_versions(versions).selectExpr("product_id", "valid_from AS current_valid_from")
-    return join_as_of(sales, versions, "product_id", "order_day").join(current, "product_id", "left")
+def _with_both_versions(sales: DataFrame, versions: DataFrame, keys: list[str]) -> DataFrame:
+    current = open_versions(versions).selectExpr(*keys, "valid_from AS current_valid_from")
+    return join_as_of(sales, versions, keys, "order_day").join(current, keys, "left")
 
 
 def fact_version_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def fact_version_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = source.read(ORDER_LINES)
     sales = extracts.with_orders(lines, _dated_online_orders(source))
     sales = sales.select("sales_order_id", "product_id", "order_day").distinct()
-    found = join_around_hot_keys(sales, versions, "product_id", _with_both_versions, scan=lines)
+    found = _with_both_versions(*salt_hot_keys(sales, versions, ["product_id"], scan=lines))
     return found.select(
         *sales.columns,
         F.col("valid_from").alias("then_valid_from"),

@@ -6,14 +6,13 @@ most one stretch, and a promotion's sales are the running totals at its end minu
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_literal
 from starforge.operators.lookups import lookup_join
-from starforge.operators.skew import join_around_hot_keys
+from starforge.operators.skew import salt_hot_keys
 from starforge.plans import extracts
 from starforge.plans.imports.promotions import PROMOTION_IDENTITY, landed_files, parse_promotions
 from starforge.plans.model import MONEY_TOTAL
@@ -50,9 +49,9 @@ def _promoted_months(stretches: DataFrame, first_sale: date, last_sale: date) ->
 def _sales_per_stretch(promoted: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines meet stretches by product and month, so each is compared with at most 31 of them."""
     sales = extracts.with_orders(lines, orders.withColumn("month", F.trunc("order_day", "month")))
-    in_month = partial(lookup_join, on=["product_id", "month"])
+    sales, promoted, keys = salt_hot_keys(sales, promoted, ["product_id"], scan=lines)
     return (
-        join_around_hot_keys(sales, promoted, "product_id", in_month, scan=lines)
+        lookup_join(sales, promoted, [*keys, "month"])
         .where((F.col("day") <= F.col("order_day")) & (F.col("order_day") < F.col("next_day")))
         .groupBy("product_id", "day")
         .agg(
