@@ -1,22 +1,15 @@
 """Groups of members that are connected through shared keys, over chains of any length."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookups import balanced_join
+from starforge.operators.lookups import balanced_join, lookup_join
 from starforge.sources.scratch import materialize
 
-# A remainder of this many edges takes 8 MB, which one task finishes sooner than further passes would.
-SMALL_REMAINDER = 500_000
 
-
-def connected_groups(
-    links: DataFrame, member: str, key: Sequence[str], small_remainder: int = SMALL_REMAINDER
-) -> DataFrame:
+def connected_groups(links: DataFrame, member: str, key: Sequence[str]) -> DataFrame:
     """Each bigint member that shares a key with another: `group_id`, the lowest member, and `group_size`.
 
     The members of a key are tied to the lowest of them, never to each other, so there are no more edges
@@ -25,61 +18,46 @@ def connected_groups(
     links = materialize(links.select(member, *key), "links")
     hubs = links.groupBy(*key).agg(F.min(member).alias("hub"), F.max(member).alias("highest"))
     edges = balanced_join(links, hubs.where(F.col("hub") < F.col("highest")), key)
-    edges = edges.where(F.col(member) != F.col("hub")).select(member, "hub").toDF("left", "right")
-    labels = materialize(_component_labels(edges, small_remainder), "labels")
-    groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return balanced_join(labels, groups, "label").select(F.col("node").alias(member), "group_id", "group_size")
+    edges = edges.where(F.col(member) != F.col("hub")).select(member, "hub").distinct()
+    return connected_components(edges).toDF(member, "group_id", "group_size")
 
 
-def _component_labels(edges: DataFrame, small_remainder: int) -> DataFrame:
-    """A `label` per `node` that is equal exactly within a connected component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each `node` at either end of the edges, which are two bigint columns: its `component` and that one's `size`.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every pass merges each node into its first
-    neighbour in a new pseudo-random order. That shrinks even a chain by a constant factor, so the number
-    of passes grows with the logarithm of the largest component.
+    A component is named after its lowest node. Randomised contraction (Bögeholz, Brand and Todor, 2020): every pass
+    merges each node into its first neighbour in a new order, until no edge is left. That shrinks even a chain by
+    a constant factor, so the number of passes grows with the logarithm of the largest component.
     """
-    edges, merges = materialize(edges, "edges"), []
-    while not merges or edges.count() > small_remainder:
+    edges, merges = materialize(edges.toDF("left", "right"), "edges"), []
+    while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
         edges = materialize(_remaining_edges(edges, merges[-1]), "edges")
-    labels = _label_small_graph(edges)
+    labels = merges.pop()
     for merged in reversed(merges):
-        followed = balanced_join(merged, labels.toDF("label", "later_label"), "label", "left")
+        followed = lookup_join(merged, labels.toDF("label", "later_label"), "label", "left")
         labels = followed.select("node", F.coalesce("later_label", "label").alias("label"))
-    return labels
+    labels = materialize(labels, "labels") if merges else labels
+    components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(labels, components, "label").select("node", "component", "size")
 
 
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For every node, the one among itself and its neighbours with the lowest hash."""
-    left_first = F.xxhash64(F.lit(seed), "left") <= F.xxhash64(F.lit(seed), "right")
-    first = F.when(left_first, F.col("left")).otherwise(F.col("right"))
+    """For every node, the first among itself and its neighbours.
+
+    The first pass orders them by id, which settles a star around its lowest node at once; later ones by hash.
+    """
+
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+
+    first = F.when(place("left") <= place("right"), F.col("left")).otherwise(F.col("right"))
     offers = edges.select(F.explode(F.array("left", "right")).alias("node"), first.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("label"))
+    return offers.groupBy("node").agg(F.min_by("offer", place("offer")).alias("label"))
 
 
 def _remaining_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that remain between different merged nodes."""
-    ends = balanced_join(edges, merged.toDF("left", "a"), "left")
-    ends = balanced_join(ends, merged.toDF("right", "b"), "right", scan=edges)
+    ends = lookup_join(lookup_join(edges, merged.toDF("left", "a"), "left"), merged.toDF("right", "b"), "right")
     between = ends.where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right")).distinct()
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    """Label the components of a graph that has been counted and found small, in one task."""
-
-    # A nested function travels to the executors by value, so the package need not be installed there.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not parts:
-            return
-        nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
-        left, right = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")
