@@ -113,6 +113,19 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, data])
 
 
+def binary_values(rows: pa.Array | pa.ChunkedArray, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets that `binary_array` was given."""
+    data, offsets = flat_bytes(rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows)
+    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+
+
+def by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The different keys, and the values of each as one binary value, so that a shuffle moves few rows."""
+    order = np.argsort(keys, kind="stable")
+    runs = run_offsets(keys[order])
+    return keys[order[runs[:-1]]], binary_array(values[order], runs)
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
     """The bytes of ascending spans that don't overlap."""
     edges = np.zeros(2 * len(starts) + 1, np.int64)

@@ -3,7 +3,7 @@
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from importlib import resources
 from typing import Any
 
@@ -84,6 +84,26 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
+def map_cogroups(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], Iterable[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Turn the rows of both sides that agree in `keys` into batches of `schema`. Both must be of bounded size."""
+    arrow_schema = _prepare(left.sparkSession, schema)
+
+    def run(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        batches = [pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in function(ours, theirs)]
+        return pa.Table.from_batches(batches, arrow_schema)
+
+    run.__name__ = function.__name__
+    # Naming the columns anew lets Spark tell the sides apart when both derive from one DataFrame.
+    left, right = left.toDF(*left.columns), right.toDF(*right.columns)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup batches into chunks of up to `size` bytes of `text`. A longer text is a chunk by itself."""
     unfinished = None

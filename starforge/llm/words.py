@@ -58,7 +58,7 @@ class Words:
         """All words, or those chosen by a mask or by distinct ascending positions."""
         return substrings(self.data, self.starts[chosen], self.ends[chosen])
 
-    def joined(self, chosen: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    def joined(self, chosen: np.ndarray | slice, offsets: np.ndarray) -> pa.StringArray:
         """The chosen words, cut into rows at `offsets` and joined by single spaces."""
         rows = pa.LargeListArray.from_arrays(offsets, self.spelled(chosen))
         return pc.binary_join(rows, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).view(pa.string())
