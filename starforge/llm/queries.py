@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from starforge.llm.corpus import in_fold, read_table
 from starforge.llm.decontamination import find_contamination
+from starforge.llm.exact_dedup import deduplicate
+from starforge.llm.jaccard_join import near_duplicate_components
 from starforge.llm.language import identify_languages, learn_profiles
+from starforge.llm.lm_scoring import score_texts, train_language_model
 from starforge.llm.packing import pack_documents
+from starforge.llm.substring_dedup import remove_repeated_passages
 from starforge.llm.token_counts import count_tokens
 from starforge.llm.token_files import read_token_files, write_token_files
 from starforge.llm.tokenizing import tokenizer_path
@@ -43,12 +47,34 @@ def token_file_contents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def passage_removals(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Cut out every 20 words that stood earlier in the corpus, and digest what is left of each document."""
+    left = remove_repeated_passages(read_table(spark, corpus_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def document_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Count every document's bytes and tokens, and flag those that exceed a context of 4,096 tokens."""
     counts = count_tokens(read_table(spark, corpus_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def exact_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Name for every document the first one with the same text, apart from the kind and length of white space."""
+    groups = deduplicate(read_table(spark, corpus_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Score every document with a language model that was trained without a tenth of them."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(0, of=10)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
 def benchmark_overlaps(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Count the words of every document that reproduce the `benchmark` table, and digest the items concerned."""
     found = find_contamination(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
@@ -62,6 +88,12 @@ def benchmark_overlaps(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Group the documents that are connected by sharing three quarters of their five-word shingles."""
+    groups = near_duplicate_components(read_table(spark, corpus_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Score every document's toxicity with a model that was fitted to `labels` without a quarter of them."""
     docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(2, of=4)
