@@ -136,7 +136,8 @@ class Blocks:
 
         run.__name__ = function.__name__
         local = self.map(count_in_block, "bucket bigint, block bigint, counts binary")
-        return self.map_with_messages(map_groups(local, "bucket", _count_in_corpus, MESSAGES), _CORPUS_COUNT, run, schema)
+        repeated = map_groups(local, "bucket", _count_in_corpus, MESSAGES)
+        return self.map_with_messages(repeated, _CORPUS_COUNT, run, schema)
 
 
 def _count_in_corpus(bucket: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

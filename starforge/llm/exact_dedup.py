@@ -62,7 +62,7 @@ def build_index(history: DataFrame, *, shard_digests: int = SHARD_DIGESTS) -> Da
 
 
 def _look_up(probes: pa.Table, shard: pa.Table) -> Iterator[Columns]:
-    """A perfect hash has a slot for strangers too, so only a digest that equals the slot's in every byte is a member."""
+    """A perfect hash gives strangers a slot too, so a member must equal the slot's digest in every byte."""
     slots, keys = binary_values(shard["slots"], _SLOT)[0], _keys(probes["digest"])
     place = PerfectHash(len(slots), b"".join(shard["bits"].to_pylist())).slots(keys)
     member = place >= 0
@@ -93,7 +93,7 @@ def _resolve(digests: DataFrame, index: DataFrame, is_arrival: Column, shard_dig
 
 
 def deduplicate_arrivals(docs: DataFrame, index: DataFrame, *, shard_digests: int = SHARD_DIGESTS) -> DataFrame:
-    """Like `deduplicate`, for new documents and a stored index. An indexed document wins, and counts in `group_size`."""
+    """Like `deduplicate`, for new documents and a stored index. Indexed documents win, and count in `group_size`."""
     return _resolve(store_step(text_digests(docs), "digests"), index, F.lit(True), shard_digests)
 
 

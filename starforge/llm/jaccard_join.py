@@ -106,7 +106,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     # Zeros after each text keep its last shingles from reaching into the next.
     spaced = np.insert(words.fingerprints(), np.repeat(words.offsets[1:], width - 1), 0)
     counts = np.maximum(words.counts - width + 1, words.counts > 0)
-    hashes = phrase_fingerprints(spaced, width)[ranges(words.offsets[:-1] + (width - 1) * np.arange(len(texts)), counts)]
+    firsts = words.offsets[:-1] + (width - 1) * np.arange(len(texts))
+    hashes = phrase_fingerprints(spaced, width)[ranges(firsts, counts)]
     offsets = offsets_of(counts)
     for first, end in pairwise(offsets.tolist()):
         hashes[first:end].sort()
@@ -164,7 +165,8 @@ def _region_loads(points: DataFrame, settings: JoinSettings) -> DataFrame:
     size = F.count("*")
     load = F.ceil(F.greatest(size / settings.region_points, F.sum(F.length("shared")) / settings.region_bytes))
     has_pairs = F.when(F.max("side") == BOTH, size > 1).otherwise(F.min("side") < F.max("side"))
-    loads = points.groupBy("region").agg(F.when(size > 2, load).otherwise(1).alias("tasks"), has_pairs.alias("has_pairs"))
+    tasks = F.when(size > 2, load).otherwise(1)
+    loads = points.groupBy("region").agg(tasks.alias("tasks"), has_pairs.alias("has_pairs"))
     return loads.where("has_pairs").select("region", "tasks")
 
 

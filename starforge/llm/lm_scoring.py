@@ -57,7 +57,8 @@ class WordClasses:
             return np.array([int.from_bytes(word[:2], "little") for word in words.to_pylist()], np.int64)
 
         own, mass = frequent[:_WORD_CLASSES], np.zeros(1 << 16)
-        np.add.at(mass, numbers(prefixes["prefix"]), prefixes["tokens"].to_numpy() + SMOOTHING * prefixes["words"].to_numpy())
+        smoothed = prefixes["tokens"].to_numpy() + SMOOTHING * prefixes["words"].to_numpy()
+        np.add.at(mass, numbers(prefixes["prefix"]), smoothed)
         np.subtract.at(mass, numbers(own["word"]), own["count"].to_numpy() + SMOOTHING)
         by_prefix = np.full(len(mass), OTHER, np.uint8)
         commonest = np.argsort(-mass, kind="stable")[:_PREFIX_CLASSES]

@@ -31,7 +31,6 @@ from starforge.llm.arrays import (
     list_array,
     offsets_of,
     owners,
-    ranges,
     run_offsets,
     substrings,
 )
@@ -180,7 +179,8 @@ def _prefix_lengths(window: int) -> list[int]:
 
 
 def _groups(fingerprints: np.ndarray, starts: np.ndarray, length: int, level: int, per_length: int) -> np.ndarray:
-    return level * per_length + (phrase_fingerprints(fingerprints, length)[starts] % np.uint64(per_length)).view(np.int64)
+    prefixes = phrase_fingerprints(fingerprints, length)[starts]
+    return level * per_length + (prefixes % np.uint64(per_length)).view(np.int64)
 
 
 def _search_subtrees(passages: Blocks, groups: Broadcast, wave: int, waves: int) -> DataFrame:
@@ -220,7 +220,7 @@ def _search_subtrees(passages: Blocks, groups: Broadcast, wave: int, waves: int)
 
 
 class _Subtree:
-    """The suffixes of a group. No prefix can split up a window that very many blocks hold, so they are added in parts."""
+    """The suffixes of a group. They are added in parts, as no prefix can split a window that very many blocks hold."""
 
     def __init__(self, capacity: int):
         self._capacity = capacity

@@ -10,7 +10,7 @@ _LENGTH_SHIFT = np.uint64(8 * _STEP)
 
 
 def deep_nodes(data: np.ndarray, starts: np.ndarray, depths: np.ndarray) -> np.ndarray:
-    """For each suffix of `data`, the internal node that it reaches after its `depths` bytes; -1 if it is a leaf by then.
+    """For each suffix of `data`, the internal node that it reaches after `depths` bytes; -1 if it is a leaf by then.
 
     The suffixes below one such node are the occurrences of a repeat of that length. A node is named after one of
     them. The tree is grown a level at a time: suffixes are sorted only within the nodes that branch, and are let

@@ -1,23 +1,18 @@
 """Running NumPy code in Spark tasks, on Arrow batches of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from importlib import resources
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starforge.llm.arrays import offsets_of, slices_within
 from starforge.session import apply_job_settings
-from starforge.sources.folder import Folder
-from starforge.sources.scratch import materialize, shared_folder
+from starforge.shipping import ship_package
+from starforge.sources.scratch import materialize
 
 Columns = dict[str, Any]
 
@@ -29,31 +24,9 @@ _ROW_BYTES = 128
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors, including those that replace lost ones."""
-    if spark.sparkContext in _shipped:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [("starforge", resources.files("starforge"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    folder = Folder(spark, shared_folder(spark))
-    name = f"{folder.new_subfolder('starforge-code-')}/starforge-code.zip"
-    folder.create_file(name, content.getvalue())
-    spark.sparkContext.addPyFile(f"{folder.uri.removeprefix('file:')}/{name}")
-    _shipped.add(spark.sparkContext)
-
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    _ship_package(spark)
+    ship_package(spark)
     apply_job_settings(apply_job_settings(spark), _BATCH_SETTINGS)
     return to_arrow_schema(StructType.fromDDL(schema))
 

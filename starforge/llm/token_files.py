@@ -81,7 +81,8 @@ def write_token_files(
     shared_encoder, root = spark.sparkContext.broadcast(encoder), Folder(spark, folder).uri
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        chunks = ((rows["doc_id"].to_numpy(), *shared_encoder.value.encode(rows["text"])) for rows in text_chunks(batches))
+        encode = shared_encoder.value.encode
+        chunks = ((rows["doc_id"].to_numpy(), *encode(rows["text"])) for rows in text_chunks(batches))
         sequences = _sequence_batches(chunks, sequence_length, batch_sequences, id_type(pad_id))
         if (first := next(sequences, None)) is None:
             return
@@ -99,7 +100,8 @@ def write_token_files(
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     first_token = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
-    map_partitions(ordered, write_shard, _SHARDS).withColumn("first_token", first_token).write.parquet(f"{root}/manifest")
+    manifest = map_partitions(ordered, write_shard, _SHARDS).withColumn("first_token", first_token)
+    manifest.write.parquet(f"{root}/manifest")
     return read_manifest(spark, root)
 
 

@@ -222,4 +222,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(chunk: pa.RecordBatch) -> Columns:
         return {"doc_id": chunk["doc_id"], **shared.value.score(chunk["text"])}
 
-    return map_texts(texts_of(docs), score, "doc_id bigint, score double, n_windows bigint, n_suspect bigint", _CHUNK_BYTES)
+    schema = "doc_id bigint, score double, n_windows bigint, n_suspect bigint"
+    return map_texts(texts_of(docs), score, schema, _CHUNK_BYTES)

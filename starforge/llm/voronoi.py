@@ -67,7 +67,8 @@ class Points:
         return common, self.sizes[:, None] + others.sizes - common
 
     def _indicators(self, numbers: np.ndarray, columns: range) -> np.ndarray:
-        matrix, within = np.zeros((len(self), len(columns)), np.float32), (numbers >= columns.start) & (numbers < columns.stop)
+        matrix = np.zeros((len(self), len(columns)), np.float32)
+        within = (numbers >= columns.start) & (numbers < columns.stop)
         matrix[owners(self.offsets)[within], numbers[within] - columns.start] = 1
         return matrix
 
@@ -151,7 +152,7 @@ class MetricJoin:
         yield _within(1, ~linked)
 
     def links(self, points: Points, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the linked pairs of a region, the smaller first; if `spanning`, each id and its component's least."""
+        """The ids of a region's linked pairs, the smaller first; if `spanning`, each id with its component's least."""
         forest, found = _Forest(points.ids), [(points.ids[:0], points.ids[:0])]
         for left, right in self._search(points, depth, forest):
             if self.spanning:

@@ -51,11 +51,13 @@ def frame(spark, rows: Rows, partitions: int = 3):
     ids, texts = zip(*rows, (None, "a row without an id")) if rows else ((), ())
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})
     clashing = ["score", "start", "count", "n_tokens", "n_words", "digest", "block", "kept", "variant", "toxic"]
-    return spark.createDataFrame(table).selectExpr("*", *(f"'extra' AS {name}" for name in clashing)).repartition(partitions)
+    extras = (f"'extra' AS {name}" for name in clashing)
+    return spark.createDataFrame(table).selectExpr("*", *extras).repartition(partitions)
 
 
 def stored_rows(folder: str, table: str = "documents", columns=("doc_id", "text")) -> list[tuple]:
-    return list(zip(*pq.read_table(os.path.join(folder, f"{table}.parquet"), columns=list(columns)).to_pydict().values()))
+    stored = pq.read_table(os.path.join(folder, f"{table}.parquet"), columns=list(columns))
+    return list(zip(*stored.to_pydict().values()))
 
 
 def split_words(text: str | None) -> list[str]:

@@ -49,7 +49,7 @@ def test_ngrams_are_those_of_words_between_blanks():
 
 
 def test_scores_are_out_of_place_distances(spark, profiles):
-    rows = [(1, "that thing on the mat"), (2, "die Hunde sind schnell"), (3, "qqq"), (4, "the " * 50 + "und die " * 900)]
+    rows = list(enumerate(["that thing on the mat", "die Hunde sind schnell", "qqq", "the " * 50 + "und die " * 900]))
     ranks = {lang: plain_ranks(" ".join(row[1] for row in LABELLED if row[2] == lang), 30) for lang in ("de", "en")}
     for (_, text), found in zip(rows, sorted(identify_languages(frame(spark, rows), profiles).collect()), strict=True):
         own = plain_ranks(text, 30)
@@ -95,9 +95,10 @@ def insulting(seed: int, length: int) -> str:
 
 @pytest.mark.parametrize("window", [1, 4])
 def test_toxic_words_are_learned_and_found_anywhere_in_a_text(spark, window):
-    rows = [(seed, insulting(seed, 40 + seed) if seed % 5 == 0 else " ".join(prose(seed, 40 + seed))) for seed in range(150)]
+    rows = [(seed, " ".join(prose(seed, 40 + seed)) if seed % 5 else insulting(seed, 40 + seed)) for seed in range(150)]
     labels = [*((seed, int(seed % 5 == 0)) for seed in range(150)), (0, 0), (1, None), (None, 1), (999, 1)]
-    model = train_toxicity_model(frame(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"), window=window)
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = train_toxicity_model(frame(spark, rows), labels, window=window)
     late = " ".join(prose(3, 200_000)) + " " + insulting(4, 100)
     unseen = [(1, insulting(900, 100)), (2, " ".join(prose(901, 100))), (3, late), *odd_rows() * 2]
     found = sorted(score_toxicity(frame(spark, unseen), model).collect())

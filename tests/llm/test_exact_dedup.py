@@ -17,7 +17,7 @@ def plain_groups(rows) -> list[tuple]:
     groups = defaultdict(list)
     for doc_id, text in rows:
         groups[hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", text or "").encode()).digest()].append(doc_id)
-    return sorted((each, min(ids), len(ids), each == min(ids), digest) for digest, ids in groups.items() for each in ids)
+    return sorted((one, min(ids), len(ids), one == min(ids), digest) for digest, ids in groups.items() for one in ids)
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 50_000])
@@ -43,7 +43,8 @@ def test_the_history_does_not_change_the_groups(spark, history_share):
 
 
 def test_arrivals_meet_a_stored_index(spark, tmp_path):
-    build_index(text_digests(frame(spark, [(10, "old"), (11, "old"), (12, "other")]))).write.parquet(f"{tmp_path}/index")
+    history = frame(spark, [(10, "old"), (11, "old"), (12, "other")])
+    build_index(text_digests(history)).write.parquet(f"{tmp_path}/index")
     arrivals = frame(spark, [(3, "old"), (20, "new"), (21, "new"), (22, None)])
     found = deduplicate_arrivals(arrivals, spark.read.parquet(f"{tmp_path}/index")).drop("digest")
     assert sorted(found.collect()) == [(3, 10, 3, False), (20, 20, 2, True), (21, 20, 2, False), (22, 22, 1, True)]

@@ -55,7 +55,7 @@ def mixed_rows() -> list[tuple]:
     original, long, exact = prose(1, 120), prose(2, 400), [f"t{at}" for at in range(40)]
     texts = [edited(original, seed, seed % 5) for seed in range(60)]
     texts += [long[at : at + 80] for at in range(0, 320, 8)]
-    texts += [exact[:12], exact[:10], exact[20:32], exact[20:29], ["Four", "SHORT", "words", "É"], ["four", "short", "words", "É"]]
+    texts += [exact[:12], exact[:10], exact[20:32], exact[20:29], ["Four SHORT words É"], ["four short words É"]]
     ids = random.Random(0).sample(range(-50, 500), len(texts))
     rows = [(doc_id, " ".join(words)) for doc_id, words in zip(ids, texts)]
     return [*rows, rows[3], *odd_rows(), *odd_rows(2_000)]

@@ -46,7 +46,9 @@ def test_scores_of_odd_rows_follow_from_counts_and_classes(spark):
     own_class = {None: END, **{word.decode(): at for at, word in enumerate(model.classes.words.to_pylist(), 2)}}
 
     def class_of(token):
-        return own_class.get(token) if token in own_class else int(model.classes.by_prefix[int.from_bytes(token.encode()[:2], "little")])
+        if token in own_class:
+            return own_class[token]
+        return int(model.classes.by_prefix[int.from_bytes(token.encode()[:2], "little")])
 
     sizes = np.where(np.isin(np.arange(CLASSES), list(own_class.values())), 0, 0.1)
     np.add.at(sizes, [class_of(token) for token in counts], [count + 0.1 for count in counts.values()])
@@ -54,13 +56,14 @@ def test_scores_of_odd_rows_follow_from_counts_and_classes(spark):
     for row, (_, text) in zip(found, sorted(rows, key=lambda row: row[0])):
         classes = [END, END, *map(class_of, tokens(text))]
         steps = zip(classes, classes[1:], classes[2:], tokens(text))
-        expected = sum(chances[a * CLASSES + b, c] + math.log10((counts[word] + 0.1) / sizes[c]) for a, b, c, word in steps)
+        expected = sum(chances[a * CLASSES + b, c] + math.log10((counts[w] + 0.1) / sizes[c]) for a, b, c, w in steps)
         assert row.score == pytest.approx(expected, rel=1e-5) and row.score < 0
 
 
 def test_word_order_matters(spark):
     model = train_language_model(frame(spark, [(at, "the cat sat on a mat " * 20) for at in range(5)]), steps=200)
-    fluent, jumbled = sorted(score_texts(frame(spark, [(1, "the cat sat on a mat"), (2, "mat sat the a on cat")]), model).collect())
+    texts = frame(spark, [(1, "the cat sat on a mat"), (2, "mat sat the a on cat")])
+    fluent, jumbled = sorted(score_texts(texts, model).collect())
     assert fluent.base_score == pytest.approx(jumbled.base_score)
     assert fluent.score > fluent.base_score > jumbled.score
 

@@ -15,7 +15,8 @@ def test_each_stage_drops_its_own_kind_and_keeps_the_columns(spark, sample_dir):
     rows = [(1, " ".join(original)), *[(2, " ".join(prose(2, 90)))] * 2, (3, " ".join(prose(3, 300_000)))]
     rows += [(10, None), (11, ""), (12, "12 + 34"), (13, "漢字"), (20, "\n".join(original))]
     rows += [(30, " ".join(edited(original, 1, 2))), (40, f"{' '.join(prose(4, 50))} {item}")]
-    docs = frame(spark, rows).withColumns({"lang": F.when(F.col("doc_id") < 3, "xx"), "row": F.lit(7), "_rank": F.lit(8)})
+    lang = F.when(F.col("doc_id") < 3, "xx")
+    docs = frame(spark, rows).withColumns({"lang": lang, "row": F.lit(7), "_rank": F.lit(8)})
     remaining = [[1, 2, 2, 3, 20, 30, 40], [1, 2, 3, 30, 40], [1, 2, 3, 40], [1, 2, 3]]
     for stage, expected in zip(FILTERS, remaining, strict=True):
         kept = materialize(stage(spark, docs, sample_dir), "stage")

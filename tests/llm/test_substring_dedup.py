@@ -50,7 +50,7 @@ def test_passages_copies_and_odd_rows(spark, sizes):
         (3, " ".join(original).upper()),
         (4, " ".join(passage[:19])),
         (5, " ".join(passage[19:38])),
-        *((100 + seed, " ".join(prose(seed, seed % 9) + passage[seed % 7 :] + prose(-seed, 5))) for seed in range(3, 90)),
+        *((100 + at, " ".join(prose(at, at % 9) + passage[at % 7 :] + prose(-at, 5))) for at in range(3, 90)),
     ]
     random.Random(0).shuffle(rows)
     assert sorted(remove_repeated_passages(frame(spark, rows), **sizes).collect()) == plain_removal(rows)
@@ -84,5 +84,6 @@ def test_empty_table(spark):
 
 
 def test_corpus_removals(spark, corpus_dir):
-    expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in plain_removal(stored_rows(corpus_dir))]
+    plain = plain_removal(stored_rows(corpus_dir))
+    expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in plain]
     assert sorted(queries.passage_removals(spark, corpus_dir).collect()) == expected

@@ -90,7 +90,8 @@ def test_corpus_counts_need_no_shuffle(spark, corpus_dir):
 
 def test_token_files_round_trip_across_batches_and_shards(spark, tmp_path, many_partitions):
     name, folder = queries.FILE_TOKENIZER, str(tmp_path / "token files")
-    manifest = write_token_files(frame(spark, ROWS), tokenizer_path(name), folder, sequence_length=16, batch_sequences=50)
+    sizes = {"sequence_length": 16, "batch_sequences": 50}
+    manifest = write_token_files(frame(spark, ROWS), tokenizer_path(name), folder, **sizes)
     rows = sorted(ROWS, key=lambda row: row[0])
     ids = [[*library(name)(text), 1] for _, text in rows]
     found = read_token_files(spark, folder).orderBy("start").collect()
@@ -142,7 +143,8 @@ def test_every_piece_takes_the_tightest_open_window(case):
 
 def test_packed_sequences_hold_every_id_once(spark):
     name, window = queries.PACKING_TOKENIZER, 48
-    sequences = pack_documents(frame(spark, ROWS), tokenizer_path(name), window=window, pad_id=9, pool_tokens=999).collect()
+    packed = pack_documents(frame(spark, ROWS), tokenizer_path(name), window=window, pad_id=9, pool_tokens=999)
+    sequences = packed.collect()
     assert len({row.sequence_id for row in sequences}) == len(sequences)
     found = []
     for row in sequences:
@@ -151,7 +153,7 @@ def test_packed_sequences_hold_every_id_once(spark):
         assert ids[row.n_tokens :] == ([] if row.n_tokens.bit_count() == 1 else [9] * (window - row.n_tokens))
         found += [(p.doc_id, p.start, p.doc_tokens, ids[p.offset : p.offset + p.length]) for p in row.pieces]
     documents = [(doc_id, [*library(name)(text), 1]) for doc_id, text in ROWS]
-    cut = [(doc_id, at, len(ids), ids[at : at + window]) for doc_id, ids in documents for at in range(0, len(ids), window)]
+    cut = [(doc, at, len(ids), ids[at : at + window]) for doc, ids in documents for at in range(0, len(ids), window)]
     assert sorted(found) == sorted(cut)
 
 
