@@ -4,14 +4,18 @@ A file's `file_id` is a 64-bit hash of its path, so it stays the same from run t
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import decode_text
 from starforge.operators.documents import json_array
 from starforge.operators.rows import with_computed
+from starforge.shipping import ship_package
+from starforge.sources.folder import Folder
 from starforge.sources.scratch import materialize, scratch_path
 from starforge.sources.table import Table
 
@@ -35,33 +39,43 @@ def read_whole_files(spark: SparkSession, folder: str, encoding: str = "utf-8")
         )
     )
     # Spark lists files without bytes but gives them no row.
-    listed = _identified(_LISTING.literal(spark, [{"path": path} for path in files.inputFiles()]))
-    empty = listed.join(texts, "file_id", "left_anti").withColumn("file_text", F.lit(""))
-    return empty.unionByName(texts)
+    empty = _LISTING.literal(spark, [{"path": path} for path in Folder(spark, folder).empty_files()])
+    return _identified(empty).withColumn("file_text", F.lit("")).unionByName(texts)
+
+
+def _number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `place`, which counts the lines of each split from 1 as they are read."""
+    current, counted = None, 0
+    for batch in filter(len, batches):
+        splits = np.column_stack([batch["file_id"], batch["split"]])
+        is_first = np.append(tuple(splits[0]) != current, (splits[1:] != splits[:-1]).any(axis=1))
+        rows = np.arange(len(batch))
+        place = rows - np.maximum.accumulate(np.where(is_first, rows, -counted)) + 1
+        current, counted = tuple(splits[-1]), place[-1]
+        yield batch.append_column("place", pa.array(place))
 
 
 def read_lines(spark: SparkSession, folder: str, encoding: str = "cp1252") -> DataFrame:
     """One row per line of each file: `file_id`, `line_no` from 1, and `line_text` without CRLF or LF.
 
-    A large file is read in splits. Each split numbers its own lines and adds the sizes of the splits
-    before it, so no task handles a whole file.
+    A large file is read in splits. Each split numbers its own lines and adds the sizes of the splits before it, so
+    no task handles a whole file and no line is shuffled. Those sizes are broadcast: a split that has a successor
+    fills a task, so they are fewer than the tasks of the scan.
     """
-    raw = spark.read.text(folder, lineSep="\n")
+    ship_package(spark)
     text = decode_text(F.col("value").cast("binary"), encoding)
-    lines = _identified(
-        raw.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.regexp_replace(text, r"\r\z", "").alias("line_text"),
-        )
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.regexp_replace(text, r"\r\z", "").alias("line_text"),
     )
-    splits_so_far = Window.partitionBy("file_id").orderBy("split")
-    offsets = lines.groupBy("file_id", "split").count()
-    offsets = offsets.withColumn("lines_before", F.sum("count").over(splits_so_far) - F.col("count"))
-    within_split = F.row_number().over(Window.partitionBy("file_id", "split").orderBy("position"))
-    line_no = (F.col("lines_before") + within_split).cast("int")
-    return lines.join(offsets, ["file_id", "split"]).select("file_id", line_no.alias("line_no"), "line_text")
+    before = F.sum("count").over(Window.partitionBy("path").orderBy("split")) - F.col("count")
+    offsets = lines.groupBy("path", "split").count().withColumn("lines_before", before).where("lines_before > 0")
+    lines = _identified(lines).select("file_id", "split", "line_text")
+    lines = lines.mapInArrow(_number_within_splits, "file_id bigint, split bigint, line_text string, place bigint")
+    line_no = (F.coalesce("lines_before", F.lit(0)) + F.col("place")).cast("int").alias("line_no")
+    lines = lines.join(F.broadcast(_identified(offsets).drop("file_name")), ["file_id", "split"], "left")
+    return lines.select("file_id", line_no, "line_text")
 
 
 def split_lines(files: DataFrame, encoding: str = "cp1252") -> DataFrame:

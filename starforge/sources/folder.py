@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,23 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def names_in(self, subfolder: str) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
+
+    def empty_files(self) -> Iterator[str]:
+        """The URIs of the files without bytes that Spark would list here. The listing is streamed, not held."""
+        pending = [match.getPath() for match in self._files.globStatus(self._hadoop_path(self.path)) or []]
+        while pending:
+            entries = self._files.listStatusIterator(pending.pop())
+            while entries.hasNext():
+                entry = entries.next()
+                if entry.getLen() and entry.isFile() or entry.getPath().getName().startswith(("_", ".")):
+                    continue
+                if entry.isFile():
+                    yield entry.getPath().toUri().toString()
+                elif "=" in entry.getPath().getName():
+                    pending.append(entry.getPath())
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
