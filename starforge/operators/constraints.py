@@ -51,35 +51,31 @@ def _named(violations: DataFrame, check: str) -> DataFrame:
     return violations.select(F.lit(check).alias("check"))
 
 
-def verdict(checks: Mapping[str, DataFrame]) -> Verdict:
+def verdict(checks: Mapping[str, DataFrame], table: Table | None = None) -> Verdict:
     """Count the violations of several named checks in one Spark query."""
-    return _tally(union_all(_named(violations, name) for name, violations in checks.items()), checks)
+    return _tally(union_all(_named(violations, name) for name, violations in checks.items()), checks, table)
 
 
-def table_verdict(
-    rows: DataFrame, table: Table, read: Callable[[Table], DataFrame], faults: Mapping[str, Column] | None = None
-) -> Verdict:
-    """Check rows for a table: no nulls, its primary and foreign keys, and none of the named `faults`.
+def key_verdict(rows: DataFrame, table: Table) -> Verdict:
+    """Check that rows for a table have no nulls and don't repeat its primary key."""
+    incomplete = _named(rows.where(any_of(map(F.isnull, table.columns))), "not_null")
+    repeated = _named(primary_key_violations(rows, table.primary_key), "primary_key")
+    return _tally(incomplete.union(repeated), ["not_null", "primary_key"], table)
 
-    `read` gives the tables that the foreign keys point at. All rules on single rows share one scan, as do
-    all foreign keys.
+
+def missing_references(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> dict[str, int]:
+    """For each of a table's foreign keys, from one scan: how many different values point at no row.
+
+    `read` gives the tables that they point at.
     """
-    faults = {"not_null": any_of(map(F.isnull, table.columns)), **(faults or {})}
-    names = F.array(*(F.when(fault, name) for name, fault in faults.items()))
-    findings = [
-        rows.where(any_of(faults.values())).select(F.explode(names).alias("check")),
-        _named(primary_key_violations(rows, table.primary_key), "primary_key"),
-    ]
-    if table.foreign_keys:
-        columns = list(table.foreign_keys)
-        used = rows.select(F.posexplode(F.array(*columns)).alias("place", "id")).distinct().dropna()
-        known = union_all(
-            read(target).selectExpr(f"{place} AS place", f"{column} AS id")
-            for place, (column, target) in enumerate(table.foreign_keys.items())
-        )
-        missing = used.join(known, ["place", "id"], "left_anti")
-        findings.append(missing.select(F.get(F.lit(columns), "place").alias("check")))
-    return _tally(union_all(findings), [*faults, "primary_key", *table.foreign_keys], table)
+    columns = list(table.foreign_keys)
+    used = rows.select(F.posexplode(F.array(*columns)).alias("place", "id")).distinct().dropna()
+    known = union_all(
+        read(target).selectExpr(f"{place} AS place", f"{column} AS id")
+        for place, (column, target) in enumerate(table.foreign_keys.items())
+    )
+    counts = (F.count_if(F.col("place") == place).alias(column) for place, column in enumerate(columns))
+    return used.join(known, ["place", "id"], "left_anti").agg(*counts).first().asDict()
 
 
 def null_violations(

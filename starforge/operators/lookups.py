@@ -7,7 +7,7 @@ tables, where it is worth a pass to find the hot keys first, and `lookup_join` f
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_literal
@@ -39,14 +39,19 @@ def balanced_join(
     return lookup_join(*salt_hot_keys(rows, lookup, _names(on), scan), how).drop(SALT)
 
 
-def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key lies between the least and the greatest in `wanted`, as a prelude to a join.
+def key_range(wanted: DataFrame, key: str) -> Column:
+    """Whether a key lies between the least and the greatest in `wanted`.
 
     The bounds are fetched now and applied as literals, which lets Parquet skip row groups outside them.
     """
     low, high = wanted.agg(F.min(key).cast("string"), F.max(key).cast("string")).collect()[0]
-    key_type = rows.schema[key].dataType
-    return rows.where(F.col(key).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type)))
+    key_type = wanted.schema[key].dataType
+    return F.col(key).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type))
+
+
+def within_key_range(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows in the `key_range` of `wanted`, as a prelude to a join."""
+    return rows.where(key_range(wanted, key))
 
 
 def enrich_lookup(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
@@ -73,18 +78,21 @@ def flatten_hierarchy(rows: DataFrame, levels: Sequence[tuple[str, DataFrame]])
     return rows
 
 
-def lookup_key(rows: DataFrame, members: DataFrame, on: str, key: str, *, strict: bool = True) -> DataFrame:
-    """Add the surrogate `key` for the business key `on`; null where no member has it.
+def lookup_key(rows: DataFrame, members: DataFrame, on: str, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Set the surrogate `key` for the business key `on`; to null where no member has it.
 
-    No row is dropped or repeated. If a row finds several members, a strict lookup fails the job and a
-    lenient one takes the newest key.
+    No row is dropped or repeated: a row that finds several members fails the job.
     """
     keys = members.groupBy(on).agg(F.max(key).alias(key), F.count("*").alias("_matches"))
-    found = balanced_join(rows.drop(key), keys, on, "left")
-    if strict:
-        failure = F.raise_error(F.concat(F.lit(f"More than one {key} for {on} "), F.col(on).cast("string")))
-        found = found.withColumn(key, F.when(F.col("_matches") > 1, failure).otherwise(F.col(key)))
-    return found.drop("_matches")
+    found = balanced_join(rows.drop(key), keys, on, "left", rows if scan is None else scan)
+    failure = F.raise_error(F.concat(F.lit(f"More than one {key} for {on} "), F.col(on).cast("string")))
+    return found.withColumn(key, F.when(F.col("_matches") > 1, failure).otherwise(F.col(key))).drop("_matches")
+
+
+def update_key(rows: DataFrame, members: DataFrame, on: str, key: str) -> DataFrame:
+    """Like `lookup_key`, but a row without a member keeps its `key`, and of several members the newest key wins."""
+    found = balanced_join(rows, members.groupBy(on).agg(F.max(key).alias("_found")), on, "left")
+    return found.withColumn(key, F.coalesce("_found", key)).drop("_found")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, on: str | Sequence[str], day: str) -> DataFrame:

@@ -5,7 +5,7 @@ Where a function takes a `weight`, that column says how many equal rows each row
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.rows import row_count
@@ -83,6 +83,22 @@ def duplicate_groups(
     return groups.where(F.col("occurrences") > 1)
 
 
+def nested_grain_profile(rows: DataFrame, grains: Mapping[str, Sequence[str]], weight: str | None = None) -> DataFrame:
+    """A `grain_profile` of grains that all contain the first, which must be fine enough to spread the rows.
+
+    Exact copies are counted, and one exchange on the first grain then serves all the others.
+    """
+    columns = list(dict.fromkeys(name for grain in grains.values() for name in grain))
+    counted = rows.groupBy(*columns).agg(row_count(weight).alias("_rows")).repartition(*next(iter(grains.values())))
+    total, figures = F.coalesce(F.sum("_rows"), F.lit(0)), {}
+    for number, (name, grain) in enumerate(grains.items()):
+        rest = [column for column in columns if column not in grain]
+        is_first = F.row_number().over(Window.partitionBy(*grain).orderBy(*rest)) == 1 if rest else F.lit(True)
+        counted, distinct = counted.withColumn(f"_first_{number}", is_first), F.count_if(f"_first_{number}")
+        figures[name] = {"total_rows": total, "distinct_rows": distinct, "surplus_rows": total - distinct}
+    return figures_by_name(counted, "grain", figures)
+
+
 def grain_profile(rows: DataFrame, grains: Mapping[str, Sequence[str]], weight: str | None = None) -> DataFrame:
     """Per candidate `grain`: `total_rows`, `distinct_rows`, and the `surplus_rows` that make it no key."""
     columns = list(dict.fromkeys(name for grain in grains.values() for name in grain))

@@ -7,7 +7,7 @@ from starforge.functions.json_text import json_struct, render_json
 from starforge.operators.documents import Nesting, nest_adjacent
 from starforge.operators.lookups import balanced_join, lookup_join
 from starforge.operators.ordering import number_rows, top_per_group
-from starforge.plans.loads.star import reporting_star
+from starforge.plans.loads.star import refreshed_star
 from starforge.plans.model import CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, Star
 from starforge.sources.files import export_json
 from starforge.sources.shop import Source
@@ -40,7 +40,8 @@ def cheapest_purchases(star: Star, name: str | None = None, count: int = CHEAPES
     if name is None:
         # Finding the dearest amount that can still qualify spares nearly all facts the join.
         lowest = purchases.select("purchase").orderBy("purchase").limit(count)
-        rows = _with_customer(star, purchases.where(F.col("purchase") <= lowest.agg(F.max("purchase")).scalar()))
+        cheap = purchases.where(F.col("purchase") <= lowest.agg(F.max("purchase")).scalar())
+        rows = top_per_group(cheap, ["customer_key"], ["purchase"], count).join(_customers(star), "customer_key")
     else:
         rows = _with_customer(star, purchases).where(F.col("customer_name") == name)
     return rows.select(*CUSTOMER_COLUMNS, "purchase").orderBy(*CHEAPEST_FIRST).limit(count)
@@ -63,7 +64,10 @@ def register_sql_functions(star: Star) -> None:
     """Offer `cheapest_purchases()` and `cheapest_purchases_of(name)` to `spark.sql` for this session."""
     spark = star.version.spark
     cheapest_purchases_document(star).createOrReplaceTempView("cheapest_purchases_overall")
-    cheapest_documents_by_name(star).createOrReplaceTempView("cheapest_purchases_by_name")
+    # Ranking only after the join lets the filter on the name reach the dimension, and spare other customers' facts.
+    by_name = top_per_group(_with_customer(star, _purchases(star)), ["customer_name"], CHEAPEST_FIRST, CHEAPEST_COUNT)
+    documents = nest_adjacent(by_name, ["customer_name"], CHEAPEST_FIRST, CUSTOMER_PURCHASES)
+    documents.createOrReplaceTempView("cheapest_purchases_by_name")
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION cheapest_purchases() RETURNS STRING "
         "RETURN SELECT max(json_text) FROM cheapest_purchases_overall"
@@ -121,29 +125,29 @@ def export_sorted_purchases(star: Star, folder: str | None = None) -> DataFrame:
 
 def cheapest_purchases_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten cheapest purchases, with their customers, as plain rows."""
-    return cheapest_purchases(reporting_star(Source(spark, source_dir)))
+    return cheapest_purchases(refreshed_star(Source(spark, source_dir)))
 
 
 def cheapest_purchases_json(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten cheapest purchases, with their customers, as one nested JSON array."""
-    return cheapest_purchases_document(reporting_star(Source(spark, source_dir)))
+    return cheapest_purchases_document(refreshed_star(Source(spark, source_dir)))
 
 
 def cheapest_purchases_json_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every customer name, its ten cheapest purchases as a nested JSON array."""
-    return cheapest_documents_by_name(reporting_star(Source(spark, source_dir)))
+    return cheapest_documents_by_name(refreshed_star(Source(spark, source_dir)))
 
 
 def customer_purchases_json_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Every buyer with all their purchases as a nested JSON document, also written to `folder`."""
-    return export_json(customer_documents(reporting_star(Source(spark, source_dir))), folder)
+    return export_json(customer_documents(refreshed_star(Source(spark, source_dir))), folder)
 
 
 def customer_purchases_paged_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Every buyer's purchases as nested JSON documents of bounded size, also written to `folder`."""
-    return export_json(customer_pages(reporting_star(Source(spark, source_dir))), folder)
+    return export_json(customer_pages(refreshed_star(Source(spark, source_dir))), folder)
 
 
 def purchases_sorted_export(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Every purchase with its customer and its place in one total order, also written to `folder`."""
-    return export_sorted_purchases(reporting_star(Source(spark, source_dir)), folder)
+    return export_sorted_purchases(refreshed_star(Source(spark, source_dir)), folder)

@@ -3,18 +3,20 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import date_attributes
 from starforge.operators.changes import Collation, exactly
-from starforge.operators.constraints import ConstraintError, Verdict, table_verdict
-from starforge.operators.history import Dimension, apply_changes, detect_changes, new_versions
+from starforge.operators.constraints import ConstraintError, Verdict, key_verdict, primary_key_violations, verdict
+from starforge.operators.history import Dimension, apply_changes, detect_changes, new_versions, open_versions
 from starforge.operators.ordering import next_key
 from starforge.operators.profiling import grain_profile, null_profile
 from starforge.operators.rows import any_of, union_all
 from starforge.plans import extracts
+from starforge.plans.loads.limits import NO_LIMITS, Limits
 from starforge.plans.model import (
     CALENDAR_DAYS,
     CALENDAR_START,
@@ -29,13 +31,14 @@ from starforge.plans.model import (
     PRODUCT_COLUMNS,
 )
 from starforge.session import in_parallel
-from starforge.sources.shop import Source
+from starforge.sources.shop import LATER, Source
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Draft, Version, Warehouse
 
 STAGE_CUSTOMER = Table("stage_customer", {**CUSTOMER_COLUMNS, "home_count": "bigint"})
 STAGE_PRODUCT = Table("stage_product", PRODUCT_COLUMNS)
 QUARANTINE_CUSTOMER = Table("quarantine_customer", {**STAGE_CUSTOMER.columns, "reason": "string"})
+QUARANTINE_PRODUCT = Table("quarantine_product", {**STAGE_PRODUCT.columns, "reason": "string"})
 STAGING_PROFILE = Table(
     "staging_profile",
     {"stage": "string", "finding": "string", "column_names": "string", "row_count": "bigint"},
@@ -78,7 +81,7 @@ def write_dimension(draft: Draft, dimension: Dimension, versions: DataFrame) ->
     The surrogate keys are row numbers, so the key that could repeat is a member with its start.
     """
     natural = replace(dimension.table, primary_key=(dimension.business_key, "valid_from"))
-    table_verdict(versions, natural, draft.read).require()
+    key_verdict(versions, natural).require()
     draft.replace(dimension.table, versions)
 
 
@@ -86,15 +89,15 @@ def _load_members(draft: Draft, dimension: Dimension, members: DataFrame, valid_
     write_dimension(draft, dimension, new_versions(members, dimension, valid_from))
 
 
-def _stage_customers(source: Source, draft: Draft) -> DataFrame:
+def _stage_customers(source: Source, draft: Draft, limits: Limits = NO_LIMITS) -> DataFrame:
     """Stage the customers and return them with the `reason`, if any, for which they can't be loaded."""
     staged = draft.replace(STAGE_CUSTOMER, extracts.staged_customers(source))
-    return staged.withColumn("reason", extracts.customer_rejection())
+    return staged.withColumn("reason", F.coalesce(extracts.customer_rejection(), limits.first_broken(CUSTOMER_COLUMNS)))
 
 
-def load_customers(source: Source, draft: Draft) -> None:
+def load_customers(source: Source, draft: Draft, limits: Limits = NO_LIMITS) -> None:
     """Stage, profile and sift the customers, and replace their dimension with one version of each."""
-    staged = _stage_customers(source, draft)
+    staged = _stage_customers(source, draft, limits)
     in_parallel(
         draft.spark,
         lambda: _load_members(draft, CUSTOMER, staged.where(F.isnull("reason")), HISTORY_START),
@@ -105,14 +108,20 @@ def load_customers(source: Source, draft: Draft) -> None:
 
 
 def load_products(
-    source: Source, draft: Draft, snapshot_date: date | None = HISTORY_START, valid_from: date = HISTORY_START
+    source: Source,
+    draft: Draft,
+    snapshot_date: date | None = HISTORY_START,
+    valid_from: date = HISTORY_START,
+    limits: Limits = NO_LIMITS,
 ) -> None:
     """Stage one snapshot with its category names, and replace the dimension with one version of each."""
     staged = draft.replace(STAGE_PRODUCT, extracts.with_categories(source, source.snapshot(snapshot_date)))
-    defaulted = extracts.default_categories(staged)
+    defaulted, broken = extracts.default_categories(staged), limits.first_broken(PRODUCT_COLUMNS)
+    if limits.columns:
+        draft.replace(QUARANTINE_PRODUCT, defaulted.withColumn("reason", broken).where(broken.isNotNull()))
     in_parallel(
         draft.spark,
-        lambda: _load_members(draft, PRODUCT, defaulted, valid_from),
+        lambda: _load_members(draft, PRODUCT, defaulted.where(broken.isNull()), valid_from),
         lambda: record_profile(draft, {"products": staged, "products with defaults": defaulted}, ["product_id"]),
     )
     note_applied(draft, DIM_PRODUCT, snapshot_date)
@@ -125,6 +134,22 @@ def load_calendar(draft: Draft, first_day: date = CALENDAR_START, days: int = CA
     draft.replace(DIM_DATE, draft.spark.range(days, numPartitions=1).withColumns(columns))
 
 
+def load_dimensions(
+    source: Source,
+    draft: Draft,
+    snapshot_date: date | None = HISTORY_START,
+    valid_from: date = HISTORY_START,
+    limits: Limits = NO_LIMITS,
+) -> None:
+    """Replace all three dimensions at once."""
+    in_parallel(
+        draft.spark,
+        lambda: load_customers(source, draft, limits),
+        lambda: load_products(source, draft, snapshot_date, valid_from, limits),
+        lambda: load_calendar(draft),
+    )
+
+
 def changes_table(dimension: Dimension) -> Table:
     """The staging table for the differences between a dimension and its next snapshot."""
     member = {name: dimension.table.columns[name] for name in (dimension.business_key, *dimension.attributes)}
@@ -142,6 +167,17 @@ def _count_valid_changes(changes: DataFrame, dimension: Dimension) -> int:
     return count
 
 
+def _check_versions(versions: DataFrame, dimension: Dimension) -> None:
+    """A merge keeps a sound dimension sound, so checking what it starts from and its changes checks its result."""
+    table = dimension.table
+    checks = {
+        "not_null": versions.where(any_of(map(F.isnull, table.columns))),
+        "primary_key": primary_key_violations(versions, table.primary_key),
+        "two_open_versions": primary_key_violations(open_versions(versions), [dimension.business_key]),
+    }
+    verdict(checks, table).require()
+
+
 def merge_snapshot(
     draft: Draft,
     dimension: Dimension,
@@ -149,20 +185,27 @@ def merge_snapshot(
     effective: date,
     tracked: Sequence[str] | None = None,
     collation: Collation = exactly,
+    undecided: DataFrame | None = None,
 ) -> DataFrame:
     """Merge a full snapshot into a stored dimension with type 2 history, and return the staged changes.
 
     An empty snapshot is taken for a missing extract and changes nothing; nor does the last snapshot when
     it comes again. A snapshot is refused if it repeats a key, brings a null, is older than the last one,
     or has that one's date but other rows, since a version would then end before it starts.
+
+    The `undecided` members were extracted too, but can't be used. They are neither added, changed nor closed.
     """
     table, staging = dimension.table, changes_table(dimension)
     refuse_older(draft, table, effective)
     versions = draft.read(table)
+    changes, extracted = detect_changes(versions, snapshot, dimension, tracked, collation), snapshot
+    if undecided is not None:
+        changes = changes.join(undecided, dimension.business_key, "left_anti")
+        extracted = union_all([snapshot, undecided])
     changes, snapshot_is_empty, first_key = in_parallel(
         draft.spark,
-        lambda: draft.replace(staging, detect_changes(versions, snapshot, dimension, tracked, collation)),
-        snapshot.isEmpty,
+        partial(draft.replace, staging, changes),
+        extracted.isEmpty,
         lambda: next_key(versions, dimension.key),
     )
     if snapshot_is_empty:
@@ -172,7 +215,12 @@ def merge_snapshot(
     if _count_valid_changes(changes, dimension):
         if effective == last_applied(draft, table):
             raise ConstraintError(f"{table.name} already holds a different snapshot of {effective}")
-        draft.replace(table, apply_changes(versions, changes, dimension, effective, first_key))
+        merged, _ = in_parallel(
+            draft.spark,
+            lambda: apply_changes(versions, changes, dimension, effective, first_key),
+            lambda: _check_versions(versions, dimension),
+        )
+        draft.replace(table, merged)
     note_applied(draft, table, effective)
     return changes
 
@@ -182,11 +230,23 @@ def merge_products(source: Source, draft: Draft, day: date, tracked: Sequence[st
     merge_snapshot(draft, PRODUCT, extracts.products(source, source.snapshot(day)), day, tracked)
 
 
-def merge_customers(source: Source, draft: Draft, effective: date) -> None:
-    """Merge the source's present customers: add new ones, version those who moved, close those who left."""
-    staged = _stage_customers(source, draft)
-    draft.replace(QUARANTINE_CUSTOMER, staged.where(F.isnotnull("reason")))
-    merge_snapshot(draft, CUSTOMER, staged.where(F.isnull("reason")), effective)
+def merge_customers(extract: Source, draft: Draft, effective: date, tracked: Sequence[str] | None = None) -> None:
+    """Merge an extract of the customers: add new ones, version those who changed, close those who left.
+
+    A customer with several homes or without a city is quarantined, and stays in the dimension as they were.
+    """
+    staged = _stage_customers(extract, draft)
+    rejected = draft.replace(QUARANTINE_CUSTOMER, staged.where(F.isnotnull("reason")))
+    merge_snapshot(draft, CUSTOMER, staged.where(F.isnull("reason")), effective, tracked, undecided=rejected)
+
+
+def merge_dimensions(source: Source, draft: Draft, day: date, customers: Source | None = None) -> None:
+    """Merge the catalogue snapshot of `day` and, if one is given, an extract of the `customers` as of that day."""
+    in_parallel(
+        draft.spark,
+        lambda: merge_products(source, draft, day),
+        lambda: customers and merge_customers(customers, draft, day),
+    )
 
 
 def customer_dimension_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,3 +284,13 @@ def product_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     with warehouse.load() as draft:
         merge_products(source, draft, FIRST_INCREMENT)
     return warehouse.read(DIM_PRODUCT)
+
+
+def customer_scd2_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension after the later extract of the customers has been merged into the initial one."""
+    warehouse = Warehouse.scratch(spark)
+    with warehouse.load() as draft:
+        load_customers(Source(spark, source_dir), draft)
+    with warehouse.load() as draft:
+        merge_customers(Source(spark, source_dir, LATER), draft, FIRST_INCREMENT)
+    return warehouse.read(DIM_CUSTOMER)

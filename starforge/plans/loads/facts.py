@@ -1,19 +1,26 @@
-"""The steps that every fact load shares: look up keys, stage, check, append and quarantine."""
+"""The steps that every fact load shares: look up keys, stage, check, append and quarantine.
 
+The staging table is read four times: for the primary key, the foreign keys, the facts and the quarantine.
+All counts and all rules on single rows are taken while it is written.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_literal
-from starforge.operators.constraints import table_verdict
+from starforge.operators.constraints import Verdict, missing_references
 from starforge.operators.history import open_versions
 from starforge.operators.lookups import balanced_join, lookup_join, lookup_key
-from starforge.operators.rows import first_reason
+from starforge.operators.rows import any_of, first_reason
 from starforge.plans import extracts
 from starforge.plans.loads.control import Run
-from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MONEY, MONEY_LIMIT, MONEY_TOTAL
+from starforge.plans.loads.dimensions import QUARANTINE_CUSTOMER, QUARANTINE_PRODUCT, STAGING_PROFILE
+from starforge.plans.loads.limits import NO_LIMITS, Limits
+from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MONEY_LIMIT, MONEY_TOTAL
 from starforge.session import in_parallel
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Draft, Version
@@ -22,61 +29,44 @@ from starforge.sources.warehouse import Draft, Version
 STREAMED = "fact_sales.streamed"
 
 FACT_KEYS = ("sales_order_id", *FACT_SALES.foreign_keys)
+MEASURES = ("order_qty", "line_total")
 
 _SALE = {"sales_order_id": "bigint", "product_id": "bigint", "customer_id": "bigint", "order_day": "date"}
+# A row stands for the `line_count` lines of an order and product that either all have both measures or all lack one.
+_SUMS = {"order_qty": "bigint", "line_total": MONEY_TOTAL, "line_count": "bigint"}
 STAGE_SALES = Table(
-    "stage_sales",
-    {
-        **_SALE,
-        **dict.fromkeys(FACT_SALES.foreign_keys, "bigint"),
-        "order_qty": "bigint",
-        "line_total": MONEY_TOTAL,
-        "line_count": "bigint",
-        "reason": "string",
-        "rejected_line": f"struct<order_qty: smallint, unit_price: {MONEY}>",
-    },
-)
-QUARANTINE_SALES = Table(
-    "quarantine_sales",
-    {**_SALE, "order_qty": "smallint", "unit_price": MONEY, "copies": "bigint", "reason": "string", "run_id": "bigint"},
+    "stage_sales", {**_SALE, **dict.fromkeys(FACT_SALES.foreign_keys, "bigint"), **_SUMS, "reason": "string"}
 )
+QUARANTINE_SALES = Table("quarantine_sales", {**_SALE, **_SUMS, "reason": "string", "run_id": "bigint"})
 
 
 @dataclass(frozen=True)
-class Outcome:
-    """How many lines a load staged, how many of them it loaded, and the last day among those."""
+class Staged:
+    """The written staging table, with what was counted on the way.
+
+    `rows_staged`, `rows_loaded` and the `nulls` per column count order lines; `faults` counts facts by broken rule.
+    """
 
+    rows: DataFrame
     rows_staged: int
     rows_loaded: int
     last_loaded_day: date | None
+    nulls: Mapping[str, int]
+    faults: Mapping[str, int]
 
+    def facts(self, run: Run) -> DataFrame:
+        return self.rows.where(F.isnull("reason")).select(*FACT_KEYS, *MEASURES, F.lit(run.run_id).alias("run_id"))
 
-def with_date_key(orders: DataFrame, version: Version) -> DataFrame:
-    days = version.read(DIM_DATE).selectExpr("calendar_date AS order_day", "date_key")
-    return orders.join(F.broadcast(days), "order_day", "left")
+    def rejected(self, run: Run) -> DataFrame:
+        # They are few, but every task has some; without a shuffle each would write a tiny file.
+        return self.rows.where(F.isnotnull("reason")).withColumn("run_id", F.lit(run.run_id)).hint("rebalance")
 
 
 def with_order_keys(orders: DataFrame, version: Version) -> DataFrame:
     """Add `customer_key` and `date_key`. Looking them up per order spares the far more numerous lines."""
     customers = open_versions(version.read(DIM_CUSTOMER))
-    return with_date_key(lookup_key(orders, customers, "customer_id", "customer_key"), version)
-
-
-def with_product_key(lines: DataFrame, version: Version) -> DataFrame:
-    """Add the key of the product's open version, whatever the order day. Two open versions fail the job."""
-    return lookup_key(lines, open_versions(version.read(DIM_PRODUCT)), "product_id", "product_key")
-
-
-def line_rejection() -> Column:
-    """Why a line with looked-up keys can't be loaded; null if it can."""
-    return first_reason(
-        {
-            "no_customer": F.isnull("customer_key"),
-            "no_product": F.isnull("product_key"),
-            "no_date": F.isnull("date_key"),
-            "null_measure": F.isnull("order_qty") | F.isnull("unit_price"),
-        }
-    )
+    days = version.read(DIM_DATE).selectExpr("calendar_date AS order_day", "date_key")
+    return lookup_key(orders, customers, "customer_id", "customer_key").join(F.broadcast(days), "order_day", "left")
 
 
 def line_sums() -> list[Column]:
@@ -87,52 +77,86 @@ def line_sums() -> list[Column]:
     ]
 
 
-def sum_lines(lines: DataFrame, reason: Column) -> DataFrame:
-    """Reduce lines with looked-up keys to the rows of the staging table, each standing for `line_count`.
+def keyed_sales(version: Version, ordered: DataFrame, lines: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
+    """Sum the `lines` that have been joined with their keyed orders, and add the product key and any `reason`.
 
-    Lines without a `reason` are summed per order and product; the others merge only with their exact
-    copies. The join with the orders has already brought an order's lines together, so this needs no shuffle.
+    That join has brought an order's lines together, so only their sums are shuffled again, to meet the product's
+    open version. A `reason` that the `ordered` lines already have comes first.
     """
-    as_written = F.when(F.isnotnull("reason"), F.struct("order_qty", "unit_price")).alias("rejected_line")
-    judged = lines.withColumn("reason", reason)
-    return judged.groupBy(*_SALE, *FACT_SALES.foreign_keys, "reason", as_written).agg(*line_sums())
+    grain = [name for name in (*_SALE, "customer_key", "date_key", "reason") if name in ordered.columns]
+    sales = ordered.groupBy(*grain, F.isnull(extracts.line_total())).agg(*line_sums())
+    sales = lookup_key(sales, open_versions(version.read(DIM_PRODUCT)), "product_id", "product_key", scan=lines)
+    sales = _with_broken_limit(sales, version.read(QUARANTINE_CUSTOMER), "customer", limits)
+    sales = _with_broken_limit(sales, version.read(QUARANTINE_PRODUCT), "product", limits)
+    unusable = first_reason(
+        {
+            "no_customer": F.isnull("customer_key") & F.isnull("customer_limit"),
+            "no_product": F.isnull("product_key") & F.isnull("product_limit"),
+            "no_date": F.isnull("date_key"),
+            "null_measure": F.isnull("line_total"),
+        }
+    )
+    reasons = [*{"reason"} & {*grain}, unusable, "customer_limit", "product_limit", limits.first_broken(MEASURES)]
+    return sales.withColumn("reason", F.coalesce(*reasons))
 
 
-def stage_sales(draft: Draft, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Empty the staging table and fill it with the lines of `orders`, their keys and any `reason`."""
-    keyed = balanced_join(with_product_key(lines, draft), with_order_keys(orders, draft), "sales_order_id", scan=lines)
-    return draft.replace(STAGE_SALES, sum_lines(keyed, line_rejection()))
+def _with_broken_limit(sales: DataFrame, quarantined: DataFrame, member: str, limits: Limits) -> DataFrame:
+    """Add `<member>_limit`: the column for whose limit the sale's customer or product was quarantined, if any."""
+    oversized = quarantined.where(F.col("reason").isin(limits.columns))
+    return lookup_join(sales, oversized.selectExpr(f"{member}_id", f"reason AS {member}_limit"), f"{member}_id", "left")
 
 
-def loadable(staged: DataFrame, run: Run) -> DataFrame:
-    """The facts that the staged sales give."""
-    sales = staged.where(F.isnull("reason"))
-    return sales.select(*FACT_KEYS, "order_qty", "line_total", F.lit(run.run_id).alias("run_id"))
+def write_staging(draft: Draft, sales: DataFrame) -> Staged:
+    """Empty the staging table and fill it with summed sales."""
+    loads = F.isnull("reason")
 
+    def lines_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("line_count"))), F.lit(0))
 
-def rejected(staged: DataFrame, run: Run) -> DataFrame:
-    """The distinct staged lines that can't load, as the source has them, with their number of `copies`."""
-    lines = staged.where(F.isnotnull("reason")).selectExpr(*_SALE, "rejected_line.*", "line_count AS copies", "reason")
-    # They are few, but every task has some; without a shuffle each would write a tiny file.
-    return lines.withColumn("run_id", F.lit(run.run_id)).hint("rebalance")
+    nulls = {name: lines_where(F.isnull(name)) for name in (*_SALE, *FACT_SALES.foreign_keys, *MEASURES)}
+    faults = {
+        "not_null": F.count_if(loads & any_of(map(F.isnull, (*FACT_KEYS, *MEASURES)))),
+        "amount_range": F.count_if(loads & (F.abs("line_total") >= MONEY_LIMIT)),
+    }
+    totals = {
+        "rows_staged": lines_where(F.lit(True)),
+        "rows_loaded": lines_where(loads),
+        "last_loaded_day": F.max(F.when(loads, F.col("order_day"))).cast("string"),
+    }
+    observation, figures = Observation(), nulls | faults | totals
+    observed = STAGE_SALES.conform(sales).observe(observation, *(value.alias(name) for name, value in figures.items()))
+    rows, found = draft.replace(STAGE_SALES, observed), observation.get
+    last_day = found["last_loaded_day"] and date.fromisoformat(found["last_loaded_day"])
+    counts = ({name: found[name] for name in names} for names in (nulls, faults))
+    return Staged(rows, found["rows_staged"], found["rows_loaded"], last_day, *counts)
 
 
-def check_facts(version: Version, facts: DataFrame) -> None:
-    """Stop the load unless the facts are complete, unique, in range and point at existing members."""
-    too_large = (F.col("line_total") >= MONEY_LIMIT) | (F.col("line_total") <= -MONEY_LIMIT)
-    table_verdict(facts, FACT_SALES, version.read, {"amount_range": too_large}).require()
+def stage_sales(draft: Draft, orders: DataFrame, lines: DataFrame, limits: Limits = NO_LIMITS) -> Staged:
+    """Stage the lines of `orders` with their keys and any `reason` for which they can't be loaded."""
+    ordered = balanced_join(lines, with_order_keys(orders, draft), "sales_order_id")
+    return write_staging(draft, keyed_sales(draft, ordered, lines, limits))
 
 
-def outcome_of(staged: DataFrame) -> Outcome:
-    loads, lines = F.isnull("reason"), F.col("line_count")
-    figures = staged.agg(F.sum(lines), F.sum(F.when(loads, lines)), F.max(F.when(loads, F.col("order_day"))))
-    rows_staged, rows_loaded, last_loaded_day = figures.collect()[0]
-    return Outcome(rows_staged or 0, rows_loaded or 0, last_loaded_day)
+def check_facts(version: Version, staged: Staged) -> int:
+    """Stop the load unless the staged facts are complete, unique, in range and point at existing members.
+
+    Returns the number of different orders and products among all staged lines, which the key check finds anyway.
+    """
+    loads = F.isnull("reason")
+    unknown_product = F.when(F.isnull("product_key"), F.col("product_id"))
+    keys = staged.rows.groupBy(*FACT_SALES.primary_key, unknown_product).agg(F.count_if(loads).alias("facts"))
+    (different, repeated), missing = in_parallel(
+        version.spark,
+        lambda: keys.agg(F.count("*"), F.count_if(F.col("facts") > 1)).first(),
+        lambda: missing_references(staged.rows.where(loads), FACT_SALES, version.read),
+    )
+    Verdict.of({**staged.faults, "primary_key": repeated, **missing}, FACT_SALES).require()
+    return different
 
 
-def _quarantine_once(run: Run, staged: DataFrame, mark: date | None) -> None:
+def _quarantine_once(run: Run, staged: Staged, mark: date | None) -> None:
     """Lines after the mark are extracted by every load until it passes them; quarantine them only once."""
-    lines = rejected(staged, run)
+    lines = staged.rejected(run)
     if run.draft.has_files(QUARANTINE_SALES):
         identity = ["sales_order_id", "product_id", "reason"]
         earlier = run.draft.read(QUARANTINE_SALES)
@@ -142,19 +166,25 @@ def _quarantine_once(run: Run, staged: DataFrame, mark: date | None) -> None:
     run.draft.append(QUARANTINE_SALES, lines)
 
 
-def append_sales(run: Run, staged: DataFrame, mark: date | None = None) -> Outcome:
-    """Append the facts of staged lines, which all lie after the `mark`, and quarantine the other lines.
+def _record_profile(draft: Draft, staged: Staged, different: int) -> None:
+    findings = [("nulls", name, count) for name, count in staged.nulls.items()]
+    findings.append(("duplicates", "sales_order_id,product_id", staged.rows_staged - different))
+    rows = [dict(zip(STAGING_PROFILE.columns, ("sales", *finding))) for finding in findings]
+    draft.append(STAGING_PROFILE, STAGING_PROFILE.literal(draft.spark, rows).coalesce(1))
+
+
+def append_sales(run: Run, staged: Staged, mark: date | None = None, *, profile: bool = False) -> None:
+    """Check and append the facts of staged lines, which all lie after the `mark`, and quarantine the other lines.
 
     An order has one day, so the new facts can't repeat a key of those up to the mark, which are therefore
-    neither read nor rewritten.
+    neither read nor rewritten. With `profile`, the staged lines' nulls and duplicates are recorded.
     """
-    draft, facts = run.draft, loadable(staged, run)
+    draft = run.draft
 
     def check_and_append() -> None:
-        check_facts(draft, facts)
-        draft.append(FACT_SALES, facts)
+        different = check_facts(draft, staged)
+        draft.append(FACT_SALES, staged.facts(run))
+        if profile:
+            _record_profile(draft, staged, different)
 
-    outcome, *_ = in_parallel(
-        draft.spark, lambda: outcome_of(staged), check_and_append, lambda: _quarantine_once(run, staged, mark)
-    )
-    return outcome
+    in_parallel(draft.spark, check_and_append, lambda: _quarantine_once(run, staged, mark))

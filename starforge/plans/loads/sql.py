@@ -1,6 +1,6 @@
 """What the loads leave in the warehouse, stated in DuckDB SQL straight from the source tables."""
 
-from starforge.plans.sql import FACT_MEASURES, query
+from starforge.plans.sql import CALENDAR_SPAN, FACT_MEASURES, query
 
 _FIRST_VERSION = "DATE '2011-05-31' AS valid_from, DATE '2099-12-31' AS valid_to"
 _SALE = "sales_order_id, product_id, customer_id, order_day"
@@ -103,3 +103,85 @@ PRODUCT_OVERWRITE_UPSERT = query(
 ORDER_SURROGATE_KEYS = """
 SELECT *, row_number() OVER (ORDER BY load_no, sales_order_id) AS order_key
 FROM (SELECT sales_order_id, if(received_at < TIMESTAMP '2014-01-01', 1, 2) AS load_no FROM order_headers)"""
+
+_MERGED_CUSTOMERS = """
+later_staged AS (
+    SELECT customer_id, concat(first_name, ' ', middle_name, ' ', last_name) AS customer_name, city,
+           count(*) OVER (PARTITION BY customer_id) = 1 AND city IS NOT NULL AS usable
+    FROM later_customer_accounts JOIN later_persons USING (person_id)
+    JOIN later_person_addresses USING (person_id) JOIN later_addresses USING (address_id)
+    WHERE store_id IS NULL AND address_type = 2
+),
+opened AS (
+    SELECT * EXCLUDE (usable) FROM later_staged WHERE usable EXCEPT SELECT * EXCLUDE (customer_key) FROM customers
+),
+ended AS (
+    SELECT customer_id FROM opened
+    UNION SELECT customer_id FROM customers ANTI JOIN later_staged USING (customer_id) WHERE EXISTS (FROM later_staged)
+),
+merged_customers AS (
+    SELECT *, DATE '2011-05-31' AS valid_from,
+           if(customer_id IN (FROM ended), DATE '2013-12-31', DATE '2099-12-31') AS valid_to
+    FROM customers
+    UNION ALL
+    SELECT (SELECT count(*) FROM customers) + row_number() OVER (ORDER BY customer_id), *,
+           DATE '2014-01-01', DATE '2099-12-31'
+    FROM opened
+)"""
+CUSTOMER_SCD2_MERGE = query(_MERGED_CUSTOMERS, "FROM merged_customers")
+
+WAREHOUSE_CUSTOMER_CHANGE_LOAD = query(
+    _MERGED_CUSTOMERS,
+    _MERGED_PRODUCTS,
+    f"""
+    SELECT sales_order_id, product_id, customer_id, customer_key, city, order_day,
+           buyer.valid_from AS customer_valid_from, item.valid_from AS product_valid_from, {FACT_MEASURES}
+    FROM order_lines JOIN merged_customers AS buyer USING (customer_id) JOIN merged_products AS item USING (product_id)
+    WHERE online_order_flag AND amount IS NOT NULL AND order_day {CALENDAR_SPAN}
+      AND greatest(order_day, DATE '2011-05-31') BETWEEN buyer.valid_from AND buyer.valid_to
+      AND greatest(order_day, DATE '2011-05-31') BETWEEN item.valid_from AND item.valid_to
+    GROUP BY ALL""",
+)
+
+STAGING_KEY_UPDATE = query(
+    _MERGED_CUSTOMERS,
+    _MERGED_PRODUCTS,
+    f"""
+    SELECT staged_sales.*, customer_key, product_key,
+           if(order_day {CALENDAR_SPAN}, order_day - DATE '2009-12-31', NULL) AS date_key,
+           buyer.valid_from AS customer_valid_from, item.valid_from AS product_valid_from
+    FROM staged_sales
+    LEFT JOIN (FROM merged_customers QUALIFY valid_from = max(valid_from) OVER (PARTITION BY customer_id)) AS buyer
+        USING (customer_id)
+    LEFT JOIN (FROM merged_products WHERE valid_to = DATE '2099-12-31') AS item USING (product_id)""",
+)
+
+WAREHOUSE_LIMITS_ENFORCEMENT = query(
+    """judged_customers AS (
+        SELECT customer_id,
+               CASE WHEN length(customer_name) > 100 THEN 'customer_name' WHEN length(city) > 30 THEN 'city'
+               END AS customer_fault,
+               row_number() OVER (PARTITION BY customer_fault ORDER BY customer_id) AS customer_no
+        FROM customers)""",
+    """judged_products AS (
+        SELECT product_id,
+               CASE WHEN length(product_name) > 50 THEN 'product_name'
+                    WHEN length(product_number) > 25 THEN 'product_number'
+                    WHEN length(product_category) > 50 THEN 'product_category'
+                    WHEN length(product_subcategory) > 50 THEN 'product_subcategory' END AS product_fault,
+               row_number() OVER (PARTITION BY product_fault ORDER BY product_id) AS product_no
+        FROM latest_products)""",
+    """sums AS (
+        SELECT sales_order_id, product_id, customer_id,
+               sum(order_qty)::BIGINT AS order_qty, sum(amount)::DECIMAL(38,4) AS line_total
+        FROM sales GROUP BY ALL)""",
+    """
+    SELECT sales_order_id, product_id, customer_id,
+           coalesce(customer_fault, product_fault,
+                    CASE WHEN order_qty NOT BETWEEN -32768 AND 32767 THEN 'order_qty'
+                         WHEN line_total NOT BETWEEN -922337203685477.5808 AND 922337203685477.5807 THEN 'line_total'
+                         ELSE 'loaded' END) AS outcome,
+           if(outcome = 'loaded', customer_no, NULL) AS customer_key,
+           if(outcome = 'loaded', product_no, NULL) AS product_key, order_qty, line_total
+    FROM sums JOIN judged_customers USING (customer_id) JOIN judged_products USING (product_id)""",
+)

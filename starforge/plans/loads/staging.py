@@ -4,13 +4,18 @@ from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starforge.operators.history import open_versions
+from starforge.operators.lookups import balanced_join, lookup_key, update_key
+from starforge.operators.ordering import next_key
 from starforge.operators.rows import repeat_rows
 from starforge.plans import extracts
 from starforge.plans.loads.control import Clock, Run, runs_in_time_order, utc_now
-from starforge.plans.model import FACT_SALES, MONEY
+from starforge.plans.loads.dimensions import load_dimensions, merge_dimensions
+from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FIRST_INCREMENT, MONEY
 from starforge.session import in_parallel
-from starforge.sources.shop import SNAPSHOTS, Source
+from starforge.sources.shop import LATER, SNAPSHOTS, Source
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Warehouse
 
@@ -26,6 +31,8 @@ STAGE_RAW_SALES = Table(
         "line_total": MONEY,
     },
 )
+# Per update of the raw sales' keys, how many of each were still null after it.
+NULL_KEY_COUNTS = Table("null_key_counts", dict.fromkeys(("update_no", *FACT_SALES.foreign_keys), "bigint"))
 STAGE_CATALOGUE = Table("stage_catalogue", SNAPSHOTS.columns)
 
 # What the catalogue job writes to the run log.
@@ -42,6 +49,22 @@ def stage_raw_sales(
         draft.append(STAGE_RAW_SALES, repeat_rows(sales, "copies"))
 
 
+def update_staged_keys(warehouse: Warehouse) -> None:
+    """Bring the surrogate keys of the stored raw sales up to date with the stored dimensions' open versions.
+
+    A sale whose customer has gone keeps the key it had, while a product or day without a row leaves a null.
+    Two rows for a product or day fail the update, which then changes nothing.
+    """
+    with warehouse.load() as draft:
+        stored, days = draft.read(STAGE_RAW_SALES), draft.read(DIM_DATE).withColumnRenamed("calendar_date", "order_day")
+        sales = update_key(stored, open_versions(draft.read(DIM_CUSTOMER)), "customer_id", "customer_key")
+        sales = lookup_key(sales, open_versions(draft.read(DIM_PRODUCT)), "product_id", "product_key", scan=stored)
+        sales = draft.replace(STAGE_RAW_SALES, lookup_key(sales, days, "order_day", "date_key", scan=stored))
+        nulls = sales.agg(*(F.count_if(F.isnull(key)).alias(key) for key in FACT_SALES.foreign_keys))
+        update_no = next_key(draft.read(NULL_KEY_COUNTS), "update_no")
+        draft.append(NULL_KEY_COUNTS, nulls.withColumn("update_no", F.lit(update_no)))
+
+
 def stage_catalogue(source: Source, warehouse: Warehouse, snapshot_date: date, clock: Clock = utc_now) -> None:
     """Replace the staged catalogue with one snapshot and log the run. A run that fails logs nothing."""
     with warehouse.load() as draft:
@@ -60,6 +83,26 @@ def sales_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(STAGE_RAW_SALES).drop(*FACT_SALES.foreign_keys)
 
 
+def staging_key_update(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw sales, keyed from the first dimensions and again after customers and products have changed."""
+    source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
+    stage_raw_sales(source, warehouse)
+    with warehouse.load() as draft:
+        load_dimensions(source, draft)
+    update_staged_keys(warehouse)
+    with warehouse.load() as draft:
+        merge_dimensions(source, draft, FIRST_INCREMENT, customers=Source(spark, source_dir, LATER))
+    update_staged_keys(warehouse)
+
+    version = warehouse.current()
+    sales = stored = version.read(STAGE_RAW_SALES)
+    for member, table in (("customer", DIM_CUSTOMER), ("product", DIM_PRODUCT)):
+        starts = version.read(table).selectExpr(f"{member}_key", f"valid_from AS {member}_valid_from")
+        sales = balanced_join(sales, starts, f"{member}_key", "left", scan=stored)
+    staged = [name for name in STAGE_RAW_SALES.columns if name not in FACT_SALES.foreign_keys]
+    return sales.select(*staged, *FACT_SALES.foreign_keys, "customer_valid_from", "product_valid_from")
+
+
 def load_run_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """The run log after the catalogue job has run at midnight on every snapshot date."""
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)

@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import midnight
-from starforge.operators.history import Dimension, new_versions
-from starforge.operators.lookups import balanced_join, join_as_of, lookup_join, within_key_range
+from starforge.operators.constraints import Verdict
+from starforge.operators.lookups import join_as_of, lookup_join, within_key_range
+from starforge.operators.rows import union_all
+from starforge.operators.skew import hot_shares
 from starforge.plans import extracts
 from starforge.plans.loads import dimensions, facts
 from starforge.plans.loads.control import HIGH_WATER_MARK, RUN_LOG, Run, read_mark, write_mark
 from starforge.plans.loads.dimensions import last_applied, note_applied
+from starforge.plans.loads.facts import MEASURES
+from starforge.plans.loads.limits import NO_LIMITS, STAR_LIMITS, Limits
 from starforge.plans.model import (
     CALENDAR_END,
     CUSTOMER,
@@ -30,7 +34,7 @@ from starforge.plans.model import (
     Star,
 )
 from starforge.session import in_parallel
-from starforge.sources.shop import ORDER_LINES, Source
+from starforge.sources.shop import LATER, ORDER_LINES, Source
 from starforge.sources.warehouse import Draft, Warehouse
 
 BACKFILL = "Backfill of late sales"
@@ -38,31 +42,48 @@ _CUTOFF = "initial_load.cutoff"
 
 _STAGING_TABLES = (dimensions.STAGE_CUSTOMER, dimensions.STAGE_PRODUCT, facts.STAGE_SALES)
 _STAR_TABLES = (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT_SALES)
-_CONTROL_TABLES = (HIGH_WATER_MARK, dimensions.STAGING_PROFILE, dimensions.QUARANTINE_CUSTOMER, facts.QUARANTINE_SALES)
+_CONTROL_TABLES = (HIGH_WATER_MARK, dimensions.STAGING_PROFILE)
+_QUARANTINE_TABLES = (dimensions.QUARANTINE_CUSTOMER, dimensions.QUARANTINE_PRODUCT, facts.QUARANTINE_SALES)
 
 _ORDER_AND_PRODUCT = ["sales_order_id", "product_id"]
 _SALE = (*_ORDER_AND_PRODUCT, "customer_id", "order_day")
 _KEYS = ("customer_key", "product_key", "date_key")
-_MEASURES = ("order_qty", "line_total")
 
 
-def _start_over(source: Source, draft: Draft, snapshot_date: date | None, valid_from: date | None = None) -> None:
+def _start_over(
+    source: Source, draft: Draft, snapshot_date: date | None, valid_from: date | None = None, limits: Limits = NO_LIMITS
+) -> None:
     """Create all tables empty and load the dimensions, keyed from 1. By default products start on their snapshot."""
     draft.progress.pop(facts.STREAMED, None)
-    draft.create(*_STAGING_TABLES, *_STAR_TABLES, *_CONTROL_TABLES)
+    draft.create(*_STAGING_TABLES, *_STAR_TABLES, *_CONTROL_TABLES, *_QUARANTINE_TABLES)
+    dimensions.load_dimensions(source, draft, snapshot_date, valid_from or snapshot_date, limits)
+
+
+def _load_from_scratch(source: Source, run: Run, orders: DataFrame, valid_from: date, limits: Limits) -> facts.Staged:
+    """Start over and stage the sales of `orders`. Their hot keys are sought while the dimensions load."""
+    draft, lines = run.draft, source.read(ORDER_LINES)
     in_parallel(
         draft.spark,
-        lambda: dimensions.load_customers(source, draft),
-        lambda: dimensions.load_products(source, draft, snapshot_date, valid_from or snapshot_date),
-        lambda: dimensions.load_calendar(draft),
+        lambda: _start_over(source, draft, run.snapshot_date, valid_from, limits),
+        lambda: hot_shares(orders, ["customer_id"]),
+        lambda: hot_shares(lines, ["sales_order_id"]),
+        lambda: hot_shares(lines, ["product_id"]),
     )
+    return facts.stage_sales(draft, orders, lines, limits)
 
 
-def _finish(run: Run, outcome: facts.Outcome, mark: date | None) -> None:
+def _refuse_broken_limits(draft: Draft, limits: Limits) -> None:
+    if limits.strict:
+        reasons = union_all(draft.read(table).select("reason") for table in _QUARANTINE_TABLES)
+        broken = reasons.where(F.col("reason").isin(limits.columns)).groupBy("reason").count()
+        Verdict.of({f"limits.{column}": count for column, count in broken.collect()}).require()
+
+
+def _finish(run: Run, staged: facts.Staged, mark: date | None) -> None:
     in_parallel(
         run.draft.spark,
         lambda: write_mark(run.draft, mark),
-        lambda: run.log(outcome.rows_staged, outcome.rows_loaded),
+        lambda: run.log(staged.rows_staged, staged.rows_loaded),
     )
     note_applied(run.draft, FACT_SALES, run.snapshot_date)
 
@@ -79,7 +100,11 @@ def _lines_near(source: Source, orders: DataFrame) -> DataFrame:
 
 
 def initial_load(
-    source: Source, warehouse: Warehouse, cutoff: date = INITIAL_CUTOFF, snapshot_date: date = HISTORY_START
+    source: Source,
+    warehouse: Warehouse,
+    cutoff: date = INITIAL_CUTOFF,
+    snapshot_date: date = HISTORY_START,
+    limits: Limits = NO_LIMITS,
 ) -> None:
     """Build the star for the first time, with the sales through `cutoff`, which becomes the mark.
 
@@ -91,36 +116,35 @@ def initial_load(
         if draft.has(FACT_SALES):
             raise ValueError(f"{warehouse.location} is loaded already; a full refresh starts it over")
         run = Run.start(draft, "Initial load", snapshot_date)
-        _start_over(source, draft, snapshot_date)
-        staged = facts.stage_sales(draft, extracts.online_orders(source, through=cutoff), source.read(ORDER_LINES))
-        profiled = {"sales": staged.drop("reason", "rejected_line")}
-        outcome, _ = in_parallel(
-            draft.spark,
-            lambda: facts.append_sales(run, staged),
-            lambda: dimensions.record_profile(draft, profiled, _ORDER_AND_PRODUCT, "line_count"),
-        )
-        _finish(run, outcome, cutoff)
+        staged = _load_from_scratch(source, run, extracts.online_orders(source, through=cutoff), snapshot_date, limits)
+        facts.append_sales(run, staged, profile=True)
+        _refuse_broken_limits(draft, limits)
+        _finish(run, staged, cutoff)
         draft.progress[_CUTOFF] = cutoff.isoformat()
 
 
-def incremental_load(source: Source, warehouse: Warehouse, snapshot_date: date) -> None:
+def incremental_load(
+    source: Source, warehouse: Warehouse, snapshot_date: date, customers: Source | None = None
+) -> None:
     """Merge a product snapshot, append the sales after the mark on current keys, and advance the mark.
 
-    Without a mark all sales are loaded. Orders dated beyond the calendar stay after the mark and wait.
+    An extract of the `customers` is merged along with the snapshot, as of the same day. Old facts keep the versions
+    they have. Without a mark all sales are loaded. Orders dated beyond the calendar stay after the mark and wait.
     """
     with warehouse.load() as draft:
         if not draft.has(DIM_CUSTOMER):
             dimensions.load_customers(source, draft)
         if not draft.has(DIM_DATE):
             dimensions.load_calendar(draft)
-        dimensions.merge_products(source, draft, snapshot_date)
+        dimensions.merge_dimensions(source, draft, snapshot_date, customers)
 
     with warehouse.load() as draft:
         run, mark = Run.start(draft, "Incremental load", snapshot_date), _mark_to_continue_from(draft)
         orders = extracts.online_orders(source, after=mark, through=CALENDAR_END)
-        outcome = facts.append_sales(run, facts.stage_sales(draft, orders, _lines_near(source, orders)), mark)
-        if outcome.rows_loaded or last_applied(draft, FACT_SALES) != snapshot_date:
-            _finish(run, outcome, outcome.last_loaded_day or mark)
+        staged = facts.stage_sales(draft, orders, _lines_near(source, orders))
+        facts.append_sales(run, staged, mark)
+        if staged.rows_loaded or last_applied(draft, FACT_SALES) != snapshot_date:
+            _finish(run, staged, staged.last_loaded_day or mark)
 
 
 def update_customers(source: Source, warehouse: Warehouse, effective: date) -> None:
@@ -129,14 +153,19 @@ def update_customers(source: Source, warehouse: Warehouse, effective: date) -> N
         dimensions.merge_customers(source, draft, effective)
 
 
-def full_refresh(source: Source, warehouse: Warehouse) -> None:
-    """Replace the star by one without history: the latest snapshot and the sales of every date."""
+def full_refresh(source: Source, warehouse: Warehouse, limits: Limits = NO_LIMITS) -> None:
+    """Replace the star by one without history: the latest snapshot and the sales of every date.
+
+    With `limits`, oversized customers, products and facts are quarantined, as are the sales of the former two.
+    """
     with warehouse.load() as draft:
         run = Run.start(draft, "Full refresh", source.latest_snapshot_date)
-        _start_over(source, draft, source.latest_snapshot_date, min([HISTORY_START, *source.snapshot_dates]))
-        staged = facts.stage_sales(draft, extracts.online_orders(source), source.read(ORDER_LINES))
-        outcome = facts.append_sales(run, staged)
-        _finish(run, outcome, outcome.last_loaded_day)
+        valid_from = min([HISTORY_START, *source.snapshot_dates])
+        staged = _load_from_scratch(source, run, extracts.online_orders(source), valid_from, limits)
+        in_parallel(
+            draft.spark, lambda: facts.append_sales(run, staged), lambda: _finish(run, staged, staged.last_loaded_day)
+        )
+        _refuse_broken_limits(draft, limits)
         draft.progress.pop(_CUTOFF, None)
         draft.drop(*_STAGING_TABLES, dimensions.changes_table(CUSTOMER), dimensions.changes_table(PRODUCT))
 
@@ -153,7 +182,7 @@ def recurring_loads(source: Source, warehouse: Warehouse) -> None:
 def _periodic_load(source: Source, draft: Draft, snapshot_date: date, next_date: date | None) -> None:
     """One snapshot, and the orders after the mark that were placed and received before the next one."""
     mark = _mark_to_continue_from(draft)
-    last_day = next_date - timedelta(days=1) if next_date else CALENDAR_END
+    last_day = next_date - timedelta(days=1) if next_date else None
     orders = extracts.online_orders(source, after=mark, through=last_day)
     if next_date:
         orders = orders.where(F.col("received_at") < midnight(next_date))
@@ -164,9 +193,9 @@ def _periodic_load(source: Source, draft: Draft, snapshot_date: date, next_date:
         lambda: _lines_near(source, orders),
         lambda: update_dimensions(source, draft, snapshot_date),
     )
-    outcome = facts.append_sales(run, facts.stage_sales(draft, orders, lines), mark)
-    covered = last_day if next_date else outcome.last_loaded_day
-    _finish(run, outcome, max(filter(None, (mark, covered)), default=None))
+    staged = facts.stage_sales(draft, orders, lines)
+    facts.append_sales(run, staged, mark)
+    _finish(run, staged, max(filter(None, (mark, last_day or staged.last_loaded_day)), default=None))
 
 
 def backfill_late_sales(source: Source, warehouse: Warehouse) -> int:
@@ -184,44 +213,25 @@ def backfill_late_sales(source: Source, warehouse: Warehouse) -> int:
         versions = draft.read(DIM_PRODUCT).select("product_id", "product_key", "valid_from", "valid_to")
         missing = join_as_of(missing, versions, "product_id", "order_day")
 
-        staged = draft.replace(facts.STAGE_SALES, missing.dropna(subset=facts.FACT_KEYS))
-        outcome = facts.append_sales(run, staged)
-        if outcome.rows_loaded:
-            run.log(outcome.rows_staged, outcome.rows_loaded)
-    return outcome.rows_loaded
-
+        staged = facts.write_staging(draft, missing.dropna(subset=facts.FACT_KEYS))
+        facts.append_sales(run, staged)
+        if staged.rows_loaded:
+            run.log(staged.rows_staged, staged.rows_loaded)
+    return staged.rows_loaded
 
-def reporting_star(source: Source) -> Star:
-    """The star of `full_refresh`, stored in scratch space for a report that has no warehouse to read.
-
-    Nobody would see its staging tables, profiles or quarantine, so only dimensions and facts are written.
-    """
-
-    def store(draft: Draft, dimension: Dimension, members: DataFrame) -> DataFrame:
-        stored = draft.replace(dimension.table, new_versions(members, dimension, HISTORY_START))
-        return stored.select(dimension.business_key, dimension.key)
 
+def refreshed_star(source: Source) -> Star:
+    """The star of a `full_refresh` into scratch space, for a report that has no warehouse to read."""
     warehouse = Warehouse.scratch(source.spark)
-    with warehouse.load() as draft:
-        customers, products, _ = in_parallel(
-            source.spark,
-            lambda: store(draft, CUSTOMER, extracts.customers(source)),
-            lambda: store(draft, PRODUCT, extracts.products(source, source.latest_snapshot())),
-            lambda: dimensions.load_calendar(draft),
-        )
-        orders = facts.with_date_key(extracts.online_orders(source), draft).where(F.isnotnull("date_key"))
-        orders = balanced_join(orders, customers, "customer_id")
-        lines = extracts.with_orders(extracts.measured(source.read(ORDER_LINES)), orders, products)
-        totals = lines.groupBy(*facts.FACT_KEYS)
-        draft.replace(FACT_SALES, totals.agg(*(F.sum(name).alias(name) for name in _MEASURES)))
-    return Star(warehouse.current())
+    full_refresh(source, warehouse)
+    return Star.open(warehouse)
 
 
 def warehouse_initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts after the first load, with their business keys read back through the dimensions."""
     warehouse = Warehouse.scratch(spark)
     initial_load(Source(spark, source_dir), warehouse)
-    return Star(warehouse.current()).sales().select(*_SALE, *_KEYS, *_MEASURES)
+    return Star(warehouse.current()).sales().select(*_SALE, *_KEYS, *MEASURES)
 
 
 def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,14 +239,35 @@ def warehouse_incremental_load(spark: SparkSession, source_dir: str) -> DataFram
     source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
     initial_load(source, warehouse)
     incremental_load(source, warehouse, FIRST_INCREMENT)
-    return Star(warehouse.current()).sales().select(*_SALE, "product_valid_from", *_KEYS, *_MEASURES)
+    return Star(warehouse.current()).sales().select(*_SALE, "product_valid_from", *_KEYS, *MEASURES)
 
 
 def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The facts after a full refresh, with their business keys read back through the dimensions."""
     warehouse = Warehouse.scratch(spark)
     full_refresh(Source(spark, source_dir), warehouse)
-    return Star(warehouse.current()).sales().select(*_SALE, *_KEYS, *_MEASURES)
+    return Star(warehouse.current()).sales().select(*_SALE, *_KEYS, *MEASURES)
+
+
+def warehouse_customer_change_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All facts after the first load and an increment that also changes customers, with the versions they point at."""
+    source, warehouse = Source(spark, source_dir), Warehouse.scratch(spark)
+    initial_load(source, warehouse)
+    incremental_load(source, warehouse, FIRST_INCREMENT, customers=Source(spark, source_dir, LATER))
+    sales = Star(warehouse.current()).sales("city", "valid_from AS customer_valid_from")
+    customer = ("customer_id", "customer_key", "city")
+    days = ("order_day", "customer_valid_from", "product_valid_from")
+    return sales.select(*_ORDER_AND_PRODUCT, *customer, *days, *MEASURES)
+
+
+def warehouse_limits_enforcement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales of a full refresh under the star's declared limits: loaded, or kept out by which column."""
+    warehouse = Warehouse.scratch(spark)
+    full_refresh(Source(spark, source_dir), warehouse, STAR_LIMITS)
+    loaded = Star(warehouse.current()).sales().withColumn("reason", F.lit("loaded"))
+    oversized = warehouse.read(facts.QUARANTINE_SALES).where(F.col("reason").isin(STAR_LIMITS.columns))
+    sales = union_all([loaded, oversized]).withColumnRenamed("reason", "outcome")
+    return sales.select(*_ORDER_AND_PRODUCT, "customer_id", "outcome", "customer_key", "product_key", *MEASURES)
 
 
 def warehouse_recurring_loads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,7 +276,7 @@ def warehouse_recurring_loads(spark: SparkSession, source_dir: str) -> DataFrame
     recurring_loads(Source(spark, source_dir), warehouse)
     star = Star(warehouse.current())
     sales = star.describe(star.sales(), RUN_LOG, "snapshot_date AS load_date")
-    return sales.select(*_SALE, "load_date", "product_valid_from", *_MEASURES)
+    return sales.select(*_SALE, "load_date", "product_valid_from", *MEASURES)
 
 
 def late_fact_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -255,4 +286,4 @@ def late_fact_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     backfill_late_sales(source, warehouse)
     star = Star(warehouse.current())
     sales = star.describe(star.sales(), RUN_LOG, f"message = '{BACKFILL}' AS backfilled")
-    return sales.select(*_SALE, "product_valid_from", *_MEASURES, "backfilled")
+    return sales.select(*_SALE, "product_valid_from", *MEASURES, "backfilled")

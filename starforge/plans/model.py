@@ -107,8 +107,11 @@ class Star:
             return rows.join(F.broadcast(members), key)
         return balanced_join(rows, members, key, scan=self.facts)
 
-    def sales(self) -> DataFrame:
-        """The facts with the business keys, the order day and the start of the product's version."""
+    def sales(self, *of_customer: str) -> DataFrame:
+        """The facts with the business keys, the order day and the start of the product's version.
+
+        `of_customer` names further columns of the customer's version.
+        """
         sales = self.describe(self.facts, DIM_DATE, "calendar_date AS order_day")
         sales = self.describe(sales, DIM_PRODUCT, "product_id", "valid_from AS product_valid_from")
-        return self.describe(sales, DIM_CUSTOMER, "customer_id")
+        return self.describe(sales, DIM_CUSTOMER, "customer_id", *of_customer)

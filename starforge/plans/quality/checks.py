@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.operators import constraints
 from starforge.operators.rows import union_all
 from starforge.plans import extracts
+from starforge.plans.loads.limits import STAR_LIMITS
 from starforge.sources import shop
 from starforge.sources.shop import Source
 
@@ -24,7 +25,7 @@ SOURCE_FOREIGN_KEYS = (
 )
 
 # The declared lengths of the text columns, and the greatest smallint quantity.
-DECLARED_BOUNDS = {"customer_name": 100, "city": 30, "product_name": 50, "product_number": 25, "order_qty": 32767}
+DECLARED_BOUNDS = {**STAR_LIMITS.lengths, "order_qty": max(STAR_LIMITS.ranges["order_qty"])}
 
 STAGED_FACT_KEY = ("customer_id", "product_id", "order_day", "sales_order_id")
 
@@ -72,8 +73,8 @@ def check_type_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_qty": (quantities.agg(F.sum("order_qty").alias("total")), "sales_order_id", F.abs("total")),
     }
     return union_all(
-        constraints.bound_violations(*sizes[name], allowed).select(F.lit(name).alias("column_name"), "*")
-        for name, allowed in DECLARED_BOUNDS.items()
+        constraints.bound_violations(*size, DECLARED_BOUNDS[name]).select(F.lit(name).alias("column_name"), "*")
+        for name, size in sizes.items()
     )
 
 

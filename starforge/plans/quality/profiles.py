@@ -78,7 +78,7 @@ def unused_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_grain_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far each candidate grain is from being a key of the staged sales."""
-    return profiling.grain_profile(extracts.staged_sales(Source(spark, source_dir)), CANDIDATE_GRAINS, "copies")
+    return profiling.nested_grain_profile(extracts.staged_sales(Source(spark, source_dir)), CANDIDATE_GRAINS, "copies")
 
 
 def repeat_purchase_groups(spark: SparkSession, source_dir: str) -> DataFrame:

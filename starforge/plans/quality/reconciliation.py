@@ -56,9 +56,9 @@ def quarantine_summary(warehouse: Warehouse) -> DataFrame:
         warehouse.read(QUARANTINE_SALES)
         .groupBy("run_id", "reason")
         .agg(
-            F.sum("copies").alias("line_count"),
+            F.sum("line_count").alias("line_count"),
             F.count_distinct("sales_order_id").alias("order_count"),
-            F.sum(extracts.line_total() * F.col("copies")).cast(MONEY_TOTAL).alias("amount"),
+            F.sum("line_total").cast(MONEY_TOTAL).alias("amount"),
         )
     )
 

@@ -12,7 +12,7 @@ from starforge.operators.profiling import count_members
 from starforge.operators.rows import first_reason, union_all
 from starforge.plans import extracts
 from starforge.plans.imports.surveys import SURVEY_LAYOUT
-from starforge.plans.loads.star import reporting_star
+from starforge.plans.loads.star import refreshed_star
 from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, MONEY_TOTAL, Star
 from starforge.sources.scratch import materialize
 from starforge.sources.shop import ACCOUNTS, PERSONS, Source
@@ -104,22 +104,22 @@ def top_products(star: Star, count: int = 10) -> DataFrame:
 
 def sales_by_city_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star's main report: revenue and units by city, category and month."""
-    return by_city_category_month(reporting_star(Source(spark, source_dir)))
+    return by_city_category_month(refreshed_star(Source(spark, source_dir)))
 
 
 def sales_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the weekdays of each year compare."""
-    return by_weekday(reporting_star(Source(spark, source_dir)))
+    return by_weekday(refreshed_star(Source(spark, source_dir)))
 
 
 def sales_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales at every level of the product hierarchy."""
-    return hierarchy_rollup(reporting_star(Source(spark, source_dir)))
+    return hierarchy_rollup(refreshed_star(Source(spark, source_dir)))
 
 
 def top_products_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best-selling products of each city."""
-    return top_products(reporting_star(Source(spark, source_dir)))
+    return top_products(refreshed_star(Source(spark, source_dir)))
 
 
 def sales_by_survey_segment(spark: SparkSession, source_dir: str) -> DataFrame:

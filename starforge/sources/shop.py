@@ -74,21 +74,28 @@ PEOPLE_FILES = Table(
 )
 PROMOTION_FILES = Table("promotion_files", {"file_id": "bigint", "layout": "string", "file_bytes": "binary"})
 
+CUSTOMER_TABLES = (ACCOUNTS, PERSONS, ADDRESSES, ADDRESS_LINKS)
+# The prefix of the second extract of the customer tables, which lies beside the first.
+LATER = "later_"
+
 
 class Source:
     """A folder that holds each source table as `<name>.parquet`, be that a file or a folder of files.
 
     A table's files are listed once, so all steps of a run see the same rows. Open a new `Source` for each run.
+    If a folder holds several extracts, the names of each one's tables start with its `prefix`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, prefix: str = ""):
         self.spark = apply_job_settings(spark)
         self.folder = str(folder).rstrip("/")
+        self.prefix = prefix
         self._scans: dict[str, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         if table.name not in self._scans:
-            self._scans[table.name] = self.spark.read.schema(table.ddl).parquet(f"{self.folder}/{table.name}.parquet")
+            path = f"{self.folder}/{self.prefix}{table.name}.parquet"
+            self._scans[table.name] = self.spark.read.schema(table.ddl).parquet(path)
         return self._scans[table.name]
 
     def read_for_parsing(self, table: Table) -> DataFrame:

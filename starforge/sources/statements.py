@@ -9,11 +9,11 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
-from starforge.operators.lookups import within_key_range
+from starforge.operators.lookups import key_range, lookup_join
 from starforge.operators.ordering import next_key, number_rows
 from starforge.operators.rows import delete_where, union_all, update_where
 from starforge.sources.table import Table
-from starforge.sources.warehouse import Draft, Transform, Warehouse
+from starforge.sources.warehouse import Days, Draft, Transform, Warehouse
 
 
 def insert_values(draft: Draft, table: Table, rows: Sequence[Mapping[str, Any]]) -> int:
@@ -42,25 +42,47 @@ def delete(draft: Draft, table: Table, condition: Column) -> int:
     return draft.rewrite(table, lambda stored: stored.where(condition), partial(delete_where, condition=condition))
 
 
+def delete_matching(draft: Draft, table: Table, keys: DataFrame) -> int:
+    """Delete the rows that equal a row of `keys` in all its columns. Returns their number."""
+    return draft.rewrite(
+        table,
+        find=lambda stored: lookup_join(stored, keys, keys.columns, "left_semi"),
+        edit=lambda stored: lookup_join(stored, keys, keys.columns, "left_anti"),
+    )
+
+
+def days_of(table: Table, rows: DataFrame) -> Days:
+    """The days on which rows for a table fall, if it is stored by day."""
+    return table.day and [day for (day,) in rows.selectExpr(f"string({table.day})").distinct().collect()]
+
+
 def merge(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> None:
     """Upsert rows, one per primary key. `combine` reduces stored and new rows together to one per key.
 
-    `rows` are read three times, so they should come straight from a written table.
+    Every file that is written holds one day or one range of the first key column, and new keys get files of their
+    own, so later merges go on touching few files. `rows` are read several times, so they should come straight from
+    a written table.
     """
-    key = list(table.primary_key)
-    matches = draft.rewrite(
-        table,
-        find=lambda stored: within_key_range(stored, rows, key[0]).join(rows, key, "left_semi"),
-        edit=lambda stored: combine(union_all([stored, rows])),
-    )
-    if not matches:
-        draft.append(table, rows)
+    key, days = list(table.primary_key), days_of(table, rows)
+
+    def clustered(unordered: DataFrame) -> DataFrame:
+        return unordered if table.day else unordered.repartitionByRange(key[0]).sortWithinPartitions(key[0])
+
+    def updated(stored: DataFrame) -> DataFrame:
+        return clustered(combine(union_all([stored, rows.join(stored, key, "left_semi")])))
+
+    new = rows
+    if draft.has_files(table, days):
+        before, nearby = draft.read(table, days), key_range(rows, key[0])
+        if draft.rewrite(table, lambda stored: stored.where(nearby).join(rows, key, "left_semi"), updated, days):
+            new = rows.join(before.where(nearby), key, "left_anti")
+    draft.append(table, clustered(new))
 
 
 def merge_computed(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> None:
     """Like `merge`, for rows that are expensive to compute: they pass through a staging table."""
     staging = Table(f"stage_{table.name}", table.columns)
-    merge(draft, table, draft.replace(staging, rows) if draft.has_files(table) else rows, combine)
+    merge(draft, table, draft.replace(staging, rows), combine)
     draft.drop(staging)
 
 

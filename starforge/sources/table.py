@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name, its columns with their SQL types, and its keys.
 
-    `foreign_keys` maps a column to the table whose column of the same name it points at.
+    `foreign_keys` maps a column to the table whose column of the same name it points at. `day` is a SQL
+    expression for a row's date; if it is given, every day's rows are stored in files of their own.
     """
 
     name: str
     columns: Mapping[str, str]
     primary_key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
+    day: str | None = None
 
     @property
     def ddl(self) -> str:

@@ -8,7 +8,7 @@ One job writes to a warehouse at a time. Files of earlier versions are never rem
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from posixpath import dirname
 from typing import Any
@@ -22,6 +22,10 @@ from starforge.sources.scratch import scratch_path
 from starforge.sources.table import Table
 
 Transform = Callable[[DataFrame], DataFrame]
+# Some `yyyy-MM-dd` days of a table that is stored by day, or None for the whole table.
+Days = Collection[str] | None
+
+_DAY = "stored_day"
 
 
 class Version:
@@ -39,17 +43,22 @@ class Version:
 
     @property
     def tables(self) -> list[Table]:
-        return [Table(name, entry["columns"]) for name, entry in sorted(self._tables.items())]
+        return [Table(name, entry["columns"], day=entry.get("day")) for name, entry in sorted(self._tables.items())]
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
-    def has_files(self, table: Table) -> bool:
-        return self.has(table) and bool(self._tables[table.name]["paths"])
+    def has_files(self, table: Table, days: Days = None) -> bool:
+        return bool(self._paths_of(table, days))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it has never been written."""
-        return self._read_paths(table, self._tables[table.name]["paths"] if self.has(table) else [])
+    def read(self, table: Table, days: Days = None) -> DataFrame:
+        """The table's rows; none if it has never been written. The files of other `days` aren't even listed."""
+        return self._read_paths(table, self._paths_of(table, days))
+
+    def _paths_of(self, table: Table, days: Days) -> list[str]:
+        paths = self._tables[table.name]["paths"] if self.has(table) else []
+        wanted = {f"{_DAY}={day}" for day in days or ()}
+        return [path for path in paths if days is None or wanted.intersection(path.split("/"))]
 
     def _read_paths(self, table: Table, paths: list[str]) -> DataFrame:
         if not paths:
@@ -89,11 +98,16 @@ class Draft(Version):
     def _write(self, table: Table, rows: DataFrame, kept: list[str] | None = None) -> DataFrame:
         """Write a new folder. Only then does the table gain it, and lose any paths that aren't `kept`."""
         path = self._folder.new_subfolder(f"tables/{table.name}/")
-        table.conform(rows).write.parquet(f"{self._folder.path}/{path}")
+        rows, location, written = table.conform(rows), f"{self._folder.path}/{path}", [path]
+        if table.day:
+            rows.withColumn(_DAY, F.expr(table.day)).hint("rebalance", _DAY).write.parquet(location, partitionBy=_DAY)
+            written = [f"{path}/{name}" for name in self._folder.names_in(path) if name.startswith(_DAY)]
+        else:
+            rows.write.parquet(location)
         if kept is not None:
             self._tables[table.name] = _entry(table, kept)
-        self._paths(table).append(path)
-        return self._read_paths(table, [path])
+        self._paths(table).extend(written)
+        return self._read_paths(table, written)
 
     def append_or_quarantine(self, table: Table, quarantine: Table, rows: DataFrame) -> DataFrame:
         """Add the rows that have a `reason` to `quarantine` and the others to `table`, in a single pass.
@@ -118,14 +132,14 @@ class Draft(Version):
         self._paths(quarantine).extend(rejected)
         return self._read_paths(quarantine, rejected)
 
-    def rewrite(self, table: Table, find: Transform, edit: Transform) -> int:
+    def rewrite(self, table: Table, find: Transform, edit: Transform, days: Days = None) -> int:
         """Edit the files that hold any row picked by `find`, and return the number of those rows.
 
         `edit` gets all rows of these files and returns what takes their place. Other files stay as they are.
         """
-        if not self.has_files(table):
+        if not self.has_files(table, days):
             return 0
-        stored = self.read(table).withColumn("_file", F.col("_metadata.file_path"))
+        stored = self.read(table, days).withColumn("_file", F.col("_metadata.file_path"))
         found = {_relative(file): count for file, count in find(stored).groupBy("_file").count().collect()}
         if found:
             # A folder that loses a file is from now on listed by its remaining files.
@@ -160,7 +174,7 @@ class Draft(Version):
 
 
 def _entry(table: Table, paths: list[str]) -> dict[str, Any]:
-    return {"columns": dict(table.columns), "paths": paths}
+    return {"columns": dict(table.columns), "day": table.day, "paths": paths}
 
 
 def _relative(file_uri: str) -> str:

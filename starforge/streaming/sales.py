@@ -1,13 +1,13 @@
 """Keeping the fact table and the daily sales current as order lines and orders arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookups import balanced_join, within_key_range
+from starforge.operators.lookups import balanced_join, key_range, within_key_range
 from starforge.plans import extracts
 from starforge.plans.loads import facts
 from starforge.plans.loads.control import Run
-from starforge.plans.model import FACT_SALES, MONEY_TOTAL
+from starforge.plans.model import DIM_PRODUCT, FACT_SALES, MONEY_TOTAL
 from starforge.session import in_parallel
 from starforge.sources import statements
 from starforge.sources.shop import ORDER_LINES, ORDERS, Source
@@ -33,35 +33,41 @@ def _add_up_facts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*facts.FACT_KEYS).agg(*totals, F.max("run_id").alias("run_id"))
 
 
-def _merge_facts(draft: Draft, sales: DataFrame) -> None:
-    facts.check_facts(draft, sales)
-    statements.merge(draft, FACT_SALES, sales, _add_up_facts)
+def _on_stored_keys(sales: DataFrame, draft: Draft, in_batch: Column) -> DataFrame:
+    """Give further lines of a stored fact that fact's keys, whichever versions have been opened since."""
+    identity, keys = ["sales_order_id", "product_id"], list(FACT_SALES.foreign_keys)
+    products = draft.read(DIM_PRODUCT).select("product_key", "product_id")
+    stored = balanced_join(draft.read(FACT_SALES).where(in_batch), products, "product_key")
+    found = sales.join(stored.select(*identity, F.struct(*keys).alias("stored")), identity, "left")
+    return found.withColumns({key: F.coalesce(f"stored.{key}", key) for key in keys})
+
+
+def _merge_facts(run: Run, staged: facts.Staged) -> None:
+    facts.check_facts(run.draft, staged)
+    statements.merge(run.draft, FACT_SALES, staged.facts(run), _add_up_facts)
 
 
 def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> None:
     """Merge arriving order lines into the fact table, on the open versions of the stored dimensions.
 
     No mark applies, so late lines load too. Lines of one order and product add up to one fact even if
-    they come in different batches. Lines of orders that aren't online are not sales; other lines that
-    can't load, those without an order included, are quarantined.
+    they come in different batches, and the fact keeps the keys that its first lines gave it. Lines of orders that
+    aren't online are not sales; other lines that can't load, those without an order included, are quarantined.
     """
 
     def load(draft: Draft, lines: DataFrame) -> None:
-        run = Run.start(draft, "Streamed order lines")
-        orders = facts.with_order_keys(within_key_range(extracts.orders(source), lines, "sales_order_id"), draft)
-        orders = orders.withColumn("has_order", F.lit(True))
-        found = balanced_join(facts.with_product_key(lines, draft), orders, "sales_order_id", "left", scan=lines)
+        run, in_batch = Run.start(draft, "Streamed order lines"), key_range(lines, "sales_order_id")
+        orders = facts.with_order_keys(extracts.orders(source).where(in_batch), draft)
+        found = balanced_join(lines, orders.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
         found = found.where(F.isnull("has_order") | F.col("online_order_flag"))
-        reason = F.when(F.isnull("has_order"), "no_order").otherwise(facts.line_rejection())
-        staged = draft.replace(facts.STAGE_SALES, facts.sum_lines(found, reason))
-
-        outcome, *_ = in_parallel(
+        found = found.withColumn("reason", F.when(F.isnull("has_order"), "no_order"))
+        staged = facts.write_staging(draft, _on_stored_keys(facts.keyed_sales(draft, found, lines), draft, in_batch))
+        in_parallel(
             draft.spark,
-            lambda: facts.outcome_of(staged),
-            lambda: _merge_facts(draft, facts.loadable(staged, run)),
-            lambda: draft.append(facts.QUARANTINE_SALES, facts.rejected(staged, run)),
+            lambda: _merge_facts(run, staged),
+            lambda: draft.append(facts.QUARANTINE_SALES, staged.rejected(run)),
+            lambda: run.log(staged.rows_staged, staged.rows_loaded),
         )
-        run.log(outcome.rows_staged, outcome.rows_loaded)
         draft.drop(facts.STAGE_SALES)
         draft.progress[facts.STREAMED] = True
 

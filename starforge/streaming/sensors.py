@@ -16,7 +16,7 @@ _READING = {"device_number": "int", "read_at": "timestamp_ntz", **measure_column
 _AVERAGED = ("temperature", "co2")
 
 STAGE_READINGS = Table("stage_readings", {**_READING, "reading_date": "date"})
-DISTINCT_READINGS = Table("distinct_readings", STAGE_READINGS.columns)
+DISTINCT_READINGS = Table("distinct_readings", STAGE_READINGS.columns, day="reading_date")
 QUARANTINE_READINGS = Table("quarantine_readings", QUARANTINE_SENSOR.columns)
 SENSOR_HOURS = Table(
     "sensor_hours",
@@ -28,6 +28,7 @@ SENSOR_HOURS = Table(
         **{f"{name}_count": "bigint" for name in _AVERAGED},
     },
     primary_key=("hour_start", "device_number"),
+    day="date(hour_start)",
 )
 SENSOR_LATEST = Table(
     "sensor_latest", {**_READING, "file_id": "bigint", "line_no": "int"}, primary_key=("device_number",)
@@ -52,15 +53,14 @@ def _add_up_hours(rows: DataFrame) -> DataFrame:
 def update_hourly_figures(inbox: Inbox, warehouse: Warehouse) -> None:
     """Add arriving readings to the sums of their hours. A reading that came before, in any file, adds nothing.
 
-    The readings seen so far are a table that only grows, of which a batch reads just its own days.
+    The hours and the readings seen so far are stored by day, and a batch touches only the files of its own days.
     Lines that are no readings are quarantined.
     """
 
     def add(draft: Draft, lines: DataFrame) -> None:
         draft.append_or_quarantine(STAGE_READINGS, QUARANTINE_READINGS, lines)
         arrived = draft.read(STAGE_READINGS)
-        days = [day for (day,) in arrived.selectExpr("string(reading_date)").distinct().collect()]
-        seen = draft.read(DISTINCT_READINGS).where(F.col("reading_date").isin(days))
+        seen = draft.read(DISTINCT_READINGS, statements.days_of(DISTINCT_READINGS, arrived))
         new = draft.append(DISTINCT_READINGS, arrived.distinct().subtract(seen))
         statements.merge_computed(draft, SENSOR_HOURS, _hours_of(new), _add_up_hours)
         draft.drop(STAGE_READINGS)

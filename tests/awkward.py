@@ -242,6 +242,16 @@ TABLES = {
     ],
 }
 
+# Person 1 moved away and 2 within the city, 3 was recased, 4 gained a home, 7 lost one of two, and the city of 5 was
+# lost. The account of 6 was closed, that of 10 became a reseller's, and account 30 is new.
+TABLES["later_customer_accounts"] = [*((number, number) for number in (1, 2, 3, 4, 5, 7, 8)), (10, 10, 5), (30, 2)]
+TABLES["later_persons"] = [*TABLES["persons"][:2], (3, " Ada ", "B", "LUND"), *TABLES["persons"][3:]]
+TABLES["later_addresses"] = [*TABLES["addresses"][:4], (5, "5 Row", None), (9, "9 Row", " oslo "), (10, "", "Bergen")]
+TABLES["later_person_addresses"] = [
+    (person, address, 2, "2013-01-01")
+    for person, address in [(1, 10), (2, 9), (3, 1), (4, 3), (4, 1), (5, 5), (7, 1), (10, 2)]
+]
+
 
 def with_hot_keys(count: int = 12_000) -> dict[str, list[tuple]]:
     """The same tables, in which one line, customer, account holder and address then have nearly all rows."""

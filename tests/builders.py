@@ -35,6 +35,8 @@ def write_table(path: Path, table: Table, rows: Sequence[tuple]) -> None:
 def write_source(folder: Path, **rows: Sequence[tuple]) -> str:
     for table in SOURCE_TABLES:
         write_table(folder / f"{table.name}.parquet", table, rows.pop(table.name, []))
+    for table in shop.CUSTOMER_TABLES:
+        write_table(folder / f"{shop.LATER}{table.name}.parquet", table, rows.pop(shop.LATER + table.name, []))
     assert not rows, f"no such source tables: {list(rows)}"
     return str(folder)
 

@@ -24,7 +24,7 @@ SESSION_SETTINGS = {
     "empty_dir": {},
     "lopsided_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"},
 }
-# Between them, these jobs reach the joins that set hot keys aside.
+# Between them, these jobs reach the joins that salt hot keys.
 LOPSIDED_JOBS = (
     "check_primary_keys",
     "city_standardisation",
@@ -36,6 +36,7 @@ LOPSIDED_JOBS = (
     "promotion_sales",
     "sales_by_city_as_was",
     "sales_hierarchy_rollup",
+    "staging_key_update",
     "warehouse_full_refresh",
 )
 

@@ -1,5 +1,6 @@
 """What the loads do besides their facts: control tables, quarantine, refusals, and recovery from stops."""
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ from starforge.operators.lookups import within_key_range
 from starforge.plans import extracts
 from starforge.plans.loads import dimensions, facts, staging, star
 from starforge.plans.loads.control import RUN_LOG, Run, read_mark, utc_now
+from starforge.plans.loads.limits import STAR_LIMITS
 from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, HISTORY_START, Star
 from starforge.plans.quality.checks import source_verdict
 from starforge.sources.shop import ORDER_LINES
@@ -127,9 +129,10 @@ def test_full_refresh_replaces_the_star_or_nothing(source, make_source, warehous
     star.full_refresh(source, warehouse)
     assert rows_of(warehouse.read(DIM_PRODUCT), "product_key", "product_name") == [(1, "hex bolt")]
     assert not [table.name for table in warehouse.current().tables if table.name.startswith("stage_")]
-    for_reports = star.reporting_star(source).version
+    for_reports = star.refreshed_star(source).version
     for table in (DIM_CUSTOMER, DIM_PRODUCT, DIM_DATE, FACT_SALES):
         assert rows_of(for_reports.read(table).drop("run_id")) == rows_of(warehouse.read(table).drop("run_id"))
+    assert rows_of(for_reports.read(FACT_SALES).select("run_id").distinct()) == [(1,)]
 
 
 def test_two_open_versions_fail_a_load(source, warehouse):
@@ -143,10 +146,10 @@ def test_two_open_versions_fail_a_load(source, warehouse):
 
 def test_fact_check_reports_every_broken_rule(spark, warehouse):
     fact = {"sales_order_id": 1, "product_key": 1, "customer_key": 1, "date_key": 1, "line_total": Decimal(10**14)}
-    broken = FACT_SALES.literal(spark, [fact, fact]).withColumn("line_total", F.col("line_total") * 10)
+    broken = facts.STAGE_SALES.literal(spark, [fact, fact]).withColumn("line_total", F.col("line_total") * 10)
     every_rule = "amount_range.*customer_key.*date_key.*not_null.*primary_key.*product_key"
-    with pytest.raises(ConstraintError, match=every_rule):
-        facts.check_facts(warehouse.current(), broken)
+    with pytest.raises(ConstraintError, match=every_rule), warehouse.load() as draft:
+        facts.check_facts(draft, facts.write_staging(draft, broken))
 
 
 def test_customer_who_moved_gets_a_new_version(source, make_source, warehouse):
@@ -187,3 +190,83 @@ def test_failed_run_logs_nothing_and_its_retry_logs_once(source, warehouse, stop
 def test_source_verdict_names_the_failed_checks(source):
     assert source_verdict(source).failures == {"primary_keys": 3}
     assert source_verdict(source, ["foreign_keys", "type_bounds"]).passed
+
+
+def test_the_last_recurring_load_quarantines_orders_beyond_the_calendar(make_source, warehouse):
+    far_off = {"order_headers": [(1, 1, "2031-01-01", True, "2014-01-01")], "order_details": [(1, 1, 1, "2")]}
+    star.recurring_loads(make_source(**{**small_shop.TABLES, **far_off}), warehouse)
+    assert rows_of(warehouse.read(facts.QUARANTINE_SALES), "sales_order_id", "reason") == [(1, "no_date")]
+    assert read_mark(warehouse.current()) == date(2013, 12, 31)
+
+
+def test_a_movers_old_facts_keep_the_old_version(source, make_source, warehouse, stop_before_version):
+    moved = make_source(**{**small_shop.TABLES, "person_addresses": [(1, 2, 2, "2013-12-01")]})
+    star.initial_load(source, warehouse)
+    stop_before_version(3, star.incremental_load, source, warehouse, NEW_YEAR, moved)
+    for _ in range(2):
+        star.incremental_load(source, warehouse, NEW_YEAR, customers=moved)
+    sales = rows_of(Star(warehouse.current()).sales("city"), "sales_order_id", "customer_key", "city")
+    assert sales == [(1, 1, "Oslo"), (3, 1, "Oslo"), (4, 2, "Bergen")]
+    assert (warehouse.read(DIM_CUSTOMER).count(), warehouse.read(RUN_LOG).count()) == (2, 2)
+    with pytest.raises(ConstraintError, match="already holds"):
+        star.update_customers(source, warehouse, date(2013, 6, 1))
+
+
+def test_rejected_customers_stay_as_they_were_and_a_damaged_dimension_is_refused(source, make_source, warehouse):
+    star.update_customers(source, warehouse, HISTORY_START)
+    before = rows_of(warehouse.read(DIM_CUSTOMER))
+    two_homes = [(1, 1, 2, "2011-01-01"), (1, 2, 2, "2013-01-01")]
+    star.update_customers(make_source(**{**small_shop.TABLES, "person_addresses": two_homes}), warehouse, NEW_YEAR)
+    assert rows_of(warehouse.read(DIM_CUSTOMER)) == before
+    assert rows_of(warehouse.read(dimensions.QUARANTINE_CUSTOMER), "reason") == [("repeated_business_key",)]
+
+    with warehouse.load() as draft:
+        draft.append(DIM_CUSTOMER, draft.read(DIM_CUSTOMER))
+    moved = make_source(**{**small_shop.TABLES, "person_addresses": two_homes[1:]})
+    with pytest.raises(ConstraintError, match="primary_key.*two_open_versions"):
+        star.update_customers(moved, warehouse, date(2014, 2, 1))
+
+
+def test_limits_quarantine_by_column_or_fail_the_load(make_source, warehouse):
+    # Customer 2's city and the numbers of products 2 and 3 are too long. Product 3 was never sold.
+    oversized = {
+        "addresses": [(1, "1 Row", "x" * 30), (2, "2 Row", "x" * 30 + " ")],
+        "person_addresses": [(1, 1, 2, "2011-01-01"), (2, 2, 2, "2011-01-01")],
+        "product_snapshots": [(number, "2011-05-31", "part", "N" * (24 + number)) for number in (1, 2, 3)],
+        "order_details": [(1, 1, 32767, "1"), (1, 2, 1, "1"), (2, 2, 1, "1"), (3, 1, 32767, "1"), (3, 1, 1, "1")],
+    }
+    oversized["order_details"] += [(4, 1, 1, "922337203685477.5807"), (5, 1, 1000, "922337203685477.5808")]
+    source = make_source(**{**small_shop.TABLES, **oversized})
+    with pytest.raises(ConstraintError, match="city.*line_total.*order_qty.*product_number"):
+        star.full_refresh(source, warehouse, replace(STAR_LIMITS, strict=True))
+    assert warehouse.current().tables == []
+
+    star.full_refresh(source, warehouse, STAR_LIMITS)
+    assert rows_of(warehouse.read(FACT_SALES), "sales_order_id") == [(1,), (4,)]
+    rejected = rows_of(warehouse.read(facts.QUARANTINE_SALES), "sales_order_id", "reason")
+    assert rejected == [(1, "product_number"), (2, "city"), (3, "order_qty"), (5, "line_total")]
+    assert rows_of(warehouse.read(dimensions.QUARANTINE_PRODUCT), "product_id") == [(2,), (3,)]
+    assert rows_of(warehouse.read(dimensions.QUARANTINE_CUSTOMER), "customer_id", "reason") == [(2, "city")]
+
+
+def test_staged_sales_keep_a_removed_customers_key_but_not_a_removed_products(make_source, warehouse):
+    returning = [*small_shop.TABLES["product_snapshots"], (1, "2014-02-01", "bolt", "B"), (2, "2014-02-01", "nut", "N")]
+    source = make_source(**{**small_shop.TABLES, "product_snapshots": returning})
+    staging.stage_raw_sales(source, warehouse, after=date(2013, 12, 31))
+    with warehouse.load() as draft:
+        dimensions.load_dimensions(source, draft)
+    staging.update_staged_keys(warehouse)
+    with warehouse.load() as draft:
+        without_the_buyer = make_source(**{**small_shop.TABLES, "customer_accounts": [(2, 2)]})
+        dimensions.merge_dimensions(source, draft, NEW_YEAR, without_the_buyer)
+    staging.update_staged_keys(warehouse)
+    expected = [(1, None, 1470, 5), (1, 3, 1466, 4)]
+    assert rows_of(warehouse.read(staging.STAGE_RAW_SALES), *FACT_SALES.foreign_keys, "sales_order_id") == expected
+    assert rows_of(warehouse.read(staging.NULL_KEY_COUNTS)) == [(1, 0, 0, 0), (2, 0, 1, 0)]
+
+    with warehouse.load() as draft:
+        draft.append(DIM_DATE, draft.read(DIM_DATE))
+    version = warehouse.current().number
+    with pytest.raises(Exception, match="More than one date_key"):
+        staging.update_staged_keys(warehouse)
+    assert warehouse.current().number == version

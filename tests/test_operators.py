@@ -59,7 +59,8 @@ def test_enrich_overwrites_matched_rows_even_with_null(spark):
 def test_key_lookup_fails_only_when_a_row_meets_two_members(spark):
     members = spark.sql("SELECT * FROM VALUES (1, 10), (2, 20), (2, 21) AS t(id, key)")
     assert rows_of(lookups.lookup_key(spark.range(2), members, "id", "key")) == [(0, None), (1, 10)]
-    assert rows_of(lookups.lookup_key(spark.range(2, 3), members, "id", "key", strict=False)) == [(2, 21)]
+    keyed = spark.range(3).withColumn("key", F.lit(7))
+    assert rows_of(lookups.update_key(keyed, members, "id", "key")) == [(0, 7), (1, 10), (2, 21)]
     with pytest.raises(Exception, match="More than one key for id 2"):
         lookups.lookup_key(spark.range(3), members, "id", "key").collect()
 
@@ -98,7 +99,7 @@ def test_hot_key_is_split_although_the_lookup_was_grouped_by_it(spark, settings)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_rows_of_a_hot_key_stay_out_of_the_shuffle(spark, settings, many_partitions, how):
+def test_rows_of_a_hot_key_are_spread_over_tasks(spark, settings, many_partitions, how):
     facts = spark.range(60_000, numPartitions=8).selectExpr("array(0, NULL, id % 999)[int(id % 3)] AS key")
     members = spark.range(900).selectExpr("id AS key", "-id AS name")
     with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
@@ -142,6 +143,7 @@ def test_grain_profile_counts_weighted_rows_and_equal_nulls(spark):
         expected.append((name, total, distinct, total - distinct))
     frame = spark.createDataFrame(table, "a int, b int, c string, copies long")
     assert rows_of(profiling.grain_profile(frame, grains, "copies")) == sorted(expected)
+    assert rows_of(profiling.nested_grain_profile(frame, grains, "copies")) == sorted(expected)
 
 
 def test_members_are_counted_once_per_label_beyond_one_word(spark):
@@ -210,8 +212,7 @@ def test_a_hot_key_is_one_group(spark, settings):
         assert rows_of(groups.groupBy("group_id", "group_size").count()) == [(1, 15_000, 15_000)]
 
 
-@pytest.mark.parametrize("small_remainder", [0, 1000])
-def test_groups_follow_long_chains_and_crowded_keys(spark, small_remainder):
+def test_groups_follow_long_chains_and_crowded_keys(spark):
     ids = random.Random(5).sample(range(-(10**15), 10**15), 400)
     chain = [(member, f"chain {place + side}") for place, member in enumerate(ids[:40]) for side in (0, 1)]
     crowd = [(member, "crowd") for member in ids[39:170]]
@@ -226,5 +227,5 @@ def test_groups_follow_long_chains_and_crowded_keys(spark, small_remainder):
     expected = sorted((member, min(others), len(others)) for member, others in group.items() if len(others) > 1)
 
     table = spark.createDataFrame(links, "member long, key string")
-    assert rows_of(connected_groups(table, "member", ["key"], small_remainder)) == expected
+    assert rows_of(connected_groups(table, "member", ["key"])) == expected
     assert Counter(size for _, _, size in expected)[170] == 170

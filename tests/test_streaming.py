@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from starforge.plans.history.versions import load_product_history, product_scd2_history
 from starforge.plans.loads.control import RUN_LOG
-from starforge.plans.loads.dimensions import load_calendar, load_customers
+from starforge.plans.loads.dimensions import load_calendar, load_customers, load_dimensions, merge_dimensions
 from starforge.plans.loads.facts import QUARANTINE_SALES
 from starforge.plans.loads.star import recurring_loads
 from starforge.plans.model import DIM_PRODUCT, FACT_SALES
@@ -116,3 +116,42 @@ def test_resent_and_late_sensor_lines(warehouse, inbox, deliver, crash):
     assert hours == [(7, datetime(2020, 1, 1), 1, None, None), (7, datetime(2020, 1, 9, 10), 3, 64.0, 500.0)]
     assert rows_of(warehouse.read(sensors.QUARANTINE_READINGS)) == [(5, 3, "junk", "line")]
     assert rows_of(warehouse.read(sensors.SENSOR_LATEST), "device_number", "file_id", "temperature") == [(7, 5, 62)]
+
+
+def test_a_fact_stays_one_when_its_dimensions_change_between_batches(source, make_source, warehouse, inbox, deliver):
+    with warehouse.load() as draft:
+        load_dimensions(source, draft)
+    deliver(shop.ORDER_LINES, [(1, 1, 2, "1.5")])
+    sales.load_arriving_lines(inbox, source, warehouse)
+    touched = set(warehouse.read(FACT_SALES).inputFiles())
+    deliver(shop.ORDER_LINES, [(3, 1, 1, "7")])
+    sales.load_arriving_lines(inbox, source, warehouse)
+    untouched = set(warehouse.read(FACT_SALES).inputFiles()) - touched
+
+    moved = make_source(**{**small_shop.TABLES, "person_addresses": [(1, 2, 2, "2013-12-01")]})
+    with warehouse.load() as draft:
+        merge_dimensions(source, draft, date(2014, 1, 1), moved)
+    deliver(shop.ORDER_LINES, [(1, 1, 3, "1"), (4, 1, 1, "2")])
+    sales.load_arriving_lines(inbox, source, warehouse)
+    stored = warehouse.read(FACT_SALES)
+    expected = [(1, 1, 1, 6), (3, 1, 1, 7), (4, 3, 2, 2)]
+    assert rows_of(stored, "sales_order_id", "product_key", "customer_key", "line_total") == expected
+    assert untouched and untouched < set(stored.inputFiles())
+    assert stored.select("_metadata.file_path").distinct().count() == 3
+
+
+def test_files_of_untouched_days_survive_a_batch(warehouse, inbox, deliver, many_partitions):
+    def files_by_day(table):
+        return dict(warehouse.read(table).selectExpr(f"day({table.day})", "_metadata.file_path").collect())
+
+    lines = [f"{device};2020-01-0{day};10:00:00;60;;;" for device in range(9) for day in (1, 2, 3)]
+    deliver(shop.SENSOR_LINES, [(1, number, "2020-02-01", line) for number, line in enumerate(lines, 1)])
+    sensors.update_hourly_figures(inbox, warehouse)
+    hours, readings = files_by_day(sensors.SENSOR_HOURS), files_by_day(sensors.DISTINCT_READINGS)
+    deliver(shop.SENSOR_LINES, [(2, 1, "2020-02-02", "4;2020-01-02;10:30:00;62;;;")])
+    sensors.update_hourly_figures(inbox, warehouse)
+
+    assert [day for day, file in files_by_day(sensors.SENSOR_HOURS).items() if file != hours[day]] == [2]
+    assert len(set(readings.values())) == 3
+    assert len(warehouse.current().read(sensors.DISTINCT_READINGS, ["2020-01-03"]).inputFiles()) == 1
+    assert rows_of(sensors.hourly_figures(warehouse).groupBy("mean_temperature").count()) == [(60.0, 26), (61.0, 1)]
