@@ -10,14 +10,17 @@ from starforge.functions.convert import INTEGER_TYPES, TEXT_TYPES, base_type, tr
 BYTE_ORDER_MARK = "\ufeff"
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def parse_strict_json(text: Column) -> Column:
-    """The text as a variant if, after any byte-order mark, all of it is one JSON value; else null.
+    """The text as a variant if, after any byte-order mark, all of it is one JSON value within the parser's limits.
 
     Spark stops reading after the first value. To notice what follows, the text is parsed as the first
     entry of an array whose second and last entry must come out as the text's own hash.
     """
-    body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    seal = F.xxhash64(text)
+    body, seal = without_byte_order_mark(text), F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.filter(
         F.array(sealed.cast("array<variant>")),

@@ -1,6 +1,6 @@
 """Shredding JSON and XML documents into typed rows, and nesting rows into JSON."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,13 @@ from starforge.functions.json_text import (
     json_struct,
     parse_strict_json,
     render_json,
+    without_byte_order_mark,
 )
+from starforge.functions.large_json import Outline, read_large_json, tagged_scalar
 from starforge.functions.xml_text import is_plain_xml, parse_xml_children, plain_xml_children
 from starforge.operators.rows import any_of, first_reason, with_computed
 from starforge.session import apply_job_settings
+from starforge.shipping import ship_package
 
 
 @dataclass(frozen=True)
@@ -43,14 +46,46 @@ def _names(fields: Sequence[Field]) -> list[str]:
     return list(dict.fromkeys(field.name for field in fields))
 
 
-def _typed(element: Column, fields: Sequence[Field]) -> list[Column]:
-    return [json_scalar(element[field.name], field.sql_type).alias(field.column) for field in fields]
+@dataclass(frozen=True)
+class _Members:
+    """How the members of an object are read: as variants, or in the form that `read_large_json` gives them."""
+
+    scalar: Callable[[Column, str], Column]
+    is_filled: Callable[[Column], Column]
+    objects: Callable[[Column, list[str]], Column]
+
+    def typed(self, element: Column, fields: Sequence[Field]) -> Column:
+        """The fields of an array's entry as a struct; null if the entry is no object."""
+        values = (self.scalar(element[field.name], field.sql_type).alias(field.column) for field in fields)
+        return F.when(element.isNotNull(), F.struct(*values))
+
+    def all_typed(self, objects: Column, fields: Sequence[Field]) -> Column:
+        return F.transform(objects, lambda element: self.typed(element, fields))
+
+    def any_lost(self, objects: Column, typed: Column, fields: Sequence[Field]) -> Column:
+        """Whether typing has turned any value into null."""
+
+        def lost(raw: Column, converted: Column) -> Column:
+            return any_of(self.is_filled(raw[field.name]) & converted[field.column].isNull() for field in fields)
+
+        return F.array_contains(F.zip_with(objects, typed, lost), True)
+
 
+_VARIANTS = _Members(json_scalar, is_filled, json_objects)
+_TAGGED = _Members(tagged_scalar, F.isnotnull, lambda nested, _: nested)
 
-def with_json(files: DataFrame, text: str) -> DataFrame:
-    """Add `document`: the `text` column as a variant, or null if it isn't strict JSON."""
-    apply_job_settings(files.sparkSession)
-    return with_computed(files, {"document": parse_strict_json(F.col(text))})
+
+def with_json(files: DataFrame, text: str, outline: Outline | None = None, root: str | None = None) -> DataFrame:
+    """Add the `text` column parsed: as the variant `document` or, if that can't hold it, as `large`.
+
+    Both are null unless the text is strict JSON. See `read_large_json`, which gets only the refused texts, and
+    names one by the row's other columns if it fails.
+    """
+    ship_package(apply_job_settings(files.sparkSession))
+    parsed = with_computed(files, {"document": parse_strict_json(F.col(text))})
+    refused = F.when(F.isnull("document"), without_byte_order_mark(F.col(text)))
+    name = F.concat_ws(" ", *(F.col(column).cast("string") for column in files.columns if column != text))
+    return with_computed(parsed, {"large": read_large_json(refused, name, outline, root)})
 
 
 def shred_json(files: DataFrame, text: str, fields: Sequence[Field], root: str | None = None) -> DataFrame:
@@ -60,20 +95,17 @@ def shred_json(files: DataFrame, text: str, fields: Sequence[Field], root: str |
     from 1; a rejected one gives a single row with the `reason`. Undeclared keys are ignored. No shuffle.
     """
     array = F.col("document") if root is None else json_member(F.col("document"), root)
-    rows = with_computed(with_json(files, text), {"objects": json_objects(array, _names(fields))})
-    typed = F.transform("objects", lambda element: F.struct(*_typed(element, fields)))
-    rows = with_computed(rows, {"typed": typed})
-
-    def lost_value(raw: Column, converted: Column) -> Column:
-        return any_of(is_filled(raw[field.name]) & converted[field.column].isNull() for field in fields)
-
+    rows = with_json(files, text, dict.fromkeys(_names(fields)), root)
+    rows = with_computed(rows, {"objects": json_objects(array, _names(fields))})
+    forms = ((_VARIANTS, F.col("objects")), (_TAGGED, F.col("large.objects")))
+    rows = with_computed(rows, {"typed": F.coalesce(*(form.all_typed(objects, fields) for form, objects in forms))})
     reason = first_reason(
         {
             "no_text": F.isnull(text),
-            "invalid_json": F.isnull("document"),
-            "no_array": F.isnull("objects"),
-            "not_an_object": F.exists("objects", F.isnull),
-            "wrong_value": F.array_contains(F.zip_with("objects", "typed", lost_value), True),
+            "invalid_json": F.isnull("document") & F.isnull("large"),
+            "no_array": F.isnull("typed"),
+            "not_an_object": F.exists("typed", F.isnull),
+            "wrong_value": any_of(form.any_lost(objects, F.col("typed"), fields) for form, objects in forms),
         }
     )
     accepted = F.isnull("reason")
@@ -94,20 +126,24 @@ def shred_nested_json(
     `element_no` and `child_no` are the positions from 1. Nothing is rejected: entries that aren't
     objects are passed over, and a value of the wrong kind is null.
     """
-    kept = [name for name in files.columns if name != text]
-    elements = json_objects(F.col("document"), [*_names(parent_fields), key])
-    parents = with_json(files, text).select(*kept, F.posexplode(elements).alias("element_index", "element"))
-    children = json_objects(F.col("element")[key], _names(child_fields))
+    outline = {**dict.fromkeys(_names(parent_fields)), key: dict.fromkeys(_names(child_fields))}
+
+    def families(form: _Members, objects: Column) -> Column:
+        def family(element: Column) -> Column:
+            children = form.all_typed(form.objects(element[key], _names(child_fields)), child_fields)
+            return F.struct(form.typed(element, parent_fields).alias("parent"), children.alias("children"))
+
+        return F.transform(objects, family)
+
+    kept, variants = [name for name in files.columns if name != text], json_objects(F.col("document"), list(outline))
+    found = F.coalesce(families(_VARIANTS, variants), families(_TAGGED, F.col("large.objects")))
     return (
-        parents.select(
-            *kept,
-            (F.col("element_index") + 1).alias("element_no"),
-            *_typed(F.col("element"), parent_fields),
-            children.alias("children"),
-        )
+        with_json(files, text, outline)
+        .select(*kept, F.posexplode(found))
+        .select(*kept, (F.col("pos") + 1).alias("element_no"), "col.parent.*", "col.children")
         .select("*", F.posexplode("children").alias("child_index", "child"))
         .where(F.isnotnull("child"))
-        .select("*", (F.col("child_index") + 1).alias("child_no"), *_typed(F.col("child"), child_fields))
+        .select("*", (F.col("child_index") + 1).alias("child_no"), "child.*")
         .drop("children", "child_index", "child")
     )
 

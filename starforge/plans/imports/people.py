@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starforge.functions.json_text import BYTE_ORDER_MARK
 from starforge.operators.constraints import verdict
 from starforge.operators.documents import Field, field_columns, shred_json, shred_nested_json, with_json
-from starforge.operators.rows import first_reason, union_all
+from starforge.operators.rows import first_reason
+from starforge.sources import statements
 from starforge.sources.files import read_whole_files
 from starforge.sources.scratch import materialize
 from starforge.sources.shop import PEOPLE_FILES, Source
@@ -49,13 +50,15 @@ def _file_rows(spark: SparkSession, files: DataFrame | str) -> DataFrame:
 
 
 def import_people(files: DataFrame | str, warehouse: Warehouse, strict: bool = False) -> DataFrame:
-    """Append the people of the files not seen before, with 0 for a missing balance; return the table.
+    """Append the people of the files not loaded before, with 0 for a missing balance; return the table.
 
-    A file with any fault is quarantined whole. In `strict` mode it fails the import instead.
+    A file with any fault is quarantined whole. In `strict` mode it fails the import instead. A quarantined file is
+    tried again whenever it is delivered, so it loads once it has been repaired.
     """
     with warehouse.load() as draft:
-        seen = union_all(draft.read(table).select("file_id") for table in (PEOPLE, QUARANTINE_PEOPLE))
-        new_files = _file_rows(warehouse.spark, files).join(seen.distinct(), "file_id", "left_anti")
+        loaded = draft.read(PEOPLE).select("file_id").distinct()
+        new_files = _file_rows(warehouse.spark, files).join(loaded, "file_id", "left_anti")
+        statements.delete_matching(draft, QUARANTINE_PEOPLE, new_files.select("file_id"))
         people = shred_json(new_files, "file_text", PERSON_FIELDS).fillna(0.0, "money_in_bank")
         rejected = draft.append_or_quarantine(PEOPLE, QUARANTINE_PEOPLE, people)
         if strict:
@@ -107,8 +110,8 @@ def describe_files(files: DataFrame) -> DataFrame:
         F.length("file_text").cast("bigint").alias("char_count"),
         F.sha2("file_text", 256).alias("text_sha256"),
         F.col("file_text").startswith(BYTE_ORDER_MARK).eqNullSafe(True).alias("has_bom"),
-        shape.alias("shape"),
-        elements.alias("element_count"),
+        F.coalesce("large.shape", shape).alias("shape"),
+        F.coalesce("large.length", elements).alias("element_count"),
     )
 
 
