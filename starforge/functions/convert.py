@@ -81,7 +81,12 @@ def try_convert(text: Column, sql_type: str) -> Column:
     raise ValueError(f"Text can't be converted to {sql_type}")
 
 
+def or_fail(converted: Column, text: Column, expected: str) -> Column:
+    """A value that was converted from `text`. Text that gave null fails the job."""
+    failure = F.raise_error(F.concat(F.lit(f"Not a valid {expected}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(converted, failure))
+
+
 def convert(text: Column, sql_type: str) -> Column:
     """Like `try_convert`, but text that doesn't convert fails the job."""
-    failure = F.raise_error(F.concat(F.lit(f"Not a valid {sql_type}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(try_convert(text, sql_type), failure))
+    return or_fail(try_convert(text, sql_type), text, sql_type)

@@ -97,3 +97,19 @@ SELECT device_number, read_at, temperature, humidity,
                         / (tt * hh - th * th)
         FROM moments WHERE tt * hh - th * th > 1e-12 * tt * hh) AS predicted_dew_point
 FROM settled WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND dew_point IS NULL"""
+
+_NULL_MEASURES = " + ".join(f"({_measure(field, precision)} IS NULL)::INT" for _, field, precision in _TABLE_MEASURES)
+SENSOR_STRICT_LOAD = f"""
+WITH {_LOG_LINES},
+judged AS (
+    SELECT file_id, line_no, len(fields) = 7 AS is_raw, {_NULL_MEASURES} AS nulls,
+           CASE WHEN is_raw AND device_number IS NULL THEN 'device_number'
+                WHEN is_raw AND reading_date IS NULL THEN 'reading_date' END AS fault
+    FROM log_lines
+)
+SELECT file_id, if(count(fault) > 0, 'failed', 'loaded') AS status, count(*) FILTER (is_raw) AS raw_rows,
+       if(status = 'loaded', raw_rows, 0) AS loaded_rows,
+       if(status = 'loaded', coalesce(sum(nulls) FILTER (is_raw), 0), 0)::BIGINT AS null_measures,
+       min(line_no) FILTER (fault IS NOT NULL) AS bad_line_no,
+       min_by(fault, line_no) FILTER (fault IS NOT NULL) AS bad_field
+FROM judged GROUP BY file_id"""

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from starforge import Source
 from starforge.functions import xml_text
+from starforge.operators import documents
 from starforge.operators.constraints import ConstraintError
 from starforge.operators.documents import Field
 from starforge.plans import sql
 from starforge.plans.imports import people, promotions, surveys
 from starforge.plans.reports.sales import sales_by_survey_segment
-from starforge.plans.sensors import ingest
+from starforge.plans.sensors import ingest, strict
 from starforge.plans.sensors.readings import ANALYSIS_PRECISION
 from starforge.sources.files import read_lines
 from tests.builders import rows_of, write_files
@@ -34,7 +35,10 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, settings
     lines = [f"{number} €" * (number % 4) for number in range(1, 400)]
     folder = write_files(tmp_path, {"big one.txt": "\r\n".join(lines).encode("cp1252")})
     with settings({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0}):
-        assert rows_of(read_lines(spark, folder), "line_no", "line_text") == list(enumerate(lines, start=1))
+        numbered = read_lines(spark, folder)
+        assert rows_of(numbered, "line_no", "line_text") == list(enumerate(lines, start=1))
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "line_text" not in plan[plan.index("Exchange") :]
 
 
 def test_sensor_folder_is_loaded_once_with_its_rejects(tmp_path, warehouse):
@@ -117,6 +121,65 @@ def test_staged_files_are_judged_as_a_strict_parser_would(spark):
     assert rows_of(spark.sql("SELECT file_id, file_text FROM delivered")) == list(enumerate(texts))
 
 
+def test_a_repaired_people_file_loads_and_a_broken_one_fails_every_strict_run(tmp_path, warehouse):
+    folder = write_files(tmp_path / "people", {"a.json": b"[{} {}]", "b.json": b"["})
+    people.import_people(folder, warehouse)
+    with pytest.raises(ConstraintError, match=r"valid_files \(2\)"):
+        people.import_people(folder, warehouse, strict=True)
+    write_files(tmp_path / "people", {"a.json": b"[{}, {}]"})
+    assert people.import_people(folder, warehouse).count() == 2
+    assert rows_of(warehouse.read(people.QUARANTINE_PEOPLE), "file_name") == [("b.json",)]
+
+
+def test_valid_files_beyond_the_parsers_limits_load_and_malformed_ones_do_not(spark, tmp_path, warehouse):
+    valid = [f'"{"x" * 21_000_000}"', "[" * 1_000 + "]" * 1_000, "9" * 5_000, '[{"]":' * 60_000 + "1" + "}]" * 60_000]
+    malformed = ["[" * 60_000 + "1 2" + "]" * 60_000, "[" * 60_000 + "]" * 59_999, "0" + "9" * 5_000]
+    person = '{"Name": "A", "JobTitle": "B", "Money_In_Bank": 2, "Children": [7, {"Age": 3}], "ignored": %s}'
+    arrays = {f"{number}.json": f"[{person % value}]" for number, value in enumerate(valid + malformed)}
+    plain = write_files(tmp_path / "plain", {name: text.encode() for name, text in arrays.items()})
+    objects = {name: f'{{"persons": {text}}}'.encode() for name, text in arrays.items()}
+    wrapped = write_files(tmp_path / "wrapped", objects)
+
+    assert rows_of(people.import_people(plain, warehouse), "job_title", "money_in_bank") == [("B", 2.0)] * 4
+    assert rows_of(warehouse.read(people.QUARANTINE_PEOPLE), "reason") == [("invalid_json",)] * 3
+    assert rows_of(people.import_employees(wrapped, warehouse), "job_title") == [("B",)] * 4
+    assert rows_of(people.import_children(plain, warehouse), "parent_name", "child_no", "age") == [("A", 2, 3)] * 4
+    shapes = rows_of(people.describe_files(people.stage_files(spark, plain)), "shape", "element_count")
+    assert shapes == [("array", 1)] * 4 + [("invalid", None)] * 3
+
+
+def test_an_array_too_large_for_a_variant_loads(tmp_path, warehouse):
+    person = b'{"JobTitle": "B", "ignored": "' + b"x" * 14_000 + b'"}'
+    folder = write_files(tmp_path / "people", {"large.json": b"[" + b",".join([person] * 10_000) + b"]"})
+    assert people.import_people(folder, warehouse).where("job_title = 'B'").count() == 10_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [people.people_json_import, people.wrapped_json_import, people.people_children_import, people.json_file_staging],
+)
+def test_both_json_readers_agree(spark, awkward_dir, sample_dir, monkeypatch, job):
+    expected = [rows_of(job(spark, folder)) for folder in (awkward_dir, sample_dir)]
+    monkeypatch.setattr(documents, "parse_strict_json", lambda text: F.try_parse_json(F.concat(F.lit("?"), text)))
+    assert [rows_of(job(spark, folder)) for folder in (awkward_dir, sample_dir)] == expected
+
+
+def test_a_logger_file_loads_wholly_or_not_at_all(spark, tmp_path, warehouse):
+    good, bad_day = b"7;2020-01-06;junk;65,24;;x;68,4\r\n", b"7;2020-02-30;;;;;\r\n"
+    folder = write_files(tmp_path / "logs", {"a": good * 2 + b"short", "b": good + bad_day + b"-7;;;;;;", "c": b"none"})
+    loaded = [("loaded", 0, 0, 0, None, None), ("loaded", 2, 2, 4, None, None)]
+    failed = ("failed", 3, 0, 0, 2, "reading_date")
+    assert rows_of(strict.load_logs_strictly(folder, warehouse).drop("file_id")) == [failed, *loaded]
+    with pytest.raises(Exception, match="Not a valid date: 2020-02-30"), warehouse.load() as draft:
+        strict.append_readings(draft, draft.read(strict.STAGE_RAW_FILES))
+    assert warehouse.read(strict.FILE_READINGS).count() == 2
+
+    write_files(tmp_path / "logs", {"b": good})
+    strict.load_logs_strictly(folder, warehouse)
+    tables = strict.FILE_READINGS, strict.QUARANTINE_LINES, strict.QUARANTINE_FILES
+    assert [warehouse.read(table).count() for table in tables] == [3, 2, 0]
+
+
 def node_text(node) -> str:
     is_text = node.nodeType in (node.TEXT_NODE, node.CDATA_SECTION_NODE)
     return node.data if is_text else "".join(map(node_text, node.childNodes))
