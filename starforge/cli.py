@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from starforge.plans.cleansing.consolidation import consolidate_customers
 from starforge.plans.exports import purchases
 from starforge.plans.imports import people, promotions, surveys
 from starforge.plans.loads import maintenance, staging, star
+from starforge.plans.loads.limits import STAR_LIMITS, Limits
 from starforge.plans.model import Star
 from starforge.plans.quality.checks import require_clean_source
 from starforge.plans.quality.reconciliation import quarantine_summary
 from starforge.plans.reports import sales as reports
 from starforge.plans.sensors.ingest import ingest_logs
+from starforge.plans.sensors.strict import load_logs_strictly
 from starforge.session import start_session
 from starforge.sources import statements
 from starforge.sources.scratch import release_scratch
@@ -34,6 +37,7 @@ WAREHOUSE_COMMANDS = {
     "update-customers": star.update_customers,
     "backfill": star.backfill_late_sales,
     "stage-sales": staging.stage_raw_sales,
+    "update-staged-keys": staging.update_staged_keys,
     "stage-catalogue": staging.stage_catalogue,
     "upsert-products": maintenance.upsert_products,
     "consolidate-customers": consolidate_customers,
@@ -45,6 +49,7 @@ WAREHOUSE_COMMANDS = {
     "import-promotions": promotions.import_promotions,
     "import-surveys": surveys.import_surveys,
     "import-sensor-logs": ingest_logs,
+    "import-sensor-files": load_logs_strictly,
     "stream-order-lines": sales.load_arriving_lines,
     "stream-daily-sales": sales.update_daily_sales,
     "stream-snapshots": products.merge_arriving_snapshots,
@@ -59,11 +64,20 @@ WAREHOUSE_COMMANDS = {
     "export-purchases": purchases.export_sorted_purchases,
 }
 
+
+def _limits(mode: str) -> Limits:
+    if mode not in ("quarantine", "fail"):
+        raise argparse.ArgumentTypeError("choose quarantine or fail")
+    return replace(STAR_LIMITS, strict=mode == "fail")
+
+
 # A command offers those of these options that its function has as parameters.
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
     "source": {"help": "folder of the source tables"},
     "warehouse": {"help": "location of the warehouse"},
+    "customers": {"help": "folder of a newer extract of the customer tables"},
+    "limits": {"type": _limits, "metavar": "{quarantine,fail}", "help": "enforce the declared lengths and ranges"},
     "inbox": {"type": Inbox, "help": "folder in which Parquet files arrive"},
     "files": {"help": "folder of the files to read"},
     "folder": {"help": "new folder for the exported files"},
@@ -83,6 +97,7 @@ OPTIONS = {
 _OPTION_FOR = {"source_dir": "source", "star": "warehouse"}
 _OPENERS = {
     "source": Source,
+    "customers": Source,
     "warehouse": Warehouse,
     "star": lambda spark, location: Star.open(Warehouse(spark, location)),
 }
