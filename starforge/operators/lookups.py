@@ -33,10 +33,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", scan: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    scan: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """A `lookup_join` that spreads the rows of hot keys over several tasks; see `salt_hot_keys`."""
-    return lookup_join(*salt_hot_keys(rows, lookup, _names(on), scan), how).drop(SALT)
+    return lookup_join(*salt_hot_keys(rows, lookup, _names(on), scan, spread_by), how).drop(SALT)
 
 
 def key_range(wanted: DataFrame, key: str) -> Column:
@@ -78,13 +83,15 @@ def flatten_hierarchy(rows: DataFrame, levels: Sequence[tuple[str, DataFrame]])
     return rows
 
 
-def lookup_key(rows: DataFrame, members: DataFrame, on: str, key: str, scan: DataFrame | None = None) -> DataFrame:
+def lookup_key(
+    rows: DataFrame, members: DataFrame, on: str, key: str, scan: DataFrame | None = None, spread_by: str | None = None
+) -> DataFrame:
     """Set the surrogate `key` for the business key `on`; to null where no member has it.
 
     No row is dropped or repeated: a row that finds several members fails the job.
     """
     keys = members.groupBy(on).agg(F.max(key).alias(key), F.count("*").alias("_matches"))
-    found = balanced_join(rows.drop(key), keys, on, "left", rows if scan is None else scan)
+    found = balanced_join(rows.drop(key), keys, on, "left", rows if scan is None else scan, spread_by)
     failure = F.raise_error(F.concat(F.lit(f"More than one {key} for {on} "), F.col(on).cast("string")))
     return found.withColumn(key, F.when(F.col("_matches") > 1, failure).otherwise(F.col(key))).drop("_matches")
 
@@ -107,9 +114,9 @@ def join_as_of(rows: DataFrame, versions: DataFrame, on: str | Sequence[str], da
     return rows.join(versions, [*same_member, valid], "left").drop(*theirs)
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str, scan: DataFrame | None = None) -> DataFrame:
+def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:
     """A `join_as_of` that spreads the rows of hot keys over several tasks; see `salt_hot_keys`."""
-    return join_as_of(*salt_hot_keys(rows, versions, [on], scan), day).drop(SALT)
+    return join_as_of(*salt_hot_keys(rows, versions, [on]), day).drop(SALT)
 
 
 def lookup_period(rows: DataFrame, day: str, starts: Sequence[date]) -> DataFrame:

@@ -17,6 +17,8 @@ from starforge.operators.sketches import frequent_values
 # A key is hot from this share of the rows, so there are little more than a hundred.
 HOT_SHARE = 0.01
 SALT = "_salt"
+# Salts are hashed to tasks, so it takes many small ones to fill those evenly.
+_SALTS_PER_TASK = 32
 
 # A source or warehouse hands out one DataFrame per table and run, so each key is sketched once in a run.
 _known_shares: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
@@ -31,36 +33,39 @@ def hot_shares(scan: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return known[tuple(keys)]
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """A number that a retried task gives the row again: from its place in its file, which tells even copies apart.
+def _with_row_hash(rows: DataFrame, spread_by: str | None) -> DataFrame:
+    """Add a number as `SALT` that tells even copies apart, and that a retried task gives each row again.
 
-    Rows that come from no file, such as aggregates, are hashed by their values.
+    It is the hash of the row's place in its file or, for computed rows, in its sorted partition.
     """
+    if spread_by:
+        return rows.withColumn(SALT, F.xxhash64(spread_by))
     try:
-        return F.xxhash64(rows.metadataColumn("_metadata")["row_index"])
+        return rows.withColumn(SALT, F.xxhash64(rows.metadataColumn("_metadata")["row_index"]))
     except AnalysisException:
-        return F.xxhash64(*rows.columns)
+        ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+        return ordered.withColumn(SALT, F.xxhash64(F.monotonically_increasing_id()))
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], scan: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], scan: DataFrame | None = None, spread_by: str | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a `SALT` among them if any key is hot. Each side is still read once.
 
-    A hot key's rows are dealt out over enough salts to fill half a task each, and only its rows of the `lookup` are
-    repeated for them. Hot keys are sought in `rows` or, if those are costly to compute, in the table `scan` behind
-    them.
+    The rows of a key that would fill half a task are dealt out over several salts, and only its rows of the `lookup`
+    are repeated for them. Hot keys are sought in `rows` or, if those are costly to compute, in the table `scan`
+    behind them. `spread_by` can name a column that is known to vary within a key, which spares computed rows a sort.
     """
-    half_tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = hot_shares(rows if scan is None else scan, keys)
-    salts = {key: ceil(share * half_tasks) for key, share in shares.items() if share * half_tasks > 1}
+    salts = {key: ceil(share * tasks * _SALTS_PER_TASK) for key, share in shares.items() if share * tasks > 0.5}
     if not salts:
         return rows, lookup, list(keys)
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     by_key = F.expr(f"map({', '.join(f'{hashed}L, {number}' for hashed, number in salts.items())})")
     number = F.coalesce(F.try_element_at(by_key, key), F.lit(1))
     return (
-        rows.withColumn(SALT, F.pmod(_row_hash(rows), number).cast("int")),
+        _with_row_hash(rows, spread_by).withColumn(SALT, F.pmod(SALT, number).cast("int")),
         lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), number - 1))),
         [*keys, SALT],
     )

@@ -34,7 +34,7 @@ def fact_version_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = source.read(ORDER_LINES)
     sales = extracts.with_orders(lines, _dated_online_orders(source))
     sales = sales.select("sales_order_id", "product_id", "order_day").distinct()
-    found = _with_both_versions(*salt_hot_keys(sales, versions, ["product_id"], scan=lines))
+    found = _with_both_versions(*salt_hot_keys(sales, versions, ["product_id"], lines, spread_by="sales_order_id"))
     return found.select(
         *sales.columns,
         F.col("valid_from").alias("then_valid_from"),

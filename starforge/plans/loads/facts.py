@@ -85,7 +85,8 @@ def keyed_sales(version: Version, ordered: DataFrame, lines: DataFrame, limits:
     """
     grain = [name for name in (*_SALE, "customer_key", "date_key", "reason") if name in ordered.columns]
     sales = ordered.groupBy(*grain, F.isnull(extracts.line_total())).agg(*line_sums())
-    sales = lookup_key(sales, open_versions(version.read(DIM_PRODUCT)), "product_id", "product_key", scan=lines)
+    products = open_versions(version.read(DIM_PRODUCT))
+    sales = lookup_key(sales, products, "product_id", "product_key", scan=lines, spread_by="sales_order_id")
     sales = _with_broken_limit(sales, version.read(QUARANTINE_CUSTOMER), "customer", limits)
     sales = _with_broken_limit(sales, version.read(QUARANTINE_PRODUCT), "product", limits)
     unusable = first_reason(
