@@ -3,7 +3,7 @@
 MLlib's naive Bayes holds a capped vocabulary on one machine, and its k-means starts from a sample.
 """
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from math import log
 
 import numpy as np
@@ -20,6 +20,9 @@ _PARTS = 10**9
 _GRID_CELLS, _GRID_REACH = 32, 4.0
 _MAX_GRID_FEATURES = 3
 
+# Squared distances that round to 0 at this many decimals are too small to tell centres apart by.
+_DISTANCE_DIGITS = 13
+
 Centres = dict[int, list[float]]
 
 
@@ -105,21 +108,43 @@ def _starting_centres(points: DataFrame, features: Sequence[str], column: str) -
         labels, means, sizes = labels[used], next_means, next_sizes
 
 
-def refine_clusters(points: DataFrame, features: Sequence[str], column: str, tolerance: float) -> DataFrame:
-    """Lloyd's k-means on standardised features, from the positive integer labels in `column`, which it replaces.
+def _farthest_point(labelled: DataFrame, features: Sequence[str], centres: Centres, column: str) -> list[float] | None:
+    """The point that is farthest from its centre, of several the greatest; None if all lie on their centres."""
+    centre = F.coalesce(*(F.when(F.col(column) == label, F.lit(values)) for label, values in centres.items()))
+    distance = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(features))
+    farthest, *point = labelled.agg(F.max(F.struct(F.round(distance, _DISTANCE_DIGITS), *features))).first()[0]
+    return point if farthest > 0 else None
 
-    It stops once at most the share `tolerance` of the points is nearer to another cluster's mean than to
-    their own. No pass makes the clustering worse, and each is one aggregation into a row per cluster.
+
+def _assign(
+    points: DataFrame, features: Sequence[str], centres: Centres, column: str, labels: Set[int]
+) -> tuple[DataFrame, Centres]:
+    """Label the points by their nearest centre, and return them with the means of their clusters.
+
+    A label that gets no point starts again from the farthest point, for as long as there is one.
     """
-    figures = (_mean_point(features), F.count("*"), F.count_if(F.col(column) != F.col("_next")))
-    start = _starting_centres(points, features, column)
-    if not start:
-        return points
-    labelled = _with_nearest(points, features, start, column)
-    centres = dict(labelled.groupBy(column).agg(_mean_point(features)).collect())
     while True:
-        clusters = _with_nearest(labelled, features, centres, "_next").groupBy("_next").agg(*figures)
-        labels, next_centres, sizes, moved = zip(*clusters.collect())
-        if sum(moved) <= tolerance * sum(sizes):
+        labelled = _with_nearest(points, features, centres, column)
+        means = dict(labelled.groupBy(column).agg(_mean_point(features)).collect())
+        unused = labels - means.keys()
+        seed = _farthest_point(labelled, features, centres, column) if unused else None
+        if seed is None:
+            return labelled, means
+        centres = {label: centres[label] for label in means} | {min(unused): seed}
+
+
+def refine_clusters(
+    points: DataFrame, features: Sequence[str], column: str, clusters: int, tolerance: float
+) -> DataFrame:
+    """Lloyd's k-means on standardised features, from the labels 1 to `clusters` in `column`, which it replaces.
+
+    It stops once at most the share `tolerance` of the points is nearer to another cluster's mean than to
+    their own. No pass makes the clustering worse, and no label is left without points if enough of them differ.
+    """
+    centres = _starting_centres(points, features, column)
+    while centres:
+        labelled, centres = _assign(points, features, centres, column, set(range(1, clusters + 1)))
+        moved = (F.col(column) != F.col("_next")).cast("int")
+        if _with_nearest(labelled, features, centres, "_next").agg(F.avg(moved)).first()[0] <= tolerance:
             return labelled
-        labelled, centres = _with_nearest(points, features, centres, column), dict(zip(labels, next_centres))
+    return points

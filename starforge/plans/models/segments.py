@@ -37,7 +37,8 @@ def segment_buyers(buyers: DataFrame, segments: int = 5, tolerance: float = 0.01
     features = {f"{name}_score": score for name, score in zip(BEHAVIOUR, standardised(ranked, logarithms))}
     by_revenue = F.expr(f"int(rank * {segments} div {max(count, 1)} + 1)")
     points = materialize(ranked.withColumns({**features, "segment": by_revenue}), "buyers")
-    return refine_clusters(points, list(features), "segment", tolerance).select("customer_id", *BEHAVIOUR, "segment")
+    clustered = refine_clusters(points, list(features), "segment", segments, tolerance)
+    return clustered.select("customer_id", *BEHAVIOUR, "segment")
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
