@@ -1,8 +1,11 @@
 """Matching spellings without comparing pairs: similar values get a common key and meet in a group-by."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.text import match_form
 from starforge.operators.lookups import balanced_join
 from starforge.operators.ordering import top_per_group
 
@@ -11,17 +14,35 @@ SHORTEST_MISSPELT = 4
 
 
 def typo_keys(word: Column, keep_ends: bool = False) -> Column:
-    """Hashes of a word and of the word without each one of its letters.
+    """Hashes that two words of letters and digits share exactly if they are equal or one typo apart.
 
-    Two words share a key if a letter was dropped, added, mistyped or swapped with its neighbour.
-    With `keep_ends` the first and last letters must agree, which keeps Maria apart from Mario.
+    A typo is a letter dropped, added, mistyped or swapped with its neighbour. Each key marks the place of the
+    typo, so words that would need one at two different places share none. With `keep_ends` the first and last
+    letters must agree, which keeps Maria apart from Mario.
     """
     margin, length = int(keep_ends), F.length(word)
-    shortened = F.transform(
-        F.sequence(F.lit(1 + margin), length - margin), lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1))
+
+    def marked(letters: int, mark: Callable[[Column], Column], shortest: int) -> Column:
+        """A key for each place, with that many of the word's `letters` replaced by a mark."""
+        places = F.sequence(F.lit(1 + margin), length - margin - letters + 1)
+        keys = F.transform(places, lambda at: F.xxhash64(F.overlay(word, mark(at), at, letters)))
+        return F.when(length >= shortest, keys).otherwise(F.array())
+
+    def either_order(at: Column) -> Column:
+        pair = F.substr(word, at, F.lit(2))
+        return F.concat(F.lit("~"), F.least(pair, F.reverse(pair)))
+
+    return F.concat(
+        F.array(F.xxhash64(word)),
+        marked(1, lambda _: F.lit("?"), SHORTEST_MISSPELT),
+        marked(0, lambda _: F.lit("?"), SHORTEST_MISSPELT - 1),
+        marked(2, either_order, SHORTEST_MISSPELT),
     )
-    whole = F.array(F.xxhash64(word))
-    return F.when(length >= SHORTEST_MISSPELT, F.array_union(whole, shortened)).otherwise(whole)
+
+
+def street_form(line: Column) -> Column:
+    """The `match_form` of an address line in which a last word such as Lane or Ln. counts only by its initial."""
+    return match_form(F.regexp_replace(line, r"(\p{L}\S*\s+\p{L})\p{L}*[\s.]*\z", "$1"))
 
 
 def with_commonest_spelling(rows: DataFrame, spelling: Column, column: str) -> DataFrame:

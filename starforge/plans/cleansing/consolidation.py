@@ -2,21 +2,26 @@
 
 A name alone proves nothing, as namesakes are common. Two registrations are the same person if
 
-* they share a clue: a private address, past or present and under any address id, or else a birth date
-  together with a home city;
+* they share a clue: a private address, past or present, under any address id and however it is abbreviated,
+  or else a birth date together with a home city;
 * their names agree apart from case, accents, blanks and punctuation, and one typo in either name;
 * their middle initials don't contradict each other.
 
+Someone who moved within a city shares no such clue. Their registrations match if the full name is the same,
+and so rare that the city would hardly hold a second person of that name by chance.
+
 Matches chain, so a person is followed through several moves and spellings.
 """
 
+from math import prod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.text import match_form
 from starforge.operators.components import connected_groups
-from starforge.operators.lookups import balanced_join
-from starforge.operators.matching import typo_keys
+from starforge.operators.lookups import balanced_join, lookup_join
+from starforge.operators.matching import street_form, typo_keys
 from starforge.operators.ordering import last_per_group, number_rows, top_per_group
 from starforge.operators.rows import with_computed
 from starforge.plans import extracts
@@ -29,6 +34,9 @@ from starforge.sources.warehouse import Warehouse
 
 # Billing and home. An address that is only ever an office or a shipping point is shared by strangers.
 PRIVATE_ADDRESS_TYPES = (1, extracts.HOME_ADDRESS)
+# A full name is rare in a city if fewer than this many namesakes are to be expected there.
+RARE_BELOW = 0.01
+_NAME = ("first", "initial", "last")
 
 CONSOLIDATED_CUSTOMERS = Table(
     "consolidated_customers",
@@ -45,7 +53,7 @@ ACCOUNT_CROSSWALK = Table(
 
 def _clues(source: Source) -> DataFrame:
     """Per `person_id`, a hash of each thing that another registration of the same person might share."""
-    street, city = match_form(F.col("address_line")), match_form(F.col("city"))
+    street, city = street_form(F.col("address_line")), match_form(F.col("city"))
     place = F.coalesce(F.concat(street, F.lit("|"), city), F.col("address_id").cast("string"))
     links = source.read(ADDRESS_LINKS)
     private = links.where(F.col("address_type").isin(*PRIVATE_ADDRESS_TYPES)).select("address_id").distinct()
@@ -58,10 +66,34 @@ def _clues(source: Source) -> DataFrame:
     return balanced_join(links, places, "address_id").select("person_id", "clue").unionByName(births)
 
 
-def _match_keys(source: Source) -> DataFrame:
-    """Per person, a `block` for each clue and each spelling within one typo, and the middle `initial`."""
+def _names(source: Source) -> DataFrame:
+    """The `first` and `last` name of the persons who have both, ready for matching, and the middle `initial` or 0."""
     forms = {part: match_form(F.col(f"{part}_name")) for part in ("first", "middle", "last")}
-    names = with_computed(source.read(PERSONS), forms).dropna(subset=["first", "last"])
+    names = with_computed(source.read_for_parsing(PERSONS), forms).dropna(subset=["first", "last"])
+    return names.withColumn("initial", F.coalesce(F.ascii("middle"), F.lit(0))).select("person_id", *_NAME)
+
+
+def _rare_name_keys(source: Source, names: DataFrame) -> DataFrame:
+    """Like `_match_keys`, with the home city as the clue, for those whose full name is rare there.
+
+    The chance of a name is its share, or the product of its parts' shares if that is greater, among everybody but
+    the two that might be one.
+    """
+    cities = extracts.homes(source).select("person_id", match_form(F.col("city")).alias("city"))
+    residents = materialize(cities.distinct().dropna().join(names, "person_id"), "residents")
+    judged = balanced_join(residents, residents.groupBy("city").agg(F.count("*").alias("residents")), "city")
+    everybody = max(names.count(), 1)
+    share = F.greatest(F.count("*") - 2, F.lit(0)) / everybody
+    for part in _NAME:
+        judged = balanced_join(judged, names.groupBy(part).agg(share.alias(f"{part}_share")), part, scan=residents)
+    judged = lookup_join(judged, names.groupBy(*_NAME).agg(share.alias("share")), _NAME)
+    chance = F.greatest("share", prod(F.col(f"{part}_share") for part in _NAME))
+    clue, spelling = F.xxhash64("city", "initial").alias("clue"), F.xxhash64(*_NAME).alias("spelling")
+    return judged.where(F.col("residents") * chance < RARE_BELOW).select("person_id", clue, spelling, "initial")
+
+
+def _match_keys(source: Source, names: DataFrame) -> DataFrame:
+    """Per person, each `clue` with each `spelling` within one typo, and the middle `initial`."""
     first, last = F.col("first"), F.col("last")
     spellings = F.concat(
         F.transform(typo_keys(last), lambda key: F.xxhash64(F.lit("last"), key, first)),
@@ -73,16 +105,18 @@ def _match_keys(source: Source) -> DataFrame:
         balanced_join(clues, shared, "clue", "left_semi")
         .join(names, "person_id")
         .withColumn("spelling", F.explode(spellings))
-        .select("person_id", "clue", "spelling", F.ascii("middle").alias("initial"))
+        .select("person_id", "clue", "spelling", "initial")
     )
 
 
 def same_persons(source: Source) -> DataFrame:
     """The registrations that belong with others, each with the `group_id` that they have in common."""
     block = ["clue", "spelling"]
-    keys = materialize(_match_keys(source), "match-keys")
+    names = materialize(_names(source), "name-forms")
+    keys = materialize(_match_keys(source, names).unionByName(_rare_name_keys(source, names)), "match-keys")
     # A missing initial agrees with the block's only one. Among several it would tie strangers together.
     only_initial = F.when(F.min("initial") == F.max("initial"), F.min("initial"))
+    keys = keys.withColumn("initial", F.nullif("initial", F.lit(0)))
     blocks = keys.groupBy(*block).agg(only_initial.alias("only_initial"), F.count("*").alias("size"))
     links = balanced_join(keys, blocks.where(F.col("size") > 1), block)
     links = links.withColumn("initial", F.coalesce("initial", "only_initial", F.lit(0)))

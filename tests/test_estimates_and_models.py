@@ -1,12 +1,18 @@
 """Jobs without one exact answer, held to their error bounds or to a plain Python baseline."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import date, timedelta
+from decimal import Decimal
+from itertools import combinations, product
 from math import log
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from starforge.operators.matching import typo_keys
 from starforge.plans import sql
 from starforge.plans.cleansing import consolidation
 from starforge.plans.models import categories, segments
@@ -152,3 +158,63 @@ def test_consolidation_merges_misspelt_and_moved_customers_but_not_relatives(mak
     assert [record[:2] for record in records] == list(enumerate(sorted(set(survivors.values())), start=1))
     assert records[0] == (1, 101, "Maria Lindqvist", "Bergen", 4, 3)
     assert (records[6][2:4], records[-1][2:4]) == (("Eva Holm", "Oslo"), ("No Home", "UNKNOWN"))
+
+
+@pytest.mark.parametrize("different", [3, 5, 2_000])
+def test_no_segment_stays_empty_while_buyers_differ(spark, different):
+    chance = random.Random(8)
+    clumps = [(date(2014, 1, 1), 1, 10), (date(2012, 1, 1), 51, 100_000)] * 1_000
+    kinds = [(day - timedelta(chance.randrange(10)), orders, spent) for day, orders, spent in clumps[:different]]
+    kinds = [(day, orders, Decimal(spent + at % 97)) for at, (day, orders, spent) in enumerate(kinds)]
+    kinds += kinds[:1] * (2_000 - different)
+    rows = [(at, *kind) for at, kind in enumerate(kinds)]
+    buyers = spark.createDataFrame(rows, "customer_id long, last_order_day date, order_count long, revenue decimal")
+    assert segments.segment_buyers(buyers).select("segment").distinct().count() == min(different, 5)
+
+
+def test_words_share_a_typo_key_exactly_if_one_typo_apart(spark):
+    def typos(word):
+        cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
+        changed = {left + letter + right[skip:] for left, right in cuts for letter in ("", *"abc") for skip in (0, 1)}
+        return changed | {left + right[1::-1] + right[2:] for left, right in cuts}
+
+    words = ["".join(letters) for length in (4, 5) for letters in product("abc", repeat=length)]
+    table = spark.createDataFrame([(word,) for word in words], "word string")
+    keys = {word: set(own) for word, own in table.select("word", typo_keys(F.col("word"))).collect()}
+    for word in words:
+        assert {other for other in words if keys[word] & keys[other]} == typos(word) & keys.keys()
+
+
+def test_precision_and_recall_on_planted_registrations(spark, make_source):
+    # Made-up people among whom a few names are common. A registration is a name, a street, a city and who it really is.
+    chance = random.Random(9)
+    pool = ["".join(chance.choices("bcdfgklmnprstvaeiou", k=7)).title() for _ in range(500)]
+
+    def name():
+        return pool[int(100 ** chance.random())], pool[100 + int(400 ** chance.random())]
+
+    people = [(*name(), f"{at} Mill Street", chance.choice(pool[:25]), at) for at in range(1_500)]
+    for first, last, street, city, who in people[:240]:
+        people += [
+            [(first, last[:3] + last[4:], street, city, who)],
+            [(first[:2] + first[3:1:-1] + first[4:], last, street, city, who)],
+            [(first.upper(), last, street.replace("Street", "St."), city, who)],
+            [(first, last, f"{who} Quay Lane", city, who)],
+            [(pool[0], last, street, city, -who), (first, last, street, pool[30], -who - 1)],
+            [(first, last[1:] + "x", street, city, -who - 1_000)],
+        ][who % 6]
+    source = make_source(
+        persons=[(at, first, None, last) for at, (first, last, *_) in enumerate(people)],
+        customer_accounts=[(at, at) for at in range(len(people))],
+        addresses=[(at, *person[2:4]) for at, person in enumerate(people)],
+        person_addresses=[(at, at, 2, "2012-01-01") for at in range(len(people))],
+    )
+    crosswalk = consolidation.customer_account_crosswalk(spark, source.folder)
+    survivors = [survivor for _, survivor in rows_of(crosswalk, "customer_id", "survivor_id")]
+    pairs = list(combinations(range(len(people)), 2))
+    true = {(a, b) for a, b in pairs if people[a][4] == people[b][4]}
+    found = {(a, b) for a, b in pairs if survivors[a] == survivors[b]}
+    # A few strangers share a rare name and a city by chance, and nothing in the tables tells them from a move.
+    assert len(true & found) >= 0.95 * len(found) and len(true & found) >= 0.85 * len(true)
+    assert all(survivors[at] == at for at, person in enumerate(people) if person[4] <= -1_000)
+    assert consolidation.customer_fuzzy_consolidation(spark, source.folder).count() == len(set(survivors))
