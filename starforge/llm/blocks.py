@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.arrays import binary_array, binary_values, by_key, row_sums, run_offsets
+from starforge.llm.arrays import binary_array, binary_values, by_key, distinct, row_sums, run_offsets
 from starforge.llm.tasks import Columns, map_cogroups, map_groups, map_partitions, store_step, text_chunks
 
 BLOCK_BYTES = 4 << 20
@@ -25,8 +25,11 @@ MESSAGES = "block bigint, message binary"
 
 # A key is shuffled as its bucket, which is named once for many keys, and a tag of 32 bits.
 _LOCAL_COUNT = np.dtype([("tag", "<u4"), ("count", "u1")])
-_CORPUS_COUNT = np.dtype([("key", "<u8"), ("count", "<u4")])
+_CORPUS_COUNT = np.dtype([("key", "<u8"), ("count", "<u2")])
 _TAG_BITS, _TAG_MASK = np.uint64(32), np.uint64(0xFFFFFFFF)
+# Keys that are more frequent than this all rank alike.
+MAX_COUNT = 0xFFFF
+_NO_BLOCK = -1
 
 
 def block_row(block: int, size: int, rows: pa.RecordBatch) -> Columns:
@@ -51,8 +54,9 @@ def _short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
 class KeyCounts:
     """How often the keys of one block come in the whole corpus.
 
-    Equal keys have the same count in all blocks, and it is 1 only for a key that comes once. Otherwise it is
-    rough: a block adds at most 255, and about one key in a thousand shares its count with another.
+    Equal keys have the same count in all blocks, and it is 1 only for a key that comes once. Beyond that
+    it serves only to rank keys: a block adds at most 255, sums stop at `MAX_COUNT`, and about one key in three thousand
+    shares its count with another.
     """
 
     repeated: np.ndarray
@@ -136,21 +140,47 @@ class Blocks:
 
         run.__name__ = function.__name__
         local = self.map(count_in_block, "bucket bigint, block bigint, counts binary")
-        repeated = map_groups(local, "bucket", _count_in_corpus, MESSAGES)
+        repeated = map_groups(local, "bucket", count_in_corpus, MESSAGES)
         return self.map_with_messages(repeated, _CORPUS_COUNT, run, schema)
 
 
-def _count_in_corpus(bucket: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Sum the blocks' counts of a bucket, and tell every block the sums above 1 of the keys that it sent."""
-    sent = pa.Table.from_batches(batches)
-    local, offsets = binary_values(sent["counts"], _LOCAL_COUNT)
-    ordered = np.sort(local["tag"].astype(np.uint64) << _TAG_BITS | np.arange(len(local), dtype=np.uint64))
+def count_in_corpus(bucket: int, batches: Iterable[pa.RecordBatch], capacity: int = 1 << 21) -> Iterator[Columns]:
+    """Sum the blocks' counts of a bucket, and tell every block the sums above 1 of the keys that it sent.
+
+    Whenever more than `capacity` counts are waiting, the keys that have reached `MAX_COUNT` are answered and only
+    a marker is kept of each, so a key that every block holds takes bounded memory.
+    """
+    waiting = []
+    for batch in batches:
+        local, offsets = binary_values(batch["counts"], _LOCAL_COUNT)
+        waiting.append((local["tag"], local["count"], np.repeat(batch["block"].to_numpy(), np.diff(offsets))))
+        if sum(len(tags) for tags, _, _ in waiting) > capacity:
+            tags, counts, blocks = map(np.concatenate, zip(*waiting))
+            totals = _totals(tags, counts)
+            full = totals == MAX_COUNT
+            yield _answers(bucket, tags[full], totals[full], blocks[full])
+            markers = distinct(tags[full])
+            waiting = [
+                (tags[~full], counts[~full], blocks[~full]),
+                (markers, np.full(len(markers), MAX_COUNT, np.uint16), np.full(len(markers), _NO_BLOCK)),
+            ]
+            capacity = max(capacity, 2 * np.count_nonzero(~full))
+    tags, counts, blocks = map(np.concatenate, zip(*waiting))
+    yield _answers(bucket, tags, _totals(tags, counts), blocks)
+
+
+def _totals(tags: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each entry, the sum of the counts of its tag. Sorting tags and positions as one number beats an argsort."""
+    ordered = np.sort(tags.astype(np.uint64) << _TAG_BITS | np.arange(len(tags), dtype=np.uint64))
     origin, runs = (ordered & _TAG_MASK).view(np.int64), run_offsets(ordered >> _TAG_BITS)
-    totals = np.empty(len(local), np.int64)
-    totals[origin] = np.repeat(row_sums(local["count"][origin].astype(np.int64), runs), np.diff(runs))
-    repeated = np.flatnonzero(totals > 1)
+    totals = np.empty(len(tags), np.uint16)
+    totals[origin] = np.repeat(np.minimum(row_sums(counts[origin].astype(np.int64), runs), MAX_COUNT), np.diff(runs))
+    return totals
+
+
+def _answers(bucket: int, tags: np.ndarray, totals: np.ndarray, blocks: np.ndarray) -> Columns:
+    repeated = np.flatnonzero((totals > 1) & (blocks != _NO_BLOCK))
     answers = np.empty(len(repeated), _CORPUS_COUNT)
-    answers["key"] = local["tag"][repeated] | np.uint64(bucket) << _TAG_BITS
-    answers["count"] = np.minimum(totals[repeated], 0xFFFFFFFF)
-    senders = sent["block"].to_numpy()[np.searchsorted(offsets, repeated, side="right") - 1]
-    yield dict(zip(("block", "message"), by_key(senders, answers)))
+    answers["key"], answers["count"] = tags[repeated] | np.uint64(bucket) << _TAG_BITS, totals[repeated]
+    block, message = by_key(blocks[repeated], answers)
+    return {"block": block, "message": message}

@@ -47,7 +47,7 @@ def encoded(using: DocumentEncoder, texts: list[str]) -> list[list[int]]:
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(TRICKY.map("".join), max_size=4))
 def test_cached_pretokens_give_the_ids_of_whole_texts(name, texts):
     assert encoder(name).tokenizer.respects_pretokens
