@@ -30,8 +30,11 @@ def bounded_sample(texts: DataFrame, eligible: DataFrame, max_rows: int, max_byt
     It holds at most `max_rows` rows and `max_bytes` of text. A text that would take over a tenth of those
     bytes by itself is passed over, so that it can't crowd out the others.
     """
-    order = [F.xxhash64("doc_id"), *eligible.columns]
-    drawn = texts.join(F.broadcast(eligible.orderBy(*order).limit(max_rows)), "doc_id")
+    lot = F.xxhash64("doc_id")
+    order = [lot, *eligible.columns]
+    # Without this first cut, every task would send on its own `max_rows` lowest lots.
+    likely = eligible.where(lot / 2.0**64 + 0.5 <= 4 * max_rows / max(eligible.count(), 1))
+    drawn = texts.join(F.broadcast(likely.distinct().orderBy(*order).limit(max_rows)), "doc_id")
     drawn = drawn.where(F.octet_length("text") <= max_bytes // 10).orderBy(*order, "text").limit(max_rows)
     so_far = Window.orderBy(*order, "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = drawn.withColumn("_bytes", F.sum(F.octet_length("text")).over(so_far)).where(F.col("_bytes") <= max_bytes)

@@ -113,18 +113,22 @@ def train_language_model(
     texts = texts_of(docs)
     counts = map_texts(texts, count_words, "word binary, count bigint", 2 * _CHUNK_BYTES)
     vocabulary = store_step(counts.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    frequent = vocabulary.where(F.length("word") <= _BROADCAST_WORD_BYTES).orderBy(F.desc("count"), "word")
-    frequent = store_step(frequent.limit(broadcast_words), "frequent-words").toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     prefixes = vocabulary.groupBy(F.substring("word", 1, 2).alias("prefix"))
     prefixes = prefixes.agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).toArrow()
-    n_texts = texts.count()
+    n_words, n_distinct = (int(prefixes[name].to_numpy().sum()) for name in ("tokens", "words"))
+    frequent, n_texts = _most_frequent(vocabulary, n_words, broadcast_words), texts.count()
     classes = WordClasses.choose(frequent, prefixes, n_texts)
     network = LogBilinear.train(_count_trigrams(texts, classes), dimensions, steps)
-    n_words, n_distinct = (int(prefixes[name].to_numpy().sum()) for name in ("tokens", "words"))
     return LanguageModel(vocabulary, frequent, classes, network, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
 
 
+def _most_frequent(vocabulary: DataFrame, n_words: int, limit: int) -> pa.Table:
+    """Up to `limit` words by falling count. At most twenty times as many can have the share it takes to compete."""
+    competing = vocabulary.where((F.length("word") <= _BROADCAST_WORD_BYTES) & (F.col("count") >= n_words / limit / 20))
+    top = store_step(competing.orderBy(F.desc("count"), "word").limit(limit), "frequent-words")
+    return top.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _count_trigrams(texts: DataFrame, classes: WordClasses) -> np.ndarray:
     """How often each class follows each pair of classes. The counts travel in one sparse row per first class."""
 
