@@ -1,7 +1,8 @@
 """Exact deduplication against an index of the texts seen before, built on minimal perfect hashes.
 
-Texts are equal if they are the same after every run of ASCII white space has become one blank. They are
-compared by the SHA-256 digest of that form, so no text is ever shuffled.
+Texts are equal if they are the same after every run of ASCII white space has become one blank. They are looked up
+and grouped by the SHA-256 digest of that form. Before a repeat is reported, its text is compared byte for byte with
+that of the winner which its slot points at.
 """
 
 import math
@@ -27,10 +28,17 @@ _MATCHES = "digest binary, first_id bigint, arrivals bigint, winner bigint, copi
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
+def _normalised(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", F.regexp_replace("text", _IRREGULAR_SPACE, " "))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """The `doc_id` and the binary `digest` of every row."""
-    digest = F.unhex(F.sha2(F.regexp_replace("text", _IRREGULAR_SPACE, " "), 256))
-    return texts_of(docs).select("doc_id", digest.alias("digest"))
+    return _normalised(texts_of(docs)).select("doc_id", _digest().alias("digest"))
 
 
 def _part_of(parts: int, seed: int = 0) -> Column:
@@ -92,16 +100,37 @@ def _resolve(digests: DataFrame, index: DataFrame, is_arrival: Column, shard_dig
     return balanced_join(digests, groups, "digest").select("doc_id", "keep_id", "group_size", kept, "digest")
 
 
-def deduplicate_arrivals(docs: DataFrame, index: DataFrame, *, shard_digests: int = SHARD_DIGESTS) -> DataFrame:
-    """Like `deduplicate`, for new documents and a stored index. Indexed documents win, and count in `group_size`."""
-    return _resolve(store_step(text_digests(docs), "digests"), index, F.lit(True), shard_digests)
+def _byte_checked(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """The groups, after making sure that every repeat has its winner's very text. Copies are compared once."""
+    groups = store_step(groups, "groups")
+    repeats = groups.where(~F.col("kept"))
+    wanted = repeats.select("keep_id", "digest", F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct()
+    found = _normalised(texts.join(wanted, "doc_id")).where(_digest() == F.col("digest"))
+    variants = found.groupBy("keep_id", "text").agg(F.bool_or(F.col("doc_id") == F.col("keep_id")).alias("wins"))
+    if differing := store_step(variants.where(~F.col("wins")).select("keep_id"), "differing").first():
+        raise ValueError(f"Document {differing.keep_id} is missing, or differs from a text with the digest it had")
+    return groups
+
+
+def deduplicate_arrivals(
+    docs: DataFrame, index: DataFrame, history: DataFrame | None = None, *, shard_digests: int = SHARD_DIGESTS
+) -> DataFrame:
+    """Like `deduplicate`, for new documents and a stored index. Indexed documents win, and count in `group_size`.
+
+    Texts are compared only if the indexed documents are given as `history`. That also shows up an outdated index.
+    """
+    groups = _resolve(store_step(text_digests(docs), "digests"), index, F.lit(True), shard_digests)
+    return groups if history is None else _byte_checked(groups, texts_of(docs).union(texts_of(history)))
 
 
-def deduplicate(docs: DataFrame, *, history_share: float = 0.5, shard_digests: int = SHARD_DIGESTS) -> DataFrame:
+def deduplicate(
+    docs: DataFrame, *, compare_texts: bool = True, history_share: float = 0.5, shard_digests: int = SHARD_DIGESTS
+) -> DataFrame:
     """For every row: `keep_id`, the smallest `doc_id` with an equal text, `group_size`, `kept` and the `digest`.
 
     The documents with the lowest ids, about `history_share` of all, are the history that is indexed. All rows are
-    then looked up in it. The share has no effect on the result.
+    then looked up in it. The share has no effect on the result. Different texts with one digest fail the job;
+    without `compare_texts` the digests are trusted, and no text is shuffled.
 
     Empty texts equal each other, but not a blank one. A repeated row counts in `group_size` each time, and all its
     copies get the same answer.
@@ -110,4 +139,5 @@ def deduplicate(docs: DataFrame, *, history_share: float = 0.5, shard_digests: i
     last_indexed = digests.agg(F.percentile_approx("doc_id", history_share)).first()[0]
     is_arrival = F.col("doc_id") > F.lit(last_indexed)
     index = store_step(build_index(digests.where(~is_arrival), shard_digests=shard_digests), "digest-index")
-    return _resolve(digests, index, is_arrival, shard_digests)
+    groups = _resolve(digests, index, is_arrival, shard_digests)
+    return _byte_checked(groups, texts_of(docs)) if compare_texts else groups

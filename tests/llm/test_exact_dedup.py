@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starforge.llm import queries
+from starforge.llm import exact_dedup, queries
 from starforge.llm.exact_dedup import build_index, deduplicate, deduplicate_arrivals, text_digests
 from starforge.llm.perfect_hash import PerfectHash
 from tests.llm.corpora import frame, odd_rows, stored_rows
@@ -46,8 +47,19 @@ def test_arrivals_meet_a_stored_index(spark, tmp_path):
     history = frame(spark, [(10, "old"), (11, "old"), (12, "other")])
     build_index(text_digests(history)).write.parquet(f"{tmp_path}/index")
     arrivals = frame(spark, [(3, "old"), (20, "new"), (21, "new"), (22, None)])
-    found = deduplicate_arrivals(arrivals, spark.read.parquet(f"{tmp_path}/index")).drop("digest")
+    index = spark.read.parquet(f"{tmp_path}/index")
+    found = deduplicate_arrivals(arrivals, index, history).drop("digest")
     assert sorted(found.collect()) == [(3, 10, 3, False), (20, 20, 2, True), (21, 20, 2, False), (22, 22, 1, True)]
+    with pytest.raises(ValueError, match="Document 10 "):
+        deduplicate_arrivals(arrivals, index, frame(spark, [(10, "rewritten since")]))
+
+
+def test_a_text_is_never_dropped_for_its_digest_alone(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda: F.unhex(F.sha2(F.length("text").cast("string"), 256)))
+    docs = frame(spark, [(1, "one"), (2, "two")])
+    assert deduplicate(docs, compare_texts=False).where("kept").count() == 1
+    with pytest.raises(ValueError, match="Document 1 "):
+        deduplicate(docs)
 
 
 def test_empty_table(spark):
