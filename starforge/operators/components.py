@@ -31,17 +31,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, merges = materialize(edges.toDF("left", "right"), "edges"), []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
-        edges = materialize(_remaining_edges(edges, merges[-1]), "edges")
+        merges.append(_stored_like(edges, _merge_into_neighbours(edges, seed=len(merges)), "merges"))
+        edges = _stored_like(edges, _remaining_edges(edges, merges[-1]), "edges")
     labels = merges.pop()
     for merged in reversed(merges):
         followed = lookup_join(merged, labels.toDF("label", "later_label"), "label", "left")
         labels = followed.select("node", F.coalesce("later_label", "label").alias("label"))
-    labels = materialize(labels, "labels") if merges else labels
+    labels = _stored_like(merges[0], labels, "labels") if merges else labels
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup_join(labels, components, "label").select("node", "component", "size")
 
 
+def _stored_like(stored: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialise rows with as many tasks as read a stored table of their size, so tasks dwindle with the graph."""
+    return materialize(rows.coalesce(max(1, stored.rdd.getNumPartitions())), label)
+
+
 def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, the first among itself and its neighbours.
 
