@@ -140,7 +140,7 @@ class Blocks:
 
         run.__name__ = function.__name__
         local = self.map(count_in_block, "bucket bigint, block bigint, counts binary")
-        repeated = map_groups(local, "bucket", count_in_corpus, MESSAGES)
+        repeated = store_step(map_groups(local, "bucket", count_in_corpus, MESSAGES), "repeated-keys")
         return self.map_with_messages(repeated, _CORPUS_COUNT, run, schema)
 
 
