@@ -81,10 +81,10 @@ def keyed_sales(version: Version, ordered: DataFrame, lines: DataFrame, limits:
     """Sum the `lines` that have been joined with their keyed orders, and add the product key and any `reason`.
 
     That join has brought an order's lines together, so only their sums are shuffled again, to meet the product's
-    open version. A `reason` that the `ordered` lines already have comes first.
+    open version. The `reason` of the `ordered` lines, unless it is null, comes before all others.
     """
-    grain = [name for name in (*_SALE, "customer_key", "date_key", "reason") if name in ordered.columns]
-    sales = ordered.groupBy(*grain, F.isnull(extracts.line_total())).agg(*line_sums())
+    grain = (*_SALE, "customer_key", "date_key", "reason")
+    sales = ordered.groupBy(*grain, F.isnull("order_qty") | F.isnull("unit_price")).agg(*line_sums())
     products = open_versions(version.read(DIM_PRODUCT))
     sales = lookup_key(sales, products, "product_id", "product_key", scan=lines, spread_by="sales_order_id")
     sales = _with_broken_limit(sales, version.read(QUARANTINE_CUSTOMER), "customer", limits)
@@ -97,12 +97,14 @@ def keyed_sales(version: Version, ordered: DataFrame, lines: DataFrame, limits:
             "null_measure": F.isnull("line_total"),
         }
     )
-    reasons = [*{"reason"} & {*grain}, unusable, "customer_limit", "product_limit", limits.first_broken(MEASURES)]
-    return sales.withColumn("reason", F.coalesce(*reasons))
+    oversized = F.coalesce("customer_limit", "product_limit", limits.first_broken(MEASURES))
+    return sales.withColumn("reason", F.coalesce("reason", unusable, oversized))
 
 
 def _with_broken_limit(sales: DataFrame, quarantined: DataFrame, member: str, limits: Limits) -> DataFrame:
     """Add `<member>_limit`: the column for whose limit the sale's customer or product was quarantined, if any."""
+    if not limits.lengths:
+        return sales.withColumn(f"{member}_limit", F.lit(None))
     oversized = quarantined.where(F.col("reason").isin(limits.columns))
     return lookup_join(sales, oversized.selectExpr(f"{member}_id", f"reason AS {member}_limit"), f"{member}_id", "left")
 
@@ -134,7 +136,7 @@ def write_staging(draft: Draft, sales: DataFrame) -> Staged:
 
 def stage_sales(draft: Draft, orders: DataFrame, lines: DataFrame, limits: Limits = NO_LIMITS) -> Staged:
     """Stage the lines of `orders` with their keys and any `reason` for which they can't be loaded."""
-    ordered = balanced_join(lines, with_order_keys(orders, draft), "sales_order_id")
+    ordered = balanced_join(lines, with_order_keys(orders, draft), "sales_order_id").withColumn("reason", F.lit(None))
     return write_staging(draft, keyed_sales(draft, ordered, lines, limits))
 
 

@@ -117,9 +117,10 @@ def initial_load(
             raise ValueError(f"{warehouse.location} is loaded already; a full refresh starts it over")
         run = Run.start(draft, "Initial load", snapshot_date)
         staged = _load_from_scratch(source, run, extracts.online_orders(source, through=cutoff), snapshot_date, limits)
-        facts.append_sales(run, staged, profile=True)
+        in_parallel(
+            draft.spark, lambda: facts.append_sales(run, staged, profile=True), lambda: _finish(run, staged, cutoff)
+        )
         _refuse_broken_limits(draft, limits)
-        _finish(run, staged, cutoff)
         draft.progress[_CUTOFF] = cutoff.isoformat()
 
 
