@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starforge.functions.convert import INTEGER_TYPES, TEXT_TYPES, base_type, try_convert
 
 BYTE_ORDER_MARK = "\ufeff"
+# Parsing takes ten times a text's size on the executor's heap, which all its tasks share.
+_VARIANT_TEXT_BYTES = 16 << 20
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -26,7 +28,7 @@ def parse_strict_json(text: Column) -> Column:
         F.array(sealed.cast("array<variant>")),
         lambda entries: (F.size(entries) == 2) & (F.get(entries, 1).try_cast("bigint") == seal),
     )
-    return F.get(F.get(intact, 0), 0)
+    return F.when(F.octet_length(text) <= _VARIANT_TEXT_BYTES, F.get(F.get(intact, 0), 0))
 
 
 def json_member(value: Column, key: str) -> Column:

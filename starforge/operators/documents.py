@@ -85,7 +85,7 @@ def with_json(files: DataFrame, text: str, outline: Outline | None = None, root:
     parsed = with_computed(files, {"document": parse_strict_json(F.col(text))})
     refused = F.when(F.isnull("document"), without_byte_order_mark(F.col(text)))
     name = F.concat_ws(" ", *(F.col(column).cast("string") for column in files.columns if column != text))
-    return with_computed(parsed, {"large": read_large_json(refused, name, outline, root)})
+    return parsed.withColumn("large", read_large_json(refused, name, outline, root))
 
 
 def shred_json(files: DataFrame, text: str, fields: Sequence[Field], root: str | None = None) -> DataFrame:
@@ -95,22 +95,26 @@ def shred_json(files: DataFrame, text: str, fields: Sequence[Field], root: str |
     from 1; a rejected one gives a single row with the `reason`. Undeclared keys are ignored. No shuffle.
     """
     array = F.col("document") if root is None else json_member(F.col("document"), root)
-    rows = with_json(files, text, dict.fromkeys(_names(fields)), root)
-    rows = with_computed(rows, {"objects": json_objects(array, _names(fields))})
-    forms = ((_VARIANTS, F.col("objects")), (_TAGGED, F.col("large.objects")))
-    rows = with_computed(rows, {"typed": F.coalesce(*(form.all_typed(objects, fields) for form, objects in forms))})
-    reason = first_reason(
-        {
-            "no_text": F.isnull(text),
-            "invalid_json": F.isnull("document") & F.isnull("large"),
-            "no_array": F.isnull("typed"),
-            "not_an_object": F.exists("typed", F.isnull),
-            "wrong_value": any_of(form.any_lost(objects, F.col("typed"), fields) for form, objects in forms),
-        }
-    )
+
+    def judge(variants: Column) -> Column:
+        forms = ((_VARIANTS, variants), (_TAGGED, F.col("large.objects")))
+
+        def verdict(typed: Column) -> Column:
+            faults = {
+                "no_text": F.isnull(text),
+                "invalid_json": F.isnull("document") & F.isnull("large"),
+                "no_array": typed.isNull(),
+                "not_an_object": F.exists(typed, F.isnull),
+                "wrong_value": any_of(form.any_lost(objects, typed, fields) for form, objects in forms),
+            }
+            return F.struct(typed.alias("typed"), first_reason(faults).alias("reason"))
+
+        return _once(F.coalesce(*(form.all_typed(objects, fields) for form, objects in forms)), verdict)
+
     accepted = F.isnull("reason")
     return (
-        with_computed(rows, {"reason": reason})
+        with_json(files, text, dict.fromkeys(_names(fields)), root)
+        .select(*files.columns, F.inline(F.array(_once(json_objects(array, _names(fields)), judge))))
         .withColumn(text, F.when(~accepted, F.col(text)))
         .select(*files.columns, "reason", F.posexplode_outer(F.when(accepted, F.col("typed"))))
         .where(~accepted | F.isnotnull("pos"))
@@ -118,6 +122,11 @@ def shred_json(files: DataFrame, text: str, fields: Sequence[Field], root: str |
     )
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once. A further step in the plan would copy the whole file again."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def shred_nested_json(
     files: DataFrame, text: str, parent_fields: Sequence[Field], key: str, child_fields: Sequence[Field]
 ) -> DataFrame:
