@@ -34,7 +34,7 @@ from starforge.llm.arrays import (
     run_offsets,
     substrings,
 )
-from starforge.llm.blocks import BLOCK_BYTES, BLOCKS, MESSAGES, Blocks, KeyCounts, block_row
+from starforge.llm.blocks import BLOCKS, MESSAGES, Blocks, KeyCounts, block_row
 from starforge.llm.corpus import texts_of
 from starforge.llm.suffix_tree import later_occurrences
 from starforge.llm.tasks import Columns, map_groups, store_step
@@ -49,7 +49,7 @@ _RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string, removed
 
 
 def remove_repeated_passages(
-    docs: DataFrame, *, window: int = 20, group_bytes: int = 64 << 20, waves: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, *, window: int = 20, group_bytes: int = 32 << 20, waves: int = 3, block_bytes: int = 2 << 20
 ) -> DataFrame:
     """Remove every word that lies in `window` consecutive words which also start earlier in the corpus.
 
