@@ -18,6 +18,7 @@ from starforge.llm.corpus import texts_of
 from starforge.llm.perfect_hash import PerfectHash
 from starforge.llm.tasks import Columns, map_cogroups, map_groups, store_step
 from starforge.operators.lookups import balanced_join
+from starforge.operators.rows import with_computed
 
 SHARD_DIGESTS = 50_000
 INDEX = "shard bigint, shards bigint, bits binary, slots binary"
@@ -29,11 +30,11 @@ _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def _normalised(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("text", F.regexp_replace("text", _IRREGULAR_SPACE, " "))
+    return with_computed(texts, {"normalised": F.regexp_replace("text", _IRREGULAR_SPACE, " ")})
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
+    return F.unhex(F.sha2("normalised", 256))
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def _byte_checked(groups: DataFrame, texts: DataFrame) -> DataFrame:
     repeats = groups.where(~F.col("kept"))
     wanted = repeats.select("keep_id", "digest", F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct()
     found = _normalised(texts.join(wanted, "doc_id")).where(_digest() == F.col("digest"))
-    variants = found.groupBy("keep_id", "text").agg(F.bool_or(F.col("doc_id") == F.col("keep_id")).alias("wins"))
+    variants = found.groupBy("keep_id", "normalised").agg(F.bool_or(F.col("doc_id") == F.col("keep_id")).alias("wins"))
     if differing := store_step(variants.where(~F.col("wins")).select("keep_id"), "differing").first():
         raise ValueError(f"Document {differing.keep_id} is missing, or differs from a text with the digest it had")
     return groups
