@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import day_literal
-from starforge.operators.skew import SALT, salt_hot_keys
+from starforge.operators.skew import SALT, salt_hot_keys, task_count
 from starforge.sources.table import Table
 
 _PERIODS = Table("periods", {"period_start": "date", "next_start": "date"})
@@ -44,6 +44,24 @@ def balanced_join(
     return lookup_join(*salt_hot_keys(rows, lookup, _names(on), scan, spread_by), how).drop(SALT)
 
 
+def partitioned_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], scan: DataFrame | None = None
+) -> DataFrame:
+    """An inner `balanced_join` with a lookup nearly as large as the rows, in tasks that stay small as both grow.
+
+    Adaptive execution sizes tasks by compressed bytes, and so gives one task millions of narrow rows to sort and
+    sum. Here the number of tasks follows the number of rows in `scan`, by default the `rows` themselves.
+    """
+    names = _names(on)
+    tasks = task_count(rows if scan is None else scan, names)
+    rows, lookup, keys = salt_hot_keys(rows, lookup, names, scan, tasks=tasks)
+    # Renaming after the shuffle keeps Spark from raising a small join to the session's number of partitions.
+    theirs = {name: f"_lookup_{name}" for name in keys}
+    lookup = lookup.repartition(tasks, *keys).withColumnsRenamed(theirs).hint("merge")
+    joined = rows.repartition(tasks, *keys).join(lookup, [F.col(name) == F.col(new) for name, new in theirs.items()])
+    return joined.drop(SALT, *theirs.values())
+
+
 def key_range(wanted: DataFrame, key: str) -> Column:
     """Whether a key lies between the least and the greatest in `wanted`.
 

@@ -34,17 +34,20 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     `count_estimate` is off by at most `error` of that count, so values down to `share - 2 * error` may
     be reported as well.
     """
+    found = frequency_sketch(rows, column, share, error)
+    found = found.select("row_count", F.inline("top").alias("key_value", "count_estimate"))
+    return found.select("key_value", "row_count", "count_estimate")
+
+
+def frequency_sketch(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
+    """One row with the exact `row_count` and, in the array `top`, any `frequent_values` with their counts."""
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
     reportable = ceil(1 / max(share - 2 * error, error))
     tracked = ceil(2 * COUNT_ERROR_FACTOR / error)
     top = F.call_function("approx_top_k", F.col(column), F.lit(reportable), F.lit(tracked))
-    return (
-        rows.agg(F.count("*").alias("row_count"), top.alias("top"))
-        .select("row_count", F.inline("top").alias("key_value", "count_estimate"))
-        .where(F.col("count_estimate") >= F.col("row_count") * (share - error))
-        .select("key_value", "row_count", "count_estimate")
-    )
+    frequent = F.filter("top", lambda entry: entry["count"] >= F.col("row_count") * (share - error))
+    return rows.agg(F.count("*").alias("row_count"), top.alias("top")).withColumn("top", frequent)
 
 
 def quantile_estimates(

@@ -6,33 +6,52 @@ of each other. The joins of the largest tables therefore salt the dominant keys
 
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.sketches import frequent_values
+from starforge.operators.sketches import frequency_sketch
 
 # A key is hot from this share of the rows, so there are little more than a hundred.
 HOT_SHARE = 0.01
 SALT = "_salt"
 # Salts are hashed to tasks, so it takes many small ones to fill those evenly.
 _SALTS_PER_TASK = 32
+# Sorting and summing this many narrow rows takes a task a few hundred megabytes.
+ROWS_PER_TASK = 500_000
+
+
+class _Sketch(NamedTuple):
+    row_count: int
+    shares: dict[int, float]
+
 
 # A source or warehouse hands out one DataFrame per table and run, so each key is sketched once in a run.
-_known_shares: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], dict[int, float]]] = WeakKeyDictionary()
+_known_sketches: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], _Sketch]] = WeakKeyDictionary()
 
 
-def hot_shares(scan: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hash of each dominant key, null included, with its share of the rows, from one pass without a shuffle."""
-    known = _known_shares.setdefault(scan, {})
+def _sketch(scan: DataFrame, keys: Sequence[str]) -> _Sketch:
+    known = _known_sketches.setdefault(scan, {})
     if tuple(keys) not in known:
-        frequent = frequent_values(scan.select(F.xxhash64(*keys).alias("key")), "key", HOT_SHARE, HOT_SHARE / 4)
-        known[tuple(keys)] = {row.key_value: row.count_estimate / row.row_count for row in frequent.collect()}
+        hashes = scan.select(F.xxhash64(*keys).alias("key"))
+        row_count, top = frequency_sketch(hashes, "key", HOT_SHARE, HOT_SHARE / 4).collect()[0]
+        known[tuple(keys)] = _Sketch(row_count, {key: count / row_count for key, count in top or []})
     return known[tuple(keys)]
 
 
+def hot_shares(scan: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hash of each dominant key, null included, with its share of the rows, from one pass without a shuffle."""
+    return _sketch(scan, keys).shares
+
+
+def task_count(scan: DataFrame, keys: Sequence[str]) -> int:
+    """Enough tasks to use every core and give each at most `ROWS_PER_TASK`, from the same pass as `hot_shares`."""
+    return max(scan.sparkSession.sparkContext.defaultParallelism, ceil(_sketch(scan, keys).row_count / ROWS_PER_TASK))
+
+
 def _with_row_hash(rows: DataFrame, spread_by: str | None) -> DataFrame:
     """Add a number as `SALT` that tells even copies apart, and that a retried task gives each row again.
 
@@ -48,15 +67,21 @@ def _with_row_hash(rows: DataFrame, spread_by: str | None) -> DataFrame:
 
 
 def salt_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], scan: DataFrame | None = None, spread_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    scan: DataFrame | None = None,
+    spread_by: str | None = None,
+    tasks: int = 0,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a `SALT` among them if any key is hot. Each side is still read once.
 
     The rows of a key that would fill half a task are dealt out over several salts, and only its rows of the `lookup`
     are repeated for them. Hot keys are sought in `rows` or, if those are costly to compute, in the table `scan`
     behind them. `spread_by` can name a column that is known to vary within a key, which spares computed rows a sort.
+    `tasks` is the number of the join's tasks, if that may exceed the session's shuffle partitions.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shares = hot_shares(rows if scan is None else scan, keys)
     salts = {key: ceil(share * tasks * _SALTS_PER_TASK) for key, share in shares.items() if share * tasks > 0.5}
     if not salts:

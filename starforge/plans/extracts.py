@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import midnight
 from starforge.functions.text import merge_name
-from starforge.operators.lookups import balanced_join, flatten_hierarchy
+from starforge.operators.lookups import balanced_join, flatten_hierarchy, partitioned_join
 from starforge.plans.model import CALENDAR_END, CALENDAR_START, NO_CATEGORY, PRODUCT_COLUMNS
 from starforge.sources import shop
 from starforge.sources.shop import Source
@@ -109,7 +109,7 @@ def with_orders(lines: DataFrame, wanted: DataFrame, of_products: DataFrame | No
     The orders are joined last, which leaves an order's lines together for any sum per order.
     """
     chosen = lines if of_products is None else balanced_join(lines, of_products, "product_id")
-    return balanced_join(chosen, wanted, "sales_order_id", scan=lines)
+    return partitioned_join(chosen, wanted, "sales_order_id", scan=lines)
 
 
 def current_product_ids(source: Source) -> DataFrame:
