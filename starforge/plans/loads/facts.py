@@ -20,7 +20,15 @@ from starforge.plans import extracts
 from starforge.plans.loads.control import Run
 from starforge.plans.loads.dimensions import QUARANTINE_CUSTOMER, QUARANTINE_PRODUCT, STAGING_PROFILE
 from starforge.plans.loads.limits import NO_LIMITS, Limits
-from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, MONEY_LIMIT, MONEY_TOTAL
+from starforge.plans.model import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    MONEY_LIMIT,
+    MONEY_TOTAL,
+    SALES_COMPRESSION,
+)
 from starforge.session import in_parallel
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Draft, Version
@@ -35,7 +43,9 @@ _SALE = {"sales_order_id": "bigint", "product_id": "bigint", "customer_id": "big
 # A row stands for the `line_count` lines of an order and product that either all have both measures or all lack one.
 _SUMS = {"order_qty": "bigint", "line_total": MONEY_TOTAL, "line_count": "bigint"}
 STAGE_SALES = Table(
-    "stage_sales", {**_SALE, **dict.fromkeys(FACT_SALES.foreign_keys, "bigint"), **_SUMS, "reason": "string"}
+    "stage_sales",
+    {**_SALE, **dict.fromkeys(FACT_SALES.foreign_keys, "bigint"), **_SUMS, "reason": "string"},
+    compression=SALES_COMPRESSION,
 )
 QUARANTINE_SALES = Table("quarantine_sales", {**_SALE, **_SUMS, "reason": "string", "run_id": "bigint"})
 
@@ -62,11 +72,21 @@ class Staged:
         return self.rows.where(F.isnotnull("reason")).withColumn("run_id", F.lit(run.run_id)).hint("rebalance")
 
 
-def with_order_keys(orders: DataFrame, version: Version) -> DataFrame:
-    """Add `customer_key` and `date_key`. Looking them up per order spares the far more numerous lines."""
-    customers = open_versions(version.read(DIM_CUSTOMER))
+def with_customer_key(orders: DataFrame, version: Version) -> DataFrame:
+    """Add `customer_key`. Looking it up per order spares the far more numerous lines."""
+    return lookup_key(orders, open_versions(version.read(DIM_CUSTOMER)), "customer_id", "customer_key")
+
+
+def with_date_key(rows: DataFrame, version: Version) -> DataFrame:
+    """Add `date_key`. That takes no shuffle, so it is best done after those that would have to carry the key."""
     days = version.read(DIM_DATE).selectExpr("calendar_date AS order_day", "date_key")
-    return lookup_key(orders, customers, "customer_id", "customer_key").join(F.broadcast(days), "order_day", "left")
+    return rows.join(F.broadcast(days), "order_day", "left")
+
+
+def with_keyed_orders(lines: DataFrame, orders: DataFrame, version: Version) -> DataFrame:
+    """The lines of `orders`, with the orders' columns and keys, and as yet no `reason`."""
+    ordered = balanced_join(lines, with_customer_key(orders, version), "sales_order_id")
+    return with_date_key(ordered, version).withColumn("reason", F.lit(None).cast("string"))
 
 
 def line_sums() -> list[Column]:
@@ -77,16 +97,26 @@ def line_sums() -> list[Column]:
     ]
 
 
+def summed_sales(ordered: DataFrame, *of_order: str) -> DataFrame:
+    """Sum lines that have their keyed orders, per order and product. `of_order` names further columns to keep."""
+    grain = (*_SALE, "customer_key", "date_key", "reason", *of_order)
+    sales = ordered.groupBy(*grain, F.isnull("order_qty") | F.isnull("unit_price")).agg(*line_sums())
+    return sales.select(*grain, *_SUMS)
+
+
 def keyed_sales(version: Version, ordered: DataFrame, lines: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
     """Sum the `lines` that have been joined with their keyed orders, and add the product key and any `reason`.
 
     That join has brought an order's lines together, so only their sums are shuffled again, to meet the product's
     open version. The `reason` of the `ordered` lines, unless it is null, comes before all others.
     """
-    grain = (*_SALE, "customer_key", "date_key", "reason")
-    sales = ordered.groupBy(*grain, F.isnull("order_qty") | F.isnull("unit_price")).agg(*line_sums())
+    return with_product_keys(version, summed_sales(ordered), lines, limits)
+
+
+def with_product_keys(version: Version, sales: DataFrame, scan: DataFrame, limits: Limits = NO_LIMITS) -> DataFrame:
+    """Add the product key and any `reason` to summed sales. Hot products are sought in the table `scan`."""
     products = open_versions(version.read(DIM_PRODUCT))
-    sales = lookup_key(sales, products, "product_id", "product_key", scan=lines, spread_by="sales_order_id")
+    sales = lookup_key(sales, products, "product_id", "product_key", scan=scan, spread_by="sales_order_id")
     sales = _with_broken_limit(sales, version.read(QUARANTINE_CUSTOMER), "customer", limits)
     sales = _with_broken_limit(sales, version.read(QUARANTINE_PRODUCT), "product", limits)
     unusable = first_reason(
@@ -136,8 +166,7 @@ def write_staging(draft: Draft, sales: DataFrame) -> Staged:
 
 def stage_sales(draft: Draft, orders: DataFrame, lines: DataFrame, limits: Limits = NO_LIMITS) -> Staged:
     """Stage the lines of `orders` with their keys and any `reason` for which they can't be loaded."""
-    ordered = balanced_join(lines, with_order_keys(orders, draft), "sales_order_id").withColumn("reason", F.lit(None))
-    return write_staging(draft, keyed_sales(draft, ordered, lines, limits))
+    return write_staging(draft, keyed_sales(draft, with_keyed_orders(lines, orders, draft), lines, limits))
 
 
 def check_facts(version: Version, staged: Staged) -> int:

@@ -9,9 +9,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import midnight
+from starforge.functions.dates import day_literal
 from starforge.operators.constraints import Verdict
-from starforge.operators.lookups import join_as_of, lookup_join, within_key_range
+from starforge.operators.lookups import join_as_of, lookup_period, partitioned_join, within_key_range
 from starforge.operators.rows import union_all
 from starforge.operators.skew import hot_shares
 from starforge.plans import extracts
@@ -31,9 +31,11 @@ from starforge.plans.model import (
     HISTORY_START,
     INITIAL_CUTOFF,
     PRODUCT,
+    SALES_COMPRESSION,
     Star,
 )
 from starforge.session import in_parallel
+from starforge.sources.scratch import materialize
 from starforge.sources.shop import LATER, ORDER_LINES, Source
 from starforge.sources.warehouse import Draft, Warehouse
 
@@ -172,31 +174,55 @@ def full_refresh(source: Source, warehouse: Warehouse, limits: Limits = NO_LIMIT
 
 
 def recurring_loads(source: Source, warehouse: Warehouse) -> None:
-    """Run, in date order, one load for every snapshot that has not had its load yet."""
-    done, dates = last_applied(warehouse.current(), FACT_SALES), source.snapshot_dates
-    for snapshot_date, next_date in zip(dates, [*dates[1:], None]):
-        if done is None or snapshot_date > done:
-            with warehouse.load() as draft:
-                _periodic_load(source, draft, snapshot_date, next_date)
-
-
-def _periodic_load(source: Source, draft: Draft, snapshot_date: date, next_date: date | None) -> None:
-    """One snapshot, and the orders after the mark that were placed and received before the next one."""
-    mark = _mark_to_continue_from(draft)
-    last_day = next_date - timedelta(days=1) if next_date else None
-    orders = extracts.online_orders(source, after=mark, through=last_day)
-    if next_date:
-        orders = orders.where(F.col("received_at") < midnight(next_date))
+    """Run, in date order, one load for every snapshot that has not had its load yet.
+
+    However many loads are due, they share a single pass over the order lines.
+    """
+    done, backlog = last_applied(warehouse.current(), FACT_SALES), None
+    due = [day for day in source.snapshot_dates if done is None or day > done]
+    for snapshot_date, next_date in zip(due, [*due[1:], None]):
+        with warehouse.load() as draft:
+            mark = _mark_to_continue_from(draft)
+            run = _start_periodic_load(source, draft, snapshot_date)
+            if backlog is None:
+                backlog = _sum_backlog(source, draft, mark, due)
+            _load_period(run, backlog, mark, next_date)
+
+
+def _start_periodic_load(source: Source, draft: Draft, snapshot_date: date) -> Run:
     update_dimensions = dimensions.merge_products if draft.has(FACT_SALES) else _start_over
-    run, lines, _ = in_parallel(
+    run, _ = in_parallel(
         draft.spark,
         lambda: Run.start(draft, "Periodic load", snapshot_date),
-        lambda: _lines_near(source, orders),
         lambda: update_dimensions(source, draft, snapshot_date),
     )
-    staged = facts.stage_sales(draft, orders, lines)
+    return run
+
+
+def _sum_backlog(source: Source, draft: Draft, mark: date | None, due: list[date]) -> DataFrame:
+    """The summed sales after the mark, stored by `load_date`: the snapshot of the load that takes them.
+
+    A load takes the orders that were placed and received before the next snapshot; one that is bounded neither by a
+    mark nor by a next snapshot also takes those without a date. The loads after a star's first change neither
+    customers nor calendar, so only the product keys have to wait for each one's snapshot.
+    """
+    orders = lookup_period(extracts.online_orders(source, after=mark), "order_day", due[1:])
+    if len(due) > 1:
+        in_time = F.isnull("next_start") | (F.col("received_at").cast("date") < F.col("next_start"))
+        orders = orders.where(F.isnotnull("order_date") & in_time)
+    orders = orders.withColumn("load_date", F.coalesce("period_start", day_literal(due[0])))
+    ordered = facts.with_keyed_orders(_lines_near(source, orders), orders, draft)
+    sales = facts.summed_sales(ordered, "load_date")
+    return materialize(sales, "backlog", partition_by="load_date", compression=SALES_COMPRESSION)
+
+
+def _load_period(run: Run, backlog: DataFrame, mark: date | None, next_date: date | None) -> None:
+    """Load the run's part of the backlog on the product versions now open, and move the mark up to `next_date`."""
+    sales = backlog.where(F.col("load_date") == day_literal(run.snapshot_date))
+    staged = facts.write_staging(run.draft, facts.with_product_keys(run.draft, sales, scan=sales))
     facts.append_sales(run, staged, mark)
-    _finish(run, staged, max(filter(None, (mark, last_day or staged.last_loaded_day)), default=None))
+    last_day = next_date - timedelta(days=1) if next_date else staged.last_loaded_day
+    _finish(run, staged, max(filter(None, (mark, last_day)), default=None))
 
 
 def backfill_late_sales(source: Source, warehouse: Warehouse) -> int:
@@ -208,9 +234,12 @@ def backfill_late_sales(source: Source, warehouse: Warehouse) -> int:
     with warehouse.load() as draft:
         run = Run.start(draft, BACKFILL)
         loaded = Star(draft).describe(draft.read(FACT_SALES), DIM_PRODUCT, "product_id")
-        totals = extracts.measured(source.read(ORDER_LINES)).groupBy(*_ORDER_AND_PRODUCT).agg(*facts.line_sums())
-        orders = facts.with_order_keys(extracts.online_orders(source, through=read_mark(draft)), draft)
-        missing = lookup_join(totals.join(loaded, _ORDER_AND_PRODUCT, "left_anti"), orders, "sales_order_id")
+        loaded, lines = loaded.select(*_ORDER_AND_PRODUCT, F.lit(True).alias("loaded")), source.read(ORDER_LINES)
+        orders = facts.with_customer_key(extracts.online_orders(source, through=read_mark(draft)), draft)
+        # The facts travel with the lines, so one shuffle by order serves the join, the sums and the comparison.
+        both = partitioned_join(union_all([extracts.measured(lines), loaded]), orders, "sales_order_id", scan=lines)
+        totals = both.groupBy(*_SALE, "customer_key").agg(*facts.line_sums(), F.count("loaded").alias("facts"))
+        missing = facts.with_date_key(totals.where(F.col("facts") == 0), draft)
         versions = draft.read(DIM_PRODUCT).select("product_id", "product_key", "valid_from", "valid_to")
         missing = join_as_of(missing, versions, "product_id", "order_day")
 

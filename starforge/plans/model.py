@@ -28,6 +28,9 @@ MONEY = "decimal(19,4)"
 MONEY_LIMIT = 10**15
 MONEY_TOTAL = "decimal(38,4)"
 
+# The tables with a row per sale make up most of what a load writes.
+SALES_COMPRESSION = "zstd"
+
 CUSTOMER_COLUMNS = {"customer_id": "bigint", "customer_name": "string", "city": "string"}
 PRODUCT_COLUMNS = {
     "product_id": "bigint",
@@ -66,6 +69,7 @@ FACT_SALES = Table(
     },
     primary_key=("sales_order_id", "product_key"),
     foreign_keys={"customer_key": DIM_CUSTOMER, "product_key": DIM_PRODUCT, "date_key": DIM_DATE},
+    compression=SALES_COMPRESSION,
 )
 
 CUSTOMER = Dimension(DIM_CUSTOMER, "customer_id", ("customer_name", "city"))

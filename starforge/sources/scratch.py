@@ -45,8 +45,10 @@ def release_scratch() -> None:
             folder.remove(root)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` once and cut their lineage, by writing them to scratch space and reading them back."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

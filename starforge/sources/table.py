@@ -14,6 +14,7 @@ class Table:
 
     `foreign_keys` maps a column to the table whose column of the same name it points at. `day` is a SQL
     expression for a row's date; if it is given, every day's rows are stored in files of their own.
+    `compression` names a Parquet codec to use instead of the session's.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Table:
     primary_key: tuple[str, ...] = ()
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
     day: str | None = None
+    compression: str | None = None
 
     @property
     def ddl(self) -> str:

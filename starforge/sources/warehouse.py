@@ -43,7 +43,10 @@ class Version:
 
     @property
     def tables(self) -> list[Table]:
-        return [Table(name, entry["columns"], day=entry.get("day")) for name, entry in sorted(self._tables.items())]
+        return [
+            Table(name, entry["columns"], day=entry.get("day"), compression=entry.get("compression"))
+            for name, entry in sorted(self._tables.items())
+        ]
 
     def has(self, table: Table) -> bool:
         return table.name in self._tables
@@ -100,10 +103,11 @@ class Draft(Version):
         path = self._folder.new_subfolder(f"tables/{table.name}/")
         rows, location, written = table.conform(rows), f"{self._folder.path}/{path}", [path]
         if table.day:
-            rows.withColumn(_DAY, F.expr(table.day)).hint("rebalance", _DAY).write.parquet(location, partitionBy=_DAY)
+            by_day = rows.withColumn(_DAY, F.expr(table.day)).hint("rebalance", _DAY)
+            by_day.write.parquet(location, partitionBy=_DAY, compression=table.compression)
             written = [f"{path}/{name}" for name in self._folder.names_in(path) if name.startswith(_DAY)]
         else:
-            rows.write.parquet(location)
+            rows.write.parquet(location, compression=table.compression)
         if kept is not None:
             self._tables[table.name] = _entry(table, kept)
         self._paths(table).extend(written)
@@ -174,7 +178,7 @@ class Draft(Version):
 
 
 def _entry(table: Table, paths: list[str]) -> dict[str, Any]:
-    return {"columns": dict(table.columns), "day": table.day, "paths": paths}
+    return {"columns": dict(table.columns), "day": table.day, "compression": table.compression, "paths": paths}
 
 
 def _relative(file_uri: str) -> str:

@@ -57,9 +57,9 @@ def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> N
 
     def load(draft: Draft, lines: DataFrame) -> None:
         run, in_batch = Run.start(draft, "Streamed order lines"), key_range(lines, "sales_order_id")
-        orders = facts.with_order_keys(extracts.orders(source).where(in_batch), draft)
+        orders = facts.with_customer_key(extracts.orders(source).where(in_batch), draft)
         found = balanced_join(lines, orders.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
-        found = found.where(F.isnull("has_order") | F.col("online_order_flag"))
+        found = facts.with_date_key(found.where(F.isnull("has_order") | F.col("online_order_flag")), draft)
         found = found.withColumn("reason", F.when(F.isnull("has_order"), "no_order"))
         staged = facts.write_staging(draft, _on_stored_keys(facts.keyed_sales(draft, found, lines), draft, in_batch))
         in_parallel(

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from starforge.operators import skew
 from starforge.operators.lookups import partitioned_join
 from starforge.plans.catalog import standalone_jobs
+from starforge.plans.loads import star
+from starforge.plans.model import FACT_SALES
+from starforge.sources.shop import ORDER_LINES
 from tests import small_shop
 from tests.builders import rows_of
-from tests.test_plans import plan_of
+from tests.test_plans import plan_of, scans_in
 
 JOBS_ON_ALL_LINES = [
     "fact_version_lookup",
@@ -49,3 +52,25 @@ def test_lines_meet_their_orders_in_as_many_tasks_as_they_need(spark, make_sourc
     result = standalone_jobs()[name](spark, make_source(**{**small_shop.TABLES, "order_details": lines}).folder)
     by_order = r"hashpartitioning\(sales_order_id#[^)]*, (\d+)\), REPARTITION_BY_NUM"
     assert set(re.findall(by_order, "".join([*written, plan_of(result)]))) == {str(len(lines) // 7)}
+
+
+def test_loads_that_are_due_together_share_a_pass_over_the_lines(make_source, warehouse, written):
+    snapshots = [(1, day, "bolt", "B") for day in ("2011-05-31", "2014-01-01", "2014-02-01", "2014-03-01")]
+    placed_and_received = [
+        ("2014-03-01", "2015-01-01"),
+        ("2014-01-31 23:00", "2014-01-31 23:59"),
+        ("2013-12-31", "2013-12-31"),
+        ("2014-02-01", "2014-02-01"),
+        ("2014-01-31", "2014-02-01"),
+        (None, "2014-02-01"),
+    ]
+    orders = [(number, 1, placed, True, received) for number, (placed, received) in enumerate(placed_and_received)]
+    lines = [(number, 1, 1, "2") for number in range(len(orders))] * 2
+    changed = {"product_snapshots": snapshots, "order_headers": orders, "order_details": lines}
+    source = make_source(**{**small_shop.TABLES, **changed})
+    star.recurring_loads(source, warehouse)
+    assert scans_in("".join(written))[ORDER_LINES.name] == 1
+    assert star.backfill_late_sales(source, warehouse) == 2
+    facts = rows_of(warehouse.read(FACT_SALES), "run_id", "sales_order_id", "line_total")
+    assert facts == [(1, 2, 4), (2, 1, 4), (3, 3, 4), (4, 0, 4), (5, 4, 4)]
+    assert all(file.endswith(".zstd.parquet") for file in warehouse.read(FACT_SALES).inputFiles())
