@@ -8,13 +8,17 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starforge.operators.lookups import key_range, lookup_join
 from starforge.operators.ordering import next_key, number_rows
-from starforge.operators.rows import delete_where, union_all, update_where
+from starforge.operators.rows import any_of, delete_where, union_all, update_where
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Days, Draft, Transform, Warehouse
 
+# The most keys that a merge broadcasts to spare the other rows of their files a shuffle.
+FEW_MATCHES = 500_000
+
 
 def insert_values(draft: Draft, table: Table, rows: Sequence[Mapping[str, Any]]) -> int:
     """Insert literal rows, with null in the columns they omit. Returns their number."""
@@ -56,26 +60,37 @@ def days_of(table: Table, rows: DataFrame) -> Days:
     return table.day and [day for (day,) in rows.selectExpr(f"string({table.day})").distinct().collect()]
 
 
-def merge(draft: Draft, table: Table, rows: DataFrame, combine: Transform) -> None:
+def merge(draft: Draft, table: Table, rows: DataFrame, combine: Transform, matches: DataFrame | None = None) -> None:
     """Upsert rows, one per primary key. `combine` reduces stored and new rows together to one per key.
 
-    Every file that is written holds one day or one range of the first key column, and new keys get files of their
-    own, so later merges go on touching few files. `rows` are read several times, so they should come straight from
-    a written table.
+    Rows are stored by day or by ranges of keys, and keys beyond those of the rewritten files get files of their own,
+    so later merges go on touching few files. A caller who knows all keys that may be stored already can pass them as
+    `matches`; if they are few, the other stored rows are copied without a shuffle. `rows` and `matches` are read
+    several times, so they should come straight from written tables.
     """
-    key, days = list(table.primary_key), days_of(table, rows)
+    key, days, new = list(table.primary_key), days_of(table, rows), rows
 
-    def clustered(unordered: DataFrame) -> DataFrame:
-        return unordered if table.day else unordered.repartitionByRange(key[0]).sortWithinPartitions(key[0])
+    def clustered(unordered: DataFrame, reduce: Transform = lambda same: same) -> DataFrame:
+        # The shuffle into ranges also brings the rows of a key together, so reducing them takes no second one.
+        return reduce(unordered) if table.day else reduce(unordered.repartitionByRange(*key)).sortWithinPartitions(key)
 
     def updated(stored: DataFrame) -> DataFrame:
-        return clustered(combine(union_all([stored, rows.join(stored, key, "left_semi")])))
+        nonlocal new
+        among_stored = (key_range(stored, key[0]) & ~any_of(map(F.isnull, key))).eqNullSafe(True)
+        new = rows.where(~among_stored)
+        return clustered(union_all([stored, rows.where(among_stored)]), combine)
+
+    def patched(stored: DataFrame) -> DataFrame:
+        nonlocal new
+        few = F.broadcast(matches.select(*key))
+        new, meeting = rows.join(few, key, "left_anti"), union_all([stored, rows]).join(few, key, "left_semi")
+        return union_all([stored.join(few, key, "left_anti"), clustered(meeting, combine)])
 
-    new = rows
     if draft.has_files(table, days):
-        before, nearby = draft.read(table, days), key_range(rows, key[0])
-        if draft.rewrite(table, lambda stored: stored.where(nearby).join(rows, key, "left_semi"), updated, days):
-            new = rows.join(before.where(nearby), key, "left_anti")
+        sought = rows if matches is None else matches
+        nearby = key_range(sought, key[0])
+        edit = patched if matches is not None and matches.count() <= FEW_MATCHES else updated
+        draft.rewrite(table, lambda stored: stored.where(nearby).join(sought, key, "left_semi"), edit, days)
     draft.append(table, clustered(new))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.operators.lookups import balanced_join, key_range, within_key_range
+from starforge.operators.lookups import balanced_join, key_range, lookup_join, within_key_range
 from starforge.plans import extracts
 from starforge.plans.loads import facts
 from starforge.plans.loads.control import Run
@@ -26,6 +26,11 @@ DAILY_SALES = Table(
     },
     primary_key=("order_day",),
 )
+# The stored facts for which a batch brings further lines: first the primary keys they may have, then all their keys.
+STAGE_MATCHES = Table("stage_fact_matches", dict.fromkeys(("product_id", *FACT_SALES.primary_key), "bigint"))
+STAGE_CONTINUED = Table("stage_continued_facts", dict.fromkeys(("product_id", *facts.FACT_KEYS), "bigint"))
+
+_ORDER_AND_PRODUCT = ["sales_order_id", "product_id"]
 
 
 def _add_up_facts(rows: DataFrame) -> DataFrame:
@@ -33,18 +38,29 @@ def _add_up_facts(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*facts.FACT_KEYS).agg(*totals, F.max("run_id").alias("run_id"))
 
 
-def _on_stored_keys(sales: DataFrame, draft: Draft, in_batch: Column) -> DataFrame:
+def _stage_continued(draft: Draft, lines: DataFrame, in_batch: Column) -> DataFrame:
+    """Find the facts that the lines continue. They are usually few, so the others shuffle only their identity."""
+    if not draft.has_files(FACT_SALES):
+        return STAGE_CONTINUED.empty(draft.spark)
+    stored, products = draft.read(FACT_SALES).where(in_batch), draft.read(DIM_PRODUCT)
+    known = balanced_join(stored, products.select("product_key", "product_id"), "product_key")
+    arriving = lines.select(*_ORDER_AND_PRODUCT).distinct()
+    pairs = known.select(*_ORDER_AND_PRODUCT).join(arriving, _ORDER_AND_PRODUCT, "left_semi")
+    matches = draft.replace(STAGE_MATCHES, lookup_join(pairs, products, "product_id"))
+    return draft.replace(STAGE_CONTINUED, stored.join(matches, list(FACT_SALES.primary_key)))
+
+
+def _on_stored_keys(sales: DataFrame, continued: DataFrame) -> DataFrame:
     """Give further lines of a stored fact that fact's keys, whichever versions have been opened since."""
-    identity, keys = ["sales_order_id", "product_id"], list(FACT_SALES.foreign_keys)
-    products = draft.read(DIM_PRODUCT).select("product_key", "product_id")
-    stored = balanced_join(draft.read(FACT_SALES).where(in_batch), products, "product_key")
-    found = sales.join(stored.select(*identity, F.struct(*keys).alias("stored")), identity, "left")
+    keys = list(FACT_SALES.foreign_keys)
+    stored = continued.select(*_ORDER_AND_PRODUCT, F.struct(*keys).alias("stored"))
+    found = sales.join(stored, _ORDER_AND_PRODUCT, "left")
     return found.withColumns({key: F.coalesce(f"stored.{key}", key) for key in keys})
 
 
-def _merge_facts(run: Run, staged: facts.Staged) -> None:
+def _merge_facts(run: Run, staged: facts.Staged, continued: DataFrame) -> None:
     facts.check_facts(run.draft, staged)
-    statements.merge(run.draft, FACT_SALES, staged.facts(run), _add_up_facts)
+    statements.merge(run.draft, FACT_SALES, staged.facts(run), _add_up_facts, matches=continued)
 
 
 def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> None:
@@ -61,14 +77,15 @@ def load_arriving_lines(inbox: Inbox, source: Source, warehouse: Warehouse) -> N
         found = balanced_join(lines, orders.withColumn("has_order", F.lit(True)), "sales_order_id", "left")
         found = facts.with_date_key(found.where(F.isnull("has_order") | F.col("online_order_flag")), draft)
         found = found.withColumn("reason", F.when(F.isnull("has_order"), "no_order"))
-        staged = facts.write_staging(draft, _on_stored_keys(facts.keyed_sales(draft, found, lines), draft, in_batch))
+        continued = _stage_continued(draft, lines, in_batch)
+        staged = facts.write_staging(draft, _on_stored_keys(facts.keyed_sales(draft, found, lines), continued))
         in_parallel(
             draft.spark,
-            lambda: _merge_facts(run, staged),
+            lambda: _merge_facts(run, staged, continued),
             lambda: draft.append(facts.QUARANTINE_SALES, staged.rejected(run)),
             lambda: run.log(staged.rows_staged, staged.rows_loaded),
         )
-        draft.drop(facts.STAGE_SALES)
+        draft.drop(facts.STAGE_SALES, STAGE_MATCHES, STAGE_CONTINUED)
         draft.progress[facts.STREAMED] = True
 
     apply_batches(inbox.stream(warehouse.spark, ORDER_LINES), warehouse, "fact_load", load)

@@ -10,7 +10,9 @@ from starforge.operators.lookups import partitioned_join
 from starforge.plans.catalog import standalone_jobs
 from starforge.plans.loads import star
 from starforge.plans.model import FACT_SALES
+from starforge.sources import statements
 from starforge.sources.shop import ORDER_LINES
+from starforge.sources.table import Table
 from tests import small_shop
 from tests.builders import rows_of
 from tests.test_plans import plan_of, scans_in
@@ -74,3 +76,22 @@ def test_loads_that_are_due_together_share_a_pass_over_the_lines(make_source, wa
     facts = rows_of(warehouse.read(FACT_SALES), "run_id", "sales_order_id", "line_total")
     assert facts == [(1, 2, 4), (2, 1, 4), (3, 3, 4), (4, 0, 4), (5, 4, 4)]
     assert all(file.endswith(".zstd.parquet") for file in warehouse.read(FACT_SALES).inputFiles())
+
+
+@pytest.mark.parametrize("known, few", [(False, 9), (True, 9), (True, 1)])
+def test_merge_shuffles_the_rows_that_it_writes_at_most_once(spark, warehouse, written, monkeypatch, known, few):
+    monkeypatch.setattr(statements, "FEW_MATCHES", few)
+    matches = spark.createDataFrame([(1, 1), (2, 1)], "id bigint, part bigint") if known else None
+    table = Table("totals", dict.fromkeys(("id", "part", "amount"), "bigint"), ("id", "part"))
+
+    def add_up(rows):
+        return rows.groupBy("id", "part").agg(F.sum("amount").alias("amount"))
+
+    first = [(1, 1, 10), (2, None, 10), (3, 1, 10)]
+    second = [(None, 1, 1), (1, 1, 2), (2, None, 3), (2, 1, 4), (4, 1, 5)]
+    for rows in (first, second):
+        with warehouse.load() as draft:
+            statements.merge(draft, table, spark.createDataFrame(rows, table.ddl), add_up, matches)
+    merged = [(None, 1, 1), (1, 1, 12), (2, None, 3), (2, None, 10), (2, 1, 4), (3, 1, 10), (4, 1, 5)]
+    assert rows_of(warehouse.read(table)) == merged
+    assert [len(re.findall(r"\bExchange", plan)) for plan in written] == [1, 1, 1]
