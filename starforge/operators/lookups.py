@@ -38,7 +38,7 @@ def balanced_join(
     on: str | Sequence[str],
     how: str = "inner",
     scan: DataFrame | None = None,
-    spread_by: str | None = None,
+    spread_by: str | Column | None = None,
 ) -> DataFrame:
     """A `lookup_join` that spreads the rows of hot keys over several tasks; see `salt_hot_keys`."""
     return lookup_join(*salt_hot_keys(rows, lookup, _names(on), scan, spread_by), how).drop(SALT)

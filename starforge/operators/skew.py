@@ -10,7 +10,7 @@ from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.sketches import frequency_sketch
@@ -52,12 +52,12 @@ def task_count(scan: DataFrame, keys: Sequence[str]) -> int:
     return max(scan.sparkSession.sparkContext.defaultParallelism, ceil(_sketch(scan, keys).row_count / ROWS_PER_TASK))
 
 
-def _with_row_hash(rows: DataFrame, spread_by: str | None) -> DataFrame:
+def _with_row_hash(rows: DataFrame, spread_by: str | Column | None) -> DataFrame:
     """Add a number as `SALT` that tells even copies apart, and that a retried task gives each row again.
 
     It is the hash of the row's place in its file or, for computed rows, in its sorted partition.
     """
-    if spread_by:
+    if spread_by is not None:
         return rows.withColumn(SALT, F.xxhash64(spread_by))
     try:
         return rows.withColumn(SALT, F.xxhash64(rows.metadataColumn("_metadata")["row_index"]))
@@ -71,7 +71,7 @@ def salt_hot_keys(
     lookup: DataFrame,
     keys: Sequence[str],
     scan: DataFrame | None = None,
-    spread_by: str | None = None,
+    spread_by: str | Column | None = None,
     tasks: int = 0,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join and its keys, with a `SALT` among them if any key is hot. Each side is still read once.

@@ -109,13 +109,16 @@ class Star:
         members = self.members(dimension, *columns)
         if dimension is DIM_DATE:
             return rows.join(F.broadcast(members), key)
-        return balanced_join(rows, members, key, scan=self.facts)
+        # Their primary key tells facts apart without a sort, which would also scatter rows that compress well.
+        identity = F.struct(*FACT_SALES.primary_key) if set(FACT_SALES.primary_key) <= set(rows.columns) else None
+        return balanced_join(rows, members, key, scan=self.facts, spread_by=identity)
 
     def sales(self, *of_customer: str) -> DataFrame:
         """The facts with the business keys, the order day and the start of the product's version.
 
         `of_customer` names further columns of the customer's version.
         """
-        sales = self.describe(self.facts, DIM_DATE, "calendar_date AS order_day")
+        # An order's facts lie together and share their customer, so this shuffle is smallest if it comes first.
+        sales = self.describe(self.facts, DIM_CUSTOMER, "customer_id", *of_customer)
         sales = self.describe(sales, DIM_PRODUCT, "product_id", "valid_from AS product_valid_from")
-        return self.describe(sales, DIM_CUSTOMER, "customer_id", *of_customer)
+        return self.describe(sales, DIM_DATE, "calendar_date AS order_day")

@@ -95,3 +95,8 @@ def test_merge_shuffles_the_rows_that_it_writes_at_most_once(spark, warehouse, w
     merged = [(None, 1, 1), (1, 1, 12), (2, None, 3), (2, None, 10), (2, 1, 4), (3, 1, 10), (4, 1, 5)]
     assert rows_of(warehouse.read(table)) == merged
     assert [len(re.findall(r"\bExchange", plan)) for plan in written] == [1, 1, 1]
+
+
+def test_facts_are_salted_for_their_dimensions_without_a_sort(spark, source):
+    plan = plan_of(star.warehouse_recurring_loads(spark, source.folder))
+    assert skew.SALT in plan and "Sort [xxhash64" not in plan
