@@ -10,6 +10,10 @@ from pyspark.sql import SparkSession
 JOB_SETTINGS = {
     # Split the hot partitions of a join even if the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sales are narrow rows of numbers, ten times as large or more in a sort or sum as in a shuffle or a file.
+    # Tasks of Spark's default sizes would hold millions of them and spill.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     # JSON may repeat a key within an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

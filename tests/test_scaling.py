@@ -11,7 +11,7 @@ from starforge.plans.catalog import standalone_jobs
 from starforge.plans.loads import star
 from starforge.plans.model import FACT_SALES
 from starforge.sources import statements
-from starforge.sources.shop import ORDER_LINES
+from starforge.sources.shop import ORDER_LINES, Source
 from starforge.sources.table import Table
 from tests import small_shop
 from tests.builders import rows_of
@@ -19,6 +19,7 @@ from tests.test_plans import plan_of, scans_in
 
 JOBS_ON_ALL_LINES = [
     "fact_version_lookup",
+    "repeat_purchase_groups",
 ]
 
 
@@ -100,3 +101,10 @@ def test_merge_shuffles_the_rows_that_it_writes_at_most_once(spark, warehouse, w
 def test_facts_are_salted_for_their_dimensions_without_a_sort(spark, source):
     plan = plan_of(star.warehouse_recurring_loads(spark, source.folder))
     assert skew.SALT in plan and "Sort [xxhash64" not in plan
+
+
+@pytest.mark.parametrize("size", ["adaptive.advisoryPartitionSizeInBytes", "files.maxPartitionBytes"])
+def test_tasks_read_little_unless_the_owner_of_the_session_says_otherwise(spark, source, size):
+    setting, plain, tuned = f"spark.sql.{size}", spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "1g")
+    assert [Source(session, source.folder).spark.conf.get(setting) for session in (plain, tuned)] == ["16m", "1g"]
