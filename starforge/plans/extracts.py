@@ -14,6 +14,7 @@ from starforge.functions.text import merge_name
 from starforge.operators.lookups import balanced_join, flatten_hierarchy, partitioned_join
 from starforge.plans.model import CALENDAR_END, CALENDAR_START, NO_CATEGORY, PRODUCT_COLUMNS
 from starforge.sources import shop
+from starforge.sources.scratch import materialize
 from starforge.sources.shop import Source
 
 HOME_ADDRESS = 2
@@ -129,7 +130,9 @@ def staged_sales(source: Source, after: date | None = None, through: date | None
     Nothing is merged or cleansed. A line counts once per home link of the buyer; `copies` is that number.
     """
     bought = balanced_join(online_orders(source, after, through), staged_buyers(source), "customer_id")
-    lines = with_orders(source.read(shop.ORDER_LINES), bought, current_product_ids(source))
+    # Unless the ids are stored, Spark judges their size by all snapshots and shuffles the lines even for a few.
+    current = materialize(current_product_ids(source), "current-products")
+    lines = with_orders(source.read(shop.ORDER_LINES), bought, current)
     return lines.select("customer_id", "product_id", "sales_order_id", "order_day", "order_qty", line_total(), "copies")
 
 

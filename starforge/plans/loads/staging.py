@@ -1,5 +1,6 @@
 """Jobs that only stage: the raw sales extract for profiling, and the scheduled copy of the catalogue."""
 
+from collections.abc import Callable
 from datetime import date, datetime, time
 from functools import partial
 
@@ -13,12 +14,23 @@ from starforge.operators.rows import repeat_rows
 from starforge.plans import extracts
 from starforge.plans.loads.control import Clock, Run, runs_in_time_order, utc_now
 from starforge.plans.loads.dimensions import load_dimensions, merge_dimensions
-from starforge.plans.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, FIRST_INCREMENT, MONEY
+from starforge.plans.model import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT_SALES,
+    FIRST_INCREMENT,
+    MONEY,
+    SALES_COMPRESSION,
+)
 from starforge.session import in_parallel
+from starforge.sources.scratch import materialize
 from starforge.sources.shop import LATER, SNAPSHOTS, Source
 from starforge.sources.table import Table
 from starforge.sources.warehouse import Warehouse
 
+# The starts of the versions that a raw sale's keys point at, which are set together with those keys.
+_STARTS = ("customer_valid_from", "product_valid_from")
 STAGE_RAW_SALES = Table(
     "stage_raw_sales",
     {
@@ -29,7 +41,9 @@ STAGE_RAW_SALES = Table(
         "order_day": "date",
         "order_qty": "smallint",
         "line_total": MONEY,
+        **dict.fromkeys(_STARTS, "date"),
     },
+    compression=SALES_COMPRESSION,
 )
 # Per update of the raw sales' keys, how many of each were still null after it.
 NULL_KEY_COUNTS = Table("null_key_counts", dict.fromkeys(("update_no", *FACT_SALES.foreign_keys), "bigint"))
@@ -49,6 +63,26 @@ def stage_raw_sales(
         draft.append(STAGE_RAW_SALES, repeat_rows(sales, "copies"))
 
 
+def _changed_keys(stored: DataFrame, member: str, versions: DataFrame, look_up: Callable[..., DataFrame]) -> DataFrame:
+    """The customers or products whose sales need another key, with that key and its version's start in `_new`.
+
+    All sales of a member are keyed together, so each member is looked up once. The changes are stored, which lets
+    Spark see when they are few enough to apply without shuffling the sales.
+    """
+    on, key, start = f"{member}_id", f"{member}_key", f"{member}_valid_from"
+    held, keyed = materialize(stored.select(on, key, start).distinct(), "held-keys"), F.struct(key, start)
+    found = look_up(held.withColumn("_old", keyed).drop(start), open_versions(versions), on, key)
+    starts = versions.selectExpr(key, f"valid_from AS {start}")
+    changed = balanced_join(found, starts, key, "left", scan=held, spread_by=on).where(~keyed.eqNullSafe(F.col("_old")))
+    return materialize(changed.groupBy(on).agg(F.max(keyed).alias("_new")), "changed-keys")
+
+
+def _with_changed_keys(sales: DataFrame, member: str, changes: DataFrame, stored: DataFrame) -> DataFrame:
+    new, names = F.col("_new"), (f"{member}_key", f"{member}_valid_from")
+    values = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in names}
+    return balanced_join(sales, changes, f"{member}_id", "left", scan=stored).withColumns(values).drop("_new")
+
+
 def update_staged_keys(warehouse: Warehouse) -> None:
     """Bring the surrogate keys of the stored raw sales up to date with the stored dimensions' open versions.
 
@@ -57,8 +91,13 @@ def update_staged_keys(warehouse: Warehouse) -> None:
     """
     with warehouse.load() as draft:
         stored, days = draft.read(STAGE_RAW_SALES), draft.read(DIM_DATE).withColumnRenamed("calendar_date", "order_day")
-        sales = update_key(stored, open_versions(draft.read(DIM_CUSTOMER)), "customer_id", "customer_key")
-        sales = lookup_key(sales, open_versions(draft.read(DIM_PRODUCT)), "product_id", "product_key", scan=stored)
+        products, customers = in_parallel(
+            draft.spark,
+            lambda: _changed_keys(stored, "product", draft.read(DIM_PRODUCT), lookup_key),
+            lambda: _changed_keys(stored, "customer", draft.read(DIM_CUSTOMER), update_key),
+        )
+        sales = _with_changed_keys(stored, "product", products, stored)
+        sales = _with_changed_keys(sales, "customer", customers, stored)
         sales = draft.replace(STAGE_RAW_SALES, lookup_key(sales, days, "order_day", "date_key", scan=stored))
         nulls = sales.agg(*(F.count_if(F.isnull(key)).alias(key) for key in FACT_SALES.foreign_keys))
         update_no = next_key(draft.read(NULL_KEY_COUNTS), "update_no")
@@ -80,7 +119,7 @@ def sales_staging_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The raw sales extract of every date, as read back from its staging table."""
     warehouse = Warehouse.scratch(spark)
     stage_raw_sales(Source(spark, source_dir), warehouse)
-    return warehouse.read(STAGE_RAW_SALES).drop(*FACT_SALES.foreign_keys)
+    return warehouse.read(STAGE_RAW_SALES).drop(*FACT_SALES.foreign_keys, *_STARTS)
 
 
 def staging_key_update(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,13 +133,9 @@ def staging_key_update(spark: SparkSession, source_dir: str) -> DataFrame:
         merge_dimensions(source, draft, FIRST_INCREMENT, customers=Source(spark, source_dir, LATER))
     update_staged_keys(warehouse)
 
-    version = warehouse.current()
-    sales = stored = version.read(STAGE_RAW_SALES)
-    for member, table in (("customer", DIM_CUSTOMER), ("product", DIM_PRODUCT)):
-        starts = version.read(table).selectExpr(f"{member}_key", f"valid_from AS {member}_valid_from")
-        sales = balanced_join(sales, starts, f"{member}_key", "left", scan=stored)
-    staged = [name for name in STAGE_RAW_SALES.columns if name not in FACT_SALES.foreign_keys]
-    return sales.select(*staged, *FACT_SALES.foreign_keys, "customer_valid_from", "product_valid_from")
+    looked_up = (*FACT_SALES.foreign_keys, *_STARTS)
+    staged = [name for name in STAGE_RAW_SALES.columns if name not in looked_up]
+    return warehouse.read(STAGE_RAW_SALES).select(*staged, *looked_up)
 
 
 def load_run_log(spark: SparkSession, source_dir: str) -> DataFrame:

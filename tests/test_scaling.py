@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.operators import skew
 from starforge.operators.lookups import partitioned_join
 from starforge.plans.catalog import standalone_jobs
-from starforge.plans.loads import star
+from starforge.plans.loads import staging, star
 from starforge.plans.model import FACT_SALES
 from starforge.sources import statements
 from starforge.sources.shop import ORDER_LINES, Source
@@ -108,3 +108,10 @@ def test_tasks_read_little_unless_the_owner_of_the_session_says_otherwise(spark,
     setting, plain, tuned = f"spark.sql.{size}", spark.newSession(), spark.newSession()
     tuned.conf.set(setting, "1g")
     assert [Source(session, source.folder).spark.conf.get(setting) for session in (plain, tuned)] == ["16m", "1g"]
+
+
+def test_raw_sales_are_joined_only_to_the_keys_that_changed(spark, awkward_dir, written):
+    result = staging.staging_key_update(spark, awkward_dir)
+    assert "Join" not in plan_of(result)
+    updates = [scans_in(plan) for plan in written if {"stage_raw_sales", "dim_date"} <= set(scans_in(plan))]
+    assert updates == [{"stage_raw_sales": 1, "dim_date": 1}] * 2
