@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import day_literal
 from starforge.operators.constraints import Verdict, missing_references
 from starforge.operators.history import open_versions
-from starforge.operators.lookups import balanced_join, lookup_join, lookup_key
+from starforge.operators.lookups import lookup_join, lookup_key, partitioned_join
 from starforge.operators.rows import any_of, first_reason
 from starforge.plans import extracts
 from starforge.plans.loads.control import Run
@@ -85,7 +85,7 @@ def with_date_key(rows: DataFrame, version: Version) -> DataFrame:
 
 def with_keyed_orders(lines: DataFrame, orders: DataFrame, version: Version) -> DataFrame:
     """The lines of `orders`, with the orders' columns and keys, and as yet no `reason`."""
-    ordered = balanced_join(lines, with_customer_key(orders, version), "sales_order_id")
+    ordered = partitioned_join(lines, with_customer_key(orders, version), "sales_order_id")
     return with_date_key(ordered, version).withColumn("reason", F.lit(None).cast("string"))
 
 

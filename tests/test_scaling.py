@@ -21,6 +21,7 @@ JOBS_ON_ALL_LINES = [
     "fact_version_lookup",
     "repeat_purchase_groups",
     "check_primary_keys",
+    "warehouse_limits_enforcement",
 ]
 
 
