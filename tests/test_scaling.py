@@ -23,6 +23,7 @@ JOBS_ON_ALL_LINES = [
     "check_primary_keys",
     "warehouse_limits_enforcement",
     "cheapest_purchases_json",
+    "cheapest_purchases_json_by_name",
 ]
 
 
