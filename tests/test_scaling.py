@@ -24,6 +24,7 @@ JOBS_ON_ALL_LINES = [
     "warehouse_limits_enforcement",
     "cheapest_purchases_json",
     "cheapest_purchases_json_by_name",
+    "cheapest_purchases_list",
 ]
 
 
