@@ -25,6 +25,7 @@ JOBS_ON_ALL_LINES = [
     "cheapest_purchases_json",
     "cheapest_purchases_json_by_name",
     "cheapest_purchases_list",
+    "customer_purchases_json_export",
 ]
 
 
