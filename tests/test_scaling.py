@@ -27,6 +27,7 @@ JOBS_ON_ALL_LINES = [
     "cheapest_purchases_list",
     "customer_purchases_json_export",
     "customer_purchases_paged_export",
+    "purchases_sorted_export",
 ]
 
 
