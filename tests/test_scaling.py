@@ -28,6 +28,7 @@ JOBS_ON_ALL_LINES = [
     "customer_purchases_json_export",
     "customer_purchases_paged_export",
     "purchases_sorted_export",
+    "refresh_quarantine_summary",
 ]
 
 
