@@ -30,6 +30,7 @@ JOBS_ON_ALL_LINES = [
     "purchases_sorted_export",
     "refresh_quarantine_summary",
     "sales_by_city_category_month",
+    "sales_by_weekday",
 ]
 
 
