@@ -32,6 +32,7 @@ JOBS_ON_ALL_LINES = [
     "sales_by_city_category_month",
     "sales_by_weekday",
     "sales_hierarchy_rollup",
+    "top_products_per_city",
 ]
 
 
