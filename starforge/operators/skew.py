@@ -1,4 +1,4 @@
-"""Spreading the rows of dominant keys over the tasks of a join.
+"""Keeping tasks small: enough of them for the rows of a table, and the rows of dominant keys spread over them.
 
 Adaptive execution splits partitions by their compressed size, so it underrates a key whose rows are copies
 of each other. The joins of the largest tables therefore salt the dominant keys themselves.
@@ -6,11 +6,12 @@ of each other. The joins of the largest tables therefore salt the dominant keys
 
 from collections.abc import Sequence
 from math import ceil
+from threading import Lock
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.sketches import frequency_sketch
@@ -23,6 +24,9 @@ _SALTS_PER_TASK = 32
 # Sorting and summing this many narrow rows takes a task a few hundred megabytes.
 ROWS_PER_TASK = 500_000
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_partitions_lock = Lock()
+
 
 class _Sketch(NamedTuple):
     row_count: int
@@ -52,6 +56,22 @@ def task_count(scan: DataFrame, keys: Sequence[str]) -> int:
     return max(scan.sparkSession.sparkContext.defaultParallelism, ceil(_sketch(scan, keys).row_count / ROWS_PER_TASK))
 
 
+def widen_shuffles(scan: DataFrame, row_count: int | None = None) -> int:
+    """Give the session a shuffle partition per `ROWS_PER_TASK` rows of a table, and return how many it then has.
+
+    Adaptive execution merges small partitions but splits only skewed ones, so with a fixed number of them every
+    join, sum and sort holds more in a task as the table grows. Unlike a repartition, this keeps broadcasts and the
+    partial sums that shrink hot keys. The number is never lowered, as results are planned only when they are used.
+    The rows are counted unless their `row_count` is known.
+    """
+    settings, needed = scan.sparkSession.conf, ceil((scan.count() if row_count is None else row_count) / ROWS_PER_TASK)
+    with _partitions_lock:
+        present = int(settings.get(_SHUFFLE_PARTITIONS))
+        if needed > present:
+            settings.set(_SHUFFLE_PARTITIONS, needed)
+    return max(needed, present)
+
+
 def _with_row_hash(rows: DataFrame, spread_by: str | Column | None) -> DataFrame:
     """Add a number as `SALT` that tells even copies apart, and that a retried task gives each row again.
 
@@ -79,10 +99,12 @@ def salt_hot_keys(
     The rows of a key that would fill half a task are dealt out over several salts, and only its rows of the `lookup`
     are repeated for them. Hot keys are sought in `rows` or, if those are costly to compute, in the table `scan`
     behind them. `spread_by` can name a column that is known to vary within a key, which spares computed rows a sort.
-    `tasks` is the number of the join's tasks, if that may exceed the session's shuffle partitions.
+    `tasks` is the number of the join's tasks, if that may exceed the session's shuffle partitions, which are first
+    raised to suit that table; see `widen_shuffles`.
     """
-    tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shares = hot_shares(rows if scan is None else scan, keys)
+    scan = rows if scan is None else scan
+    row_count, shares = _sketch(scan, keys)
+    tasks = max(tasks, widen_shuffles(scan, row_count))
     salts = {key: ceil(share * tasks * _SALTS_PER_TASK) for key, share in shares.items() if share * tasks > 0.5}
     if not salts:
         return rows, lookup, list(keys)

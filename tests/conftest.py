@@ -79,6 +79,13 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def own_shuffle_partitions(settings):
+    """Keeps the shuffle partitions that a test's jobs add from reaching later tests."""
+    with settings({"spark.sql.shuffle.partitions": 8}):
+        yield
+
+
 @pytest.fixture
 def many_partitions(settings):
     """Keeps small data spread over all shuffle partitions, as large data would be."""

@@ -17,6 +17,8 @@ from tests import small_shop
 from tests.builders import rows_of
 from tests.test_plans import plan_of, scans_in
 
+pytestmark = pytest.mark.usefixtures("own_shuffle_partitions")
+
 JOBS_ON_ALL_LINES = [
     "fact_version_lookup",
     "repeat_purchase_groups",
