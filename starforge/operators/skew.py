@@ -51,9 +51,14 @@ def hot_shares(scan: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return _sketch(scan, keys).shares
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use every core and give each at most `ROWS_PER_TASK`."""
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / ROWS_PER_TASK))
+
+
 def task_count(scan: DataFrame, keys: Sequence[str]) -> int:
-    """Enough tasks to use every core and give each at most `ROWS_PER_TASK`, from the same pass as `hot_shares`."""
-    return max(scan.sparkSession.sparkContext.defaultParallelism, ceil(_sketch(scan, keys).row_count / ROWS_PER_TASK))
+    """The `tasks_for` a table, from the same pass as `hot_shares`."""
+    return tasks_for(scan.sparkSession, _sketch(scan, keys).row_count)
 
 
 def widen_shuffles(scan: DataFrame, row_count: int | None = None) -> int:

@@ -16,6 +16,7 @@ from starforge.operators.constraints import Verdict, missing_references
 from starforge.operators.history import open_versions
 from starforge.operators.lookups import lookup_join, lookup_key, partitioned_join
 from starforge.operators.rows import any_of, first_reason
+from starforge.operators.skew import tasks_for
 from starforge.plans import extracts
 from starforge.plans.loads.control import Run
 from starforge.plans.loads.dimensions import QUARANTINE_CUSTOMER, QUARANTINE_PRODUCT, STAGING_PROFILE
@@ -174,9 +175,11 @@ def check_facts(version: Version, staged: Staged) -> int:
 
     Returns the number of different orders and products among all staged lines, which the key check finds anyway.
     """
-    loads = F.isnull("reason")
-    unknown_product = F.when(F.isnull("product_key"), F.col("product_id"))
-    keys = staged.rows.groupBy(*FACT_SALES.primary_key, unknown_product).agg(F.count_if(loads).alias("facts"))
+    loads, key = F.isnull("reason"), (*FACT_SALES.primary_key, "unknown_product")
+    sales = staged.rows.withColumn("unknown_product", F.when(F.isnull("product_key"), F.col("product_id")))
+    # Summed sales hardly repeat a key, so counting before the shuffle would only hold each file's keys in memory.
+    sales = sales.repartition(tasks_for(version.spark, staged.rows_staged), *key)
+    keys = sales.groupBy(*key).agg(F.count_if(loads).alias("facts"))
     (different, repeated), missing = in_parallel(
         version.spark,
         lambda: keys.agg(F.count("*"), F.count_if(F.col("facts") > 1)).first(),

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from starforge.operators import skew
+from starforge.plans.exports import purchases
 from starforge.plans.quality.checks import check_primary_keys
 from tests import small_shop
 from tests.builders import rows_of, write_source
@@ -60,3 +61,10 @@ def test_the_key_check_of_the_source_sizes_all_its_joins_by_the_lines(spark, sho
     found = rows_of(check_primary_keys(spark, shop_dir).where("table_name = 'fact'"), "sales_order_id", "row_count")
     assert sorted(found) == [(order, 4 if order % 2 else 2) for order in ORDERS]
     assert shuffle_sizes(plans, "order_details") == {TASKS_FOR_LINES}
+
+
+def test_the_refresh_behind_an_export_looks_up_and_checks_keys_in_small_tasks(spark, shop_dir, plans):
+    ((text,),) = rows_of(purchases.cheapest_purchases_json(spark, shop_dir))
+    assert text.count('"Purchase"') == purchases.CHEAPEST_COUNT
+    assert shuffle_sizes(plans, "order_details") == shuffle_sizes(plans, "stage_sales") == {TASKS_FOR_LINES}
+    assert f"{TASKS_FOR_LINES}), REPARTITION_BY_NUM" in reading(plans, "stage_sales")
