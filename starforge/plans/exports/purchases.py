@@ -7,6 +7,7 @@ from starforge.functions.json_text import json_struct, render_json
 from starforge.operators.documents import Nesting, nest_adjacent
 from starforge.operators.lookups import balanced_join, lookup_join
 from starforge.operators.ordering import number_rows, top_per_group
+from starforge.operators.skew import widen_shuffles
 from starforge.plans.loads.star import refreshed_star
 from starforge.plans.model import CUSTOMER_COLUMNS, DIM_CUSTOMER, DIM_PRODUCT, Star
 from starforge.sources.files import export_json
@@ -54,6 +55,7 @@ def cheapest_purchases_document(star: Star, name: str | None = None, count: int
 
 def cheapest_documents_by_name(star: Star, count: int = CHEAPEST_COUNT) -> DataFrame:
     """`cheapest_purchases_document` for every name at once. Namesakes compete together."""
+    widen_shuffles(star.facts)
     candidates = top_per_group(_purchases(star), ["customer_key"], ["purchase"], count)
     candidates = candidates.join(_customers(star), "customer_key")
     cheapest = top_per_group(candidates, ["customer_name"], CHEAPEST_FIRST, count)

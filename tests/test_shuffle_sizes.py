@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from starforge import Source, Warehouse
 from starforge.operators import skew
 from starforge.plans.exports import purchases
+from starforge.plans.loads.star import full_refresh
+from starforge.plans.model import Star
 from starforge.plans.quality.checks import check_primary_keys
 from tests import small_shop
 from tests.builders import rows_of, write_source
@@ -27,6 +30,14 @@ def shop_dir(spark, tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("shop"), **tables)
 
 
+@pytest.fixture(scope="module")
+def stored(spark, shop_dir, tmp_path_factory) -> Warehouse:
+    """A warehouse that was loaded earlier, so that a report has to size its shuffles by itself."""
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("stored")))
+    full_refresh(Source(spark, shop_dir), warehouse)
+    return warehouse
+
+
 @pytest.fixture
 def plans(spark, monkeypatch, settings):
     """The plans of everything that is collected or written, at two rows a task and without automatic broadcasts."""
@@ -68,3 +79,9 @@ def test_the_refresh_behind_an_export_looks_up_and_checks_keys_in_small_tasks(sp
     assert text.count('"Purchase"') == purchases.CHEAPEST_COUNT
     assert shuffle_sizes(plans, "order_details") == shuffle_sizes(plans, "stage_sales") == {TASKS_FOR_LINES}
     assert f"{TASKS_FOR_LINES}), REPARTITION_BY_NUM" in reading(plans, "stage_sales")
+
+
+def test_the_cheapest_purchases_of_all_names_are_ranked_in_small_tasks(stored, plans):
+    ((name, text),) = rows_of(purchases.cheapest_documents_by_name(Star.open(stored)))
+    assert (name, text.count('"Purchase"')) == ("Ada  Lund", purchases.CHEAPEST_COUNT)
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
