@@ -39,7 +39,8 @@ def cheapest_purchases(star: Star, name: str | None = None, count: int = CHEAPES
     """The cheapest purchases as plain rows: of all customers, or of those with exactly this name."""
     purchases = _purchases(star)
     if name is None:
-        # Finding the dearest amount that can still qualify spares nearly all facts the join.
+        # Finding the dearest amount that can still qualify spares nearly all facts the join, unless many tie.
+        widen_shuffles(star.facts)
         lowest = purchases.select("purchase").orderBy("purchase").limit(count)
         cheap = purchases.where(F.col("purchase") <= lowest.agg(F.max("purchase")).scalar())
         rows = top_per_group(cheap, ["customer_key"], ["purchase"], count).join(_customers(star), "customer_key")

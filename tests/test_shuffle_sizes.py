@@ -85,3 +85,9 @@ def test_the_cheapest_purchases_of_all_names_are_ranked_in_small_tasks(stored, p
     ((name, text),) = rows_of(purchases.cheapest_documents_by_name(Star.open(stored)))
     assert (name, text.count('"Purchase"')) == ("Ada  Lund", purchases.CHEAPEST_COUNT)
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+
+
+def test_purchases_that_all_tie_for_cheapest_are_ranked_in_small_tasks(stored, plans):
+    cheapest = rows_of(purchases.cheapest_purchases(Star.open(stored)), "customer_id", "purchase")
+    assert cheapest == [(1, 4)] * purchases.CHEAPEST_COUNT
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
