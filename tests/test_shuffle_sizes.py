@@ -91,3 +91,9 @@ def test_purchases_that_all_tie_for_cheapest_are_ranked_in_small_tasks(stored, p
     cheapest = rows_of(purchases.cheapest_purchases(Star.open(stored)), "customer_id", "purchase")
     assert cheapest == [(1, 4)] * purchases.CHEAPEST_COUNT
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+
+
+def test_customer_documents_are_gathered_in_small_tasks(stored, plans):
+    ((customer, text),) = rows_of(purchases.customer_documents(Star.open(stored)))
+    assert (customer, text.count('"Purchase"')) == (1, 24)
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
