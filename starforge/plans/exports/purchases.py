@@ -103,12 +103,13 @@ def customer_pages(star: Star, page_size: int = PAGE_SIZE) -> DataFrame:
 
     `page_no` counts a customer's documents from 1. No task ever gathers more than one page.
     """
+    widen_shuffles(star.facts)
     nesting = CUSTOMER_PURCHASES
     order = ["customer_key", "purchase"]
     numbered = number_rows(_purchases(star).select(*order, "sales_order_id"), [*order, "sales_order_id"], "place")
     starts = numbered.groupBy("customer_key").agg(F.min("place").alias("start"))
     pages = (
-        balanced_join(numbered, starts, "customer_key")
+        balanced_join(numbered, starts, "customer_key", spread_by="place")
         .groupBy("customer_key", F.expr(f"(place - start) div {page_size} + 1").alias("page_no"))
         .agg(F.sort_array(F.collect_list(json_struct(nesting.child))).alias("children"))
     )

@@ -97,3 +97,10 @@ def test_customer_documents_are_gathered_in_small_tasks(stored, plans):
     ((customer, text),) = rows_of(purchases.customer_documents(Star.open(stored)))
     assert (customer, text.count('"Purchase"')) == (1, 24)
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+
+
+def test_customer_pages_are_sorted_in_small_tasks_and_salted_without_a_sort(stored, plans):
+    pages = rows_of(purchases.customer_pages(Star.open(stored), page_size=10), "page_no", "json_text")
+    assert [(number, text.count('"Purchase"')) for number, text in pages] == [(1, 10), (2, 10), (3, 4)]
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+    assert skew.SALT in plans[-1] and "Sort [xxhash64" not in plans[-1]
