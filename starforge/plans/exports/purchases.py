@@ -123,7 +123,8 @@ def export_sorted_purchases(star: Star, folder: str | None = None) -> DataFrame:
 
     Returns them as read back, with `sort_no`: each row's place in those files.
     """
-    rows = star.describe(_with_customer(star, _purchases(star)), DIM_PRODUCT, "product_id")
+    # The customers come last, so that no join has to sort their names and cities once per purchase.
+    rows = _with_customer(star, star.describe(_purchases(star), DIM_PRODUCT, "product_id"))
     rows = rows.select("sales_order_id", "product_id", *CUSTOMER_COLUMNS, "purchase")
     return number_rows(rows, [*CHEAPEST_FIRST, "sales_order_id", "product_id"], "sort_no", folder=folder)
 

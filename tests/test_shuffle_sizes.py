@@ -104,3 +104,11 @@ def test_customer_pages_are_sorted_in_small_tasks_and_salted_without_a_sort(stor
     assert [(number, text.count('"Purchase"')) for number, text in pages] == [(1, 10), (2, 10), (3, 4)]
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
     assert skew.SALT in plans[-1] and "Sort [xxhash64" not in plans[-1]
+
+
+def test_the_sorted_export_joins_and_sorts_in_small_tasks(stored, plans):
+    exported = rows_of(purchases.export_sorted_purchases(Star.open(stored)), "sort_no", "sales_order_id")
+    assert sorted(exported) == [(place, 2 * place) for place in range(1, 25)]
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+    last_join_first = re.findall(r"Join \[(\w+)#", reading(plans, "fact_sales"))
+    assert last_join_first == ["customer_key", "product_key"]
