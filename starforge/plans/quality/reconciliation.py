@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import month_label
 from starforge.operators.lookups import balanced_join
 from starforge.operators.rows import first_reason
+from starforge.operators.skew import widen_shuffles
 from starforge.plans import extracts
 from starforge.plans.loads.facts import QUARANTINE_SALES
 from starforge.plans.loads.star import full_refresh
@@ -52,14 +53,12 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_summary(warehouse: Warehouse) -> DataFrame:
     """Per run and reason: the order lines that the loads quarantined, their orders and their amount."""
-    return (
-        warehouse.read(QUARANTINE_SALES)
-        .groupBy("run_id", "reason")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.count_distinct("sales_order_id").alias("order_count"),
-            F.sum("line_total").cast(MONEY_TOTAL).alias("amount"),
-        )
+    quarantined = warehouse.read(QUARANTINE_SALES)
+    widen_shuffles(quarantined)
+    return quarantined.groupBy("run_id", "reason").agg(
+        F.sum("line_count").alias("line_count"),
+        F.count_distinct("sales_order_id").alias("order_count"),
+        F.sum("line_total").cast(MONEY_TOTAL).alias("amount"),
     )
 
 

@@ -10,6 +10,7 @@ from starforge.plans.exports import purchases
 from starforge.plans.loads.star import full_refresh
 from starforge.plans.model import Star
 from starforge.plans.quality.checks import check_primary_keys
+from starforge.plans.quality.reconciliation import quarantine_summary
 from tests import small_shop
 from tests.builders import rows_of, write_source
 from tests.test_plans import plan_of, scans_in
@@ -112,3 +113,8 @@ def test_the_sorted_export_joins_and_sorts_in_small_tasks(stored, plans):
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
     last_join_first = re.findall(r"Join \[(\w+)#", reading(plans, "fact_sales"))
     assert last_join_first == ["customer_key", "product_key"]
+
+
+def test_quarantined_orders_are_counted_in_small_tasks(stored, plans):
+    assert rows_of(quarantine_summary(stored).drop("run_id")) == [("no_customer", 48, 24, 96)]
+    assert shuffle_sizes(plans, "quarantine_sales") == {TASKS_FOR_FACTS}
