@@ -27,9 +27,10 @@ def _totals(amount: str = "line_total", quantity: str = "order_qty") -> tuple[Co
 
 def by_city_category_month(star: Star) -> DataFrame:
     """Revenue and units per customer city, product category and month name, all years together."""
-    sales = star.describe(star.facts, DIM_DATE, "month_name")
-    sales = star.describe(sales, DIM_PRODUCT, "product_category")
+    sales = star.describe(star.facts, DIM_PRODUCT, "product_category")
     sales = star.describe(sales, DIM_CUSTOMER, "city")
+    # The calendar takes no shuffle, so it comes last and the other joins sort a key instead of a month's name.
+    sales = star.describe(sales, DIM_DATE, "month_name")
     return sales.groupBy("city", "product_category", "month_name").agg(*_totals())
 
 

@@ -11,6 +11,7 @@ from starforge.plans.loads.star import full_refresh
 from starforge.plans.model import Star
 from starforge.plans.quality.checks import check_primary_keys
 from starforge.plans.quality.reconciliation import quarantine_summary
+from starforge.plans.reports import sales
 from tests import small_shop
 from tests.builders import rows_of, write_source
 from tests.test_plans import plan_of, scans_in
@@ -118,3 +119,10 @@ def test_the_sorted_export_joins_and_sorts_in_small_tasks(stored, plans):
 def test_quarantined_orders_are_counted_in_small_tasks(stored, plans):
     assert rows_of(quarantine_summary(stored).drop("run_id")) == [("no_customer", 48, 24, 96)]
     assert shuffle_sizes(plans, "quarantine_sales") == {TASKS_FOR_FACTS}
+
+
+def test_the_main_report_joins_in_small_tasks_and_names_the_months_last(stored, plans):
+    assert rows_of(sales.by_city_category_month(Star.open(stored))) == [("Oslo", "NONE", "January", 96, 48)]
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+    last_join_first = re.findall(r"Join \[(\w+)#", plans[-1])
+    assert last_join_first == ["date_key", "customer_key", "product_key"]
