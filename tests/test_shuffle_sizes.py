@@ -126,3 +126,8 @@ def test_the_main_report_joins_in_small_tasks_and_names_the_months_last(stored,
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
     last_join_first = re.findall(r"Join \[(\w+)#", plans[-1])
     assert last_join_first == ["date_key", "customer_key", "product_key"]
+
+
+def test_the_orders_of_weekdays_are_counted_in_small_tasks(stored, plans):
+    assert rows_of(sales.by_weekday(Star.open(stored)), "weekday_name", "order_count") == [("Monday", 24)]
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
