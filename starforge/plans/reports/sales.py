@@ -68,9 +68,10 @@ def hierarchy_rollup(star: Star) -> DataFrame:
     """
     labelled_groups, products = _label_hierarchy(star.version.read(DIM_PRODUCT))
     sales = balanced_join(star.facts, products, "product_key")
-    buyers = star.describe(sales, DIM_CUSTOMER, "customer_id")
+    # The sums per product need only the last label, so their join with the customers needn't sort all three.
+    buyers = star.describe(sales.withColumn("label", F.element_at("labels", -1)), DIM_CUSTOMER, "customer_id")
     # A fact is one order's purchase of one product, so at this level counting facts counts orders.
-    per_product = buyers.groupBy(F.element_at("labels", -1).alias("label"), "product_id").agg(
+    per_product = buyers.groupBy("label", "product_id").agg(
         *_totals(), F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("buyer_count")
     )
     above_products = (

@@ -131,3 +131,9 @@ def test_the_main_report_joins_in_small_tasks_and_names_the_months_last(stored,
 def test_the_orders_of_weekdays_are_counted_in_small_tasks(stored, plans):
     assert rows_of(sales.by_weekday(Star.open(stored)), "weekday_name", "order_count") == [("Monday", 24)]
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+
+
+def test_all_levels_of_the_hierarchy_are_summed_in_small_tasks(stored, plans):
+    levels = rows_of(sales.hierarchy_rollup(Star.open(stored)), "summary_level", "order_count", "buyer_count")
+    assert levels == [(level, 24, 1) for level in ("category", "product", "subcategory", "total")]
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
