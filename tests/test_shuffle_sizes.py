@@ -137,3 +137,8 @@ def test_all_levels_of_the_hierarchy_are_summed_in_small_tasks(stored, plans):
     levels = rows_of(sales.hierarchy_rollup(Star.open(stored)), "summary_level", "order_count", "buyer_count")
     assert levels == [(level, 24, 1) for level in ("category", "product", "subcategory", "total")]
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+
+
+def test_the_products_of_cities_are_summed_and_ranked_in_small_tasks(stored, plans):
+    assert rows_of(sales.top_products(Star.open(stored))) == [("Oslo", 1, 1, "hex bolt", 96, 48)]
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
