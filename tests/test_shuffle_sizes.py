@@ -142,3 +142,9 @@ def test_all_levels_of_the_hierarchy_are_summed_in_small_tasks(stored, plans):
 def test_the_products_of_cities_are_summed_and_ranked_in_small_tasks(stored, plans):
     assert rows_of(sales.top_products(Star.open(stored))) == [("Oslo", 1, 1, "hex bolt", 96, 48)]
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
+
+
+def test_refreshed_facts_are_read_back_in_small_tasks(stored, plans):
+    facts = rows_of(Star.open(stored).sales(), "sales_order_id", "customer_id", "product_id", "line_total")
+    assert sorted(facts) == [(order, 1, 1, 4) for order in ORDERS if order % 2 == 0]
+    assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
