@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.profiling import figures_by_name
@@ -39,15 +39,18 @@ def frequent_values(rows: DataFrame, column: str, share: float, error: float) ->
     return found.select("key_value", "row_count", "count_estimate")
 
 
-def frequency_sketch(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """One row with the exact `row_count` and, in the array `top`, any `frequent_values` with their counts."""
+def frequency_sketch(rows: DataFrame, column: str, share: float, error: float, *groups: Column) -> DataFrame:
+    """One row with the exact `row_count` and, in the array `top`, any `frequent_values` with their counts.
+
+    With `groups` there is such a row for each, and `share` and `error` refer to the group's rows.
+    """
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
     reportable = ceil(1 / max(share - 2 * error, error))
     tracked = ceil(2 * COUNT_ERROR_FACTOR / error)
     top = F.call_function("approx_top_k", F.col(column), F.lit(reportable), F.lit(tracked))
     frequent = F.filter("top", lambda entry: entry["count"] >= F.col("row_count") * (share - error))
-    return rows.agg(F.count("*").alias("row_count"), top.alias("top")).withColumn("top", frequent)
+    return rows.groupBy(*groups).agg(F.count("*").alias("row_count"), top.alias("top")).withColumn("top", frequent)
 
 
 def quantile_estimates(

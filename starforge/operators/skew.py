@@ -4,7 +4,7 @@ Adaptive execution splits partitions by their compressed size, so it underrates
 of each other. The joins of the largest tables therefore salt the dominant keys themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from math import ceil
 from threading import Lock
 from typing import NamedTuple
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators.sketches import frequency_sketch
 
-# A key is hot from this share of the rows, so there are little more than a hundred.
+# A key is hot from this share of the rows, or from half a task's rows if those are fewer.
 HOT_SHARE = 0.01
 SALT = "_salt"
 # Salts are hashed to tasks, so it takes many small ones to fill those evenly.
@@ -37,17 +37,35 @@ class _Sketch(NamedTuple):
 _known_sketches: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], _Sketch]] = WeakKeyDictionary()
 
 
+def _lesser_hot_keys(hashes: DataFrame, row_count: int, found: Collection[int]) -> dict[int, int]:
+    """The keys, with their counts, that fill half a task although their share is too small to have been `found`.
+
+    The other rows are sketched by key in parts so small that such a key has the `HOT_SHARE` of its part.
+    """
+    parts = ceil(row_count * HOT_SHARE / (ROWS_PER_TASK / 2))
+    if parts <= 1:
+        return {}
+    others = hashes.where(~F.col("key").isin(list(found)))
+    sketches = frequency_sketch(others, "key", HOT_SHARE, HOT_SHARE / 4, F.pmod("key", F.lit(parts)))
+    return dict(sketches.select(F.inline("top")).collect())
+
+
 def _sketch(scan: DataFrame, keys: Sequence[str]) -> _Sketch:
     known = _known_sketches.setdefault(scan, {})
     if tuple(keys) not in known:
         hashes = scan.select(F.xxhash64(*keys).alias("key"))
         row_count, top = frequency_sketch(hashes, "key", HOT_SHARE, HOT_SHARE / 4).collect()[0]
-        known[tuple(keys)] = _Sketch(row_count, {key: count / row_count for key, count in top or []})
+        counts = dict(top or [])
+        counts |= _lesser_hot_keys(hashes, row_count, counts)
+        known[tuple(keys)] = _Sketch(row_count, {key: count / row_count for key, count in counts.items()})
     return known[tuple(keys)]
 
 
 def hot_shares(scan: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hash of each dominant key, null included, with its share of the rows, from one pass without a shuffle."""
+    """The hash of each dominant key, null included, with its share of the rows.
+
+    This takes one pass, and a second for a very large table. Only sketches are shuffled.
+    """
     return _sketch(scan, keys).shares
 
 

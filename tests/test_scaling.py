@@ -1,15 +1,17 @@
 """What keeps the jobs on order lines within memory and disk as they grow: small tasks and few shuffles."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import skew
-from starforge.operators.lookups import partitioned_join
+from starforge.operators.lookups import balanced_join, partitioned_join
 from starforge.plans.catalog import standalone_jobs
 from starforge.plans.loads import staging, star
-from starforge.plans.model import FACT_SALES
+from starforge.plans.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, Star
+from starforge.plans.reports.sales import top_products
 from starforge.sources import statements
 from starforge.sources.shop import ORDER_LINES, Source
 from starforge.sources.table import Table
@@ -64,6 +66,45 @@ def test_tasks_of_a_partitioned_join_do_not_grow_with_the_rows(spark, monkeypatc
     assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) <= 1000
 
 
+@pytest.mark.parametrize("join", [balanced_join, partitioned_join])
+def test_a_key_with_a_small_share_is_spread_once_it_outgrows_a_task(
+    spark, monkeypatch, settings, many_partitions, join
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    key = "CASE WHEN id % 10 = 0 THEN 0 WHEN id % 200 = 1 THEN 1 ELSE id END AS key"
+    lines = spark.range(100_000, numPartitions=2).selectExpr(key)
+    products = spark.range(100_000, numPartitions=2).selectExpr("id AS key", "-id AS name")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1}):
+        placed = join(lines, products, "key").select("key", "name", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in placed) == Counter((key, -key) for (key,) in lines.collect())
+    assert max(Counter(task for *_, task in placed).values()) < 400
+
+
+def test_the_ranking_of_products_spreads_the_sales_of_a_guest_account(spark, warehouse, monkeypatch):
+    # Made-up sales of one unit each. Customer 0, alone in Oslo, has one in 200 of them: more than a task's worth.
+    facts = spark.range(50_000).selectExpr(
+        "id AS sales_order_id",
+        "if(id % 200 = 0, 0, id) AS customer_key",
+        "if(id < 10000, 0, 1) AS product_key",
+        "1 AS order_qty",
+        "2 AS line_total",
+    )
+    customers = spark.range(50_000).selectExpr("id AS customer_key", "if(id = 0, 'Oslo', 'Bergen') AS city")
+    products = spark.range(2).selectExpr("id AS product_key", "id + 7 AS product_id", "'bolt' AS product_name")
+    with warehouse.load() as draft:
+        for table, rows in [(FACT_SALES, facts), (DIM_CUSTOMER, customers), (DIM_PRODUCT, products)]:
+            draft.replace(table, rows)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    top = top_products(Star.open(warehouse))
+    assert re.search(rf"Join \[customer_key#\w+, {skew.SALT}#", plan_of(top))
+    assert rows_of(top) == [
+        ("Bergen", 1, 8, "bolt", 79_600, 39_800),
+        ("Bergen", 2, 7, "bolt", 19_900, 9_950),
+        ("Oslo", 1, 8, "bolt", 400, 200),
+        ("Oslo", 2, 7, "bolt", 100, 50),
+    ]
+
+
 @pytest.mark.parametrize("name", JOBS_ON_ALL_LINES)
 def test_lines_meet_their_orders_in_as_many_tasks_as_they_need(spark, make_source, written, monkeypatch, name):
     lines = small_shop.TABLES["order_details"] * spark.sparkContext.defaultParallelism * 2
