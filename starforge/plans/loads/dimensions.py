@@ -15,6 +15,7 @@ from starforge.operators.history import Dimension, apply_changes, detect_changes
 from starforge.operators.ordering import next_key
 from starforge.operators.profiling import grain_profile, null_profile
 from starforge.operators.rows import any_of, union_all
+from starforge.operators.skew import widen_shuffles
 from starforge.plans import extracts
 from starforge.plans.loads.limits import NO_LIMITS, Limits
 from starforge.plans.model import (
@@ -115,7 +116,9 @@ def load_products(
     limits: Limits = NO_LIMITS,
 ) -> None:
     """Stage one snapshot with its category names, and replace the dimension with one version of each."""
-    staged = draft.replace(STAGE_PRODUCT, extracts.with_categories(source, source.snapshot(snapshot_date)))
+    snapshot = source.snapshot(snapshot_date)
+    widen_shuffles(snapshot)
+    staged = draft.replace(STAGE_PRODUCT, extracts.with_categories(source, snapshot))
     defaulted, broken = extracts.default_categories(staged), limits.first_broken(PRODUCT_COLUMNS)
     if limits.columns:
         draft.replace(QUARANTINE_PRODUCT, defaulted.withColumn("reason", broken).where(broken.isNotNull()))

@@ -8,7 +8,7 @@ from starforge import Source, Warehouse
 from starforge.operators import skew
 from starforge.plans.exports import purchases
 from starforge.plans.loads.star import full_refresh
-from starforge.plans.model import Star
+from starforge.plans.model import DIM_PRODUCT, Star
 from starforge.plans.quality.checks import check_primary_keys
 from starforge.plans.quality.reconciliation import quarantine_summary
 from starforge.plans.reports import sales
@@ -144,6 +144,14 @@ def test_the_products_of_cities_are_summed_and_ranked_in_small_tasks(stored, pla
     assert shuffle_sizes(plans) == {TASKS_FOR_FACTS}
 
 
+def test_a_refresh_numbers_and_profiles_a_large_catalogue_in_small_tasks(make_source, warehouse, plans):
+    products = range(1, 41)
+    snapshots = [(product, "2011-05-31", "bolt", "B") for product in products]
+    full_refresh(make_source(**{**small_shop.TABLES, "product_snapshots": snapshots}), warehouse)
+    assert shuffle_sizes(plans, "stage_product") == {len(products) // 2}
+    assert sorted(rows_of(warehouse.read(DIM_PRODUCT), "product_key", "product_id")) == list(zip(products, products))
+
+
 def test_refreshed_facts_are_read_back_in_small_tasks(stored, plans):
     facts = rows_of(Star.open(stored).sales(), "sales_order_id", "customer_id", "product_id", "line_total")
     assert sorted(facts) == [(order, 1, 1, 4) for order in ORDERS if order % 2 == 0]
